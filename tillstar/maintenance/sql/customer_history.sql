@@ -12,6 +12,7 @@ versions AS (
     FROM (SELECT *, (sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY n))::BIGINT AS version
           FROM flagged)
     GROUP BY ALL)
-SELECT customer_id, version, * EXCLUDE (customer_id, version, records),
+SELECT customer_id, version, first_name, last_name, age, email, country, postal_code, pet_type,
+    pet_name, pet_breed, valid_from,
     lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, records
 FROM versions

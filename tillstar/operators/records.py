@@ -11,8 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstar.functions.cells import as_type
 from tillstar.operators.frames import filter_here
@@ -74,14 +73,16 @@ RULES = (
 )
 
 
-def json_object(value: str, keys: Iterable[str]) -> Column:
-    """Parse the top-level `keys` of a JSON text as strings, for use with `is_object`."""
-    return F.from_json(value, ddl(dict.fromkeys([*keys, _MALFORMED], "string")), _STRICT_JSON)
+def json_object(value: str, keys: Iterable[str]) -> str:
+    """SQL that parses the top-level `keys` of a JSON text as strings, for use with `is_object`."""
+    schema = ddl(dict.fromkeys([*keys, _MALFORMED], "string"))
+    options = ", ".join(f"'{name}', '{setting}'" for name, setting in _STRICT_JSON.items())
+    return f"from_json({value}, '{schema}', map({options}))"
 
 
-def is_object(parsed: Column) -> Column:
+def is_object(parsed: str) -> str:
     """Whether the text given to `json_object` starts with a strict JSON object."""
-    return parsed.isNotNull() & parsed[_MALFORMED].isNull()
+    return f"({parsed} IS NOT NULL AND {parsed}.{_MALFORMED} IS NULL)"
 
 
 def parse_messages(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -91,39 +92,36 @@ def parse_messages(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataF
     `msg_value` is no strict JSON object or lacks a required key. A key holding null is there.
     `extra_keys` are further keys to extract; they are null unless the value is an object.
     """
-    # The generator keeps later filters from being pushed below the parse and repeating it.
-    parsed = F.explode(F.array(json_object("msg_value", [*RECORD_FIELDS, *extra_keys])))
-    return (
-        messages.select("*", parsed.alias("_json"))
-        .select("*", is_object(F.col("_json")).alias("_is_object"))
-        .selectExpr("*", f"if(_is_object, {_missing_keys()}, array()) AS missing_keys")
-        .selectExpr(
-            *messages.columns,
-            *[f"_json.{name}" for name in RECORD_FIELDS],
-            *[f"if(_is_object, _json.`{key}`, NULL) AS `{key}`" for key in extra_keys],
-            "_is_object AND size(missing_keys) = 0 AS accepted",
-            """CASE WHEN NOT _is_object THEN 'not_an_object'
-                    WHEN size(missing_keys) > 0 THEN 'missing_keys' END AS reason""",
-            "missing_keys",
-        )
+    # The lambda names the parsed value, and the generator keeps Catalyst from copying the parse
+    # into later filters, so each message is parsed exactly once.
+    parsed = f"""inline(transform(
+        array({json_object("msg_value", [*RECORD_FIELDS, *extra_keys])}),
+        json -> if({is_object("json")}, struct(json, {_missing_keys("json")}), NULL)))"""
+    return messages.selectExpr("*", f"{parsed} AS (_cells, _missing)").selectExpr(
+        *messages.columns,
+        *[f"_cells.`{key}`" for key in (*RECORD_FIELDS, *extra_keys)],
+        "array_size(_missing) <=> 0 AS accepted",
+        """CASE WHEN _missing IS NULL THEN 'not_an_object'
+                WHEN array_size(_missing) > 0 THEN 'missing_keys' END AS reason""",
+        "coalesce(_missing, array()) AS missing_keys",
     )
 
 
-def _missing_keys() -> str:
+def _missing_keys(parsed: str) -> str:
     """The required keys that a message lacks, in code point order.
 
     A parsed null may be a JSON null or a missing key. Listing the keys takes a second pass over
     the text, which only the few messages with a null in a required field pay for.
     """
     unfilled = {
-        name: f"_json.{name} IS NULL"
-        + (f" AND _json.{_GROUP_ID[name]} IS NOT NULL" if name in _GROUP_ID else "")
+        name: f"{parsed}.{name} IS NULL"
+        + (f" AND {parsed}.{_GROUP_ID[name]} IS NOT NULL" if name in _GROUP_ID else "")
         for name, sql_type in sorted(RECORD_FIELDS.items())
         if sql_type != "date" and name not in _GROUP_ID.values()
     }
-    suspects = ", ".join(f"if({test}, '{name}', NULL)" for name, test in unfilled.items())
-    listed = f"nullif(concat_ws(',', {suspects}), '')"
-    return f"coalesce(array_except(split({listed}, ','), json_object_keys(msg_value)), array())"
+    suspects = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in unfilled.items())
+    return f"""transform(array(concat_ws(',', {suspects})), suspects -> if(
+        suspects = '', array(), array_except(split(suspects, ','), json_object_keys(msg_value))))[0]"""
 
 
 def typed_fields(types: Columns) -> list[str]:

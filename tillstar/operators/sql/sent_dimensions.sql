@@ -1,8 +1,9 @@
 -- From `records` and `products`, defines the five dimensions that a load into an empty star gives.
 sent_customer AS (
-    SELECT DISTINCT ON (sale_customer_id) sale_customer_id AS customer_id,
-        COLUMNS('^customer_(.*)') AS "\1"
-    FROM records WHERE sale_customer_id <> 0 ORDER BY n DESC),
+    SELECT DISTINCT ON (customer_id) customer_id, first_name, last_name, age, email, country,
+        postal_code, pet_type, pet_name, pet_breed
+    FROM (SELECT n, sale_customer_id AS customer_id, COLUMNS('^customer_(.*)') AS "\1" FROM records)
+    WHERE customer_id <> 0 ORDER BY n DESC),
 sent_seller AS (
     SELECT DISTINCT ON (sale_seller_id) sale_seller_id AS seller_id, COLUMNS('^seller_(.*)') AS "\1"
     FROM records WHERE sale_seller_id <> 0 ORDER BY n DESC),

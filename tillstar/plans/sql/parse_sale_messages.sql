@@ -15,4 +15,14 @@ masked AS (
         if(has_product, COLUMNS('^product_(price|quantity|weight|rating|reviews)'), 0),
         if(has_product, COLUMNS('^product_(name|c|size|brand|material|description|.*date)'), NULL)
     FROM unrounded)
-SELECT * EXCLUDE (msg_ts, msg_key, msg_value) FROM masked
+SELECT msg_partition, msg_offset, id, sale_date, sale_quantity, sale_total_price, sale_customer_id,
+    customer_first_name, customer_last_name, customer_age, customer_email, customer_country,
+    customer_postal_code, customer_pet_type, customer_pet_name, customer_pet_breed, sale_seller_id,
+    seller_first_name, seller_last_name, seller_email, seller_country, seller_postal_code,
+    sale_product_id, product_name, product_category, product_price, product_quantity,
+    product_weight, product_color, product_size, product_brand, product_material,
+    product_description, product_rating, product_reviews, product_release_date, product_expiry_date,
+    store_name, store_location, store_city, store_state, store_country, store_phone, store_email,
+    supplier_name, supplier_contact, supplier_email, supplier_phone, supplier_address,
+    supplier_city, supplier_country
+FROM masked

@@ -76,9 +76,9 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     expected = F.split(F.lit(",".join([*RECORD_FIELDS, SOURCE_FILE_KEY, SENT_AT_KEY])), ",")
     messages = read_table(spark, data_dir, "sale_messages")
-    parsed = messages.withColumn("parsed", json_object("msg_value", ["id"]))
+    parsed = messages.withColumn("parsed", F.expr(json_object("msg_value", ["id"])))
     shapes = (
-        filter_here(parsed, is_object(F.col("parsed")))
+        filter_here(parsed, is_object("parsed"))
         .select("msg_ts", F.json_object_keys("msg_value").alias("keys"))
         .groupBy(F.to_date("msg_ts").alias("msg_day"), "keys")
         .agg(F.count("*").alias("affected"), F.min("msg_ts").alias("first_seen"))
