@@ -44,6 +44,22 @@ def is_given(id_column: str) -> Column:
     return F.col(id_column) != 0
 
 
+def id_counts(rows: DataFrame, id_column: str, **amounts: Column) -> DataFrame:
+    """One row with `row_count`, the exact `key_count` of distinct ids, and sums of `amounts`.
+
+    Ids are handed out in runs, so they are shuffled as one bit each in words of 64.
+    """
+    present = F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63))) AS present")
+    words = rows.groupBy(F.shiftright(id_column, 6)).agg(
+        F.count("*").alias("rows"), present, *[F.sum(a).alias(name) for name, a in amounts.items()]
+    )
+    return words.agg(
+        F.expr("zeroifnull(sum(rows)) AS row_count"),
+        F.expr("zeroifnull(sum(bit_count(present))) AS key_count"),
+        *[money_sum(name).alias(name) for name in amounts],
+    )
+
+
 def last_sale_date(facts: DataFrame) -> Column:
     """The greatest sale date as a literal, so that filters on it reach the Parquet scan."""
     return F.lit(facts.agg(F.max("sale_date").cast("string")).first()[0]).cast("date")

@@ -1,11 +1,18 @@
-"""Text normalisation for matching names that were typed by hand."""
+"""Text literals, and normalisation for matching names that were typed by hand."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_array(names: Iterable[str]) -> str:
+    """A SQL array literal of plain names, which hold neither quotes nor backslashes."""
+    return f"array({', '.join(map(repr, names))})"
+
+
 def plain_name(name: str) -> Column:
     """Lower case, with runs of characters up to U+0020 as one space and none at the ends."""
     return F.trim(F.regexp_replace(F.lower(name), r"[\x00-\x20]+", " "))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import TOTALS, merged_totals, sale_totals
-from tillstar.operators.records import message_records, valid_sales
-from tillstar.plans.deliveries import tables_served
+from tillstar.operators.records import sent_sales
+from tillstar.plans.deliveries import receipts
 from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import Table, open_target
 
@@ -35,11 +35,11 @@ def refresh_daily_summary(
         warehouse.replace(DAILY_SUMMARY, days.withColumn("new_sales", F.lit(0)))
         warehouse.commit()
     messages = read_table(spark, data_dir, "sale_messages")
-    served = tables_served(warehouse, messages)
+    served = receipts(warehouse, messages)
     if DAILY_SUMMARY.name not in served:
-        days = valid_sales(message_records(messages)).groupBy("sale_date").agg(*sale_totals())
+        days = sent_sales(messages).groupBy("sale_date").agg(*sale_totals())
         warehouse.append(DAILY_SUMMARY, days.withColumn("new_sales", F.col("sales")))
-        served.append(DAILY_SUMMARY.name)
+        served[DAILY_SUMMARY.name] = {}
         warehouse.commit()
     return warehouse.read(DAILY_SUMMARY).selectExpr(
         "*",

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import plain_name
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordered import SortedRanges, previous, sum_before
-from tillstar.operators.records import message_records, written_to
+from tillstar.operators.records import sent_rows
 from tillstar.schema import CUSTOMER, MESSAGE_ORDER, STORE
 from tillstar.scratch import materialize, scratch_scope
-from tillstar.session import concurrently
 from tillstar.sources.tables import FACTS, read_table, read_tables
 from tillstar.sources.warehouse import Table, open_target, save
 
@@ -40,23 +37,14 @@ def merge_store_name_variants(
     store, its survivor and how many facts pointed at it before and after.
     """
     stores, facts = read_tables(spark, data_dir, "dim_store", "fact_sales")
-    named = stores.withColumn("plain_name", plain_name("name"))
-    shops = named.where("plain_name != ''").groupBy("plain_name")
-    lowest = shops.agg(F.min("store_id").alias("survivor_id"))
-    resolved = materialize(
-        lookup(named, {"plain_name": lowest}).withColumn(
-            "survivor_id", F.coalesce("survivor_id", "store_id")
-        )
-    )
+    resolved = materialize(with_survivors(stores))
     moves = resolved.where("survivor_id != store_id").select("store_id", "survivor_id")
-    written = {
-        MERGED_STORES: resolved.where("survivor_id = store_id"),
-        FACTS: lookup(facts, {"store_id": moves}).withColumn(
-            "store_id", F.coalesce("survivor_id", "store_id")
-        ),
-    }
+    repointed = lookup(facts, {"store_id": moves}).withColumn(
+        "store_id", F.coalesce("survivor_id", "store_id")
+    )
+    survivors = resolved.where("survivor_id = store_id")
     warehouse = open_target(spark, target)
-    concurrently(spark, [partial(warehouse.replace, *table) for table in written.items()])
+    warehouse.replace_all({MERGED_STORES: survivors, FACTS: repointed})
     warehouse.commit()
 
     report = resolved.select("store_id", "plain_name", "survivor_id")
@@ -66,23 +54,32 @@ def merge_store_name_variants(
     return report
 
 
+def with_survivors(stores: DataFrame) -> DataFrame:
+    """Add each store's `plain_name` and the lowest id that has it; an empty one stands alone."""
+    named = stores.withColumn("plain_name", plain_name("name"))
+    shops = named.where("plain_name != ''").groupBy("plain_name")
+    lowest = shops.agg(F.min("store_id").alias("survivor_id"))
+    return lookup(named, {"plain_name": lowest}).withColumn(
+        "survivor_id", F.coalesce("survivor_id", "store_id")
+    )
+
+
 def customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every version that each customer has had in the messages, with its validity."""
-    records = message_records(read_table(spark, data_dir, "sale_messages"))
+    messages = read_table(spark, data_dir, "sale_messages")
     warehouse = open_target(spark, target)
     with scratch_scope():
-        return save(customer_versions(records), CUSTOMER_HISTORY, warehouse.root)
+        return save(customer_versions(messages), CUSTOMER_HISTORY, warehouse.root)
 
 
-def customer_versions(records: DataFrame) -> DataFrame:
+def customer_versions(messages: DataFrame) -> DataFrame:
     """One row per run of records, in message order, in which a customer's attributes are equal."""
-    attributes = ", ".join(f"{CUSTOMER.fields[name]} AS {name}" for name in CUSTOMER.attributes)
-    sent = written_to(records, CUSTOMER.table).selectExpr(
-        "sale_customer_id AS customer_id", *MESSAGE_ORDER, f"struct({attributes}) AS attributes"
+    sent = sent_rows(messages, CUSTOMER).select(
+        "customer_id", *MESSAGE_ORDER, F.struct(*CUSTOMER.attributes).alias("attributes")
     )
     opens = F.expr("int(attributes IS DISTINCT FROM attributes_before)")
     versioned = (
-        SortedRanges.of(materialize(sent), "customer_id", *MESSAGE_ORDER)
+        SortedRanges.of(materialize(sent), ["customer_id"], list(MESSAGE_ORDER))
         .look_back(["customer_id"], attributes_before=previous(F.col("attributes")))
         .look_back(["customer_id"], version_before=sum_before(opens))
         .rows.withColumn("own_version", F.col("version_before") + opens)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.cells import as_cell, as_text
 from tillstar.operators.lookup import lookup
-from tillstar.schema import DIMENSIONS, FACT_TABLE, RECORD_FIELDS, SALE_FIELDS, STAR_COLUMNS, ddl
+from tillstar.schema import DIMENSIONS, FACT_TABLE, RECORD_FIELDS, SALE_FIELDS, ddl
 from tillstar.scratch import scratch_folder
-from tillstar.sources.tables import read_table
+from tillstar.sources.tables import read_star
 
 # Spark's defaults would trim cells and escape quotes with a backslash.
 _CSV_DIALECT = {
@@ -72,5 +72,5 @@ def read_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
 def export_wide_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the stored star as CSV and return telling columns of each table, as read back."""
     folder = target or f"{scratch_folder(spark, 'export')}/csv"
-    write_wide_csv({name: read_table(spark, data_dir, name) for name in STAR_COLUMNS}, folder)
+    write_wide_csv(read_star(spark, data_dir), folder)
     return read_wide_csv(spark, folder).select("sale_id", *_SPOT_CHECK_FIELDS)

@@ -29,9 +29,14 @@ _RANKS_PER_ROW = 4096
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Cluster customers by k-means on the standardised logarithms of recency, frequency, spend."""
+    return segment_customers(read_table(spark, data_dir, "fact_sales"), segments)
+
+
+def segment_customers(facts: DataFrame, segments: int) -> DataFrame:
+    """One row per buying customer, with the three measures and a `segment` from 0 on."""
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in _ACTIVITY}
     customers, stats = materialize_measured(
-        customer_activity(read_table(spark, data_dir, "fact_sales")).where(is_given("customer_id")),
+        customer_activity(facts).where(is_given("customer_id")),
         **{f"mean_{name}": F.avg(value) for name, value in logs.items()},
         **{f"spread_{name}": F.stddev_pop(value) for name, value in logs.items()},
     )
@@ -48,12 +53,16 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
 
 
 def customer_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict, as of 90 days before the last sale, who buys again, and show who really did.
+    """Predict, as of 90 days before the last sale, who buys again, and show who really did."""
+    return predict_returns(read_table(spark, data_dir, "fact_sales"))
+
+
+def predict_returns(facts: DataFrame) -> DataFrame:
+    """One row per customer known at the cutoff, with the `probability` that they `returned`.
 
     A logistic regression learns from the same question asked another 90 days earlier, so neither
     its features nor its labels see any sale after the cutoff.
     """
-    facts = read_table(spark, data_dir, "fact_sales")
     age = F.col("age")
     histories, seen = materialize_measured(
         facts.where(is_given("customer_id"))

@@ -15,13 +15,18 @@ _PERSON = ("first_name", "last_name", "postal_code")
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster accounts through chains of shared e-mail addresses, or names with postal codes.
+    """Cluster accounts through chains of shared e-mail addresses, or names with postal codes."""
+    return identity_clusters(read_table(spark, data_dir, "dim_customer"))
+
+
+def identity_clusters(customers: DataFrame) -> DataFrame:
+    """One row per account, with its `cluster_id` and `cluster_size`.
 
     Accounts with one address become a single node at once, however many there are. Nodes that
     share a name and postal code link to the lowest among them, so links never outnumber accounts.
     A cluster is named by its lowest customer id.
     """
-    accounts = read_table(spark, data_dir, "dim_customer").select(
+    accounts = customers.select(
         "customer_id", *[match_key(name).alias(name) for name in ("email", *_PERSON)]
     )
     mailboxes = accounts.dropna(subset="email").groupBy("email")

@@ -21,13 +21,17 @@ _SMOOTHING = 0.5
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each category's daily units for the last four weeks from the days before them.
+    """Forecast each category's daily units for the last four weeks from the days before them."""
+    return forecast_demand(*read_tables(spark, data_dir, "fact_sales", "dim_product"))
+
+
+def forecast_demand(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per category and held-out day, with the actual and the forecast units.
 
     The forecast is an exponentially weighted mean of weekly units, spread over the weekdays by
     their long-run shares. Days without sales count as zeros, because the weights are normalised
     over all weeks since the category's first sale.
     """
-    facts, products = read_tables(spark, data_dir, "fact_sales", "dim_product")
     categories = products.where("category != ''").select("product_id", "category")
     last_known = F.date_sub(last_sale_date(facts), FORECAST_DAYS)
     age, units = F.col("age"), F.col("units")
@@ -68,14 +72,19 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a category for each product without one, from its name and description.
+    """Propose a category for each product without one, from its name and description."""
+    return propose_categories(read_table(spark, data_dir, "dim_product"))
+
+
+def propose_categories(products: DataFrame) -> DataFrame:
+    """One row per unlabelled or held-out product, with its `predicted_category`.
 
     Labelled products whose id is divisible by 5 are kept out of training and predicted too, so
     the result shows how far the proposals can be trusted.
     """
     role = f"""CASE WHEN coalesce(category, '') = '' THEN 'unlabelled'
                     WHEN product_id % {_HOLDOUT_MODULUS} = 0 THEN 'held_out' END"""
-    products = read_table(spark, data_dir, "dim_product").selectExpr("*", f"{role} AS role")
+    products = products.selectExpr("*", f"{role} AS role")
     asked = products.where("role IS NOT NULL")
     return predict_categories(products.where("role IS NULL"), asked).select(
         "product_id", "role", "category", "predicted_category"

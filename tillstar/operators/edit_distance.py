@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import spread
+
 MAX_EDITS = 2
 _MAX_CHUNKS = 40
 
@@ -47,13 +49,14 @@ def _remainders(texts: DataFrame, group: str) -> DataFrame:
         left(text, first), substr(text, first + gap + 1, second - first),
         substr(text, second + gap + next_gap + 1))"""
     return (
-        texts.hint("rebalance")
+        spread(texts, group, "text")
         .selectExpr(group, "text", "length(text) AS length")
         .selectExpr("*", f"explode(array_distinct(array({widths}))) AS width")
         .selectExpr("*", "explode(array(width - 1, width)) AS gap")
         .selectExpr("*", "explode(array(width - 1, width)) AS next_gap")
         # A cut of no characters is the same wherever it lies.
         .selectExpr("*", "explode(sequence(0, if(gap = 0, 0, length), width)) AS first")
-        .selectExpr("*", "explode(sequence(first, if(next_gap = 0, first, length), width)) AS second")
+        .selectExpr("*", "if(next_gap = 0, first, length) AS last")
+        .selectExpr("*", "explode(sequence(first, last, width)) AS second")
         .selectExpr(group, "text", f"xxhash64({remainder}) AS remainder")
     )

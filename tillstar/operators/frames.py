@@ -25,6 +25,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by `keys` to all shuffle partitions, before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, so left alone it would give such a step too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def filter_here(rows: DataFrame, condition: Column | str) -> DataFrame:
     """Filter on columns that were expensive to compute.
 

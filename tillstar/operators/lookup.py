@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Key = str | tuple[str, ...]
@@ -17,41 +17,16 @@ HOT_SHARE = 0.001
 _COUNTERS_PER_SHARE = 20
 
 
-def frequent_values(rows: DataFrame, values: Mapping[str, str], share: float) -> DataFrame:
-    """Find, in one pass and without shuffling rows, the values that hold at least `share` of them.
+def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
+    """Join `rows` to each table on the equally named key column or columns.
 
-    `values` maps labels to SQL expressions of one type. The result has `label`, `value`,
-    `estimate` and `total`, with at most 2 / share rows per label. Estimates are never too low,
-    and too high by less than a fifth of the share.
+    Spark broadcasts the tables that are small enough. For the others, one extra pass over the
+    key columns of `rows` finds the hot keys to salt, so `rows` should be cheap to read again.
     """
-    reported, counters = int(2 / share), int(_COUNTERS_PER_SHARE / share)
-    sketches = ", ".join(
-        f"'{label}', approx_top_k({value}, {reported}, {counters})"
-        for label, value in values.items()
-    )
-    return (
-        rows.selectExpr("count(*) AS total", f"map({sketches}) AS sketches")
-        .selectExpr("total", "explode(sketches) AS (label, items)")
-        .selectExpr("label", "inline(items) AS (value, estimate)", "total")
-        .where(F.col("estimate") >= F.col("total") * share)
-    )
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's limit for broadcast joins."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
-    """For each key, map the hashes of its hot values to the number of tasks that each needs."""
-    found: dict[Key, dict[int, int]] = {key: {} for key in keys}
-    if keys:
-        hashes = {str(index): _hash(key) for index, key in enumerate(keys)}
-        for hot in frequent_values(rows, hashes, HOT_SHARE).collect():
-            lanes = int(hot.estimate / hot.total / HOT_SHARE) + 1
-            found[keys[int(hot.label)]][hot.value] = lanes
-    return found
+    hot = hot_keys(rows, [key for key, table in tables.items() if not is_small(table)])
+    for key, table in tables.items():
+        rows = salted_join(rows, table, key, hot.get(key, {}), how)
+    return rows
 
 
 def salted_join(
@@ -59,8 +34,9 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to `table`, dealing the rows of each `hot` key into lanes.
 
-    Only the table's rows for hot keys are repeated, once per lane. A row's lane is a hash of its
-    content, so a retried task sends it the same way. Null keys are spread like any other.
+    Only the table's rows for hot keys are repeated, once per lane. A row's lane follows from the
+    partition it is in, so a retried task sends it the same way, identical rows are spread too,
+    and no further column is read. Null keys are spread like any other.
     """
     columns = _columns(key)
     if not hot:
@@ -68,21 +44,54 @@ def salted_join(
     pairs = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     listed = ", ".join(f"{value}L" for value in hot)
     lanes = f"if({_hash(key)} IN ({listed}), map({pairs})[{_hash(key)}], 1)"
-    dealt = rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
+    dealt = rows.selectExpr("*", f"spark_partition_id() % {lanes} AS _lane")
     repeated = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return dealt.join(repeated, [*columns, "_lane"], how).drop("_lane")
 
 
-def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
-    """Join `rows` to each table on the equally named key column or columns.
+def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
+    """For each key, map the hashes of its hot values to the number of tasks that each needs.
 
-    Spark broadcasts the tables that are small enough. For the others, one extra pass over the
-    key columns of `rows` finds the hot keys to salt, so `rows` should be cheap to read again.
+    At most 2 / `HOT_SHARE` values per key are collected, whatever the size of `rows`.
     """
-    hot = hot_keys(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
-    for key, table in tables.items():
-        rows = salted_join(rows, table, key, hot.get(key, {}), how)
-    return rows
+    found: dict[Key, dict[int, int]] = {key: {} for key in keys}
+    if keys:
+        hashes = {str(index): _hash(key) for index, key in enumerate(keys)}
+        for hot in frequent_values(rows, hashes, HOT_SHARE).collect():
+            lanes = int(hot.estimate / hot.total / HOT_SHARE) + 1
+            found[keys[int(hot.label)]][hot.value] = lanes
+    return found
+
+
+def frequent_values(rows: DataFrame, values: Mapping[str, str], share: float) -> DataFrame:
+    """Find, in one pass and without shuffling rows, the values that hold at least `share` of them.
+
+    `values` maps labels to SQL expressions of one type. The result has `label`, `value`,
+    `estimate` and `total`, with at most 2 / share rows per label. Estimates are never too low,
+    and too high by less than a fifth of the share.
+    """
+    reported, counters = int(2 / share), int(_COUNTERS_PER_SHARE / share)
+    sketches = ", ".join(
+        f"'{label}', approx_top_k({value}, {reported}, {counters})"
+        for label, value in values.items()
+    )
+    return (
+        rows.selectExpr("count(*) AS total", f"map({sketches}) AS sketches")
+        .selectExpr("total", "explode(sketches) AS (label, items)")
+        .selectExpr("label", "inline(items) AS (value, estimate)", "total")
+        .where(F.col("estimate") >= F.col("total") * share)
+    )
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's size limit for the broadcast side of a join, in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the `broadcast_limit`."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= broadcast_limit(table.sparkSession)
 
 
 def _columns(key: Key) -> list[str]:

@@ -1,46 +1,35 @@
-"""From JSON messages to typed, checked sale records.
+"""From text cells to typed sale records, checked against the constraints of the star.
 
-`parse_messages` turns messages into text cells, the form that archived CSV rows already have.
-`check_records` types such cells and tests them against the constraints of the star. Both are
-plain projections, so they serve batches and streams alike, and Spark types only the fields that
-a job goes on to use.
+An accepted record is offered to each table on its own. A table's *gate* skips a record that has
+no key for it, and past the gate a record that breaks one of the table's *rules* is quarantined.
+All of this is projection, so it serves batches and streams alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillstar.functions.cells import as_type
 from tillstar.operators.frames import filter_here
+from tillstar.operators.parsing import parse_messages
 from tillstar.schema import (
     DIMENSIONS,
     FACT_TABLE,
+    GROUP_IDS,
+    MESSAGE_ORDER,
     PRODUCT,
     RECORD_FIELDS,
     SALE_FIELDS,
+    STAR_TABLE_NAMES,
+    TABLE_FIELDS,
     Columns,
+    Dimension,
     ddl,
 )
 
-_MALFORMED = "_malformed"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
-}
-
-# For each field of an optional group, the id field whose presence switches the group on.
-_GROUP_ID = {
-    name: dimension.key_field
-    for dimension in DIMENSIONS
-    if not dimension.keyed_by_name
-    for name in dimension.fields.values()
-    if name != dimension.key_field
-}
-
 GATES = {
     **{d.table: f"{d.key_field} != {repr('') if d.keyed_by_name else 0}" for d in DIMENSIONS},
     FACT_TABLE: "id != 0",
@@ -71,101 +60,58 @@ RULES = (
     Rule("weight_range", PRODUCT.table, "product_weight", "IS NULL"),
     Rule("rating_range", PRODUCT.table, "product_rating", "IS NULL"),
 )
+CONSTRAINED_TABLES = tuple(dict.fromkeys(rule.table for rule in RULES))
+VIOLATION_COLUMNS = dict.fromkeys(("rule", "target_table", "raw_value"), "string")
 
 
-def json_object(value: str, keys: Iterable[str]) -> str:
-    """SQL that parses the top-level `keys` of a JSON text as strings, for use with `is_object`."""
-    schema = ddl(dict.fromkeys([*keys, _MALFORMED], "string"))
-    options = ", ".join(f"'{name}', '{setting}'" for name, setting in _STRICT_JSON.items())
-    return f"from_json({value}, '{schema}', map({options}))"
-
-
-def is_object(parsed: str) -> str:
-    """Whether the text given to `json_object` starts with a strict JSON object."""
-    return f"({parsed} IS NOT NULL AND {parsed}.{_MALFORMED} IS NULL)"
-
-
-def parse_messages(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Add the text cells of each message's record, and say whether the record is accepted.
-
-    Every message keeps its row. `accepted` is false, with a `reason` and the `missing_keys`, if
-    `msg_value` is no strict JSON object or lacks a required key. A key holding null is there.
-    `extra_keys` are further keys to extract; they are null unless the value is an object.
-    """
-    # The lambda names the parsed value, and the generator keeps Catalyst from copying the parse
-    # into later filters, so each message is parsed exactly once.
-    parsed = f"""inline(transform(
-        array({json_object("msg_value", [*RECORD_FIELDS, *extra_keys])}),
-        json -> if({is_object("json")}, struct(json, {_missing_keys("json")}), NULL)))"""
-    return messages.selectExpr("*", f"{parsed} AS (_cells, _missing)").selectExpr(
-        *messages.columns,
-        *[f"_cells.`{key}`" for key in (*RECORD_FIELDS, *extra_keys)],
-        "array_size(_missing) <=> 0 AS accepted",
-        """CASE WHEN _missing IS NULL THEN 'not_an_object'
-                WHEN array_size(_missing) > 0 THEN 'missing_keys' END AS reason""",
-        "coalesce(_missing, array()) AS missing_keys",
-    )
-
-
-def _missing_keys(parsed: str) -> str:
-    """The required keys that a message lacks, in code point order.
-
-    A parsed null may be a JSON null or a missing key. Listing the keys takes a second pass over
-    the text, which only the few messages with a null in a required field pay for.
-    """
-    unfilled = {
-        name: f"{parsed}.{name} IS NULL"
-        + (f" AND {parsed}.{_GROUP_ID[name]} IS NOT NULL" if name in _GROUP_ID else "")
-        for name, sql_type in sorted(RECORD_FIELDS.items())
-        if sql_type != "date" and name not in _GROUP_ID.values()
-    }
-    suspects = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in unfilled.items())
-    return f"""transform(array(concat_ws(',', {suspects})), suspects -> if(
-        suspects = '', array(), array_except(split(suspects, ','), json_object_keys(msg_value))))[0]"""
-
-
-def typed_fields(types: Columns) -> list[str]:
-    """SQL projections that type a record's cells under their own names.
+def type_cells(cells: DataFrame, types: Columns, *more_columns: str) -> DataFrame:
+    """Replace a record's cells by the fields in `types`, typed. Other columns pass through.
 
     Where a group's id is null the group is absent: its numbers are 0, its texts and dates null.
+    Cells without an `accepted` column, such as archived rows, are all accepted.
     """
-    projections = []
+    typed = []
     for name, sql_type in types.items():
         value = as_type(name, sql_type)
-        if name in _GROUP_ID:
+        if name in GROUP_IDS:
             absent = "NULL" if sql_type in ("string", "date") else "0"
-            value = f"if({_GROUP_ID[name]} IS NULL, CAST({absent} AS {sql_type}), {value})"
-        projections.append(f"{value} AS {name}")
-    return projections
+            value = f"if({GROUP_IDS[name]} IS NULL, CAST({absent} AS {sql_type}), {value})"
+        typed.append(f"{value} AS {name}")
+    passed = [name for name in cells.columns if name not in (*RECORD_FIELDS, "accepted")]
+    accepted = "accepted" if "accepted" in cells.columns else "true"
+    # The lambda keeps this projection out of whole-stage code generation, which would put all the
+    # typing into one method too large for the JVM to compile. Alone, it gets many small methods.
+    accepted = f"exists(array({accepted}), verdict -> verdict) AS accepted"
+    return cells.selectExpr(*passed, accepted, *typed, *more_columns)
 
 
-def check_records(cells: DataFrame) -> DataFrame:
-    """Give the 49 fields their types in the star and list the `violations` of each record.
+def check_records(cells: DataFrame, tables: Collection[str] = STAR_TABLE_NAMES) -> DataFrame:
+    """Type the fields that the star `tables` use, and list each record's `violations` of them.
 
-    Other columns pass through. Cells without an `accepted` column, such as archived rows, are
-    all accepted. Each violation holds the `rule`, its `target_table` and the cell's `raw_value`.
+    A violation holds the `rule`, its `target_table` and the offending cell's `raw_value`.
     """
-    passed = [name for name in cells.columns if name not in RECORD_FIELDS]
-    if "accepted" not in passed:
-        passed.append("true AS accepted")
-    raw = {rule.field: f"_raw_{rule.field}" for rule in RULES}
-    violations = ", ".join(
-        f"""if(accepted AND {rule.broken},
-               array(named_struct('rule', '{rule.name}', 'target_table', '{rule.table}',
-                                  'raw_value', {raw[rule.field]})),
-               array())"""
-        for rule in RULES
-    )
-    kept_raw = [f"{name} AS {copy}" for name, copy in raw.items()]
-    typed = cells.selectExpr(*passed, *kept_raw, *typed_fields(RECORD_FIELDS))
-    return typed.selectExpr(
-        f"* EXCEPT ({', '.join(raw.values())})", f"concat({violations}) AS violations"
+    types = {name: RECORD_FIELDS[name] for table in tables for name in TABLE_FIELDS[table]}
+    rules = [rule for rule in RULES if rule.table in tables]
+    no_violations = f"CAST(array() AS array<struct<{ddl(VIOLATION_COLUMNS)}>>)"
+    if not rules:
+        return type_cells(cells, types, f"{no_violations} AS violations")
+    raw_cells = ", ".join(dict.fromkeys(rule.field for rule in rules))
+    listed = ", ".join(
+        f"""CASE WHEN {rule.broken} THEN named_struct(
+            'rule', '{rule.name}', 'target_table', '{rule.table}', 'raw_value', _raw.{rule.field})
+        END"""
+        for rule in rules
     )
+    violations = f"if({is_quarantined(*tables)}, array_compact(array({listed})), {no_violations})"
+    typed = type_cells(cells, types, f"struct({raw_cells}) AS _raw")
+    return typed.selectExpr("* EXCEPT (_raw)", f"{violations} AS violations")
 
 
-def message_records(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Parse, type and check messages; one row per message."""
-    return check_records(parse_messages(messages, extra_keys))
+def message_records(
+    messages: DataFrame, tables: Collection[str] = STAR_TABLE_NAMES, extra_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Parse messages, and type and check them for the star `tables`; one row per message."""
+    return check_records(parse_messages(messages, extra_keys), tables)
 
 
 def is_quarantined(*tables: str) -> str:
@@ -185,6 +131,18 @@ def written_to(records: DataFrame, table: str) -> DataFrame:
 
 
 def valid_sales(records: DataFrame, *extra_columns: str) -> DataFrame:
-    """The records that become facts, under the fact table's column names."""
+    """The checked records that become facts, under the fact table's column names."""
     sale = [f"{name} AS {column}" for column, name in SALE_FIELDS.items()]
     return written_to(records, FACT_TABLE).selectExpr(*extra_columns, *sale)
+
+
+def sent_sales(messages: DataFrame, *extra_columns: str) -> DataFrame:
+    """The valid sales in messages, under the fact table's column names."""
+    return valid_sales(message_records(messages, [FACT_TABLE]), *extra_columns)
+
+
+def sent_rows(messages: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows that messages offer a dimension, under its column names, with their order."""
+    records = written_to(message_records(messages, [dimension.table]), dimension.table)
+    columns = [f"{name} AS {column}" for column, name in dimension.fields.items()]
+    return records.selectExpr(*MESSAGE_ORDER, *columns)

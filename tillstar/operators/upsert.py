@@ -24,11 +24,10 @@ rows without any position come before archived rows, and those before all messag
 POSITION_TYPE = f"struct<{ddl(PROVENANCE)}>"
 
 
-def position(records: DataFrame) -> str:
-    """SQL for the place of each record in load order, from the provenance columns that it has."""
+def provenance(records: DataFrame) -> list[str]:
+    """SQL projections of all parts of a position, null where `records` has no such column."""
     present = records.columns
-    parts = [n if n in present else f"CAST(NULL AS {t}) AS {n}" for n, t in PROVENANCE.items()]
-    return f"struct({', '.join(parts)})"
+    return [n if n in present else f"CAST(NULL AS {t}) AS {n}" for n, t in PROVENANCE.items()]
 
 
 def tracked_columns(dimension: Dimension) -> dict[str, str]:
@@ -40,13 +39,14 @@ def tracked_columns(dimension: Dimension) -> dict[str, str]:
 def offered_rows(records: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension row per checked record that the dimension takes.
 
-    `records` needs a `position`. A dimension keyed by name also needs `record_no`, a number
-    above all ids in use, which each record proposes as the id of its name.
+    For a dimension keyed by name, `records` needs a `record_no` above all ids in use, which each
+    record proposes as the id of its name.
     """
+    position = f"struct({', '.join(provenance(records))})"
     sources = {
         dimension.id: "record_no",
-        "last_seen": "position",
-        "first_seen": "position",
+        "last_seen": position,
+        "first_seen": position,
         **dimension.fields,
     }
     columns = [f"{sources[column]} AS {column}" for column in tracked_columns(dimension)]

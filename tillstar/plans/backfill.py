@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money
 from tillstar.operators.lookup import lookup
-from tillstar.operators.records import check_records, is_written, valid_sales
-from tillstar.plans.staging import stage_records
+from tillstar.operators.records import CONSTRAINED_TABLES, check_records, is_written, valid_sales
+from tillstar.plans.staging import broken_rules
 from tillstar.plans.star import Star
 from tillstar.reports.load_checks import described_facts
-from tillstar.schema import FACT_TABLE, FILE_ORDER, MONEY, PRODUCT
-from tillstar.scratch import scratch_scope
-from tillstar.session import concurrently
+from tillstar.schema import FACT_TABLE, FILE_ORDER, MONEY, NAME_FIELDS, TABLE_FIELDS
+from tillstar.scratch import materialize, scratch_scope
 from tillstar.sources.tables import FILE_SALES, QUARANTINE, read_table
 from tillstar.sources.warehouse import Table, Warehouse, open_target
 
@@ -38,7 +35,7 @@ def backfill(rows: DataFrame, warehouse: Warehouse) -> Star:
     """Replace the warehouse's star by one built from archived rows, once its keys are verified."""
     star = Star(warehouse)
     star.create()
-    counts = star.load(check_records(rows), rewrite_dimensions=True)
+    counts = star.load(rows, rewrite_dimensions=True)
     star.verify_keys()
     warehouse.commit(**vars(counts))
     return star
@@ -59,18 +56,16 @@ def strict_file_load(spark: SparkSession, data_dir: str, target: str | None = No
     their reasons. Sales, refused rows and verdicts become visible in one commit.
     """
     warehouse = open_target(spark, target)
-    checked = check_records(read_table(spark, data_dir, "export_rows"))
+    rows = read_table(spark, data_dir, "export_rows")
     with scratch_scope():
-        staged = stage_records(checked, [FACT_TABLE, PRODUCT.table])
-        records = staged.records.select("*", "position.*")
+        checked = check_records(rows, CONSTRAINED_TABLES)
+        needed = [*FILE_ORDER, "accepted", "violations", *TABLE_FIELDS[FACT_TABLE]]
+        records = materialize(checked.selectExpr(*needed))
         warehouse.replace(FILE_VERDICTS, _verdicts(records))
         refused = warehouse.read(FILE_VERDICTS).where("NOT loaded").select("source_file")
-        sales = valid_sales(records, *FILE_ORDER, "store_name", "supplier_name")
-        written = {
-            FILE_SALES: lookup(sales, {"source_file": refused}, "left_anti"),
-            REFUSED_ROWS: records.select("position.*", F.inline("violations")),
-        }
-        concurrently(spark, [partial(warehouse.replace, *table) for table in written.items()])
+        sales = valid_sales(records, *FILE_ORDER, *NAME_FIELDS)
+        passed = lookup(sales, {"source_file": refused}, "left_anti")
+        warehouse.replace_all({FILE_SALES: passed, REFUSED_ROWS: broken_rules(records)})
     warehouse.commit()
     return warehouse.read(FILE_VERDICTS)
 

@@ -8,16 +8,14 @@ the appended ones. A warehouse remembers its deliveries, so running a job again
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import union_all
-from tillstar.operators.numbering import first_free_id
-from tillstar.operators.records import message_records
+from tillstar.operators.parsing import parse_messages
 from tillstar.operators.upsert import describe_changes
-from tillstar.plans.staging import LoadCounts
 from tillstar.plans.star import Star
 from tillstar.schema import (
     CUSTOMER,
@@ -26,84 +24,94 @@ from tillstar.schema import (
     MESSAGE_ORDER,
     PRODUCT,
     SELLER,
+    STAR_TABLE_NAMES,
     STORE,
     SUPPLIER,
     Dimension,
 )
-from tillstar.sources.tables import STAR_TABLES, read_table
+from tillstar.sources.tables import read_star, read_table
 from tillstar.sources.warehouse import Warehouse, open_target
 
 log = logging.getLogger(__name__)
 
+Receipts = dict[str, dict[str, int]]
 
-def tables_served(warehouse: Warehouse, messages: DataFrame) -> list[str]:
-    """The tables that already hold this delivery. Names added to the list are committed with it.
+
+def receipts(warehouse: Warehouse, messages: DataFrame) -> Receipts:
+    """A receipt for each table that already holds this delivery. New ones are committed with it.
 
     A delivery is known by the messages it holds, however they are ordered or packed into files.
     """
-    digest = F.hex(F.bit_xor(F.xxhash64(*MESSAGE_ORDER)))
-    name = messages.agg(F.concat_ws("-", F.count("*"), digest)).first()[0]
-    return warehouse.properties.setdefault("deliveries", {}).setdefault(name, [])
+    digest = f"hex(bit_xor(xxhash64({', '.join(MESSAGE_ORDER)})))"
+    name = messages.selectExpr(f"concat_ws('-', string(count(*)), {digest})").first()[0]
+    return warehouse.properties.setdefault("deliveries", {}).setdefault(name, {})
 
 
-def apply_delivery(star: Star, messages: DataFrame, tables: Collection[str]) -> LoadCounts:
+def apply_delivery(star: Star, messages: DataFrame, tables: Collection[str]) -> Receipts:
     """Load the messages into those of `tables` that have not had them yet, and commit.
 
-    When the whole star is loaded, its keys are verified before anything becomes visible.
+    When the whole star is loaded, its keys are verified before anything becomes visible. Each
+    receipt tells how many records were `quarantined`, and the `first_id` and `last_id` issued.
     """
-    served = tables_served(star.warehouse, messages)
+    served = receipts(star.warehouse, messages)
     waiting = [table for table in tables if table not in served]
     if not waiting:
         log.info("This delivery was loaded before; nothing to do")
-        return LoadCounts()
-    records = message_records(messages)
-    counts = star.load(records, waiting, rewrite_dimensions=True, keep_dropped=not served)
-    if set(tables) == set(STAR_TABLES):
+        return served
+    first_id, cells = star.next_id, parse_messages(messages)
+    counts = star.load(cells, waiting, rewrite_dimensions=True, keep_dropped=not served)
+    if set(tables) == set(STAR_TABLE_NAMES):
         star.verify_keys()
-    served.extend(waiting)
+    quarantined = {FACT_TABLE: counts.quarantined_facts, PRODUCT.table: counts.quarantined_products}
+    ids = {"first_id": first_id, "last_id": star.next_id - 1}
+    served.update({table: {"quarantined": quarantined.get(table, 0), **ids} for table in waiting})
     star.warehouse.commit(**vars(counts))
-    return counts
+    return served
 
 
 def incremental_star_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge the messages into the stored star and report what changed in each of its tables."""
-    stored = {name: read_table(spark, data_dir, name) for name in STAR_TABLES}
+    stored, messages = read_star(spark, data_dir), read_table(spark, data_dir, "sale_messages")
     star = Star(open_target(spark, target))
     star.start_from(data_dir)
-    counts = apply_delivery(star, read_table(spark, data_dir, "sale_messages"), STAR_TABLES)
+    served = apply_delivery(star, messages, STAR_TABLE_NAMES)
+    return _change_report(stored, star.tables(), served)
+
+
+def _change_report(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], served: Receipts
+) -> DataFrame:
+    """Compare two states of the star, table by table. Facts are only counted, not compared."""
 
-    def tally(name: str, rows: DataFrame, before: str, updated: str, after: str) -> DataFrame:
+    def marked(name: str, rows: DataFrame, was: str, changed: str, remains: str) -> DataFrame:
         return rows.selectExpr(
             f"'{name}' AS table_name",
-            f"count_if({before}) AS rows_before",
-            f"count_if({updated}) AS updated",
-            f"count_if({after}) AS rows_after",
+            f"{served[name]['quarantined']}L AS quarantined",
+            f"{was} AS was",
+            f"{changed} AS changed",
+            f"{remains} AS remains",
         )
 
-    tallies = [
-        tally(FACT_TABLE, stored[FACT_TABLE], "true", "false", "false"),
-        tally(FACT_TABLE, star.table(FACT_TABLE), "false", "false", "true"),
+    marks = [
+        marked(FACT_TABLE, before[FACT_TABLE], was="true", changed="false", remains="false"),
+        marked(FACT_TABLE, after[FACT_TABLE], was="false", changed="false", remains="true"),
     ]
     for dimension in DIMENSIONS:
         name = dimension.table
-        changes = describe_changes(stored[name], star.table(name), dimension)
-        tallies.append(tally(name, changes, "action != 'inserted'", "action = 'updated'", "true"))
+        changes = describe_changes(before[name], after[name], dimension)
+        marks.append(marked(name, changes, "action != 'inserted'", "action = 'updated'", "true"))
     return (
-        union_all(tallies)
-        .groupBy("table_name")
-        .agg(*[F.sum(name).alias(name) for name in ("rows_before", "updated", "rows_after")])
-        .selectExpr(
-            "table_name",
-            "rows_before",
-            "rows_after - rows_before AS inserted",
-            "updated",
-            f"""CASE table_name WHEN '{PRODUCT.table}' THEN {counts.quarantined_products}L
-                                WHEN '{FACT_TABLE}' THEN {counts.quarantined_facts}L
-                                ELSE 0 END AS quarantined""",
-            "rows_after",
+        union_all(marks)
+        .groupBy("table_name", "quarantined")
+        .agg(
+            F.count_if("was").alias("rows_before"),
+            F.count_if("changed").alias("updated"),
+            F.count_if("remains").alias("rows_after"),
         )
+        .withColumn("inserted", F.col("rows_after") - F.col("rows_before"))
+        .select("table_name", "rows_before", "inserted", "updated", "quarantined", "rows_after")
     )
 
 
@@ -151,8 +159,9 @@ def append_fact_sales(spark: SparkSession, data_dir: str, target: str | None = N
 
     No dimension changes, so a store or supplier that is not stored yet leaves a null id.
     """
-    first_new_id = first_free_id(read_table(spark, data_dir, FACT_TABLE), "sale_id")
     star = Star(open_target(spark, target))
     star.start_from(data_dir, [FACT_TABLE, STORE.table, SUPPLIER.table])
-    apply_delivery(star, read_table(spark, data_dir, "sale_messages"), [FACT_TABLE])
-    return star.table(FACT_TABLE).where(F.col("sale_id") >= first_new_id)
+    messages = read_table(spark, data_dir, "sale_messages")
+    issued = apply_delivery(star, messages, [FACT_TABLE])[FACT_TABLE]
+    is_new = F.col("sale_id").between(issued["first_id"], issued["last_id"])
+    return star.table(FACT_TABLE).where(is_new)

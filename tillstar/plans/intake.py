@@ -7,21 +7,25 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import filter_here
-from tillstar.operators.records import message_records, parse_messages, typed_fields
-from tillstar.operators.upsert import position
-from tillstar.schema import RECORD_FIELDS
+from tillstar.operators.parsing import parse_messages
+from tillstar.operators.records import (
+    CONSTRAINED_TABLES,
+    VIOLATION_COLUMNS,
+    message_records,
+    type_cells,
+)
+from tillstar.plans.staging import broken_rules, dead_letters
+from tillstar.schema import MESSAGE_ID, RECORD_FIELDS
 from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE, read_table
 from tillstar.sources.warehouse import Table, save
 
 log = logging.getLogger(__name__)
 
-_MESSAGE_ID = {"msg_partition": "int", "msg_offset": "bigint"}
 _UNROUNDED_FIELDS = {
     name: "double" if sql_type.startswith("decimal") else sql_type
     for name, sql_type in RECORD_FIELDS.items()
 }
-SALE_RECORDS = Table("sale_records", {**_MESSAGE_ID, **_UNROUNDED_FIELDS})
+SALE_RECORDS = Table("sale_records", {**MESSAGE_ID, **_UNROUNDED_FIELDS})
 
 
 class ConstraintError(ValueError):
@@ -33,12 +37,12 @@ def parse_sale_messages(spark: SparkSession, data_dir: str, target: str | None =
 
     Amounts stay unrounded. The numbers of accepted and dropped messages are logged.
     """
+    cells = parse_messages(read_table(spark, data_dir, "sale_messages"))
     counts = Observation()
-    cells = parse_messages(read_table(spark, data_dir, "sale_messages")).observe(
+    records = type_cells(cells, _UNROUNDED_FIELDS).observe(
         counts, F.count_if("accepted").alias("accepted"), F.count("reason").alias("dropped")
     )
-    records = cells.where("accepted").selectExpr(*_MESSAGE_ID, *typed_fields(_UNROUNDED_FIELDS))
-    written = save(records, SALE_RECORDS, target)
+    written = save(records.where("accepted"), SALE_RECORDS, target)
     log.info("Accepted %(accepted)d messages and dropped %(dropped)d", counts.get)
     return written
 
@@ -46,10 +50,8 @@ def parse_sale_messages(spark: SparkSession, data_dir: str, target: str | None =
 def dropped_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every message that the parser drops to the dead-letter table, with the reason."""
     cells = parse_messages(read_table(spark, data_dir, "sale_messages"))
-    details = ["reason", "missing_keys", "msg_key", "msg_value"]
-    dropped = filter_here(cells, "NOT accepted").selectExpr(f"{position(cells)} AS at", *details)
-    written = save(dropped.select("at.*", *details), DEAD_LETTERS, target)
-    return written.select(*_MESSAGE_ID, "reason", "missing_keys", "msg_value")
+    written = save(dead_letters(cells), DEAD_LETTERS, target)
+    return written.select(*MESSAGE_ID, "reason", "missing_keys", "msg_value")
 
 
 def constraint_quarantine(
@@ -59,9 +61,8 @@ def constraint_quarantine(
 
     With `strict`, the table is still written, and then the run fails if it holds any row.
     """
-    records = message_records(read_table(spark, data_dir, "sale_messages"))
-    placed = records.selectExpr(f"{position(records)} AS at", "explode(array(violations)) AS rules")
-    written = save(placed.select("at.*", F.inline("rules")), QUARANTINE, target)
+    messages = read_table(spark, data_dir, "sale_messages")
+    written = save(broken_rules(message_records(messages, CONSTRAINED_TABLES)), QUARANTINE, target)
     if strict and (broken := dict(written.groupBy("rule").count().collect())):
         raise ConstraintError(f"records per broken rule: {broken}")
-    return written.select(*_MESSAGE_ID, "rule", "target_table", "raw_value")
+    return written.select(*MESSAGE_ID, *VIOLATION_COLUMNS)

@@ -1,4 +1,4 @@
-"""The first step of every load: parse once, number the records and set the rejects aside."""
+"""The first step of every load: check once, number the records and set the rejects aside."""
 
 from __future__ import annotations
 
@@ -10,19 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.numbering import number_rows
-from tillstar.operators.records import is_quarantined, is_written
-from tillstar.operators.upsert import position
-from tillstar.schema import DIMENSIONS, FACT_TABLE, PRODUCT, SALE_FIELDS, STORE, SUPPLIER
+from tillstar.operators.records import check_records, is_quarantined, is_written
+from tillstar.operators.upsert import provenance
+from tillstar.schema import FACT_TABLE, PRODUCT
 from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FIELDS_USED = {
-    **{dimension.table: list(dimension.fields.values()) for dimension in DIMENSIONS},
-    FACT_TABLE: [*SALE_FIELDS.values(), STORE.key_field, SUPPLIER.key_field],
-}
-
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -37,7 +32,7 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class StagedRecords:
-    """Checked records in a scratch table, each with its `position` and a unique `record_no`.
+    """Checked records in a scratch table, each with a unique `record_no`.
 
     Up to eight tables are fed from here. Each reads only its own columns, and the JSON is parsed
     once. `record_no` becomes the id of the record's fact and of any name it brings to the star.
@@ -49,38 +44,38 @@ class StagedRecords:
 
     def save_dropped(self, warehouse: Warehouse) -> None:
         if self.counts.dropped:
-            dropped = self.records.where("NOT accepted").select("position.*", "dropped.*")
-            warehouse.append(DEAD_LETTERS, dropped)
+            warehouse.append(DEAD_LETTERS, dead_letters(self.records))
 
     def save_quarantined(self, warehouse: Warehouse) -> None:
         if self.counts.quarantined_facts or self.counts.quarantined_products:
-            warehouse.append(QUARANTINE, self.records.select("position.*", F.inline("violations")))
-
-
-def stage_records(records: DataFrame, tables: Collection[str], first_id: int = 1) -> StagedRecords:
-    """Stage what the star `tables` need of the output of `check_records`."""
-    fields = dict.fromkeys(name for table in tables for name in _FIELDS_USED[table])
-    names = ", ".join(map(repr, tables))
-    columns = [
-        "accepted",
-        *fields,
-        f"filter(violations, broken -> broken.target_table IN ({names})) AS violations",
-    ]
-    if "reason" in records.columns:
-        columns.append(
-            "if(accepted, NULL, struct(reason, missing_keys, msg_key, msg_value)) AS dropped"
-        )
+            warehouse.append(QUARANTINE, broken_rules(self.records))
+
+
+def stage_records(cells: DataFrame, tables: Collection[str], first_id: int = 1) -> StagedRecords:
+    """Type and check text cells for the star `tables`, and write the records to scratch."""
+    records = check_records(cells, tables)
+    if "msg_value" in cells.columns:
+        records = records.withColumn("msg_value", F.expr("if(accepted, NULL, msg_value)"))
     counted = {"records": "true", "dropped": "NOT accepted"}
     if FACT_TABLE in tables:
         counted.update(facts=is_written(FACT_TABLE), quarantined_facts=is_quarantined(FACT_TABLE))
     if PRODUCT.table in tables:
         counted.update(quarantined_products=is_quarantined(PRODUCT.table))
-    staged = number_rows(
-        records.selectExpr(f"{position(records)} AS position", *columns),
-        "record_no",
-        first_id,
-        **{name: F.expr(f"count_if({condition})") for name, condition in counted.items()},
-    )
+    measures = {name: F.expr(f"count_if({condition})") for name, condition in counted.items()}
+    staged = number_rows(records, "record_no", first_id, **measures)
     counts = LoadCounts(**staged.measures)
     log.info("Staged %s", counts)
     return StagedRecords(staged.rows, staged.next_number, counts)
+
+
+def dead_letters(records: DataFrame) -> DataFrame:
+    """One row per dropped record: where it came from, why it was dropped, and its text."""
+    details = ["reason", "missing_keys", "msg_key", "msg_value"]
+    return records.where("NOT accepted").selectExpr(*provenance(records), *details)
+
+
+def broken_rules(records: DataFrame) -> DataFrame:
+    """One row per checked record and rule that it breaks, with where the record came from."""
+    # A plain inline would make Catalyst infer a filter that types every record a second time.
+    listed = records.selectExpr(*provenance(records), "inline_outer(violations)")
+    return listed.where("rule IS NOT NULL")

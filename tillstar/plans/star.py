@@ -6,26 +6,28 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillstar.operators.frames import union_all
 from tillstar.operators.numbering import first_free_id
 from tillstar.operators.records import valid_sales
 from tillstar.operators.upsert import fold, offered_rows, with_surrogate_ids
 from tillstar.plans.staging import LoadCounts, stage_records
-from tillstar.schema import DIMENSIONS, FACT_TABLE, STAR_COLUMNS, STORE, SUPPLIER, Dimension
+from tillstar.reports.load_checks import repeated_keys
+from tillstar.schema import (
+    DIMENSIONS,
+    FACT_TABLE,
+    NAME_FIELDS,
+    NAMED_DIMENSIONS,
+    PRIMARY_KEYS,
+    STAR_COLUMNS,
+    STAR_TABLE_NAMES,
+    Dimension,
+)
 from tillstar.scratch import scratch_scope
 from tillstar.session import concurrently
 from tillstar.sources.tables import DEAD_LETTERS, FACTS, QUARANTINE, STAR_TABLES, table_paths
 from tillstar.sources.warehouse import Warehouse
 
-_NAMED = (STORE, SUPPLIER)
-_SURROGATES = {FACT_TABLE: "sale_id", **{dimension.table: dimension.id for dimension in _NAMED}}
-_UNIQUE = [
-    (FACT_TABLE, "sale_id"),
-    *[(dimension.table, dimension.id) for dimension in DIMENSIONS],
-    *[(dimension.table, dimension.key) for dimension in _NAMED],
-]
+_WITH_SURROGATES = (FACT_TABLE, *(dimension.table for dimension in NAMED_DIMENSIONS))
 
 
 class DuplicateKeyError(ValueError):
@@ -59,36 +61,33 @@ class Star:
         self.warehouse.create(*STAR_TABLES.values(), DEAD_LETTERS, QUARANTINE)
         self.warehouse.properties.clear()
 
-    def start_from(self, data_dir: str, tables: Collection[str] = tuple(STAR_TABLES)) -> None:
-        """Adopt those of the stored `tables` that the warehouse does not hold yet."""
+    def start_from(self, data_dir: str, tables: Collection[str] = STAR_TABLE_NAMES) -> None:
+        """Adopt the stored `tables` that the warehouse lacks, and number new rows above theirs."""
         warehouse = self.warehouse
         warehouse.create(*[table for table in (DEAD_LETTERS, QUARANTINE) if table not in warehouse])
-        lacking = [name for name in tables if STAR_TABLES[name] not in warehouse]
-        for name in lacking:
-            warehouse.adopt(STAR_TABLES[name], table_paths(self.spark, data_dir, name))
-        free_ids = [
-            partial(first_free_id, self.table(name), id_column)
-            for name, id_column in _SURROGATES.items()
-            if name in lacking
-        ]
+        for name in tables:
+            if STAR_TABLES[name] not in warehouse:
+                warehouse.adopt(STAR_TABLES[name], table_paths(self.spark, data_dir, name))
+        numbered = [name for name in tables if name in _WITH_SURROGATES]
+        free_ids = [partial(first_free_id, self.table(t), PRIMARY_KEYS[t]) for t in numbered]
         self.next_id = max([self.next_id, *concurrently(self.spark, free_ids)])
 
     def load(
         self,
-        records: DataFrame,
-        tables: Collection[str] = tuple(STAR_TABLES),
+        cells: DataFrame,
+        tables: Collection[str] = STAR_TABLE_NAMES,
         *,
         rewrite_dimensions: bool = False,
         keep_dropped: bool = True,
     ) -> LoadCounts:
-        """Offer checked records to each of `tables`, and keep the rejects.
+        """Offer records, given as text cells, to each of `tables`, and keep the rejects.
 
         By default only the changed dimension rows are written and readers fold them in, so a
         load costs what its records cost, whatever the size of the star. `rewrite_dimensions`
         writes each dimension whole instead, which suits rare, large loads.
         """
         with scratch_scope():
-            staged = stage_records(records, tables, self.next_id)
+            staged = stage_records(cells, tables, self.next_id)
             upserts = {
                 dimension: partial(self._upsert, dimension, staged.records, rewrite_dimensions)
                 for dimension in DIMENSIONS
@@ -108,20 +107,16 @@ class Star:
         self.next_id = staged.next_id
         return staged.counts
 
+    def compact_dimensions(self) -> None:
+        """Fold the changes that streamed batches have appended into one folder per dimension."""
+        tables = [STAR_TABLES[dimension.table] for dimension in DIMENSIONS]
+        concurrently(self.spark, [partial(self.warehouse.compact, table) for table in tables])
+
     def verify_keys(self) -> None:
         """Raise `DuplicateKeyError` unless all ids and all store and supplier names are unique."""
-        tables = self.tables()
-        repeated = union_all(
-            tables[name]
-            .groupBy(column)
-            .count()
-            .where("count > 1")
-            .select(F.lit(f"{name}.{column}").alias("key"))
-            for name, column in _UNIQUE
-        )
-        broken = dict(repeated.groupBy("key").count().collect())
-        if broken:
-            raise DuplicateKeyError(f"values that occur more than once, per key: {broken}")
+        surplus = repeated_keys(self.tables()).where("surplus_rows > 0").collect()
+        if surplus:
+            raise DuplicateKeyError(f"keys that are not unique: {list(map(tuple, surplus))}")
 
     def _upsert(self, dimension: Dimension, records: DataFrame, rewrite: bool) -> None:
         table, offered = STAR_TABLES[dimension.table], offered_rows(records, dimension)
@@ -132,6 +127,6 @@ class Star:
             self.warehouse.append(table, fold(offered, dimension))
 
     def _append_facts(self, records: DataFrame) -> None:
-        sales = valid_sales(records, "record_no AS sale_id", *[d.key_field for d in _NAMED])
-        named = {dimension: self.table(dimension.table) for dimension in _NAMED}
+        sales = valid_sales(records, "record_no AS sale_id", *NAME_FIELDS)
+        named = {dimension: self.table(dimension.table) for dimension in NAMED_DIMENSIONS}
         self.warehouse.append(FACTS, with_surrogate_ids(sales, named))

@@ -22,23 +22,36 @@ def _typed(names: Iterable[str]) -> list[str]:
 
 def coerce_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the id and integer cells of each row, never failing and never giving null."""
-    rows = read_table(spark, data_dir, "export_rows")
+    return integer_cells(read_table(spark, data_dir, "export_rows"))
+
+
+def integer_cells(rows: DataFrame) -> DataFrame:
+    """The eight id and integer cells of each row, as `as_integer` reads them."""
     return rows.selectExpr(*FILE_ORDER, *_typed(_IDS + _INTEGERS))
 
 
 def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round each row's amounts to the star's decimals; `out_of_range` counts those too large."""
-    typed = read_table(spark, data_dir, "export_rows").selectExpr(*FILE_ORDER, *_typed(_AMOUNTS))
+    return amount_cells(read_table(spark, data_dir, "export_rows"))
+
+
+def amount_cells(rows: DataFrame) -> DataFrame:
+    """The four amounts of each row, as `as_decimal` reads them, and how many do not fit."""
+    typed = rows.selectExpr(*FILE_ORDER, *_typed(_AMOUNTS))
     nulls = " + ".join(f"int({name} IS NULL)" for name in _AMOUNTS)
     return typed.selectExpr("*", f"{nulls} AS out_of_range")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each row's dates; `unreadable` counts the cells that are filled in but hold no date."""
+    return date_cells(read_table(spark, data_dir, "export_rows"))
+
+
+def date_cells(rows: DataFrame) -> DataFrame:
+    """The three dates of each row, as `as_date` reads them, and how many are unreadable."""
     blank = " + ".join(f"int({is_blank(name)})" for name in _DATES)
     nulls = " + ".join(f"int({name} IS NULL)" for name in _DATES)
     return (
-        read_table(spark, data_dir, "export_rows")
-        .selectExpr(*FILE_ORDER, f"{blank} AS blank", *_typed(_DATES))
+        rows.selectExpr(*FILE_ORDER, f"{blank} AS blank", *_typed(_DATES))
         .selectExpr(*FILE_ORDER, *_DATES, f"{nulls} - blank AS unreadable")
     )

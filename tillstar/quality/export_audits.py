@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.cells import as_text, as_type
 from tillstar.functions.csv_syntax import count_cells
+from tillstar.functions.text import text_array
 from tillstar.schema import DIMENSIONS, RECORD_FIELDS, Dimension
 from tillstar.sources.exports import EXPORT_PATTERN, CsvArchive, Exports, csv_records, name_regex
 from tillstar.sources.tables import read_table
@@ -32,7 +33,7 @@ def audit_files(spark: SparkSession, delivered: Exports) -> DataFrame:
             F.coalesce(F.max("header"), F.array()).alias("header"),
         )
     )
-    expected = F.split(F.lit(",".join(RECORD_FIELDS)), ",")
+    expected = F.expr(text_array(RECORD_FIELDS))
     return shapes.select(
         F.col("source_file").alias("file_name"),
         F.col("source_file").rlike(name_regex(EXPORT_PATTERN)).alias("is_export"),
@@ -50,15 +51,19 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dimension keys whose archived rows disagree, so that load order decides what is kept.
+    """Find dimension keys whose archived rows disagree, so that load order decides what is kept."""
+    return key_conflicts(read_table(spark, data_dir, "export_rows"))
+
+
+def key_conflicts(rows: DataFrame) -> DataFrame:
+    """One row per dimension and key that comes in more than one variant.
 
     A row's variant is the combination of its other raw cells for that dimension. It is shuffled
     as a SHA-256 digest, however long the descriptions are.
     """
     offers = ", ".join(_offer(dimension) for dimension in DIMENSIONS)
     return (
-        read_table(spark, data_dir, "export_rows")
-        .selectExpr("source_file", f"inline(array({offers}))")
+        rows.selectExpr("source_file", f"inline(array({offers}))")
         .where("key_value IS NOT NULL")
         .groupBy("dimension", "key_value")
         .agg(
@@ -84,14 +89,18 @@ def _offer(dimension: Dimension) -> str:
 
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each of the 49 raw columns for gaps, padding, length and its most frequent value."""
+    return column_profile(read_table(spark, data_dir, "export_rows"))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per record field, from a single scan and one count of each distinct cell."""
     frequencies = (
-        read_table(spark, data_dir, "export_rows")
-        .unpivot([], list(RECORD_FIELDS), "column_name", "value")
+        rows.unpivot([], list(RECORD_FIELDS), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("cells"))
     )
-    names = ", ".join(map(repr, RECORD_FIELDS))
-    every_column = spark.sql(f"SELECT explode(array({names})) AS column_name, 0L AS cells")
+    names = text_array(RECORD_FIELDS)
+    every_column = rows.sparkSession.sql(f"SELECT explode({names}) AS column_name, 0L AS cells")
     value, cells = F.col("value"), F.col("cells")
     is_padded = (value != "") & (F.least(value.substr(1, 1), value.substr(-1, 1)) <= " ")
     kinds = {"null_cells": value.isNull(), "empty_cells": value == "", "padded_cells": is_padded}

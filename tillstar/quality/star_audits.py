@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,19 @@ from tillstar.functions.text import plain_name
 from tillstar.operators.edit_distance import near_pairs
 from tillstar.operators.frames import stacked, union_all
 from tillstar.operators.lookup import frequent_values, lookup
-from tillstar.operators.records import is_written, message_records, written_to
+from tillstar.operators.records import is_written, message_records, sent_rows, written_to
 from tillstar.schema import CUSTOMER, DIMENSIONS, FACT_TABLE, MESSAGE_ORDER, PRODUCT
 from tillstar.scratch import materialize
-from tillstar.sources.tables import read_table, read_tables
+from tillstar.sources.tables import read_star, read_table, read_tables
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids in the facts that match no dimension row, which inner joins would lose."""
-    facts = read_table(spark, data_dir, "fact_sales")
+    return orphans(read_star(spark, data_dir))
+
+
+def orphans(star: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per dimension and unmatched id. Facts are summed per id before the anti-join."""
     kind = "CASE WHEN key_id IS NULL THEN 'null' WHEN key_id = 0 THEN 'absent' ELSE 'unknown' END"
     totals = {
         "facts": F.count("*"),
@@ -27,25 +33,31 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_date": F.max("sale_date"),
     }
     aggregates = [total.alias(name) for name, total in totals.items()]
-    orphans = union_all(
-        facts.groupBy(dimension.id)
+    unmatched = union_all(
+        star[FACT_TABLE]
+        .groupBy(dimension.id)
         .agg(*aggregates)
-        .join(read_table(spark, data_dir, dimension.table), dimension.id, "left_anti")
+        .join(star[dimension.table], dimension.id, "left_anti")
         .selectExpr(f"'{dimension.name}' AS dimension", f"{dimension.id} AS key_id", *totals)
         for dimension in DIMENSIONS
     )
-    return orphans.selectExpr("dimension", "key_id", f"{kind} AS kind", *totals)
+    return unmatched.selectExpr("dimension", "key_id", f"{kind} AS kind", *totals)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the ids that hold at least `share` of the facts, such as catch-all accounts.
+    """Find the ids that hold at least `share` of the facts, such as catch-all accounts."""
+    return hot_dimension_keys(read_table(spark, data_dir, "fact_sales"), share)
+
+
+def hot_dimension_keys(facts: DataFrame, share: float) -> DataFrame:
+    """One row per dimension and hot id, with its estimated number of facts.
 
     None is missed. Counts come from a sketch of fixed size and may be too high by up to a fifth
     of the share, so an id just below the share may be reported too.
     """
     ids = {dimension.name: dimension.id for dimension in DIMENSIONS}
     return (
-        frequent_values(read_table(spark, data_dir, "fact_sales"), ids, share)
+        frequent_values(facts, ids, share)
         .where("value IS NOT NULL")
         .toDF("dimension", "key_id", "estimated_facts", "total_facts")
     )
@@ -53,9 +65,13 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of suppliers in one country whose plain names are at most two edits apart."""
+    return supplier_typos(read_table(spark, data_dir, "dim_supplier"))
+
+
+def supplier_typos(suppliers: DataFrame) -> DataFrame:
+    """One row per pair, lower id first, with both stored names and their edit `distance`."""
     suppliers = (
-        read_table(spark, data_dir, "dim_supplier")
-        .select("supplier_id", "name", "country", plain_name("name").alias("text"))
+        suppliers.select("supplier_id", "name", "country", plain_name("name").alias("text"))
         .where("country != '' AND text != ''")
     )
     texts = suppliers.select("country", "text").distinct()
@@ -81,13 +97,13 @@ def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_frozen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored product attributes that no upsert refreshes and that the source has changed."""
-    messages, stored = read_tables(spark, data_dir, "sale_messages", "dim_product")
-    frozen = F.struct(*[F.col(PRODUCT.fields[name]).alias(name) for name in PRODUCT.frozen])
-    sent = (
-        written_to(message_records(messages), PRODUCT.table)
-        .groupBy(F.col(PRODUCT.key_field).alias("product_id"))
-        .agg(F.max_by(frozen, F.struct(*MESSAGE_ORDER)).alias("sent"))
-    )
+    return stale_attributes(*read_tables(spark, data_dir, "sale_messages", "dim_product"))
+
+
+def stale_attributes(messages: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per stored product and frozen attribute that differs from its last valid record."""
+    latest = F.max_by(F.struct(*PRODUCT.frozen), F.struct(*MESSAGE_ORDER)).alias("sent")
+    sent = sent_rows(messages, PRODUCT).groupBy("product_id").agg(latest)
     values = {
         name: {
             "stored_value": F.col(name).cast("string"),
@@ -96,18 +112,23 @@ def product_frozen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in PRODUCT.frozen
     }
     return (
-        stored.join(sent, "product_id")
+        products.join(sent, "product_id")
         .select("product_id", stacked("attribute", values))
         .where("stored_value IS DISTINCT FROM sent_value")
     )
 
 
 def revenue_by_country_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare revenue by the country on each sale with revenue by its customer's latest country.
+    """Compare revenue by the country on each sale with revenue by its customer's latest country."""
+    return moved_revenue(read_table(spark, data_dir, "sale_messages"))
+
+
+def moved_revenue(messages: DataFrame) -> DataFrame:
+    """One row per country, with its revenue in both views and the sales that move in and out.
 
     The star keeps only the latest country, so its reports move old sales along with the customer.
     """
-    records = message_records(read_table(spark, data_dir, "sale_messages"))
+    records = message_records(messages, [CUSTOMER.table, FACT_TABLE])
     is_sale = F.expr(is_written(FACT_TABLE))
     stays = materialize(
         written_to(records, CUSTOMER.table)

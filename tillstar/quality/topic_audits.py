@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money_sum
+from tillstar.functions.text import text_array
 from tillstar.operators.frames import filter_here, stacked
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordered import look_back, max_before
-from tillstar.operators.records import (
-    GATES,
-    is_object,
-    is_quarantined,
-    is_written,
-    json_object,
-    message_records,
-)
+from tillstar.operators.parsing import object_keys
+from tillstar.operators.records import GATES, is_quarantined, is_written, message_records
 from tillstar.schema import DIMENSIONS, FACT_TABLE, RECORD_FIELDS, SENT_AT_KEY, SOURCE_FILE_KEY
 from tillstar.scratch import materialize
 from tillstar.sources.tables import read_table
@@ -26,6 +21,11 @@ _OUTCOMES = ("dropped", "skipped", "quarantined", "written")
 
 def sink_routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message at each star table: dropped, skipped, quarantined or written."""
+    return routing_counts(read_table(spark, data_dir, "sale_messages"))
+
+
+def routing_counts(messages: DataFrame) -> DataFrame:
+    """One row per table, whose four outcomes add up to the number of messages."""
     key_fields = {**{d.table: d.key_field for d in DIMENSIONS}, FACT_TABLE: "id"}
     routes = {
         table: {
@@ -39,9 +39,9 @@ def sink_routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for table, key in key_fields.items()
     }
-    every_table = spark.range(1).select(F.explode(F.lit(list(routes))).alias("table_name"))
+    every_table = messages.sparkSession.sql(f"SELECT explode({text_array(routes)}) AS table_name")
     return (
-        message_records(read_table(spark, data_dir, "sale_messages"))
+        message_records(messages)
         .select(stacked("table_name", routes))
         .unionByName(every_table, allowMissingColumns=True)
         .groupBy("table_name")
@@ -53,11 +53,16 @@ def sink_routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace messages back to their CSV files and show how much of each reaches the fact table.
+    """Trace messages back to their CSV files and show how much of each reaches the fact table."""
+    return file_yields(read_table(spark, data_dir, "sale_messages"))
+
+
+def file_yields(messages: DataFrame) -> DataFrame:
+    """One row per file name in the messages, with its records, facts, revenue and sending times.
 
     Messages that name no file, or are no JSON object, share the row whose `source_file` is null.
     """
-    records = message_records(read_table(spark, data_dir, "sale_messages"), [SOURCE_FILE_KEY])
+    records = message_records(messages, [FACT_TABLE], extra_keys=[SOURCE_FILE_KEY])
     is_sale = F.expr(is_written(FACT_TABLE))
     return records.groupBy(F.col(SOURCE_FILE_KEY).alias("source_file")).agg(
         F.count("*").alias("messages"),
@@ -70,16 +75,19 @@ def source_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show day by day which top-level keys are missing from messages or new to the fixed schema.
+    """Show day by day which top-level keys are missing from messages or new to the fixed schema."""
+    return drifting_keys(read_table(spark, data_dir, "sale_messages"))
+
+
+def drifting_keys(messages: DataFrame) -> DataFrame:
+    """One row per day and key that drifts, over the messages that hold a JSON object.
 
     Messages come in few shapes, so they are counted per shape and only shapes are compared.
     """
-    expected = F.split(F.lit(",".join([*RECORD_FIELDS, SOURCE_FILE_KEY, SENT_AT_KEY])), ",")
-    messages = read_table(spark, data_dir, "sale_messages")
-    parsed = messages.withColumn("parsed", F.expr(json_object("msg_value", ["id"])))
+    expected = F.expr(text_array([*RECORD_FIELDS, SOURCE_FILE_KEY, SENT_AT_KEY]))
+    messages = object_keys(messages)
     shapes = (
-        filter_here(parsed, is_object("parsed"))
-        .select("msg_ts", F.json_object_keys("msg_value").alias("keys"))
+        filter_here(messages, "keys IS NOT NULL")
         .groupBy(F.to_date("msg_ts").alias("msg_day"), "keys")
         .agg(F.count("*").alias("affected"), F.min("msg_ts").alias("first_seen"))
     )
@@ -98,11 +106,16 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition for lost offsets, missing keys and late messages.
+    """Check each partition for lost offsets, missing keys and late messages."""
+    return partition_health(read_table(spark, data_dir, "sale_messages"))
+
+
+def partition_health(messages: DataFrame) -> DataFrame:
+    """One row per partition of the topic. Message values are not read.
 
     A message is late by as much as its time lies before the latest time at any lower offset.
     """
-    messages = read_table(spark, data_dir, "sale_messages").selectExpr(
+    messages = messages.selectExpr(
         "msg_partition", "msg_offset", "msg_ts", "msg_key IS NULL AS keyless"
     )
     timed = look_back(

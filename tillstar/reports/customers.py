@@ -32,15 +32,19 @@ def customer_activity(facts: DataFrame) -> DataFrame:
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and spend.
+    """Score every buying customer from 1 to 5 on recency, frequency and spend."""
+    return value_scores(*read_tables(spark, data_dir, "fact_sales", "dim_customer"))
+
+
+def value_scores(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per known customer with a sale: the three measures and their scores.
 
     A score is 1 plus one point for each full fifth of all customers that is strictly worse. It
     rises with the value, so four exact thresholds per measure describe it. They are found on a
     histogram of the values, and the customers themselves are never sorted.
     """
-    facts, known = read_tables(spark, data_dir, "fact_sales", "dim_customer")
     buyers, measured = materialize_measured(
-        customer_activity(facts).join(known, "customer_id", "left_semi"), count=F.count("*")
+        customer_activity(facts).join(customers, "customer_id", "left_semi"), count=F.count("*")
     )
     merits = {
         "recency_score": (-F.col("recency_days")).cast(MONEY),
@@ -66,13 +70,17 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the customers who first bought in each month through the later months.
+    """Follow the customers who first bought in each month through the later months."""
+    return monthly_cohorts(read_table(spark, data_dir, "fact_sales"))
+
+
+def monthly_cohorts(facts: DataFrame) -> DataFrame:
+    """One row per cohort and month with a sale: who was active, of how many, and their revenue.
 
     Both windows run over at most one row per calendar month.
     """
     months = (
-        read_table(spark, data_dir, "fact_sales")
-        .where(is_given("customer_id"))
+        facts.where(is_given("customer_id"))
         .groupBy("customer_id", F.trunc("sale_date", "month").alias("month"))
         .agg(*sale_totals())
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -96,15 +104,19 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per product, the days between one customer's successive purchases of it.
+    """Measure, per product, the days between one customer's successive purchases of it."""
+    return purchase_gaps(read_table(spark, data_dir, "fact_sales"))
+
+
+def purchase_gaps(facts: DataFrame) -> DataFrame:
+    """One row per product that someone bought on two days: count, mean, median and longest gap.
 
     The exact median comes from a histogram of gap lengths. Like a customer's purchase dates, it
     is bounded by the calendar however popular the product is.
     """
     in_order = Window.partitionBy("customer_id", "product_id").orderBy("sale_date")
     histogram = (
-        read_table(spark, data_dir, "fact_sales")
-        .where(is_given("customer_id") & is_given("product_id"))
+        facts.where(is_given("customer_id") & is_given("product_id"))
         .select("customer_id", "product_id", "sale_date")
         .distinct()
         .select(
@@ -135,9 +147,11 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pet_type_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which categories the owners of each pet type buy; `lift` above 1 is more than others."""
-    facts, customers, products = read_tables(
-        spark, data_dir, "fact_sales", "dim_customer", "dim_product"
-    )
+    return category_mix(*read_tables(spark, data_dir, "fact_sales", "dim_customer", "dim_product"))
+
+
+def category_mix(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per pet type and category, over the facts with a known customer and product."""
     mix, measured = materialize_measured(
         lookup(facts, {"product_id": products.select("product_id", "category")}, "inner")
         .groupBy("customer_id", "category")

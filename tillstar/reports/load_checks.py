@@ -7,11 +7,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import merged_totals, money_sum, sale_totals
+from tillstar.functions.measures import id_counts, merged_totals, sale_totals
 from tillstar.operators.frames import union_all
 from tillstar.operators.lookup import lookup
-from tillstar.schema import CUSTOMER, FACT_TABLE, PRODUCT, SELLER, STAR_COLUMNS, STORE, SUPPLIER
-from tillstar.sources.tables import read_table, read_tables
+from tillstar.schema import (
+    CUSTOMER,
+    FACT_TABLE,
+    NAMED_DIMENSIONS,
+    PRIMARY_KEYS,
+    PRODUCT,
+    SELLER,
+    STORE,
+    SUPPLIER,
+)
+from tillstar.sources.tables import read_star, read_tables
 
 _CONTROL_VALUES = {
     CUSTOMER.table: "age",
@@ -41,16 +50,30 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def control_totals(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per table its rows, its distinct ids and the sum of one value, to compare two loads."""
     return union_all(
-        star[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(next(iter(STAR_COLUMNS[name]))).alias("key_count"),
-            money_sum(F.expr(value)).alias("control_total"),
+        id_counts(star[name], PRIMARY_KEYS[name], control_total=F.expr(value)).selectExpr(
+            f"'{name}' AS table_name", "*"
         )
         for name, value in _CONTROL_VALUES.items()
     )
 
 
+def repeated_keys(star: Mapping[str, DataFrame]) -> DataFrame:
+    """For each id and each name that must be unique, the `surplus_rows` beyond one per value."""
+    counts = {(name, key): id_counts(star[name], key) for name, key in PRIMARY_KEYS.items()}
+    for dimension in NAMED_DIMENSIONS:
+        counts[dimension.table, dimension.key] = star[dimension.table].selectExpr(
+            "count(*) AS row_count", f"count(DISTINCT {dimension.key}) AS key_count"
+        )
+    return union_all(
+        counted.selectExpr(
+            f"'{name}' AS table_name",
+            f"'{key}' AS column_name",
+            "row_count - key_count AS surplus_rows",
+        )
+        for (name, key), counted in counts.items()
+    )
+
+
 def described_facts(star: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact with a few attributes of each dimension row it points at, null without one."""
     attributes = {
@@ -85,7 +108,7 @@ def top_countries(facts: DataFrame, customers: DataFrame, size: int = 10) -> Dat
 
 def star_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the six star tables."""
-    return row_counts({name: read_table(spark, data_dir, name) for name in STAR_COLUMNS})
+    return row_counts(read_star(spark, data_dir))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,11 @@ from tillstar.sources.tables import read_table, read_tables
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every store's sales and its rank by revenue within its country; ties share a rank."""
-    facts, stores = read_tables(spark, data_dir, "fact_sales", "dim_store")
+    return store_standings(*read_tables(spark, data_dir, "fact_sales", "dim_store"))
+
+
+def store_standings(facts: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per store, also without sales. Facts of unknown stores drop out."""
     sold = (
         facts.groupBy("store_id", "customer_id")
         .agg(*sale_totals())
@@ -33,7 +37,12 @@ def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each store's daily revenue with trailing 7-day, 28-day and year-to-date totals.
+    """Track each store's daily revenue with trailing 7-day, 28-day and year-to-date totals."""
+    return rolling_revenue(read_table(spark, data_dir, "fact_sales"))
+
+
+def rolling_revenue(facts: DataFrame) -> DataFrame:
+    """One row per store id and day with a sale. Periods are counted in calendar days.
 
     Facts are summed per day first, so the window of even the web store holds one row a day.
     """
@@ -44,8 +53,7 @@ def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue_ytd": Window.partitionBy("store_id", "year").orderBy("day"),
     }
     return (
-        read_table(spark, data_dir, "fact_sales")
-        .where("store_id IS NOT NULL")
+        facts.where("store_id IS NOT NULL")
         .groupBy("store_id", "sale_date")
         .agg(*sale_totals())
         .withColumns({"day": F.unix_date("sale_date"), "year": F.year("sale_date")})
@@ -59,13 +67,18 @@ def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every supplier's sales, range, mean product rating and revenue earned abroad.
+    """Report every supplier's sales, range, mean product rating and revenue earned abroad."""
+    names = ("fact_sales", "dim_supplier", "dim_product", "dim_store")
+    return supplier_scorecards(*read_tables(spark, data_dir, *names))
+
+
+def supplier_scorecards(
+    facts: DataFrame, suppliers: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """One row per supplier, also without sales. A sale is abroad if both countries are known.
 
     Facts are summed per product and per store before those dimensions are joined.
     """
-    facts, suppliers, products, stores = read_tables(
-        spark, data_dir, "fact_sales", "dim_supplier", "dim_product", "dim_store"
-    )
     rated_sales = F.sum(F.when(F.col("rating").isNotNull(), F.col("sales")))
     rating_points = F.sum(F.col("rating") * F.col("sales")).cast("double")
     sold = (
@@ -108,7 +121,11 @@ def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all sellers by revenue in each quarter, beside their rank in the quarter before."""
-    facts, sellers = read_tables(spark, data_dir, "fact_sales", "dim_seller")
+    return quarterly_seller_ranks(*read_tables(spark, data_dir, "fact_sales", "dim_seller"))
+
+
+def quarterly_seller_ranks(facts: DataFrame, sellers: DataFrame) -> DataFrame:
+    """One row per known seller and quarter with a sale. Equal revenues share a rank."""
     quarters = (
         facts.groupBy(F.trunc("sale_date", "quarter").alias("sale_quarter"), "seller_id")
         .agg(*sale_totals())

@@ -18,7 +18,11 @@ _OUTLIER_FACTOR = 3
 
 def top_products_by_category(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Report the products with the highest revenue in each category, ties to the lower id."""
-    facts, products = read_tables(spark, data_dir, "fact_sales", "dim_product")
+    return best_sellers(*read_tables(spark, data_dir, "fact_sales", "dim_product"), size)
+
+
+def best_sellers(facts: DataFrame, products: DataFrame, size: int) -> DataFrame:
+    """Up to `size` rows per category, numbered by `place`. Null and "" are categories too."""
     sold = facts.groupBy("product_id").agg(*sale_totals()).join(products, "product_id")
     return top_per_group(sold, ["category"], [F.desc("revenue"), "product_id"], size).select(
         "category", "place", "product_id", "name", "brand", "rating", "sales", "units", "revenue"
@@ -26,11 +30,15 @@ def top_products_by_category(spark: SparkSession, data_dir: str, size: int = 10)
 
 
 def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class all products by the share of revenue that better products earn.
+    """Class all products by the share of revenue that better products earn."""
+    return revenue_classes(*read_tables(spark, data_dir, "fact_sales", "dim_product"))
+
+
+def revenue_classes(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per product, also without sales, with its place and the running revenue.
 
     Below 80 percent a product is an A, below 95 percent a B, and otherwise a C.
     """
-    facts, products = read_tables(spark, data_dir, "fact_sales", "dim_product")
     sold = facts.groupBy("product_id").agg(*sale_totals())
     earned, measured = materialize_measured(
         products.join(sold, "product_id", "left").select(
@@ -57,11 +65,15 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long each product's stock lasts at the rate of the last four weeks of sales.
+    """Estimate how long each product's stock lasts at the rate of the last four weeks of sales."""
+    return stock_cover(*read_tables(spark, data_dir, "fact_sales", "dim_product"))
+
+
+def stock_cover(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per product, as of the day of the latest sale.
 
     `expires_first` marks stock that will not be sold by its expiry date at that rate.
     """
-    facts, products = read_tables(spark, data_dir, "fact_sales", "dim_product")
     today = last_sale_date(facts)
     recent = facts.where(F.col("sale_date") > F.date_sub(today, _RECENT_DAYS))
     stock_days = f"{_RECENT_DAYS}L * stock_quantity"
@@ -85,7 +97,11 @@ def product_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_outside_shelf_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per store, the sales dated before their product's release or after its expiry."""
-    facts, products = read_tables(spark, data_dir, "fact_sales", "dim_product")
+    return shelf_life_breaches(*read_tables(spark, data_dir, "fact_sales", "dim_product"))
+
+
+def shelf_life_breaches(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per store id and problem. A sale may have both problems; a null date raises none."""
     shelf_lives = products.select("product_id", "release_date", "expiry_date")
     problems = {
         "before_release": {"days_outside": F.datediff("release_date", "sale_date")},
@@ -107,24 +123,27 @@ def sales_outside_shelf_life(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag sales whose unit price is over three times, or under a third of, the product's median.
+    """Flag sales whose unit price is over three times, or under a third of, the product's median."""
+    return price_outliers(read_table(spark, data_dir, "fact_sales"))
+
+
+def price_outliers(facts: DataFrame) -> DataFrame:
+    """One row per outlying sale, with its rounded unit price and the `direction` it is off in.
 
     These are mostly misplaced decimal points and totals that were read as zero.
     """
-    sales = (
-        read_table(spark, data_dir, "fact_sales")
-        .where(is_given("product_id") & (F.col("quantity") > 0))
-        .selectExpr(
-            "sale_id", "product_id", "CAST(total_price / quantity AS decimal(12,2)) AS unit_price"
-        )
+    # Half away from zero in whole cents, which is several times faster than decimal division.
+    cents = "bigint(total_price * 200)"
+    unit_cents = f"({cents} + if(total_price < 0, -quantity, quantity)) div (2L * quantity)"
+    sales = facts.where(is_given("product_id") & (F.col("quantity") > 0)).selectExpr(
+        "sale_id", "product_id", f"{unit_cents} AS unit_price"
     )
     direction = f"""CASE WHEN unit_price > {_OUTLIER_FACTOR} * median_price THEN 'high'
                          WHEN {_OUTLIER_FACTOR} * unit_price < median_price THEN 'low' END"""
+    prices = [f"CAST({p} * 0.01 AS decimal(12,2)) AS {p}" for p in ("unit_price", "median_price")]
     return (
         lookup(sales, {"product_id": _median_prices(sales)}, "inner")
-        .selectExpr(
-            "sale_id", "product_id", "unit_price", "median_price", f"{direction} AS direction"
-        )
+        .selectExpr("sale_id", "product_id", *prices, f"{direction} AS direction")
         .where("direction IS NOT NULL")
     )
 

@@ -23,15 +23,19 @@ _QUANTILE_ACCURACY = 2000
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every month's sales against the month before and the same month a year before.
+    """Report every month's sales against the month before and the same month a year before."""
+    return monthly_trend(read_table(spark, data_dir, "fact_sales"))
+
+
+def monthly_trend(facts: DataFrame) -> DataFrame:
+    """One row per calendar month from the first sale to the last.
 
     Months without sales appear with zeros. The windows run over one row per calendar month.
     """
     calendar = Window.orderBy("sale_month")
     gap_end = F.coalesce(F.add_months(F.lead("sale_month").over(calendar), -1), "sale_month")
     months = (
-        read_table(spark, data_dir, "fact_sales")
-        .groupBy(F.trunc("sale_date", "month").alias("sale_month"), "customer_id")
+        facts.groupBy(F.trunc("sale_date", "month").alias("sale_month"), "customer_id")
         .agg(*sale_totals())
         .groupBy("sale_month")
         .agg(*merged_totals(), F.count_if(is_given("customer_id")).alias("customers"))
@@ -55,15 +59,17 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum sales by year, customer country and product category, with all eight subtotals.
+    """Sum sales by year, customer country and product category, with all eight subtotals."""
+    return sales_cube(*read_tables(spark, data_dir, "fact_sales", "dim_customer", "dim_product"))
+
+
+def sales_cube(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per cell that has facts. A missing dimension row gives a null coordinate.
 
     `rolled_up` tells what was summed over: 4 for year, 2 for country and 1 for category. A
     customer has one country, so distinct customers add up across countries. Only year and
     category need subtotals per customer, which halves the rows that the exact counts shuffle.
     """
-    facts, customers, products = read_tables(
-        spark, data_dir, "fact_sales", "dim_customer", "dim_product"
-    )
     customer = ["customer_id", "country"]
     levels = [["sale_year", "category"], ["sale_year"], ["category"], []]
     per_country = (

@@ -114,6 +114,8 @@ SUPPLIER = Dimension(
     keyed_by_name=True,
 )
 DIMENSIONS = (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)
+NAMED_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension.keyed_by_name)
+NAME_FIELDS = tuple(dimension.key_field for dimension in NAMED_DIMENSIONS)
 
 FACT_TABLE = "fact_sales"
 FACT_COLUMNS = {
@@ -136,6 +138,8 @@ SALE_FIELDS = {
 """The fact columns that a record supplies, with their fields. Equal values mean the same sale."""
 
 STAR_COLUMNS = {**{d.table: d.columns for d in DIMENSIONS}, FACT_TABLE: FACT_COLUMNS}
+STAR_TABLE_NAMES = tuple(STAR_COLUMNS)
+PRIMARY_KEYS = {**{d.table: d.id for d in DIMENSIONS}, FACT_TABLE: "sale_id"}
 
 RECORD_FIELDS = {
     "id": "bigint",
@@ -146,10 +150,26 @@ RECORD_FIELDS = {
 }
 """The 49 fields of a sale record, with the type that each has in the star."""
 
+TABLE_FIELDS = {
+    **{dimension.table: tuple(dimension.fields.values()) for dimension in DIMENSIONS},
+    FACT_TABLE: (*SALE_FIELDS.values(), *NAME_FIELDS),
+}
+"""The record fields from which each table of the star is loaded."""
+
+GROUP_IDS = {
+    name: dimension.key_field
+    for dimension in DIMENSIONS
+    if not dimension.keyed_by_name
+    for name in dimension.fields.values()
+    if name != dimension.key_field
+}
+"""For each field of an optional group, the id field whose presence switches the group on."""
+
 SOURCE_FILE_KEY = "_source_file"
 SENT_AT_KEY = "_timestamp"
 
-MESSAGE_ORDER = {"msg_ts": "timestamp_ntz", "msg_partition": "int", "msg_offset": "bigint"}
+MESSAGE_ID = {"msg_partition": "int", "msg_offset": "bigint"}
+MESSAGE_ORDER = {"msg_ts": "timestamp_ntz", **MESSAGE_ID}
 FILE_ORDER = {"source_file": "string", "row_no": "bigint"}
 MESSAGE_COLUMNS = {**MESSAGE_ORDER, **_texts("msg_key", "msg_value")}
 

@@ -14,18 +14,21 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillstar.session import is_local
 from tillstar.sources.files import OwnedFolder
 
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
+QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false"}
+"""Writer options for data that is read once or twice, which does not repay careful encoding."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`; only a local session may lack one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
@@ -58,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column makes building a 49-field plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,9 +31,20 @@ SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. The jobs also run on any other session."""
+    """Return a session with the recommended settings. The jobs also run on any other session.
+
+    `settings` override the recommendations, and so do SQL settings made for the cluster.
+    """
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in SQL_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, SQL_SETTINGS[key])
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

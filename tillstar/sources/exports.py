@@ -16,12 +16,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_syntax import count_quotes, split_cells, split_records
+from tillstar.operators.frames import union_all
+from tillstar.operators.lookup import lookup
 from tillstar.schema import RAW_COLUMNS, ddl
+from tillstar.scratch import materialize
 from tillstar.sources.tables import batch_limit, stream_parquet, table_path
 
 EXPORT_PATTERN = "MOCK_DATA*.csv"
 """The names under which the shops deliver their exports. Case matters."""
 
+_LARGE_ARCHIVED_BYTES = 4 * 2**20
+_RECORDS_PER_RUN = 1000
+
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -99,32 +105,40 @@ def name_regex(pattern: str) -> str:
 def csv_records(pieces: DataFrame) -> DataFrame:
     """One row per record: `source_file`, `row_no`, its file's `field_names` and its `record` text.
 
-    The header is record 0. Files that were read whole need no shuffle.
+    The header is record 0. Small files need no shuffle; the records of large ones are spread.
     """
-    if "block" not in pieces.columns:
-        return _records_of_files(pieces)
-    is_whole = F.col("block").isNull()
-    small, large = pieces.where(is_whole), pieces.where(~is_whole)
-    return _records_of_files(small).unionByName(_records_of_lines(large))
+    if "block" in pieces.columns:
+        is_large = F.col("block").isNotNull()
+        lines = pieces.where(is_large)
+        large = [] if lines.isEmpty() else [_records_of_lines(lines)]
+    else:
+        is_large = F.octet_length("text") > _LARGE_ARCHIVED_BYTES
+        run = F.expr(f"row_no div {_RECORDS_PER_RUN}")
+        large = [_records_of_files(pieces.where(is_large)).repartition("source_file", run)]
+    return union_all([_records_of_files(pieces.where(~is_large)), *large])
 
 
 def _records_of_files(files: DataFrame) -> DataFrame:
-    split = files.select("source_file", F.explode(F.array(split_records(F.col("text")))).alias("r"))
-    return split.select("*", split_cells(F.get("r", 0)).alias("field_names")).select(
-        "source_file", "field_names", F.posexplode("r").alias("row_no", "record")
-    ).withColumn("row_no", F.col("row_no").cast("bigint"))
+    # The outer explode keeps Catalyst from adding a filter that splits each text a second time.
+    return (
+        files.select("source_file", split_records(F.col("text")).alias("records"))
+        .withColumn("field_names", split_cells(F.get("records", 0)))
+        .selectExpr("source_file", "field_names", "posexplode_outer(records) AS (row_no, record)")
+        .where("row_no IS NOT NULL")
+        .selectExpr("source_file", "bigint(row_no) AS row_no", "field_names", "record")
+    )
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of large files into records, with every block of a file in its own task.
 
-    A line starts a record if an even number of quotes precedes it. A block cannot know whether it
-    begins inside quotes, so it counts its record starts for both cases. One summary row per block
-    then settles which case holds and how many records came before.
+    In well-formed CSV a line starts a record if an even number of quotes precedes it. A block
+    cannot know whether it begins inside quotes, so it counts its record starts for both cases.
+    One summary row per block then settles which case holds and how many records came before.
     """
     in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
     filled = F.col("text") != ""
-    counted = (
+    counted = materialize(
         lines.withColumns(
             {
                 "line_no": F.monotonically_increasing_id(),
@@ -154,7 +168,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         .drop("quotes", "starts")
     )
     ordered_lines = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))
-    records = (
+    records = materialize(
         counted.join(blocks, ["source_file", "block"])
         .where(filled | (F.col("parity") != F.col("begins_quoted")))
         .groupBy("source_file", (F.col("records_before") + starts - 1).alias("row_no"))
@@ -163,4 +177,4 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     headers = records.where("row_no = 0").select(
         "source_file", split_cells(F.col("record")).alias("field_names")
     )
-    return records.join(headers, "source_file")
+    return lookup(records, {"source_file": headers}, "inner")

@@ -34,6 +34,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it does not exist."""
+    file_system, located = _locate(spark, folder)
+    entries = file_system.listStatus(located) if file_system.exists(located) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Return the path that sorts last among those matching a glob pattern, if any does."""
     file_system, located = _locate(spark, pattern)

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.records import VIOLATION_COLUMNS
 from tillstar.operators.upsert import PROVENANCE, fold, tracked_columns
 from tillstar.schema import (
     DIMENSIONS,
@@ -19,6 +20,7 @@ from tillstar.schema import (
     FILE_ORDER,
     RAW_COLUMNS,
     STAR_COLUMNS,
+    STAR_TABLE_NAMES,
     Columns,
     ddl,
 )
@@ -42,9 +44,7 @@ DEAD_LETTERS = Table(
         "msg_value": "string",
     },
 )
-QUARANTINE = Table(
-    "quarantine", {**PROVENANCE, "rule": "string", "target_table": "string", "raw_value": "string"}
-)
+QUARANTINE = Table("quarantine", {**PROVENANCE, **VIOLATION_COLUMNS})
 FILE_SALES = Table(
     "file_sales",
     {
@@ -79,14 +79,24 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    columns = TABLE_COLUMNS[name]
-    if _is_in_warehouse(spark, data_dir, name):
-        return Warehouse(spark, data_dir).read(STAR_TABLES[name]).selectExpr(*columns)
-    return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, name))
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several tables. From a warehouse they all come as of one commit."""
+    committed = [name for name in names if _is_in_warehouse(spark, data_dir, name)]
+    warehouse = Warehouse(spark, data_dir) if committed else None
+    return [
+        warehouse.read(STAR_TABLES[name]).selectExpr(*TABLE_COLUMNS[name])
+        if name in committed
+        else spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(table_path(data_dir, name))
+        for name in names
+    ]
+
+
+def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six tables of the star by name."""
+    return dict(zip(STAR_TABLE_NAMES, read_tables(spark, data_dir, *STAR_TABLE_NAMES)))
 
 
 def batch_limit(batch_files: int | None) -> dict[str, int]:

@@ -7,6 +7,7 @@ and *message order* is the order of the first three.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.numbering import index_in_task
 from tillstar.schema import MESSAGE_COLUMNS, ddl
+from tillstar.scratch import QUICK_PARQUET, scratch_folder
 from tillstar.sources import files
 from tillstar.sources.tables import stream_parquet, table_path
 
@@ -40,6 +42,20 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, MESSAGE_COLUMNS, self.batch_files)
 
+    def in_batches(self, spark: SparkSession, batches: int) -> FolderTopic:
+        """The waiting messages as a topic that streams in at least this many batches, two or more.
+
+        A batch takes whole files, so messages in too few files are first copied into more.
+        """
+        path, messages = self.path, self.read(spark)
+        if len(messages.inputFiles()) < batches:
+            path = f"{scratch_folder(spark, 'topic')}/messages"
+            per_file = math.ceil(messages.count() / batches)
+            messages.write.options(**QUICK_PARQUET, maxRecordsPerFile=per_file).parquet(path)
+        count = len(FolderTopic(path).read(spark).inputFiles())
+        per_batch = min(math.ceil(count / batches), (count - 1) // (batches - 1))
+        return FolderTopic(path, batch_files=max(per_batch, 1))
+
     def send(self, messages: DataFrame) -> None:
         """Append `msg_key` and `msg_value`; message order will be the order of `messages`.
 
@@ -58,7 +74,7 @@ class FolderTopic:
             (first_offset + index_in_task(F.monotonically_increasing_id())).alias("msg_offset"),
             "msg_key",
             "msg_value",
-        ).write.mode("append").parquet(self.path)
+        ).write.options(**QUICK_PARQUET).mode("append").parquet(self.path)
 
     def backlog(self, spark: SparkSession, query: StreamingQuery, consumed: int) -> int | None:
         """How many messages still wait once `query` has consumed this many."""

@@ -3,7 +3,8 @@
 Plain Parquet folders offer no upsert and no way to publish six tables at once. So every write
 goes to a new folder, and a small JSON commit file lists the folders that make up each table.
 Readers follow the newest commit and never see half a load. A failed write leaves only a folder
-that no commit names. Nothing is overwritten or deleted. A warehouse has one writer at a time.
+that no commit names. Nothing is overwritten or deleted. A warehouse has one writer at a time: a
+second one fails at its commit.
 """
 
 from __future__ import annotations
@@ -11,20 +12,23 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.frames import conform, empty_frame, union_all
+from tillstar.operators.lookup import lookup
 from tillstar.schema import Columns, ddl
 from tillstar.scratch import scratch_folder
+from tillstar.session import concurrently
 from tillstar.sources import files
 
-FOLDERS_PER_MERGE = 8
-"""This many appended folders of one generation are rewritten as one of the next, so the number
-of folders, and of times a row is rewritten, grows with the logarithm of the number of appends."""
+SMALL_FOLDER_BYTES = 2**30
+MAX_SMALL_FOLDERS = 16
+"""Frequent small appends are gathered into one folder whenever there are this many of them."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,8 +39,8 @@ class Table:
         name: Its name in commits, and the name of its parent folder.
         columns: Its schema; written rows are cast to it.
         merge: Reduces the rows of several appends to the table's rows, such as the latest row
-            per key. It must give the same result when applied in stages. Without it, appended
-            rows are simply kept.
+            per key. It must give the same result when applied in stages and in any order.
+            Without it, appended rows are simply kept.
         partition_by: Columns that get a subfolder per value.
     """
 
@@ -68,8 +72,8 @@ class Warehouse:
         """The table's rows, or only those whose keys are in `matching`, picked before merging."""
         folders = self._folders(table)
         rows = self._scan(table, folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if matching is not None and folders:
+            rows = lookup(rows, {tuple(matching.columns): matching}, "left_semi")
         return table.merge(rows) if table.merge and len(folders) > 1 else rows
 
     def paths(self, table: Table) -> list[str]:
@@ -87,19 +91,27 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
-        self._set_folders(table, [{"path": self._write(table, rows)}])
+        self._set_folders(table, [self._write(table, rows)])
+
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        concurrently(self.spark, [partial(self.replace, *content) for content in contents.items()])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, which must already be merged among themselves if the table has a `merge`."""
-        kept, absorbed, generation = self._folders(table), [], 0
-        peers = FOLDERS_PER_MERGE - 1
-        while [folder.get("generation") for folder in kept[-peers:]] == [generation] * peers:
-            kept, absorbed, generation = kept[:-peers], kept[-peers:] + absorbed, generation + 1
-        if absorbed:
-            rows = self._scan(table, absorbed).unionByName(conform(rows, table.columns))
-            rows = table.merge(rows) if table.merge else rows.hint("rebalance")
-        written = {"path": self._write(table, rows), "generation": generation}
-        self._set_folders(table, [*kept, written])
+        """Add rows, which must already be merged among themselves if the table has a `merge`.
+
+        Large and adopted folders are never rewritten, so the cost does not grow with the table.
+        """
+        folders = [*self._folders(table), self._write(table, rows)]
+        small = [f for f in folders if "bytes" in f and f["bytes"] < SMALL_FOLDER_BYTES]
+        if len(small) >= MAX_SMALL_FOLDERS:
+            folders = [*(f for f in folders if f not in small), self._gather(table, small)]
+        self._set_folders(table, folders)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one folder, so that readers have nothing left to merge."""
+        if len(folders := self._folders(table)) > 1:
+            self._set_folders(table, [self._gather(table, folders)])
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once. `notes` describe this commit and can be read as `log`."""
@@ -118,6 +130,22 @@ class Warehouse:
         commits = self.spark.read.schema(f"version bigint, notes struct<{ddl(notes)}>")
         return commits.json(posixpath.join(self.root, "commits")).select("version", "notes.*")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier commits and failed writes that this commit no longer needs.
+
+        They can go once no reader of an earlier commit is left and no other warehouse has
+        adopted them. The folders of a load that is still under way are not among them.
+        """
+        needed = {folder["path"] for table in self._tables.values() for folder in table["folders"]}
+        return [
+            posixpath.join(self.root, table, name)
+            for table in self._tables
+            for name in files.names_in(self.spark, posixpath.join(self.root, table))
+            if f"{table}/{name}" not in needed
+            and (version := name.partition("-")[0]).isdigit()
+            and int(version) <= self.version
+        ]
+
     def _commit_path(self, name: str) -> str:
         return posixpath.join(self.root, "commits", f"{name}.json")
 
@@ -134,11 +162,15 @@ class Warehouse:
         path = folder["path"]
         return path if ":" in path else posixpath.join(self.root, path)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        writer = conform(rows, table.columns).write.partitionBy(*table.partition_by)
-        writer.parquet(posixpath.join(self.root, folder))
-        return folder
+    def _write(self, table: Table, rows: DataFrame) -> dict:
+        name = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        path = posixpath.join(self.root, name)
+        conform(rows, table.columns).write.partitionBy(*table.partition_by).parquet(path)
+        return {"path": name, "bytes": files.size_in_bytes(self.spark, path)}
+
+    def _gather(self, table: Table, folders: list[dict]) -> dict:
+        rows = self._scan(table, folders)
+        return self._write(table, table.merge(rows) if table.merge else rows.hint("rebalance"))
 
     def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
         if not folders:

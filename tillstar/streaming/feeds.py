@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.lookup import lookup
-from tillstar.operators.envelope import encode_messages
-from tillstar.operators.records import message_records, valid_sales
-from tillstar.operators.upsert import fold, ids_by_name, offered_rows, position, tracked_columns
+from tillstar.operators.parsing import parse_csv_records
+from tillstar.operators.records import message_records, sent_sales, valid_sales
+from tillstar.operators.upsert import fold, ids_by_name, offered_rows, tracked_columns
 from tillstar.plans.staging import stage_records
-from tillstar.schema import FACT_TABLE, MONEY, PRODUCT, STORE, ddl
+from tillstar.schema import (
+    FACT_TABLE,
+    FILE_ORDER,
+    MESSAGE_ID,
+    MONEY,
+    NAME_FIELDS,
+    PRODUCT,
+    STORE,
+    ddl,
+)
 from tillstar.scratch import materialize, scratch_folder
 from tillstar.session import concurrently
 from tillstar.sources.exports import CsvArchive, csv_records
@@ -32,9 +41,8 @@ class CsvFolderLoad(StreamJob):
     tables = (FILE_SALES, DEAD_LETTERS, QUARANTINE)
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, int]:
-        records = message_records(encode_messages(csv_records(batch), sent_at=0))
-        staged = stage_records(records, [FACT_TABLE])
-        sales = valid_sales(staged.records, "position.*", "store_name", "supplier_name")
+        staged = stage_records(parse_csv_records(csv_records(batch)), [FACT_TABLE])
+        sales = valid_sales(staged.records, *FILE_ORDER, *NAME_FIELDS)
         writes = [
             partial(warehouse.append, FILE_SALES, sales),
             partial(staged.save_dropped, warehouse),
@@ -66,7 +74,7 @@ class ProductDimension(StreamJob):
     tables = (LIVE_PRODUCTS,)
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        records = message_records(batch).selectExpr("*", f"{position(batch)} AS position")
+        records = message_records(batch, [PRODUCT.table])
         offered = offered_rows(records, PRODUCT).withColumn("records", F.lit(1))
         warehouse.append(LIVE_PRODUCTS, LIVE_PRODUCTS.merge(offered))
 
@@ -84,8 +92,7 @@ def stream_product_dimension(
 ENRICHED_SALES = Table(
     "enriched_sales",
     {
-        "msg_partition": "int",
-        "msg_offset": "bigint",
+        **MESSAGE_ID,
         "customer_id": "bigint",
         "product_id": "bigint",
         "quantity": "int",
@@ -112,7 +119,7 @@ class EnrichedSales(StreamJob):
         customers, products, stores = read_tables(
             warehouse.spark, self.star_dir, "dim_customer", "dim_product", "dim_store"
         )
-        sales = valid_sales(message_records(batch), "msg_partition", "msg_offset", "store_name")
+        sales = sent_sales(batch, *MESSAGE_ID, "store_name")
         known = {
             "customer_id": customers.selectExpr(
                 "customer_id", "true AS is_known", "country AS customer_country"

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import TOTALS, merged_totals, money_sum, sale_totals
 from tillstar.operators.frames import stacked
 from tillstar.operators.ordered import look_back, rows_before
 from tillstar.operators.records import (
+    CONSTRAINED_TABLES,
     is_quarantined,
     is_written,
     message_records,
-    valid_sales,
-    written_to,
+    sent_sales,
 )
-from tillstar.schema import CUSTOMER, FACT_TABLE, MESSAGE_ORDER, MONEY, PRODUCT, ddl
+from tillstar.schema import CUSTOMER, FACT_TABLE, MESSAGE_ORDER, MONEY, ddl
 from tillstar.scratch import materialize
 from tillstar.session import concurrently
 from tillstar.sources.tables import read_tables
@@ -41,7 +41,7 @@ class HourlyStoreRevenue(StreamJob):
     tables = (HOURLY_STORE_REVENUE,)
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        sales = valid_sales(message_records(batch), "msg_ts", "store_name")
+        sales = sent_sales(batch, "msg_ts", "store_name")
         hours = sales.groupBy(F.window("msg_ts", "1 hour"), "store_name").agg(*sale_totals())
         warehouse.append(HOURLY_STORE_REVENUE, hours.selectExpr("window.start AS hour_start", "*"))
 
@@ -83,9 +83,9 @@ class RejectRates(StreamJob):
     output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        quarantined = is_quarantined(FACT_TABLE, PRODUCT.table)
+        quarantined = is_quarantined(*CONSTRAINED_TABLES)
         return (
-            message_records(stream)
+            message_records(stream, CONSTRAINED_TABLES)
             .selectExpr("msg_ts", "NOT accepted AS dropped", f"{quarantined} AS quarantined")
             .groupBy(F.window("msg_ts", "1 hour", "15 minutes"))
             .agg(
@@ -163,37 +163,10 @@ class CountryRevenue(StreamJob):
         self._write_report(warehouse, known.select("home.country", "sales", "revenue"))
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        is_sale = is_written(FACT_TABLE)
-        sent = written_to(message_records(batch), CUSTOMER.table).selectExpr(
-            "sale_customer_id AS customer_id",
-            f"struct(struct({', '.join(MESSAGE_ORDER)}) AS seen, customer_country AS country)"
-            " AS home",
-            f"int({is_sale}) AS sales",
-            f"if({is_sale}, sale_total_price, NULL) AS revenue",
-        )
-        changes = materialize(_merge_accounts(sent))
+        changes = materialize(_merge_accounts(_account_entries(batch)))
         before = warehouse.read(CUSTOMER_ACCOUNTS, matching=changes.select("customer_id"))
-        now = F.greatest("old.home", "new.home")
-        entries = {
-            entry: {
-                "home": home,
-                "sales": sign * F.col(f"{side}.sales"),
-                "revenue": sign * F.col(f"{side}.revenue"),
-            }
-            for entry, home, side, sign in [
-                ("moved_out", F.col("old.home"), "old", -1),
-                ("moved_in", now, "old", 1),
-                ("sold", now, "new", 1),
-            ]
-        }
-        movements = (
-            changes.alias("new")
-            .join(before.alias("old"), "customer_id", "left")
-            .select(stacked("entry", entries))
-            .where("home IS NOT NULL")
-            .select("home.country", "sales", "revenue")
-            .unionByName(warehouse.read(COUNTRY_REVENUE).drop("place"))
-        )
+        reported = warehouse.read(COUNTRY_REVENUE).drop("place")
+        movements = _country_movements(before, changes).unionByName(reported)
         writes = [
             partial(warehouse.append, CUSTOMER_ACCOUNTS, changes),
             partial(self._write_report, warehouse, movements),
@@ -215,6 +188,40 @@ class CountryRevenue(StreamJob):
         warehouse.replace(COUNTRY_REVENUE, ranked.withColumn("place", F.col("ahead") + 1))
 
 
+def _account_entries(messages: DataFrame) -> DataFrame:
+    """What each message adds to its customer's account: a home, a sale, both or neither."""
+    is_sale = is_written(FACT_TABLE)
+    home = f"struct(struct({', '.join(MESSAGE_ORDER)}) AS seen, customer_country AS country)"
+    return message_records(messages, [CUSTOMER.table, FACT_TABLE]).selectExpr(
+        "sale_customer_id AS customer_id",
+        f"if({is_written(CUSTOMER.table)}, {home}, NULL) AS home",
+        f"int({is_sale}) AS sales",
+        f"if({is_sale}, sale_total_price, NULL) AS revenue",
+    )
+
+
+def _country_movements(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `sales` and `revenue` that each `country` gains or loses as accounts are changed."""
+
+    def entry(home: Column, side: str, sign: int) -> dict[str, Column]:
+        totals = {name: sign * F.col(f"{side}.{name}") for name in ("sales", "revenue")}
+        return {"home": home, **totals}
+
+    home_now = F.greatest("old.home", "new.home")
+    entries = {
+        "moved_out": entry(F.col("old.home"), "old", -1),
+        "moved_in": entry(home_now, "old", 1),
+        "sold": entry(home_now, "new", 1),
+    }
+    return (
+        changes.alias("new")
+        .join(accounts.alias("old"), "customer_id", "left")
+        .select(stacked("entry", entries))
+        .where("home IS NOT NULL")
+        .select("home.country", "sales", "revenue")
+    )
+
+
 def stream_revenue_by_country(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

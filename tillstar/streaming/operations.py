@@ -18,6 +18,7 @@ from tillstar.streaming.star_load import StarLoad
 
 log = logging.getLogger(__name__)
 
+_LEAST_BATCHES = 3
 _BATCH_NOTES = {
     "stream_id": "string",
     "batch_id": "bigint",
@@ -81,20 +82,9 @@ def load_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def in_batches(spark: SparkSession, topic: FolderTopic, batches: int) -> FolderTopic:
-    """The same messages, read in at least this many batches. Too few files are copied into more."""
-    messages = topic.read(spark)
-    files = len(messages.inputFiles())
-    if files >= batches:
-        return FolderTopic(topic.path, batch_files=files // batches)
-    copy = FolderTopic(f"{scratch_folder(spark, 'topic')}/messages", batch_files=1)
-    messages.repartition(batches).write.parquet(copy.path)
-    return copy
-
-
 def stream_load_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the messages in several batches and report each one's backlog, speed and retries."""
-    topic = in_batches(spark, FolderTopic.in_folder(data_dir), 3)
+    topic = FolderTopic.in_folder(data_dir).in_batches(spark, _LEAST_BATCHES)
     progress = scratch_folder(spark, "progress")
     warehouse = MonitoredStarLoad(topic).drain(topic.read_stream(spark), target, progress)
     return load_history(warehouse).orderBy(F.col("started_at"))
@@ -131,7 +121,7 @@ def restart_drill(spark: SparkSession, topic: Topic, target: str, progress: str)
 
 def stream_star_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the restart drill on the messages and return the control totals of the written star."""
-    topic = in_batches(spark, FolderTopic.in_folder(data_dir), 3)
+    topic = FolderTopic.in_folder(data_dir).in_batches(spark, _LEAST_BATCHES)
     target = target or scratch_folder(spark, "target")
     star = restart_drill(spark, topic, target, scratch_folder(spark, "progress"))
     return control_totals(star.tables())

@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import money_sum
-from tillstar.operators.frames import conform
+from tillstar.functions.measures import is_given, money_sum
+from tillstar.operators.frames import conform, filter_here
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordered import look_back, previous
-from tillstar.operators.records import message_records, valid_sales, written_to
-from tillstar.schema import CUSTOMER, MESSAGE_ORDER, MONEY, PRODUCT, Columns
-from tillstar.scratch import materialize, materialize_measured
+from tillstar.operators.records import sent_rows, sent_sales
+from tillstar.schema import MESSAGE_ORDER, MONEY, PRODUCT, Columns
+from tillstar.scratch import materialize_measured
 from tillstar.session import concurrently
 from tillstar.sources.warehouse import Table, Warehouse
 from tillstar.streaming.job import StreamJob
@@ -56,9 +56,8 @@ class PriceChanges(StreamJob):
     tables = (PRICES_SEEN, PRICE_STEPS)
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        sent = written_to(message_records(batch), PRODUCT.table).selectExpr(
-            "sale_product_id AS product_id", *MESSAGE_ORDER, "product_price AS new_price"
-        )
+        offers = sent_rows(batch, PRODUCT)
+        sent = offers.selectExpr("product_id", *MESSAGE_ORDER, "price AS new_price")
         sent, earliest = _with_earliest(sent, "msg_ts")
         products, is_open = sent.select("product_id").distinct(), F.col("msg_ts") >= earliest
         steps = warehouse.read(PRICE_STEPS, matching=products)
@@ -130,7 +129,7 @@ class CustomerSessions(StreamJob):
     tables = (SESSIONS, SESSION_PRODUCTS)
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        sales = valid_sales(written_to(message_records(batch), CUSTOMER.table), "msg_ts")
+        sales = filter_here(sent_sales(batch, "msg_ts"), is_given("customer_id"))
         bought = sales.selectExpr(
             "customer_id",
             "product_id",
@@ -165,8 +164,8 @@ class CustomerSessions(StreamJob):
             .groupBy(*_SESSION, "product_id")
             .agg(F.min("slot").alias("slot"), F.every("is_new").alias("is_new"))
         )
-        counts = products.groupBy(*_SESSION).count()
-        counted = sessions.join(counts, _SESSION, "left").withColumn("products", F.zeroifnull("count"))
+        counts = products.groupBy(*_SESSION).agg(F.count("*").alias("products"))
+        counted = sessions.join(counts, _SESSION, "left").fillna({"products": 0})
         writes = [
             partial(warehouse.append, SESSION_PRODUCTS, products.where("is_new")),
             partial(correct, warehouse, SESSIONS, reopened, counted),

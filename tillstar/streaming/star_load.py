@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.records import message_records
+from tillstar.operators.parsing import parse_messages
 from tillstar.plans.star import Star
 from tillstar.reports.load_checks import described_facts
 from tillstar.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ class StarLoad(StreamJob):
             Star(warehouse).create()
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, int | None]:
-        return dict(vars(Star(warehouse).load(message_records(batch))))
+        return dict(vars(Star(warehouse).load(parse_messages(batch))))
 
     def result(self, warehouse: Warehouse) -> DataFrame:
         return described_facts(Star(warehouse).tables())
