@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'(?:"[^"]*+"?)*+'
-_CELL = rf"{_QUOTED}[^,\n]*+"
-_RECORD = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
+# A quote opens a quoted stretch only at the start of a cell; elsewhere it is an ordinary character.
+_QUOTED = r'"(?<![^,\n]")[^"]*+"?(?:"[^"]*+"?)*+'
+_CELL = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'(?:[^"\n]++|{_QUOTED}|")++'
 
 
 def split_records(text: Column) -> Column:
@@ -23,7 +24,8 @@ def split_records(text: Column) -> Column:
 def split_cells(record: Column) -> Column:
     """The cells of one record, without their enclosing quotes and with doubled quotes halved."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.transform(cells, _unquoted)
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(cells, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(cell: Column) -> Column:
@@ -32,8 +34,14 @@ def _unquoted(cell: Column) -> Column:
 
 
 def count_cells(record: Column) -> Column:
-    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_CELL}"))
+    """The number of cells in one record, without taking it apart."""
+    quoted = F.array_join(F.regexp_extract_all(record, F.lit(_QUOTED), 0), "")
+    return _occurrences(record, ",") - _occurrences(quoted, ",") + 1
 
 
 def count_quotes(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return _occurrences(text, '"')
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

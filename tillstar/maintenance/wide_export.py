@@ -41,7 +41,7 @@ _SPOT_CHECK_FIELDS = (
 
 
 def wide_records(star: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per fact with `sale_id` and the 49 fields as text; "" where nothing is known.
+    """One row per fact with `sale_id` and the 49 fields as text; null without a dimension row.
 
     Dimension attributes are spelled before the join: once per dimension row, not once per fact.
     """
@@ -52,7 +52,7 @@ def wide_records(star: Mapping[str, DataFrame]) -> DataFrame:
         for d in DIMENSIONS
     }
     own = {name: as_cell(column, RECORD_FIELDS[name]) for column, name in SALE_FIELDS.items()}
-    fields = [f"{own.get(name, as_text(name))} AS {name}" for name in RECORD_FIELDS]
+    fields = [f"{own.get(name, name)} AS {name}" for name in RECORD_FIELDS]
     return lookup(star[FACT_TABLE], cells).selectExpr("sale_id", *fields)
 
 
@@ -63,7 +63,7 @@ def write_wide_csv(star: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def read_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back, cell for cell as `wide_records` gave it."""
+    """Read an export back, cell for cell as `wide_records` gave it, but with null as ""."""
     schema = ddl({"sale_id": "bigint", **dict.fromkeys(RECORD_FIELDS, "string")})
     written = spark.read.csv(folder, schema, multiLine=True, lineSep="\n", **_CSV_DIALECT)
     return written.selectExpr("sale_id", *[f"{as_text(name)} AS {name}" for name in RECORD_FIELDS])

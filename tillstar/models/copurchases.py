@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.baskets import BASKET, PAIR, Baskets, baskets_holding, both_ways
+from tillstar.operators.baskets import PAIR, Baskets, both_ways
 from tillstar.operators.frames import union_all
-from tillstar.operators.lookup import hot_keys, lookup, salted_join
+from tillstar.operators.lookup import broadcast_limit, hot_keys, lookup, salted_join
+from tillstar.operators.numbering import number_rows
 from tillstar.scratch import materialize, materialize_measured
 from tillstar.sources.tables import read_table
 
 _DAMPING = 0.85
-_STEPS_PER_CHECKPOINT = 5
+_HOPS_PER_CHECKPOINT = 4
+_SCORE_BYTES = 16
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +55,14 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     extended only along pairs that are frequent themselves, so no basket's subsets are enumerated.
     """
     pairs = materialize(baskets.frequent_pairs(min_baskets))
-    links = materialize(baskets_holding(pairs, baskets.lines()))
+    links = materialize(baskets.holding(pairs))
     held = links.selectExpr(
-        *BASKET, "array(product_id, other_id) AS items", "other_id AS product_id"
+        "basket", "array(product_id, other_id) AS items", "other_id AS product_id"
     )
     levels = [held.groupBy("items").count()]
     while True:
-        grown = held.join(links, [*BASKET, "product_id"]).selectExpr(
-            *BASKET, "concat(items, array(other_id)) AS items", "other_id AS product_id"
+        grown = held.join(links, ["basket", "product_id"]).selectExpr(
+            "basket", "concat(items, array(other_id)) AS items", "other_id AS product_id"
         )
         frequent, measured = materialize_measured(
             grown.groupBy("items").count().where(F.col("count") >= min_baskets), sets=F.count("*")
@@ -76,62 +80,73 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
 def page_rank(baskets: Baskets, steps: int) -> DataFrame:
     """Weighted PageRank over products, where a link weighs the baskets that two products share."""
     pairs = materialize(both_ways(baskets.small_pairs()))
-    products, measured = materialize_measured(_neighbour_counts(baskets, pairs), n=F.count("*"))
-    even_share = 1 / max(measured["n"], 1)
-    network = _Network(pairs, baskets.large)
+    products, _, measured = number_rows(_degrees(baskets, pairs), "node", 0, count=F.count("*"))
+    even_share = 1 / max(measured["count"], 1)
+    score_bytes = _SCORE_BYTES * (measured["count"] + baskets.large_count)
+    scores_are_small = score_bytes <= broadcast_limit(pairs.sparkSession)
+    hops = [_hop(links, scores_are_small) for links in _links(products, pairs, baskets.large)]
 
-    # A first step that passes nothing on finds each product's total link weight.
-    scores = network.pass_on(products.selectExpr("product_id", "0D AS offer"))
-    scores = scores.withColumn("score", F.lit(even_share))
+    scores = products.select("node", F.lit(even_share).alias("score"))
     for step in range(1, steps + 1):
-        received = network.pass_on(scores.selectExpr("product_id", "score / weight AS offer"))
-        scores = received.withColumn(
-            "score", (1 - _DAMPING) * even_share + _DAMPING * F.col("received")
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
+        for pass_on in hops:
+            scores = pass_on(scores)
+        scores = scores.withColumn("score", (1 - _DAMPING) * even_share + _DAMPING * F.col("score"))
+        if step * len(hops) % _HOPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return products.join(scores, "product_id").select("product_id", "neighbours", "score")
+    return products.join(scores, "node").select("product_id", "neighbours", "score")
 
 
-def _neighbour_counts(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """The number of products that share a basket with each product, where there are any."""
-    met = pairs.where("in_large = 0").selectExpr("product_id", "1L AS met")
+def _degrees(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """Each linked product's number of `neighbours` and the total `weight` of its links."""
+    parts = [pairs.selectExpr("product_id", "int(in_large = 0) AS met", "in_small AS weight")]
     if baskets.large is not None:
-        twins = baskets.twins()
-        reach = twins.overlaps.groupBy("twin_set").agg((F.sum("other_twins") - 1).alias("met"))
-        in_large = lookup(twins.members, {"twin_set": materialize(reach)})
-        met = met.unionByName(in_large.select("product_id", "met"))
-    return met.groupBy("product_id").agg(F.sum("met").alias("neighbours")).where("neighbours > 0")
+        others = baskets.large.groupBy("basket").agg((F.count("*") - 1).alias("weight"))
+        weights = lookup(baskets.large, {"basket": others})
+        met = baskets.twins.neighbour_counts()
+        parts.append(weights.selectExpr("product_id", "0 AS met", "weight"))
+        parts.append(met.selectExpr("product_id", "neighbours AS met", "0 AS weight"))
+    return (
+        union_all(parts)
+        .groupBy("product_id")
+        .agg(F.sum("met").alias("neighbours"), F.sum("weight").alias("weight"))
+        .where("weight > 0")
+    )
 
 
-class _Network:
-    """Passes values along the links between products.
+def _links(products: DataFrame, pairs: DataFrame, large: DataFrame | None) -> list[DataFrame]:
+    """For each hop of one step, the `share` of its score that a `node` passes to a `target`.
 
-    Small baskets are links already. A large basket acts as a hub instead: it adds up what its
-    products offer and hands each of them the sum, and a link of weight -1 from a product to
-    itself takes its own part out again.
+    Small baskets are links already, which takes one hop. A large basket is a hub node instead: it
+    gathers its products' shares, and in a second hop hands each of them the sum. A negative link
+    from each such product to itself takes its own part out again.
     """
+    targets = products.selectExpr("product_id AS other_id", "node AS target")
+    direct = lookup(pairs, {"product_id": products, "other_id": targets}).selectExpr(
+        "node", "target", "in_small / weight AS share"
+    )
+    if large is None:
+        return [direct]
+    members = lookup(large, {"product_id": products}, "inner").selectExpr("*", "-1 - basket AS hub")
+    to_hubs = members.selectExpr("node", "hub AS target", "1 / weight AS share")
+    own_parts = to_hubs.groupBy("node", F.col("node").alias("target")).agg(
+        (-F.sum("share")).alias("share")
+    )
+    from_hubs = members.selectExpr("hub AS node", "node AS target", "1D AS share")
+    kept = products.selectExpr("node", "node AS target", "1D AS share")
+    return [union_all([direct, to_hubs, own_parts]), union_all([from_hubs, kept])]
+
+
+def _hop(links: DataFrame, scores_are_small: bool) -> Callable[[DataFrame], DataFrame]:
+    """A function that passes scores along the links. Hot nodes are found once for all steps."""
+    links = materialize(links)
+    hot = {} if scores_are_small else hot_keys(links, ["node"])["node"]
+
+    def pass_on(scores: DataFrame) -> DataFrame:
+        scores = F.broadcast(scores) if scores_are_small else scores
+        return (
+            salted_join(links, scores, "node", hot, "inner")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.expr("sum(score * share) AS score"))
+        )
 
-    def __init__(self, pairs: DataFrame, large: DataFrame | None):
-        self.links = pairs.selectExpr(*PAIR, "in_small AS weight")
-        self.members = None
-        if large is not None:
-            self.members = large.select(F.struct(*BASKET).alias("hub"), "product_id")
-            own_parts = large.selectExpr("product_id", "product_id AS other_id", "-1 AS weight")
-            to_hubs = self.members.withColumn("weight", F.lit(1))
-            self.links = self.links.unionByName(own_parts).unionByName(to_hubs, True)
-            self.hot_hubs = hot_keys(self.members, ["hub"])["hub"]
-        self.hot_products = hot_keys(self.links, ["product_id"])["product_id"]
-
-    def pass_on(self, offers: DataFrame) -> DataFrame:
-        """Per product, the sum `received` of its neighbours' weighted offers, and their `weight`."""
-        sums = [F.sum(name).alias(name) for name in ("received", "weight")]
-        sent = salted_join(self.links, offers, "product_id", self.hot_products, "inner")
-        sent = sent.withColumn("received", F.col("offer") * F.col("weight"))
-        if self.members is None:
-            return sent.groupBy(F.col("other_id").alias("product_id")).agg(*sums)
-        arrived = materialize(sent.groupBy("other_id", "hub").agg(*sums))
-        hubs = arrived.where("hub IS NOT NULL").drop("other_id")
-        relayed = salted_join(self.members, hubs, "hub", self.hot_hubs, "inner")
-        direct = arrived.where("hub IS NULL").withColumnRenamed("other_id", "product_id")
-        return direct.unionByName(relayed).groupBy("product_id").agg(*sums)
+    return pass_on

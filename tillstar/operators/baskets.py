@@ -4,16 +4,12 @@ A basket is the set of products that one customer bought in one store on one day
 handful, but a walk-in account in a web store can hold the whole catalogue, so they are split:
 
 * A *small* basket is an array of bounded length, whose pairs are a bounded multiple of its lines.
-* A *large* basket stays one row per product and is never expanded into product pairs. Products
-  that lie in exactly the same large baskets are *twins*, and one of them stands for all. A basket
-  with a third of all sales therefore costs no more than its own lines. Many large baskets with
-  differing contents do cost a comparison of their twin sets, in tiles of bounded size that are
-  reduced where they are computed.
+* A *large* basket stays one row per product and is never expanded into rows of pairs. Known pairs
+  are looked up in bitmaps of the large baskets, and `Twins` answers for all other pairs.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,67 +18,70 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import is_given
 from tillstar.operators.frames import top_per_group
 from tillstar.operators.lookup import lookup
-from tillstar.scratch import materialize, materialize_measured
+from tillstar.operators.numbering import number_rows
+from tillstar.operators.twins import TILE_WORK, Twins
+from tillstar.scratch import materialize
+from tillstar.session import concurrently
 
-BASKET = ("customer_id", "store_id", "sale_date")
 PAIR = ["product_id", "other_id"]
-
 SMALL_BASKET_LINES = 64
-_TWIN_SETS_PER_TILE = 1024
-
-
-@dataclass(frozen=True)
-class Twins:
-    """The products of large baskets, grouped into sets that share all their large baskets.
-
-    Attributes:
-        members: Each `product_id` with its `twin_set`, which is the set's lowest product id.
-        overlaps: For each ordered pair of sets that meet, the same set twice included:
-            `twin_set`, `other_set`, the size `other_twins` of the latter, and shared `baskets`.
-            It is left unevaluated, for the caller to reduce before anything is shuffled.
-    """
 
-    members: DataFrame
-    overlaps: DataFrame
+_VISIT = ("customer_id", "store_id", "sale_date")
+_WORDS_PER_BITMAP = 16
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """All baskets of some facts.
+    """All baskets of some facts, each under a number.
 
     Attributes:
-        small: One row per small basket, with its sorted `products`.
-        large: One row per large basket and `product_id`; None if no basket is large.
+        small: One row per small `basket`, with its sorted `products`.
+        large: One row per large `basket` and `product_id`; None if no basket is large.
+        twins: The products of the large baskets; None likewise.
         count: The number of baskets.
+        large_count: How many of them are large.
     """
 
     small: DataFrame
     large: DataFrame | None
+    twins: Twins | None
     count: int
+    large_count: int
 
     @classmethod
-    def of(cls, facts: DataFrame, small_lines: int = SMALL_BASKET_LINES) -> Baskets:
+    def of(
+        cls, facts: DataFrame, small_lines: int = SMALL_BASKET_LINES, tile_work: int = TILE_WORK
+    ) -> Baskets:
         """Collect the baskets of the facts that name a customer, a product and a store."""
         lines = facts.where(
             is_given("customer_id") & is_given("product_id") & F.col("store_id").isNotNull()
-        ).select(*BASKET, "product_id")
-        large_keys, large_ones = materialize_measured(
-            lines.groupBy(*BASKET).count().where(F.col("count") > small_lines).drop("count"),
-            count=F.count("*"),
-        )
-        large = None
-        if large_ones["count"]:
-            large = materialize(lookup(lines, {BASKET: large_keys}, "left_semi").distinct())
-            lines = lookup(lines, {BASKET: large_keys}, "left_anti")
-        products = F.sort_array(F.collect_set("product_id")).alias("products")
-        small, small_ones = materialize_measured(
-            lines.repartition(*BASKET).groupBy(*BASKET).agg(products), count=F.count("*")
-        )
-        return cls(small, large, small_ones["count"] + large_ones["count"])
+        ).select(*_VISIT, "product_id")
+        busy = lines.groupBy(*_VISIT).count().where(F.col("count") > small_lines).drop("count")
+        visits = number_rows(busy, "basket", 0, count=F.count("*"))
+        large_count = visits.measures["count"]
+        if large_count:
+            lines = lookup(lines, {_VISIT: visits.rows})
+
+        def collect_small() -> tuple[DataFrame, int]:
+            few = lines.where("basket IS NULL") if large_count else lines
+            products = F.sort_array(F.collect_set("product_id")).alias("products")
+            arrays = few.repartition(*_VISIT).groupBy(*_VISIT).agg(products).select("products")
+            small = number_rows(arrays, "basket", visits.next_number, count=F.count("*"))
+            return small.rows, small.measures["count"]
+
+        def group_large() -> tuple[DataFrame | None, Twins | None]:
+            if not large_count:
+                return None, None
+            large = materialize(lines.select("basket", "product_id").dropna().distinct())
+            return large, Twins.of(large, tile_work)
+
+        both = concurrently(facts.sparkSession, [collect_small, group_large])
+        (small, small_count), (large, twins) = both
+        return cls(small, large, twins, small_count + large_count, large_count)
 
     def lines(self) -> DataFrame:
-        """One row per basket and `product_id`."""
-        lines = self.small.select(*BASKET, F.explode("products").alias("product_id"))
+        """One row per `basket` and `product_id`."""
+        lines = self.small.select("basket", F.explode("products").alias("product_id"))
         return lines if self.large is None else lines.unionByName(self.large)
 
     def supports(self) -> DataFrame:
@@ -103,107 +102,89 @@ class Baskets:
         if self.large is None:
             return pairs.withColumn("in_large", F.lit(0))
         pairs = materialize(pairs)
-        in_large = (
-            baskets_holding(pairs, self.large)
-            .groupBy(F.least(*PAIR).alias("product_id"), F.greatest(*PAIR).alias("other_id"))
-            .agg(F.count("*").alias("in_large"))
-        )
-        return pairs.join(in_large, PAIR, "left").fillna({"in_large": 0})
-
-    def twins(self) -> Twins:
-        """Group the products of the large baskets, of which there must be some."""
-        # Two independent 64-bit sums tell sets of baskets apart without collecting them.
-        prints = [F.bit_xor(F.xxhash64(F.lit(seed), *BASKET)) for seed in range(2)]
-        products = materialize(self.large.groupBy("product_id").agg(F.array(*prints).alias("print")))
-        sets, measured = materialize_measured(
-            products.groupBy("print").agg(
-                F.min("product_id").alias("twin_set"), F.count("*").alias("twins")
-            ),
-            count=F.count("*"),
-        )
-        members = lookup(products, {"print": sets}).select("product_id", "twin_set")
-
-        bands = math.ceil(measured["count"] / _TWIN_SETS_PER_TILE)
-        lines = self.large.withColumnRenamed("product_id", "twin_set")
-        lines = materialize(
-            lookup(lines, {"twin_set": sets.drop("print")}, "inner").withColumn(
-                "band", F.pmod(F.hash("twin_set"), bands)
-            )
-        )
-        met = lines.select(*BASKET, F.col("band").alias("band_met")).distinct()
-        dealt = lookup(lines, {BASKET: met}, "inner")
-        left = dealt.selectExpr(*BASKET, "twin_set", "array(band, band_met) AS tile")
-        right = dealt.selectExpr(
-            *BASKET, "twin_set AS other_set", "twins AS other_twins", "array(band_met, band) AS tile"
-        )
-        overlaps = (
-            left.join(right.hint("merge"), ["tile", *BASKET])
-            .groupBy("twin_set", "other_set", "other_twins")
-            .agg(F.count("*").alias("baskets"))
+        return (
+            pairs.unionByName(_shared_baskets(pairs, self.large), allowMissingColumns=True)
+            .groupBy(*PAIR)
+            .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("in_small", "in_large")])
         )
-        return Twins(members, overlaps)
 
     def top_companions(self, size: int) -> DataFrame:
         """For each product, the `size` others that share the most `baskets`, with their `place`.
 
         A companion either shares a small basket with the product, or is among its best by large
-        baskets alone. Ties go to the lower id, so only the lowest ids of a twin set can be.
+        baskets alone. Ties go to the lower id.
         """
+
+        def best(pairs: DataFrame) -> DataFrame:
+            return top_per_group(pairs, ["product_id"], [F.desc("baskets"), "other_id"], size)
+
         pairs = both_ways(self.small_pairs()).selectExpr(*PAIR, "in_small + in_large AS baskets")
-        if self.large is not None:
-            twins = self.twins()
-            best_first = [F.desc("baskets"), "other_set"]
-            best_sets = top_per_group(twins.overlaps, ["twin_set"], best_first, size + 1)
-            lowest = top_per_group(twins.members, ["twin_set"], ["product_id"], size + 1)
-            offers = best_sets.drop("place").join(
-                lowest.selectExpr("twin_set AS other_set", "product_id AS other_id"), "other_set"
-            )
-            offers = top_per_group(offers, ["twin_set"], [F.desc("baskets"), "other_id"], size + 1)
-            by_large = lookup(twins.members, {"twin_set": materialize(offers)}, "inner")
-            pairs = (
-                pairs.unionByName(by_large.where("product_id != other_id").select(pairs.columns))
-                .groupBy(*PAIR)
-                .agg(F.max("baskets").alias("baskets"))
-            )
-        return top_per_group(pairs, ["product_id"], [F.desc("baskets"), "other_id"], size)
+        if self.twins is None:
+            return best(pairs)
+        candidates = best(pairs).drop("place").unionByName(self.twins.best_companions(size))
+        return best(candidates.groupBy(*PAIR).agg(F.max("baskets").alias("baskets")))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs, lower id first, that share at least `min_baskets` baskets."""
         pairs = self.small_pairs().where(f"in_small + in_large >= {min_baskets}").select(*PAIR)
-        if self.large is None:
+        if self.twins is None:
             return pairs
-        twins = self.twins()
-        by_large = (
-            twins.overlaps.where(F.col("baskets") >= min_baskets)
-            .join(twins.members, "twin_set")
-            .join(twins.members.toDF("other_id", "other_set"), "other_set")
-            .where("product_id < other_id")
-        )
-        return pairs.unionByName(by_large.select(*PAIR)).distinct()
+        return pairs.unionByName(self.twins.frequent_pairs(min_baskets)).distinct()
+
+    def holding(self, pairs: DataFrame) -> DataFrame:
+        """One row per given pair and `basket` that holds it, the rarer product as `product_id`."""
+        lines = self.lines()
+        wanted = materialize(_rarer_first(pairs, lines))
+        tried = lookup(lines, {"product_id": wanted}, "inner")
+        return tried.join(lines.toDF("basket", "other_id"), ["basket", "other_id"], "left_semi")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and with its two products swapped."""
     rest = [name for name in pairs.columns if name not in PAIR]
-    swapped = "stack(2, product_id, other_id, other_id, product_id) AS (product_id, other_id)"
-    return pairs.selectExpr(swapped, *rest)
+    return pairs.selectExpr("*", "explode(array(false, true)) AS swapped").selectExpr(
+        *_swapped_if("swapped"), *rest
+    )
 
 
-def baskets_holding(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per given pair and basket that holds it, with the rarer product as `product_id`.
+def _shared_baskets(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows whose `in_large` adds up to the number of baskets that each pair shares.
 
-    Only the rarer product's baskets are tried, so a best seller's are never multiplied.
+    A product's baskets are packed into bitmaps, so that one comparison covers a thousand of them.
+    """
+    words = range(_WORDS_PER_BITMAP)
+    word, bit = f"basket div 64 % {_WORDS_PER_BITMAP}", "shiftleft(1L, int(basket % 64))"
+    bits = F.array(*[F.expr(f"bit_or(if({word} = {index}, {bit}, 0L))") for index in words])
+    block = F.expr(f"basket div {64 * _WORDS_PER_BITMAP} AS block")
+    bitmaps = materialize(lines.groupBy("product_id", block).agg(bits.alias("bits")))
+    sides = {
+        "product_id": bitmaps,
+        ("other_id", "block"): bitmaps.toDF("other_id", "block", "other_bits"),
+    }
+    compared = _rarer_first(pairs, bitmaps)
+    for key, table in sides.items():
+        compared = lookup(compared, {key: table}, "inner")
+    shared = " + ".join(f"bit_count(bits[{index}] & other_bits[{index}])" for index in words)
+    counted = compared.selectExpr(*_swapped_if("product_id > other_id"), f"{shared} AS in_large")
+    return counted.where("in_large > 0")
+
+
+def _rarer_first(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs whose products both have lines, with the one that has fewer as `product_id`.
+
+    Joining the lines to that one keeps a best seller's lines from being multiplied.
     """
     supports = materialize(_supports(lines))
     known = {"product_id": supports, "other_id": supports.toDF("other_id", "other_support")}
-    in_order = "(support, product_id) < (other_support AS support, other_id AS product_id)"
-    oriented = lookup(pairs, known, "inner").selectExpr(
-        f"if({in_order}, product_id, other_id) AS product_id",
-        f"if({in_order}, other_id, product_id) AS other_id",
-    )
-    tried = lookup(lines, {"product_id": materialize(oriented)}, "inner")
-    others = lines.withColumnRenamed("product_id", "other_id")
-    return tried.join(others, [*BASKET, "other_id"], "left_semi")
+    is_commoner = "(support, product_id) > (other_support AS support, other_id AS product_id)"
+    return lookup(pairs, known, "inner").selectExpr(*_swapped_if(is_commoner))
+
+
+def _swapped_if(condition: str) -> list[str]:
+    return [
+        f"if({condition}, other_id, product_id) AS product_id",
+        f"if({condition}, product_id, other_id) AS other_id",
+    ]
 
 
 def _supports(lines: DataFrame) -> DataFrame:

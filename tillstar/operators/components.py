@@ -1,21 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, that a fresh hash ranks lowest. The
-graph shrinks by a constant factor per pass whatever its shape, so even one long chain takes only
-logarithmically many passes, and each is cheaper than the one before.
+In each pass every task connects the edges that it happens to hold, and every node merges into the
+lowest-ranked node that any task connected it to. Ranks are drawn afresh, so the graph shrinks by
+a constant factor per pass whatever its shape: even one long chain takes only logarithmically many
+passes. As the edges come to fit into fewer tasks, it shrinks much faster still.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.kernels import local_leaders
 from tillstar.operators.lookup import lookup
 from tillstar.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the (`node`, `other`) edges with a `component`, one of its nodes."""
+    """Label each `node` of the (`node`, `other`) edges with a `component`, one of its nodes.
+
+    Nodes are `bigint`. One that is linked only to itself gets no row.
+    """
     passes: list[DataFrame] = []
     while True:
         edges, measured = materialize_measured(_simplified(edges), count=F.count("*"))
@@ -42,9 +50,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, node) <= xxhash64({seed}, other), node, other)"
+    """Each node's `component` after one pass. A task holds one file split of the edges."""
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if held := list(batches):
+            yield local_leaders(pd.concat(held), seed)
+
     return (
-        edges.selectExpr(f"{lower_end} AS leader", "explode(array(node, other)) AS node")
+        edges.mapInPandas(connect, "node bigint, leader bigint, rank bigint")
         .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS component"))
+        .agg(F.min_by("leader", "rank").alias("component"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.envelope import encode_messages
 from tillstar.operators.frames import filter_here
 from tillstar.schema import FILE_ORDER
-from tillstar.scratch import scratch_folder
+from tillstar.scratch import materialize, scratch_folder
 from tillstar.sources.exports import CsvArchive, Exports, csv_records
 from tillstar.sources.topics import FolderTopic, Topic
 
@@ -35,9 +35,9 @@ def publish(spark: SparkSession, exports: Exports, topic: Topic) -> Published:
     """
     files = exports.names(spark).count()
     log.info("Found %d CSV exports in %s", files, exports.path)
-    records = csv_records(exports.read(spark))
+    records, now = materialize(csv_records(exports.read(spark))), time.time()
     in_order = records.repartitionByRange(*FILE_ORDER).sortWithinPartitions(*FILE_ORDER)
-    messages = encode_messages(in_order, time.time())
+    messages = encode_messages(in_order, now)
 
     size = F.octet_length("msg_value") + F.zeroifnull(F.octet_length("msg_key"))
     fits = size <= topic.max_message_bytes if topic.max_message_bytes else F.lit(True)
@@ -45,6 +45,8 @@ def publish(spark: SparkSession, exports: Exports, topic: Topic) -> Published:
     tally = F.count_if(fits).alias("sent"), F.count_if(~fits).alias("skipped")
     topic.send(messages.observe(counts, *tally).where(fits))
     sent, skipped = counts.get["sent"], counts.get["skipped"]
+
+    messages = encode_messages(records, now)
     if skipped:
         for record in filter_here(messages, ~fits).select(*FILE_ORDER, size).toLocalIterator():
             log.error("Skipped %s record %d: %d bytes are too many for the topic", *record)

@@ -19,7 +19,11 @@ from tillstar.sources.files import OwnedFolder
 
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
-QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false"}
+QUICK_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 """Writer options for data that is read once or twice, which does not repay careful encoding."""
 
 
