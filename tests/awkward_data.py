@@ -81,9 +81,10 @@ def _archived_rows(chance):
 
 def _files(chance):
     files = {"MOCK_DATA empty.csv": "", "MOCK_DATA blank.csv": "\r\n\n", "MOCK_DATA.csv": "id,x"}
+    lacking = {3: "id", 4: "sale_date", 5: "sale_customer_id", 6: "customer_age"}
     for number in range(1, 13):
         header = chance.sample([*RECORD_FIELDS, "note", "Id"], 51)
-        header.remove({3: "id", 4: "sale_date", 5: "sale_customer_id", 6: "customer_age"}.get(number, "Id"))
+        header.remove(lacking.get(number, "Id"))
         rows = [header]
         for _ in range(chance.randint(1, 15)):
             cells = _record(chance)

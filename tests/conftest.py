@@ -2,37 +2,25 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_data_folder
+from tests.support import local_session, write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    yield session
-    session.stop()
+    return local_session()
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def cluster(spark):
-    """The session, made to plan as on large data: no broadcasts, and groups cut across tasks."""
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with settings(spark, overrides):
-        yield spark
+    """A session that plans as on large data: no broadcasts, and groups cut across tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return session
 
 
 @pytest.fixture(scope="session")

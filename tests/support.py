@@ -3,7 +3,8 @@
 import csv
 import io
 import json
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,9 +13,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from tillstar.plain_sql import plain_sql
-from tillstar.schema import RECORD_FIELDS
+from tillstar.schema import RECORD_FIELDS, ddl
+from tillstar.session import STARTUP_SETTINGS
 from tillstar.sources.tables import TABLE_COLUMNS
 
 START = datetime(2025, 3, 9)
@@ -29,6 +32,37 @@ _ARROW_TYPES = {
 }
 
 
+def local_session():
+    return (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=768m")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=STARTUP_SETTINGS)
+        .getOrCreate()
+    )
+
+
+@contextmanager
+def side_by_side(request, run):
+    """Start `run(**parameters)` for every selected test that uses the requesting fixture.
+
+    A job on small data leaves most cores idle. Yields a function that waits for one result.
+    """
+    cases = [
+        test.callspec.params
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    running = {frozenset(case.values()): pool.submit(run, **case) for case in cases}
+    try:
+        yield lambda *parameters: running[frozenset(parameters)].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def record(without=(), **cells):
     """A valid sale record as text cells, with some cells changed and some keys left out."""
     usual = {"bigint": "1", "int": "2", "date": "1/2/2025"}
@@ -56,6 +90,16 @@ def fact(sale_id, **values):
     return {"sale_id": sale_id, **dict.fromkeys(ids, 1), **usual, **values}
 
 
+def dimension_row(dimension, key, **values):
+    """The stored row that `record()` would give, with some values changed."""
+    usual = {"int": 2, "date": date(2025, 1, 2)}
+    row = {
+        column: dimension.fields[column].upper() if t == "string" else usual.get(t, Decimal("3.5"))
+        for column, t in dimension.attributes.items()
+    }
+    return {dimension.id: key, **row, **values}
+
+
 def csv_text(rows, line_end="\n"):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(rows)
@@ -66,10 +110,25 @@ def export_text(*records):
     return csv_text([list(records[0]), *[list(cells.values()) for cells in records]])
 
 
+def arrow_table(columns, rows):
+    schema = pa.schema([(column, _ARROW_TYPES[sql_type]) for column, sql_type in columns.items()])
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def table_frame(spark, name, rows):
+    """A DataFrame with the schema of an input table, from rows given as dictionaries."""
+    return spark.createDataFrame(arrow_table(TABLE_COLUMNS[name], rows), ddl(TABLE_COLUMNS[name]))
+
+
+def frame(spark, rows, **columns):
+    """A DataFrame with the named and typed columns, from rows given as tuples."""
+    table = arrow_table(columns, (dict(zip(columns, row)) for row in rows))
+    return spark.createDataFrame(table, ddl(columns))
+
+
 def write_table(path, name, rows):
-    schema = pa.schema([(column, _ARROW_TYPES[t]) for column, t in TABLE_COLUMNS[name].items()])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(arrow_table(TABLE_COLUMNS[name], rows), path)
 
 
 def write_data_folder(folder, **tables):
@@ -79,18 +138,6 @@ def write_data_folder(folder, **tables):
     return str(folder)
 
 
-@contextmanager
-def settings(spark, overrides):
-    before = {key: spark.conf.get(key) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def duck(data_dir, sql):
     """Run SQL over the tables of a data folder and return an Arrow table."""
     with duckdb.connect() as database:
@@ -99,16 +146,28 @@ def duck(data_dir, sql):
         return pa.table(database.sql(sql))
 
 
-def rows_of(frame, *columns):
-    """The chosen columns of a DataFrame or Arrow table as tuples, in a fixed order."""
-    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+def rows_of(result, *columns):
+    """The chosen columns of a DataFrame or Arrow table as tuples, sorted with nulls last."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     rows = zip(*[table[name].to_pylist() for name in columns or table.column_names])
-    return sorted(rows, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
+    return sorted(rows, key=lambda row: [_sort_key(v) for v in row if not isinstance(v, float)])
+
+
+def _sort_key(value):
+    return value is None, repr(value) if isinstance(value, (list, dict)) else value
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_matches_sql(result, data_dir, package, name, open_columns=()):
     """The result has the rows, columns and types of a plain SQL statement."""
-    expected, actual = duck(data_dir, plain_sql(package, name)), result.toArrow()
+    expected = duck(data_dir, plain_sql(package, name))
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     columns = [column for column in actual.column_names if column not in open_columns]
     assert sorted(columns) == sorted(expected.column_names)
     for column in columns:
@@ -116,6 +175,9 @@ def assert_matches_sql(result, data_dir, package, name, open_columns=()):
             assert actual[column].type == expected[column].type, column
     actual_rows, expected_rows = rows_of(actual, *columns), rows_of(expected, *columns)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
-        close = [pytest.approx(v, 1e-9, nan_ok=True) if type(v) is float else v for v in expected_row]
-        assert dict(zip(columns, actual_row)) == dict(zip(columns, close))
-    assert len(actual_rows) == len(expected_rows)
+        assert actual_row == tuple(map(_about, expected_row)), (columns, actual_row, expected_row)
+    assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
+
+
+def _about(value):
+    return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value

@@ -31,6 +31,7 @@ from tillstar.plans.backfill import backfill_star_from_rows, strict_file_load
 from tillstar.plans.deliveries import (
     append_fact_sales,
     incremental_star_load,
+    recover_dropped_sales,
     upsert_dim_customer,
     upsert_dim_product,
     upsert_dim_seller,
@@ -52,6 +53,7 @@ from tillstar.quality.star_audits import (
     product_frozen_attributes,
     revenue_by_country_as_sold,
     similar_supplier_names,
+    star_constraint_check,
 )
 from tillstar.quality.topic_audits import (
     message_schema_drift,
@@ -117,6 +119,7 @@ JOBS = {
         upsert_dim_store,
         upsert_dim_supplier,
         append_fact_sales,
+        recover_dropped_sales,
         strict_file_load,
         stream_star_load,
         stream_star_restart,
@@ -141,6 +144,7 @@ JOBS = {
         message_schema_drift,
         topic_offset_audit,
         source_file_summary,
+        star_constraint_check,
         orphan_fact_keys,
         similar_supplier_names,
         revenue_by_country_as_sold,

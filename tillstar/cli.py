@@ -14,12 +14,14 @@ from tillstar.catalog import JOBS
 from tillstar.plans.backfill import backfill
 from tillstar.plans.end_to_end import load_exports
 from tillstar.plans.publish import publish
+from tillstar.plans.star import Star
 from tillstar.reports.load_checks import row_counts
-from tillstar.schema import RAW_COLUMNS, STAR_COLUMNS, ddl
+from tillstar.schema import RAW_COLUMNS, ddl
 from tillstar.session import build_session
 from tillstar.sources.database import Database
+from tillstar.sources.database_star import read_database_star
 from tillstar.sources.exports import EXPORT_PATTERN, open_exports
-from tillstar.sources.tables import read_table
+from tillstar.sources.tables import read_star
 from tillstar.sources.topics import open_topic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.database_load import DatabaseLoad
@@ -47,8 +49,6 @@ _LIVE_TABLES = {
     "price-changes": PriceChanges,
 }
 _LIVE_TABLES_ON_A_STAR = {"country-revenue": CountryRevenue, "enriched-sales": EnrichedSales}
-_TOPIC_HELP = "a folder of messages, or kafka://host:port/topic"
-_WAREHOUSE_HELP = "the warehouse folder to write"
 _DATA_HELP = "a folder of <table>.parquet, or a warehouse that holds a star"
 
 
@@ -60,14 +60,25 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic into the star."""
     topic = open_topic(args.topic)
-    job = MonitoredStarLoad(topic, args.start_from) if args.backlog else StarLoad(args.start_from)
+    if args.backlog:
+        job = MonitoredStarLoad(spark, topic, args.start_from)
+    else:
+        job = StarLoad(args.start_from)
     _stream(job, topic.read_stream(spark), args)
 
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic into a star in a relational database; rejects go to the warehouse."""
-    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.batch_size)
-    _stream(DatabaseLoad(database), open_topic(args.topic).read_stream(spark), args)
+    _stream(DatabaseLoad(_database(args)), open_topic(args.topic).read_stream(spark), args)
+
+
+def _import_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the star of a relational database into a warehouse, replacing any star there."""
+    star = Star(Warehouse(spark, args.target))
+    star.restore(read_database_star(spark, _database(args)))
+    star.verify_keys()
+    star.warehouse.commit()
+    row_counts(star.tables()).show()
 
 
 def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,6 +117,15 @@ def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
     forward_without_copies(messages, args.target, args.progress, args.every).awaitTermination()
 
 
+def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact the dimensions of a star and print the folders that it no longer needs."""
+    star = Star(Warehouse(spark, args.target))
+    star.compact_dimensions()
+    star.warehouse.commit()
+    for folder in star.warehouse.superseded_folders():
+        print(folder)
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the latest batches of a star load, which may still be running."""
     _deliver(load_history(Warehouse(spark, args.data)).orderBy("started_at", ascending=False), args)
@@ -113,8 +133,8 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the six tables of a star."""
-    for name in STAR_COLUMNS:
-        read_table(spark, args.data, name).createOrReplaceTempView(name)
+    for name, table in read_star(spark, args.data).items():
+        table.createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -122,11 +142,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the jobs that `jobs` lists."""
     options = {name: value for name in ("target", "strict") if (value := getattr(args, name))}
     job = JOBS[args.job]
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{args.job} takes no --{name}")
+    if unknown := sorted(options.keys() - inspect.signature(job).parameters.keys()):
+        raise ValueError(f"{args.job} takes no --{unknown[0]}")
     _deliver(job(spark, args.data, **options), args)
 
 
+def _database(args: argparse.Namespace) -> Database:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return Database(args.url, args.user, password, args.batch_size, args.connections)
+
+
 def _stream(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
     job.start(stream, args.target, args.progress, args.every).awaitTermination()
 
@@ -142,12 +167,21 @@ def build_parser() -> argparse.ArgumentParser:
     exports = argparse.ArgumentParser(add_help=False)
     exports.add_argument("exports", help="a folder of CSV files, or a .parquet archive of them")
     exports.add_argument("--pattern", default=EXPORT_PATTERN, help="the file names that count")
+    rows = argparse.ArgumentParser(add_help=False)
+    rows.add_argument("rows", help="Parquet rows of source_file, row_no and the 49 fields")
     topic = argparse.ArgumentParser(add_help=False)
-    topic.add_argument("topic", help=_TOPIC_HELP)
+    topic.add_argument("topic", help="a folder of messages, or kafka://host:port/topic")
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("target", help="the warehouse folder to write")
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("target", help="the folder to write")
     stream.add_argument("--progress", help="where progress is kept; by default inside the target")
     stream.add_argument("--every", help="keep running, with a batch every '10 seconds', say")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", required=True, help="the JDBC address")
+    database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    database.add_argument("--batch-size", type=int, default=Database.batch_size)
+    database.add_argument("--connections", type=int, default=Database.connections, help="per table")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("data", help=_DATA_HELP)
     result.add_argument("--output", help="write the result to this new Parquet folder")
@@ -167,19 +201,16 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", _load, topic, stream)
     load.add_argument("--start-from", help="build on this star instead of an empty one")
     load.add_argument("--backlog", action="store_true", help="note the backlog of every batch")
-    database = command("load-database", _load_database, topic, stream)
-    database.add_argument("--url", required=True, help="the JDBC address")
-    database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    database.add_argument("--batch-size", type=int, default=Database.batch_size)
-    command("load-exports", _load_exports, exports).add_argument("target", help=_WAREHOUSE_HELP)
-    rebuild = command("backfill", _backfill)
-    rebuild.add_argument("rows", help="Parquet rows of source_file, row_no and the 49 fields")
-    rebuild.add_argument("target", help=_WAREHOUSE_HELP)
+    command("load-database", _load_database, topic, stream, database)
+    command("import-database", _import_database, warehouse, database)
+    command("load-exports", _load_exports, exports, warehouse)
+    command("backfill", _backfill, rows, warehouse)
     command("watch", _watch, exports, stream)
     follow = command("follow", _follow, topic, stream)
     follow.add_argument("--table", required=True, choices=[*_LIVE_TABLES, *_LIVE_TABLES_ON_A_STAR])
     follow.add_argument("--star", help=_DATA_HELP)
     command("dedupe", _dedupe, topic, stream)
+    command("tidy", _tidy, warehouse)
     command("history", _history, result)
     command("sql", _sql, result).add_argument("statement")
     run = command("run", _run, result)

@@ -13,7 +13,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import union_all
+from tillstar.functions.text import text_array
+from tillstar.operators.frames import filter_here, union_all
 from tillstar.operators.parsing import parse_messages
 from tillstar.operators.upsert import describe_changes
 from tillstar.plans.star import Star
@@ -23,6 +24,7 @@ from tillstar.schema import (
     FACT_TABLE,
     MESSAGE_ORDER,
     PRODUCT,
+    SALE_FIELDS,
     SELLER,
     STAR_TABLE_NAMES,
     STORE,
@@ -36,6 +38,8 @@ log = logging.getLogger(__name__)
 
 Receipts = dict[str, dict[str, int]]
 
+_RECOVERED = "recovered_sales"
+
 
 def receipts(warehouse: Warehouse, messages: DataFrame) -> Receipts:
     """A receipt for each table that already holds this delivery. New ones are committed with it.
@@ -159,9 +163,38 @@ def append_fact_sales(spark: SparkSession, data_dir: str, target: str | None = N
 
     No dimension changes, so a store or supplier that is not stored yet leaves a null id.
     """
+    star = _star_for_facts(spark, data_dir, target)
+    messages = read_table(spark, data_dir, "sale_messages")
+    return _facts_of(star, apply_delivery(star, messages, [FACT_TABLE])[FACT_TABLE])
+
+
+def recover_dropped_sales(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Append the sales that a load drops only because a dimension's key is missing from them.
+
+    Such a message is too incomplete to overwrite a dimension row, but its revenue is real. No
+    dimension changes, and no sale that a load accepts is touched. Returns the new facts.
+    """
+    star = _star_for_facts(spark, data_dir, target)
+    messages = read_table(spark, data_dir, "sale_messages")
+    served = receipts(star.warehouse, messages)
+    if _RECOVERED not in served:
+        has_sale = f"NOT arrays_overlap(missing_keys, {text_array(SALE_FIELDS.values())})"
+        cells = filter_here(parse_messages(messages), f"reason = 'missing_keys' AND {has_sale}")
+        first_id = star.next_id
+        counts = star.load(cells.withColumn("accepted", F.lit(True)), [FACT_TABLE])
+        served[_RECOVERED] = {"first_id": first_id, "last_id": star.next_id - 1}
+        star.warehouse.commit(**vars(counts))
+    return _facts_of(star, served[_RECOVERED])
+
+
+def _star_for_facts(spark: SparkSession, data_dir: str, target: str | None) -> Star:
     star = Star(open_target(spark, target))
     star.start_from(data_dir, [FACT_TABLE, STORE.table, SUPPLIER.table])
-    messages = read_table(spark, data_dir, "sale_messages")
-    issued = apply_delivery(star, messages, [FACT_TABLE])[FACT_TABLE]
-    is_new = F.col("sale_id").between(issued["first_id"], issued["last_id"])
-    return star.table(FACT_TABLE).where(is_new)
+    return star
+
+
+def _facts_of(star: Star, receipt: Mapping[str, int]) -> DataFrame:
+    is_issued = F.col("sale_id").between(receipt["first_id"], receipt["last_id"])
+    return star.table(FACT_TABLE).where(is_issued)

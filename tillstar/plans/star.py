@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from tillstar.schema import (
 from tillstar.scratch import scratch_scope
 from tillstar.session import concurrently
 from tillstar.sources.tables import DEAD_LETTERS, FACTS, QUARANTINE, STAR_TABLES, table_paths
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Table, Warehouse
 
 _WITH_SURROGATES = (FACT_TABLE, *(dimension.table for dimension in NAMED_DIMENSIONS))
 
@@ -68,9 +68,13 @@ class Star:
         for name in tables:
             if STAR_TABLES[name] not in warehouse:
                 warehouse.adopt(STAR_TABLES[name], table_paths(self.spark, data_dir, name))
-        numbered = [name for name in tables if name in _WITH_SURROGATES]
-        free_ids = [partial(first_free_id, self.table(t), PRIMARY_KEYS[t]) for t in numbered]
-        self.next_id = max([self.next_id, *concurrently(self.spark, free_ids)])
+        self._number_above([name for name in tables if name in _WITH_SURROGATES])
+
+    def restore(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace any earlier star by a copy of these six tables, which later loads build on."""
+        self.create()
+        self.warehouse.replace_all({Table(n, STAR_COLUMNS[n]): rows for n, rows in tables.items()})
+        self._number_above(_WITH_SURROGATES)
 
     def load(
         self,
@@ -118,6 +122,10 @@ class Star:
         if surplus:
             raise DuplicateKeyError(f"keys that are not unique: {list(map(tuple, surplus))}")
 
+    def _number_above(self, tables: Collection[str]) -> None:
+        free_ids = [partial(first_free_id, self.table(t), PRIMARY_KEYS[t]) for t in tables]
+        self.next_id = max([self.next_id, *concurrently(self.spark, free_ids)])
+
     def _upsert(self, dimension: Dimension, records: DataFrame, rewrite: bool) -> None:
         table, offered = STAR_TABLES[dimension.table], offered_rows(records, dimension)
         if rewrite:

@@ -13,11 +13,47 @@ from tillstar.operators.edit_distance import near_pairs
 from tillstar.operators.frames import stacked, union_all
 from tillstar.operators.lookup import frequent_values, lookup
 from tillstar.operators.records import is_written, message_records, sent_rows, written_to
-from tillstar.schema import CUSTOMER, DIMENSIONS, FACT_TABLE, MESSAGE_ORDER, PRODUCT
+from tillstar.reports.load_checks import repeated_keys
+from tillstar.schema import (
+    CUSTOMER,
+    DIMENSIONS,
+    FACT_TABLE,
+    MESSAGE_ORDER,
+    NOT_NEGATIVE,
+    NOT_NULL,
+    PRODUCT,
+)
 from tillstar.scratch import materialize
 from tillstar.sources.tables import read_star, read_table, read_tables
 
 
+def star_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that break each constraint of the star, which Parquet does not enforce."""
+    return constraint_violations(read_star(spark, data_dir))
+
+
+def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, column and `rule`, with 0 `violations` where the rule holds.
+
+    A `key` is violated by each null and by each row beyond the first of a value.
+    """
+    checks = [
+        repeated_keys(star).selectExpr(
+            "table_name", "column_name", "'key' AS rule", "surplus_rows AS violations"
+        )
+    ]
+    rules = [("not_null", "IS NULL", NOT_NULL), ("not_negative", "< 0", NOT_NEGATIVE)]
+    for name, table in star.items():
+        counts = ", ".join(
+            f"('{name}', '{column}', '{rule}', count_if({column} {broken_if}))"
+            for rule, broken_if, columns in rules
+            for column in columns
+            if column in table.columns
+        )
+        checks.append(table.selectExpr(f"inline(array({counts}))").toDF(*checks[0].columns))
+    return union_all(checks)
+
+
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids in the facts that match no dimension row, which inner joins would lose."""
     return orphans(read_star(spark, data_dir))
@@ -70,10 +106,8 @@ def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_typos(suppliers: DataFrame) -> DataFrame:
     """One row per pair, lower id first, with both stored names and their edit `distance`."""
-    suppliers = (
-        suppliers.select("supplier_id", "name", "country", plain_name("name").alias("text"))
-        .where("country != '' AND text != ''")
-    )
+    suppliers = suppliers.select("supplier_id", "name", "country", plain_name("name").alias("text"))
+    suppliers = suppliers.where("country != '' AND text != ''")
     texts = suppliers.select("country", "text").distinct()
     spellings = suppliers.groupBy("country", "text").count().where("count > 1")
     equal = spellings.selectExpr("country", "text", "text AS other_text", "0 AS distance")

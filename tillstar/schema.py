@@ -140,6 +140,9 @@ SALE_FIELDS = {
 STAR_COLUMNS = {**{d.table: d.columns for d in DIMENSIONS}, FACT_TABLE: FACT_COLUMNS}
 STAR_TABLE_NAMES = tuple(STAR_COLUMNS)
 PRIMARY_KEYS = {**{d.table: d.id for d in DIMENSIONS}, FACT_TABLE: "sale_id"}
+NOT_NULL = ("first_name", "last_name", "name", "sale_date", "quantity", "total_price")
+NOT_NEGATIVE = ("quantity", "total_price")
+"""Constraints on the columns of these names, in whichever table of the star has them."""
 
 RECORD_FIELDS = {
     "id": "bigint",

@@ -19,7 +19,9 @@ from tillstar.sources.files import OwnedFolder
 
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 QUICK_PARQUET = {
+    **NO_SUCCESS_FILE,
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 STARTUP_SETTINGS = {
+    # One batch of the star load uses more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     # Recording the call site of every column makes building a 49-field plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,6 +24,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Messages compress tenfold and are costly to parse, so even a small batch is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # No message is too late, so streaming state is never evicted and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.frames import conform, empty_frame, union_all
 from tillstar.operators.lookup import lookup
 from tillstar.schema import Columns, ddl
-from tillstar.scratch import scratch_folder
+from tillstar.scratch import NO_SUCCESS_FILE, scratch_folder
 from tillstar.session import concurrently
 from tillstar.sources import files
 
@@ -165,7 +165,8 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame) -> dict:
         name = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         path = posixpath.join(self.root, name)
-        conform(rows, table.columns).write.partitionBy(*table.partition_by).parquet(path)
+        writer = conform(rows, table.columns).write.options(**NO_SUCCESS_FILE)
+        writer.partitionBy(*table.partition_by).parquet(path)
         return {"path": name, "bytes": files.size_in_bytes(self.spark, path)}
 
     def _gather(self, table: Table, folders: list[dict]) -> dict:

@@ -6,7 +6,6 @@ import logging
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.plans.star import Star
 from tillstar.reports.load_checks import control_totals
@@ -37,9 +36,11 @@ _BATCH_NOTES = {
 class MonitoredStarLoad(StarLoad):
     """The star load, also noting after each batch how many messages still wait on its topic."""
 
-    def __init__(self, topic: Topic, start_from: str | None = None):
+    def __init__(self, spark: SparkSession, topic: Topic, start_from: str | None = None):
         super().__init__(start_from)
         self.topic = topic
+        # Batches run in a copy of the session, which does not know the running query.
+        self.streams = spark.streams
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, int | None]:
         figures = super().apply(warehouse, batch)
@@ -50,11 +51,6 @@ class MonitoredStarLoad(StarLoad):
         figures["backlog"] = self.topic.backlog(warehouse.spark, query, consumed[stream_id])
         return figures
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Batches run in a copy of the session, which does not know the running query.
-        self.streams = stream.sparkSession.streams
-        return stream
-
 
 def load_history(warehouse: Warehouse) -> DataFrame:
     """One row per batch that a star load has committed so far; the load may still be running.
@@ -86,8 +82,8 @@ def stream_load_monitor(spark: SparkSession, data_dir: str, target: str | None =
     """Load the messages in several batches and report each one's backlog, speed and retries."""
     topic = FolderTopic.in_folder(data_dir).in_batches(spark, _LEAST_BATCHES)
     progress = scratch_folder(spark, "progress")
-    warehouse = MonitoredStarLoad(topic).drain(topic.read_stream(spark), target, progress)
-    return load_history(warehouse).orderBy(F.col("started_at"))
+    warehouse = MonitoredStarLoad(spark, topic).drain(topic.read_stream(spark), target, progress)
+    return load_history(warehouse).orderBy("started_at")
 
 
 class PlannedStop(RuntimeError):
