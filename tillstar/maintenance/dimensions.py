@@ -9,12 +9,13 @@ from tillstar.functions.text import plain_name
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordered import SortedRanges, previous, sum_before
 from tillstar.operators.records import sent_rows
+from tillstar.plans.star import open_star
 from tillstar.schema import CUSTOMER, MESSAGE_ORDER, STORE
 from tillstar.scratch import materialize, scratch_scope
-from tillstar.sources.tables import FACTS, read_table, read_tables
+from tillstar.sources.tables import FACTS, STAR_TABLES, read_table
 from tillstar.sources.warehouse import Table, open_target, save
 
-MERGED_STORES = Table(STORE.table, STORE.columns)
+_STORES = STAR_TABLES[STORE.table]
 CUSTOMER_HISTORY = Table(
     "customer_history",
     {
@@ -36,15 +37,15 @@ def merge_store_name_variants(
     The surviving stores and the repointed facts are committed together. Returns, for each stored
     store, its survivor and how many facts pointed at it before and after.
     """
-    stores, facts = read_tables(spark, data_dir, "dim_store", "fact_sales")
+    warehouse = open_star(spark, data_dir, target).warehouse
+    stores, facts = warehouse.read(_STORES), warehouse.read(FACTS)
     resolved = materialize(with_survivors(stores))
     moves = resolved.where("survivor_id != store_id").select("store_id", "survivor_id")
     repointed = lookup(facts, {"store_id": moves}).withColumn(
         "store_id", F.coalesce("survivor_id", "store_id")
     )
     survivors = resolved.where("survivor_id = store_id")
-    warehouse = open_target(spark, target)
-    warehouse.replace_all({MERGED_STORES: survivors, FACTS: repointed})
+    warehouse.replace_all({_STORES: survivors, FACTS: repointed})
     warehouse.commit()
 
     report = resolved.select("store_id", "plain_name", "survivor_id")

@@ -17,7 +17,7 @@ from tillstar.functions.text import text_array
 from tillstar.operators.frames import filter_here, union_all
 from tillstar.operators.parsing import parse_messages
 from tillstar.operators.upsert import describe_changes
-from tillstar.plans.star import Star
+from tillstar.plans.star import Star, open_star
 from tillstar.schema import (
     CUSTOMER,
     DIMENSIONS,
@@ -32,7 +32,7 @@ from tillstar.schema import (
     Dimension,
 )
 from tillstar.sources.tables import read_star, read_table
-from tillstar.sources.warehouse import Warehouse, open_target
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def apply_delivery(star: Star, messages: DataFrame, tables: Collection[str]) ->
     if not waiting:
         log.info("This delivery was loaded before; nothing to do")
         return served
-    first_id, cells = star.next_id, parse_messages(messages)
+    first_id, cells = star.first_new_id(waiting), parse_messages(messages)
     counts = star.load(cells, waiting, rewrite_dimensions=True, keep_dropped=not served)
     if set(tables) == set(STAR_TABLE_NAMES):
         star.verify_keys()
@@ -78,8 +78,7 @@ def incremental_star_load(
 ) -> DataFrame:
     """Merge the messages into the stored star and report what changed in each of its tables."""
     stored, messages = read_star(spark, data_dir), read_table(spark, data_dir, "sale_messages")
-    star = Star(open_target(spark, target))
-    star.start_from(data_dir)
+    star = open_star(spark, data_dir, target)
     served = apply_delivery(star, messages, STAR_TABLE_NAMES)
     return _change_report(stored, star.tables(), served)
 
@@ -124,8 +123,7 @@ def upsert_dimension(
 ) -> DataFrame:
     """Merge the messages into one stored dimension and return its rows with their `action`."""
     stored = read_table(spark, data_dir, dimension.table)
-    star = Star(open_target(spark, target))
-    star.start_from(data_dir, [dimension.table])
+    star = open_star(spark, data_dir, target)
     apply_delivery(star, read_table(spark, data_dir, "sale_messages"), [dimension.table])
     changes = describe_changes(stored, star.table(dimension.table), dimension)
     if dimension.keyed_by_name:
@@ -163,7 +161,7 @@ def append_fact_sales(spark: SparkSession, data_dir: str, target: str | None = N
 
     No dimension changes, so a store or supplier that is not stored yet leaves a null id.
     """
-    star = _star_for_facts(spark, data_dir, target)
+    star = open_star(spark, data_dir, target)
     messages = read_table(spark, data_dir, "sale_messages")
     return _facts_of(star, apply_delivery(star, messages, [FACT_TABLE])[FACT_TABLE])
 
@@ -176,25 +174,19 @@ def recover_dropped_sales(
     Such a message is too incomplete to overwrite a dimension row, but its revenue is real. No
     dimension changes, and no sale that a load accepts is touched. Returns the new facts.
     """
-    star = _star_for_facts(spark, data_dir, target)
+    star = open_star(spark, data_dir, target)
     messages = read_table(spark, data_dir, "sale_messages")
     served = receipts(star.warehouse, messages)
     if _RECOVERED not in served:
         has_sale = f"NOT arrays_overlap(missing_keys, {text_array(SALE_FIELDS.values())})"
         cells = filter_here(parse_messages(messages), f"reason = 'missing_keys' AND {has_sale}")
-        first_id = star.next_id
+        first_id = star.first_new_id([FACT_TABLE])
         counts = star.load(cells.withColumn("accepted", F.lit(True)), [FACT_TABLE])
         served[_RECOVERED] = {"first_id": first_id, "last_id": star.next_id - 1}
         star.warehouse.commit(**vars(counts))
     return _facts_of(star, served[_RECOVERED])
 
 
-def _star_for_facts(spark: SparkSession, data_dir: str, target: str | None) -> Star:
-    star = Star(open_target(spark, target))
-    star.start_from(data_dir, [FACT_TABLE, STORE.table, SUPPLIER.table])
-    return star
-
-
 def _facts_of(star: Star, receipt: Mapping[str, int]) -> DataFrame:
     is_issued = F.col("sale_id").between(receipt["first_id"], receipt["last_id"])
     return star.table(FACT_TABLE).where(is_issued)

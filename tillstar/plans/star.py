@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.numbering import first_free_id
 from tillstar.operators.records import valid_sales
@@ -24,8 +24,8 @@ from tillstar.schema import (
 )
 from tillstar.scratch import scratch_scope
 from tillstar.session import concurrently
-from tillstar.sources.tables import DEAD_LETTERS, FACTS, QUARANTINE, STAR_TABLES, table_paths
-from tillstar.sources.warehouse import Table, Warehouse
+from tillstar.sources.tables import DEAD_LETTERS, FACTS, QUARANTINE, STAR_TABLES, star_paths
+from tillstar.sources.warehouse import Table, Warehouse, open_target
 
 _WITH_SURROGATES = (FACT_TABLE, *(dimension.table for dimension in NAMED_DIMENSIONS))
 
@@ -43,7 +43,7 @@ class Star:
 
     @property
     def next_id(self) -> int:
-        """A number above every sale, store and supplier id. It is committed with the tables."""
+        """A number above every id that the star has issued. It is committed with the tables."""
         return self.warehouse.properties.get("next_id", 1)
 
     @next_id.setter
@@ -56,25 +56,38 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in STAR_TABLES}
 
+    def with_name_ids(self, sales: DataFrame) -> DataFrame:
+        """Add the `store_id` and `supplier_id` that the star has for each sale's names, or null."""
+        return with_surrogate_ids(sales, {d: self.table(d.table) for d in NAMED_DIMENSIONS})
+
     def create(self) -> None:
         """Drop any earlier star, with its record of what was loaded, and start an empty one."""
         self.warehouse.create(*STAR_TABLES.values(), DEAD_LETTERS, QUARANTINE)
         self.warehouse.properties.clear()
 
-    def start_from(self, data_dir: str, tables: Collection[str] = STAR_TABLE_NAMES) -> None:
-        """Adopt the stored `tables` that the warehouse lacks, and number new rows above theirs."""
+    def start_from(self, data_dir: str) -> None:
+        """Adopt those of the tables stored in `data_dir` that the warehouse lacks."""
         warehouse = self.warehouse
         warehouse.create(*[table for table in (DEAD_LETTERS, QUARANTINE) if table not in warehouse])
-        for name in tables:
+        for name, paths in star_paths(self.spark, data_dir).items():
             if STAR_TABLES[name] not in warehouse:
-                warehouse.adopt(STAR_TABLES[name], table_paths(self.spark, data_dir, name))
-        self._number_above([name for name in tables if name in _WITH_SURROGATES])
+                warehouse.adopt(STAR_TABLES[name], paths)
+                self._with_foreign_ids.append(name)
 
     def restore(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace any earlier star by a copy of these six tables, which later loads build on."""
         self.create()
         self.warehouse.replace_all({Table(n, STAR_COLUMNS[n]): rows for n, rows in tables.items()})
-        self._number_above(_WITH_SURROGATES)
+        self._with_foreign_ids.extend(tables)
+
+    def first_new_id(self, tables: Collection[str]) -> int:
+        """Raise `next_id` above the surrogate ids that `tables` came with, and return it."""
+        unchecked = {*tables} & {*self._with_foreign_ids} & {*_WITH_SURROGATES}
+        free_ids = [partial(first_free_id, self.table(t), PRIMARY_KEYS[t]) for t in unchecked]
+        self.next_id = max([self.next_id, *concurrently(self.spark, free_ids)])
+        for name in unchecked:
+            self._with_foreign_ids.remove(name)
+        return self.next_id
 
     def load(
         self,
@@ -91,7 +104,7 @@ class Star:
         writes each dimension whole instead, which suits rare, large loads.
         """
         with scratch_scope():
-            staged = stage_records(cells, tables, self.next_id)
+            staged = stage_records(cells, tables, self.first_new_id(tables))
             upserts = {
                 dimension: partial(self._upsert, dimension, staged.records, rewrite_dimensions)
                 for dimension in DIMENSIONS
@@ -122,9 +135,10 @@ class Star:
         if surplus:
             raise DuplicateKeyError(f"keys that are not unique: {list(map(tuple, surplus))}")
 
-    def _number_above(self, tables: Collection[str]) -> None:
-        free_ids = [partial(first_free_id, self.table(t), PRIMARY_KEYS[t]) for t in tables]
-        self.next_id = max([self.next_id, *concurrently(self.spark, free_ids)])
+    @property
+    def _with_foreign_ids(self) -> list[str]:
+        """The tables that came from elsewhere and whose highest id has not been looked up yet."""
+        return self.warehouse.properties.setdefault("foreign_ids", [])
 
     def _upsert(self, dimension: Dimension, records: DataFrame, rewrite: bool) -> None:
         table, offered = STAR_TABLES[dimension.table], offered_rows(records, dimension)
@@ -136,5 +150,14 @@ class Star:
 
     def _append_facts(self, records: DataFrame) -> None:
         sales = valid_sales(records, "record_no AS sale_id", *NAME_FIELDS)
-        named = {dimension: self.table(dimension.table) for dimension in NAMED_DIMENSIONS}
-        self.warehouse.append(FACTS, with_surrogate_ids(sales, named))
+        self.warehouse.append(FACTS, self.with_name_ids(sales))
+
+
+def open_star(spark: SparkSession, data_dir: str, target: str | None) -> Star:
+    """The star at `target`, or in scratch without one, started from the one in `data_dir`.
+
+    What earlier jobs wrote there comes first, so jobs with one target build on each other.
+    """
+    star = Star(open_target(spark, target))
+    star.start_from(data_dir)
+    return star

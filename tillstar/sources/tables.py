@@ -70,11 +70,15 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The Parquet files or folders that hold one table."""
-    if _is_in_warehouse(spark, data_dir, name):
-        return Warehouse(spark, data_dir).paths(STAR_TABLES[name])
-    return [table_path(data_dir, name)]
+def star_paths(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The Parquet files or folders of each table of the star that a data folder has."""
+    warehouse, paths = Warehouse(spark, data_dir), {}
+    for name, table in STAR_TABLES.items():
+        if not _is_in_warehouse(spark, data_dir, name):
+            paths[name] = [table_path(data_dir, name)]
+        elif table in warehouse:
+            paths[name] = warehouse.paths(table)
+    return paths
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
