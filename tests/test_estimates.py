@@ -50,7 +50,8 @@ def test_hot_keys(spark, data_dir):
         f"SELECT '{d.name}', {d.id}, count(*) / sum(count(*)) OVER () FROM fact_sales GROUP BY 2"
         for d in DIMENSIONS
     )
-    shares = {(d, key): share for d, key, share in rows_of(duck(data_dir, counts)) if key is not None}
+    exact = rows_of(duck(data_dir, counts))
+    shares = {(d, key): share for d, key, share in exact if key is not None}
     found = {(d, key): n / total for d, key, n, total in rows_of(approx_hot_keys(spark, data_dir))}
     assert {key for key, share in shares.items() if share >= 0.01} <= found.keys()
     assert found == pytest.approx({key: shares[key] for key in found}, abs=0.002)

@@ -81,7 +81,10 @@ def sent(spark, topic):
 
 
 def test_messages_hold_their_cells_and_provenance_in_file_order(cluster, tmp_path, target):
-    files = {"MOCK_DATA (9).csv": 'id,a\n1,"}\n"""\n,x,surplus\n3', "MOCK_DATA (10).csv": "b,b\n1,2"}
+    files = {
+        "MOCK_DATA (9).csv": 'id,a\n1,"}\n"""\n,x,surplus\n3',
+        "MOCK_DATA (10).csv": "b,b\n1,2",
+    }
     topic = FolderTopic(target)
     published = publish(cluster, drop_folder(tmp_path / "drop", files), topic)
     messages = sent(cluster, topic)

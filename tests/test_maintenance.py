@@ -45,7 +45,11 @@ def archive_dir(tmp_path):
         tmp_path / "data",
         export_rows=[{"source_file": "a", "row_no": n, **record()} for n in (1, 2, 3)],
         dim_store=[dimension_row(STORE, 7)],
-        fact_sales=[fact(1, store_id=None), fact(2, quantity=9, store_id=None), fact(3, quantity=9)],
+        fact_sales=[
+            fact(1, store_id=None),
+            fact(2, quantity=9, store_id=None),
+            fact(3, quantity=9),
+        ],
     )
 
 
@@ -102,7 +106,11 @@ def test_compaction_writes_a_folder_per_month_and_replaces_it(spark, two_months_
 
 def test_a_compaction_that_loses_rows_is_not_committed(spark, two_months_dir, target, monkeypatch):
     replace = Warehouse.replace
-    monkeypatch.setattr(Warehouse, "replace", lambda w, table, rows: replace(w, table, rows.limit(2)))
+
+    def lose_a_row(warehouse, table, rows):
+        replace(warehouse, table, rows.limit(2))
+
+    monkeypatch.setattr(Warehouse, "replace", lose_a_row)
     with pytest.raises(VerificationError):
         compact_facts_by_month(spark, two_months_dir, target)
     assert Warehouse(spark, target).version == 0

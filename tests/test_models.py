@@ -121,7 +121,7 @@ def test_the_forecast_keeps_up_with_repeating_last_week_without_peeking(spark, s
     rows = rows_of(forecast_demand(facts, products))
     assert set(Counter(category for category, *_ in rows).values()) == {28}
     error = sum(abs(forecast - actual) for *_, actual, forecast in rows)
-    assert error <= sum(abs(naive[name, day.isoweekday()] - actual) for name, day, actual, _ in rows)
+    assert error <= sum(abs(naive[name, day.isoweekday()] - units) for name, day, units, _ in rows)
 
     boom = F.when(F.col("sale_date") > cutoff, 1000).otherwise(F.col("quantity"))
     blind = rows_of(forecast_demand(facts.withColumn("quantity", boom), products))

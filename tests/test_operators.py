@@ -39,11 +39,14 @@ def test_lookup_equals_a_plain_join(cluster, how):
     assert rows_of(lookup(rows, {"key": table}, how)) == rows_of(rows.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_over_tasks(cluster):
-    table = cluster.range(100).selectExpr("id AS key", "-id AS value")
-    joined = lookup(skewed(cluster), {"key": table}).withColumn("task", F.spark_partition_id())
-    tasks = Counter(task for value, task in rows_of(joined, "value", "task") if value == -7)
-    assert max(tasks.values()) <= sum(tasks.values()) / 2
+@pytest.mark.parametrize("row_id", ["sale_id", "anything"])
+def test_lookup_spreads_a_hot_key_whose_rows_lie_together(cluster, row_id):
+    rows = cluster.range(0, 30_000, numPartitions=3).selectExpr(
+        f"id AS {row_id}", "if(id < 10000, 7, id) AS key"
+    )
+    joined = lookup(rows, {"key": cluster.range(100).selectExpr("id AS key", "-id AS value")})
+    placed = rows_of(joined.withColumn("task", F.spark_partition_id()), "task")
+    assert max(Counter(placed).values()) < 1.2 * 30_000 / 4
 
 
 def test_lookup_broadcasts_only_small_tables(spark):

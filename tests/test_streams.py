@@ -16,7 +16,6 @@ from tests.support import (
     write_data_folder,
     write_table,
 )
-from tillstar.plans.star import Star
 from tillstar.sources.database import embedded_database
 from tillstar.sources.exports import CsvFolder
 from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE

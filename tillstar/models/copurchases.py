@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.baskets import PAIR, Baskets, both_ways
+from tillstar.operators.baskets import Baskets, both_ways
 from tillstar.operators.frames import union_all
 from tillstar.operators.lookup import broadcast_limit, hot_keys, lookup, salted_join
 from tillstar.operators.numbering import number_rows

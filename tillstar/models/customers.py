@@ -168,9 +168,8 @@ def _popular_fillers(bought: DataFrame, personal: DataFrame, size: int) -> DataF
         .selectExpr("*", f"explode(sequence(0, last, {_RANKS_PER_ROW})) AS first")
         .repartition("customer_id", "first")
     )
-    ranks = materialize(wanted).selectExpr(
-        "customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW} - 1, last))) AS rank"
-    )
+    stretch = f"sequence(first, least(first + {_RANKS_PER_ROW} - 1, last))"
+    ranks = materialize(wanted).selectExpr("customer_id", f"explode({stretch}) AS rank")
     return lookup(ranks, {"rank": popular}, "inner").selectExpr(
         "customer_id", "product_id", "1 / (rank + 2) - 1 AS score"
     )

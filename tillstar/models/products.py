@@ -52,7 +52,8 @@ def forecast_demand(facts: DataFrame, products: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("category", f"explode(sequence(-{FORECAST_DAYS}, -1)) AS age", "0L AS units")
     )
-    weeks = (1 - F.pow(F.lit(_LEVEL_DECAY), (F.max(age).over(category) + 1) / 7)) / (1 - _LEVEL_DECAY)
+    history = (F.max(age).over(category) + 1) / 7
+    weeks = (1 - F.pow(F.lit(_LEVEL_DECAY), history)) / (1 - _LEVEL_DECAY)
     weekly_units = weighted_units(_LEVEL_DECAY).over(category) / weeks
     long_run = weighted_units(_WEEKDAY_DECAY)
     share = F.try_divide(long_run.over(weekday), long_run.over(category))

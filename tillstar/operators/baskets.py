@@ -53,9 +53,9 @@ class Baskets:
         cls, facts: DataFrame, small_lines: int = SMALL_BASKET_LINES, tile_work: int = TILE_WORK
     ) -> Baskets:
         """Collect the baskets of the facts that name a customer, a product and a store."""
-        lines = facts.where(
+        lines = facts.select("sale_id", *_VISIT, "product_id").where(
             is_given("customer_id") & is_given("product_id") & F.col("store_id").isNotNull()
-        ).select(*_VISIT, "product_id")
+        )
         busy = lines.groupBy(*_VISIT).count().where(F.col("count") > small_lines).drop("count")
         visits = number_rows(busy, "basket", 0, count=F.count("*"))
         large_count = visits.measures["count"]

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.schema import FILE_ORDER
+
 Key = str | tuple[str, ...]
 
 HOT_SHARE = 0.001
@@ -15,6 +17,8 @@ HOT_SHARE = 0.001
 # The frequent-items sketch errs by less than 3.5 / capacity of the rows, so this many counters
 # per 1 / share keep the error below a fifth of the share asked for.
 _COUNTERS_PER_SHARE = 20
+# What tells otherwise equal facts, messages and archived rows apart.
+_ROW_IDS = ("sale_id", "msg_offset", *FILE_ORDER)
 
 
 def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
@@ -34,9 +38,9 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to `table`, dealing the rows of each `hot` key into lanes.
 
-    Only the table's rows for hot keys are repeated, once per lane. A row's lane follows from the
-    partition it is in, so a retried task sends it the same way, identical rows are spread too,
-    and no further column is read. Null keys are spread like any other.
+    Only the table's rows for hot keys are repeated, once per lane. A row's lane is a hash of its
+    id, or of all its columns if it has none, so a retried task sends it the same way. Null keys
+    are spread like any other.
     """
     columns = _columns(key)
     if not hot:
@@ -44,7 +48,8 @@ def salted_join(
     pairs = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     listed = ", ".join(f"{value}L" for value in hot)
     lanes = f"if({_hash(key)} IN ({listed}), map({pairs})[{_hash(key)}], 1)"
-    dealt = rows.selectExpr("*", f"spark_partition_id() % {lanes} AS _lane")
+    identity = tuple(name for name in _ROW_IDS if name in rows.columns) or tuple(rows.columns)
+    dealt = rows.selectExpr("*", f"int(pmod({_hash(identity)}, {lanes})) AS _lane")
     repeated = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return dealt.join(repeated, [*columns, "_lane"], how).drop("_lane")
 

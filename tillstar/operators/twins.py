@@ -42,7 +42,7 @@ class Twins:
 
     @classmethod
     def of(cls, lines: DataFrame, tile_work: int = TILE_WORK) -> Twins:
-        """Group the products of distinct (`basket`, `product_id`) lines, of which there are some."""
+        """Group the products of distinct (`basket`, `product_id`) lines; there must be some."""
         # Two independent 64-bit sums tell sets of baskets apart without collecting them.
         sums = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)]
         products = materialize(lines.groupBy("product_id").agg(F.array(*sums).alias("digest")))

@@ -87,34 +87,27 @@ def _change_report(
     before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], served: Receipts
 ) -> DataFrame:
     """Compare two states of the star, table by table. Facts are only counted, not compared."""
-
-    def marked(name: str, rows: DataFrame, was: str, changed: str, remains: str) -> DataFrame:
-        return rows.selectExpr(
+    counts = {
+        d.table: describe_changes(before[d.table], after[d.table], d).selectExpr(
+            "count_if(action != 'inserted') AS rows_before",
+            "count_if(action = 'updated') AS updated",
+            "count(*) AS rows_after",
+        )
+        for d in DIMENSIONS
+    }
+    counts[FACT_TABLE] = after[FACT_TABLE].selectExpr(
+        f"{before[FACT_TABLE].count()}L AS rows_before", "0L AS updated", "count(*) AS rows_after"
+    )
+    return union_all(
+        counted.selectExpr(
             f"'{name}' AS table_name",
+            "rows_before",
+            "rows_after - rows_before AS inserted",
+            "updated",
             f"{served[name]['quarantined']}L AS quarantined",
-            f"{was} AS was",
-            f"{changed} AS changed",
-            f"{remains} AS remains",
-        )
-
-    marks = [
-        marked(FACT_TABLE, before[FACT_TABLE], was="true", changed="false", remains="false"),
-        marked(FACT_TABLE, after[FACT_TABLE], was="false", changed="false", remains="true"),
-    ]
-    for dimension in DIMENSIONS:
-        name = dimension.table
-        changes = describe_changes(before[name], after[name], dimension)
-        marks.append(marked(name, changes, "action != 'inserted'", "action = 'updated'", "true"))
-    return (
-        union_all(marks)
-        .groupBy("table_name", "quarantined")
-        .agg(
-            F.count_if("was").alias("rows_before"),
-            F.count_if("changed").alias("updated"),
-            F.count_if("remains").alias("rows_after"),
+            "rows_after",
         )
-        .withColumn("inserted", F.col("rows_after") - F.col("rows_before"))
-        .select("table_name", "rows_before", "inserted", "updated", "quarantined", "rows_after")
+        for name, counted in counts.items()
     )
 
 

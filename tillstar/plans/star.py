@@ -99,8 +99,8 @@ class Star:
     ) -> LoadCounts:
         """Offer records, given as text cells, to each of `tables`, and keep the rejects.
 
-        By default only the changed dimension rows are written and readers fold them in, so a
-        load costs what its records cost, whatever the size of the star. `rewrite_dimensions`
+        By default only the changed dimension rows are written and readers fold them in. Of the
+        star, a load then reads just the store and supplier names and ids. `rewrite_dimensions`
         writes each dimension whole instead, which suits rare, large loads.
         """
         with scratch_scope():

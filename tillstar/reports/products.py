@@ -123,7 +123,7 @@ def shelf_life_breaches(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sale_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag sales whose unit price is over three times, or under a third of, the product's median."""
+    """Flag sales whose unit price is over three times the product's median, or under a third."""
     return price_outliers(read_table(spark, data_dir, "fact_sales"))
 
 

@@ -157,6 +157,7 @@ class CustomerSessions(StreamJob):
         sightings = (
             bought.where("product_id != 0")
             .selectExpr(*SESSION_PRODUCTS.columns, "true AS is_new")
+            .distinct()
             .unionByName(noted.withColumn("is_new", F.lit(False)))
         )
         products = (
