@@ -24,7 +24,7 @@ from tillstar.scratch import materialize
 from tillstar.session import concurrently
 
 PAIR = ["product_id", "other_id"]
-SMALL_BASKET_LINES = 64
+SMALL_BASKET_LINES = 128
 
 _VISIT = ("customer_id", "store_id", "sale_date")
 _WORDS_PER_BITMAP = 16

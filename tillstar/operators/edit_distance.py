@@ -49,7 +49,7 @@ def _remainders(texts: DataFrame, group: str) -> DataFrame:
         left(text, first), substr(text, first + gap + 1, second - first),
         substr(text, second + gap + next_gap + 1))"""
     return (
-        spread(texts, group, "text")
+        spread(texts, "text")
         .selectExpr(group, "text", "length(text) AS length")
         .selectExpr("*", f"explode(array_distinct(array({widths}))) AS width")
         .selectExpr("*", "explode(array(width - 1, width)) AS gap")

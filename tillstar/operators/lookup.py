@@ -11,12 +11,9 @@ from tillstar.schema import FILE_ORDER
 
 Key = str | tuple[str, ...]
 
-HOT_SHARE = 0.001
-"""A key that holds this share of the rows is spread over several tasks."""
-
-# The frequent-items sketch errs by less than 3.5 / capacity of the rows, so this many counters
-# per 1 / share keep the error below a fifth of the share asked for.
-_COUNTERS_PER_SHARE = 20
+# Hot keys are found in a probe of fixed size. A lane takes about a thousandth of all rows.
+_PROBE_ROWS = 100_000
+_PROBE_ROWS_PER_LANE = 100
 # What tells otherwise equal facts, messages and archived rows apart.
 _ROW_IDS = ("sale_id", "msg_offset", *FILE_ORDER)
 
@@ -24,8 +21,8 @@ _ROW_IDS = ("sale_id", "msg_offset", *FILE_ORDER)
 def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
     """Join `rows` to each table on the equally named key column or columns.
 
-    Spark broadcasts the tables that are small enough. For the others, one extra pass over the
-    key columns of `rows` finds the hot keys to salt, so `rows` should be cheap to read again.
+    Spark broadcasts the tables that are small enough. For the others, `rows` are first probed for
+    hot keys to salt, so they should be cheap to read again.
     """
     hot = hot_keys(rows, [key for key, table in tables.items() if not is_small(table)])
     for key, table in tables.items():
@@ -57,35 +54,22 @@ def salted_join(
 def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """For each key, map the hashes of its hot values to the number of tasks that each needs.
 
-    At most 2 / `HOT_SHARE` values per key are collected, whatever the size of `rows`.
+    About a thousand values per key are collected at most, whatever the size of `rows`. They only
+    decide how a join is spread, never what it returns.
     """
     found: dict[Key, dict[int, int]] = {key: {} for key in keys}
-    if keys:
-        hashes = {str(index): _hash(key) for index, key in enumerate(keys)}
-        for hot in frequent_values(rows, hashes, HOT_SHARE).collect():
-            lanes = int(hot.estimate / hot.total / HOT_SHARE) + 1
-            found[keys[int(hot.label)]][hot.value] = lanes
-    return found
-
-
-def frequent_values(rows: DataFrame, values: Mapping[str, str], share: float) -> DataFrame:
-    """Find, in one pass and without shuffling rows, the values that hold at least `share` of them.
-
-    `values` maps labels to SQL expressions of one type. The result has `label`, `value`,
-    `estimate` and `total`, with at most 2 / share rows per label. Estimates are never too low,
-    and too high by less than a fifth of the share.
-    """
-    reported, counters = int(2 / share), int(_COUNTERS_PER_SHARE / share)
-    sketches = ", ".join(
-        f"'{label}', approx_top_k({value}, {reported}, {counters})"
-        for label, value in values.items()
-    )
-    return (
-        rows.selectExpr("count(*) AS total", f"map({sketches}) AS sketches")
-        .selectExpr("total", "explode(sketches) AS (label, items)")
-        .selectExpr("label", "inline(items) AS (value, estimate)", "total")
-        .where(F.col("estimate") >= F.col("total") * share)
+    if not keys:
+        return found
+    probe = rows.sample(fraction=_PROBE_ROWS / max(rows.count(), _PROBE_ROWS), seed=0)
+    hot = (
+        probe.selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (index, value)")
+        .groupBy("index", "value")
+        .agg(F.ceil(F.count("*") / _PROBE_ROWS_PER_LANE).alias("lanes"))
+        .where("lanes > 1")
     )
+    for index, value, lanes in sorted(hot.collect(), key=lambda row: -row.lanes):
+        found[keys[index]][value] = lanes
+    return found
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.cells import as_text, as_type
 from tillstar.functions.csv_syntax import count_cells
 from tillstar.functions.text import text_array
+from tillstar.operators.frames import union_all
 from tillstar.schema import DIMENSIONS, RECORD_FIELDS, Dimension
 from tillstar.sources.exports import EXPORT_PATTERN, CsvArchive, Exports, csv_records, name_regex
 from tillstar.sources.tables import read_table
@@ -61,10 +62,8 @@ def key_conflicts(rows: DataFrame) -> DataFrame:
     A row's variant is the combination of its other raw cells for that dimension. It is shuffled
     as a SHA-256 digest, however long the descriptions are.
     """
-    offers = ", ".join(_offer(dimension) for dimension in DIMENSIONS)
     return (
-        rows.selectExpr("source_file", f"inline(array({offers}))")
-        .where("key_value IS NOT NULL")
+        union_all(_variants(rows, dimension) for dimension in DIMENSIONS)
         .groupBy("dimension", "key_value")
         .agg(
             F.count("*").alias("records"),
@@ -75,16 +74,18 @@ def key_conflicts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _offer(dimension: Dimension) -> str:
+def _variants(rows: DataFrame, dimension: Dimension) -> DataFrame:
     key = f"CAST({as_type(dimension.key_field, RECORD_FIELDS[dimension.key_field])} AS string)"
     absent = "" if dimension.keyed_by_name else "0"
     cells = [as_text(name) for name in dimension.fields.values() if name != dimension.key_field]
     # The lengths keep ("ab", "c") apart from ("a", "bc").
     variant = ", ".join(f"string(octet_length({cell})), {cell}" for cell in cells)
-    return f"""named_struct(
-        'dimension', '{dimension.name}',
-        'key_value', nullif({key}, '{absent}'),
-        'variant', sha2(concat_ws(':', {variant}), 256))"""
+    return rows.selectExpr(
+        "source_file",
+        f"'{dimension.name}' AS dimension",
+        f"{key} AS key_value",
+        f"sha2(concat_ws(':', {variant}), 256) AS variant",
+    ).where(F.col("key_value") != absent)
 
 
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

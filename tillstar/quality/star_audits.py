@@ -11,7 +11,7 @@ from tillstar.functions.measures import money_sum
 from tillstar.functions.text import plain_name
 from tillstar.operators.edit_distance import near_pairs
 from tillstar.operators.frames import stacked, union_all
-from tillstar.operators.lookup import frequent_values, lookup
+from tillstar.operators.lookup import lookup
 from tillstar.operators.records import is_written, message_records, sent_rows, written_to
 from tillstar.reports.load_checks import repeated_keys
 from tillstar.schema import (
@@ -26,6 +26,12 @@ from tillstar.schema import (
 from tillstar.scratch import materialize
 from tillstar.sources.tables import read_star, read_table, read_tables
 
+# The frequent-items sketch errs by less than 3.5 / capacity of the rows, so this many counters
+# per 1 / share keep the error below a fifth of the share asked for.
+_COUNTERS_PER_SHARE = 20
+# Each task makes one sketch, and a single task merges them all.
+_MAX_SKETCHES = 8192
+
 
 def star_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each constraint of the star, which Parquet does not enforce."""
@@ -91,11 +97,16 @@ def hot_dimension_keys(facts: DataFrame, share: float) -> DataFrame:
     None is missed. Counts come from a sketch of fixed size and may be too high by up to a fifth
     of the share, so an id just below the share may be reported too.
     """
-    ids = {dimension.name: dimension.id for dimension in DIMENSIONS}
+    reported, counters = int(2 / share), int(_COUNTERS_PER_SHARE / share)
+    sketches = ", ".join(
+        f"'{d.name}', approx_top_k({d.id}, {reported}, {counters})" for d in DIMENSIONS
+    )
     return (
-        frequent_values(facts, ids, share)
-        .where("value IS NOT NULL")
-        .toDF("dimension", "key_id", "estimated_facts", "total_facts")
+        facts.coalesce(_MAX_SKETCHES)
+        .selectExpr("count(*) AS total_facts", f"map({sketches}) AS sketches")
+        .selectExpr("total_facts", "explode(sketches) AS (dimension, items)")
+        .selectExpr("dimension", "inline(items) AS (key_id, estimated_facts)", "total_facts")
+        .where(f"key_id IS NOT NULL AND estimated_facts >= {share} * total_facts")
     )
 
 

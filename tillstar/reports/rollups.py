@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import is_given, merged_totals, money, sale_totals
+from tillstar.functions.measures import TOTALS, is_given, merged_totals, money, sale_totals
 from tillstar.operators.lookup import lookup
 from tillstar.sources.tables import read_table, read_tables
 from tillstar.sources.warehouse import Table, save
@@ -66,40 +66,50 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per cell that has facts. A missing dimension row gives a null coordinate.
 
-    `rolled_up` tells what was summed over: 4 for year, 2 for country and 1 for category. A
-    customer has one country, so distinct customers add up across countries. Only year and
-    category need subtotals per customer, which halves the rows that the exact counts shuffle.
+    `rolled_up` tells what was summed over: 4 for year, 2 for country and 1 for category.
     """
-    customer = ["customer_id", "country"]
-    levels = [["sale_year", "category"], ["sale_year"], ["category"], []]
-    per_country = (
+    coordinates = ["sale_year", "country", "category"]
+    all_years, all_categories = (F.grouping(name) == 1 for name in ("sale_year", "category"))
+    buyers = (
+        F.when(all_years & all_categories, F.sum("new_buyers"))
+        .when(all_years, F.sum("new_in_category"))
+        .when(all_categories, F.sum("new_in_year"))
+        .otherwise(F.sum("buyers"))
+    )
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    return (
+        _finest_cells(facts, customers, products)
+        .cube(*coordinates)
+        .agg(rolled_up, *merged_totals(), buyers.alias("customers"))
+        .select("rolled_up", *coordinates, *TOTALS, "customers")
+    )
+
+
+def _finest_cells(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Totals per year, country and category, with counts of customers that add up exactly.
+
+    A customer has one country, and is counted as new in just one cell of each year, of each
+    category and of the whole cube. The windows hold one row per year and category at most.
+    """
+
+    def year_before(*keys: str) -> Column:
+        return F.lag("sale_year").over(Window.partitionBy(*keys).orderBy("sale_year"))
+
+    counted = {
+        "buyers": F.lit(True),
+        "new_buyers": year_before("customer_id").isNull(),
+        "new_in_year": ~year_before("customer_id").eqNullSafe(F.col("sale_year")),
+        "new_in_category": year_before("customer_id", "category").isNull(),
+    }
+    counts = [F.count_if(is_given("customer_id") & F.col(name)).alias(name) for name in counted]
+    return (
         lookup(facts, {"product_id": products.select("product_id", "category")})
         .groupBy("customer_id", F.year("sale_date").alias("sale_year"), "category")
         .agg(*sale_totals())
-        .join(customers.select(*customer), "customer_id", "left")
-        .groupingSets([customer + level for level in levels], *customer, *levels[0])
-        .agg(*merged_totals(), (4 * F.grouping("sale_year") + F.grouping("category")).alias("part"))
-        .groupBy("part", "sale_year", "country", "category")
-        .agg(*merged_totals(), F.count_if(is_given("customer_id")).alias("customers"))
-    )
-    cell = ["part", "sale_year", "category"]
-    return (
-        per_country.groupingSets([[*cell, "country"], cell], *cell, "country")
-        .agg(
-            *merged_totals(),
-            F.sum("customers").alias("customers"),
-            (F.col("part") + 2 * F.grouping("country")).alias("rolled_up"),
-        )
-        .select(
-            "rolled_up",
-            "sale_year",
-            "country",
-            "category",
-            "sales",
-            "units",
-            "revenue",
-            "customers",
-        )
+        .withColumns(counted)
+        .join(customers.select("customer_id", "country"), "customer_id", "left")
+        .groupBy("sale_year", "country", "category")
+        .agg(*merged_totals(), *counts)
     )
 
 

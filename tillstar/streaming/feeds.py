@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +34,6 @@ from tillstar.sources.topics import FolderTopic
 from tillstar.sources.warehouse import Table, Warehouse
 from tillstar.streaming.job import StreamJob, launch
 
-_COPY_LANES = 64
-
 
 class CsvFolderLoad(StreamJob):
     """Appends the valid sales of each CSV export as it arrives, and keeps its rejects."""
@@ -147,17 +147,19 @@ def without_copies(messages: DataFrame) -> DataFrame:
     """Keep one of the messages with equal key and value, adding `value_sha256`; skip null values.
 
     Spark's state holds just the key and the digest, for good, since a copy may come any time.
-    Copies are thinned out in lanes first, so a flood of one message does not land on one task.
+    A stream's deduplication has no map-side step, so each task first drops the copies within its
+    own Arrow batches. That keeps a flood of one message from landing on one task.
     """
     identity = ["msg_key", "value_sha256"]
-    return (
-        messages.where("msg_value IS NOT NULL")
-        .withColumn("value_sha256", F.sha2("msg_value", 256))
-        .withColumn("lane", F.pmod(F.hash("msg_partition", "msg_offset"), _COPY_LANES))
-        .dropDuplicates([*identity, "lane"])
-        .drop("lane")
-        .dropDuplicates(identity)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
+
+    digested = messages.where("msg_value IS NOT NULL").withColumn(
+        "value_sha256", F.sha2("msg_value", 256)
     )
+    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(identity)
 
 
 def forward_without_copies(
@@ -175,10 +177,5 @@ def stream_dedupe_messages(
     target = target or scratch_folder(spark, "topic")
     messages = FolderTopic.in_folder(data_dir).read_stream(spark)
     forward_without_copies(messages, target).awaitTermination()
-    listed = {
-        "msg_key": "string",
-        "value_sha256": "string",
-        "msg_partition": "int",
-        "msg_offset": "bigint",
-    }
+    listed = {"msg_key": "string", "value_sha256": "string", **MESSAGE_ID}
     return spark.read.schema(ddl(listed)).parquet(target)
