@@ -80,6 +80,12 @@ def test_backfill_then_follow_and_load_on_top(spark, run, tmp_path, target):
     assert first[0] < second[0] and first[1] == second[1]
 
 
+def test_a_star_equals_itself(spark, run, awkward_dir, target):
+    run("compare", awkward_dir, awkward_dir, "--output", target)
+    differences = spark.read.parquet(target).where("unchanged > 0")
+    assert rows_of(differences, "changed", "removed", "added") == [(0, 0, 0)] * 6
+
+
 def test_every_job_is_listed_with_its_purpose(run):
     assert [line.split()[0] for line in run("jobs").splitlines()] == list(JOBS)
 

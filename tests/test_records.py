@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from tests.support import message, plan_of, record, table_frame
-from tillstar.operators.records import is_written, message_records, sent_sales
-from tillstar.plans.staging import broken_rules
+from tests.support import message, plan_of, record, rows_of, table_frame
+from tillstar.operators.records import is_written, message_records, sent_sales, violations
+from tillstar.plans.staging import broken_rules, dead_letters
 from tillstar.schema import STAR_TABLE_NAMES
 from tillstar.sources.tables import read_table
 
@@ -25,7 +25,7 @@ NOT_OBJECTS = {
     "leading zero": GOOD[:-1] + ', "x": 01}',
 }
 MISSING_KEYS = {
-    "store key": (record(without=["store_city"]), ["store_city"]),
+    "store key": (record(without=["store_city"], sale_date=""), ["store_city"]),
     "two keys": (record(without=["sale_quantity", "id"]), ["id", "sale_quantity"]),
     "other case": (record(without=["id"], ID="1"), ["id"]),
     "nested key": (record(without=["id"], extra={"id": "1"}), ["id"]),
@@ -57,34 +57,51 @@ ACCEPTED = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark):
+def records(spark):
     values = {**NOT_OBJECTS, **{n: case[0] for n, case in {**MISSING_KEYS, **ACCEPTED}.items()}}
     messages = [message(0, value, key=name) for name, value in values.items()]
+    return message_records(table_frame(spark, "sale_messages", messages))
+
+
+@pytest.fixture(scope="module")
+def outcomes(records):
     written = [f"{is_written(table)} AS {table}" for table in STAR_TABLE_NAMES]
-    records = message_records(table_frame(spark, "sale_messages", messages))
     return {row.msg_key: row for row in records.selectExpr("*", *written).collect()}
 
 
+@pytest.fixture(scope="module")
+def dropped(records):
+    rows = rows_of(dead_letters(records), "msg_key", "reason", "missing_keys", "msg_value")
+    return {name: details for name, *details in rows}
+
+
+@pytest.fixture(scope="module")
+def rules_broken_by(records):
+    rows = rows_of(violations(records, "msg_key"), "msg_key", "rule")
+    return lambda name: [rule for key, rule in rows if key == name]
+
+
 @pytest.mark.parametrize("name", NOT_OBJECTS)
-def test_only_strict_objects_are_accepted(outcomes, name):
-    row = outcomes[name]
-    assert (row.accepted, row.reason, row.missing_keys) == (False, "not_an_object", [])
-    assert not any(row[table] for table in STAR_TABLE_NAMES) and not row.violations
+def test_only_strict_objects_are_accepted(outcomes, dropped, rules_broken_by, name):
+    assert dropped[name] == ["not_an_object", [], NOT_OBJECTS[name]]
+    assert not any(outcomes[name][table] for table in STAR_TABLE_NAMES)
+    assert not rules_broken_by(name)
 
 
 @pytest.mark.parametrize("name", MISSING_KEYS)
-def test_a_missing_key_drops_the_whole_record(outcomes, name):
-    row, (_, missing) = outcomes[name], MISSING_KEYS[name]
-    assert (row.accepted, row.reason, row.missing_keys) == (False, "missing_keys", missing)
-    assert not any(row[table] for table in STAR_TABLE_NAMES)
+def test_a_missing_key_drops_the_whole_record(outcomes, dropped, rules_broken_by, name):
+    value, missing = MISSING_KEYS[name]
+    assert dropped[name] == ["missing_keys", missing, json.dumps(value)]
+    assert not any(outcomes[name][table] for table in STAR_TABLE_NAMES)
+    assert not rules_broken_by(name)
 
 
 @pytest.mark.parametrize("name", ACCEPTED)
-def test_each_table_decides_on_its_own(outcomes, name):
+def test_each_table_decides_on_its_own(outcomes, rules_broken_by, name):
     row, (_, left_out, rules) = outcomes[name], ACCEPTED[name]
     assert row.accepted
     assert [table for table in STAR_TABLE_NAMES if not row[table]] == left_out
-    assert [violation.rule for violation in row.violations] == rules
+    assert rules_broken_by(name) == rules
 
 
 def test_null_means_empty_in_a_present_group_and_null_in_an_absent_one(outcomes):
@@ -93,6 +110,11 @@ def test_null_means_empty_in_a_present_group_and_null_in_an_absent_one(outcomes)
     assert (absent.sale_customer_id, absent.customer_age, absent.customer_email) == (0, 0, None)
 
 
+def test_the_wide_row_is_copied_only_once_after_parsing(spark, sample_dir):
+    plan = plan_of(message_records(read_table(spark, sample_dir, "sale_messages")))
+    assert plan.count(") Project") == 1
+
+
 def test_filters_repeat_neither_parsing_nor_typing(spark, sample_dir):
     messages = read_table(spark, sample_dir, "sale_messages")
     for result in (sent_sales(messages), broken_rules(message_records(messages))):

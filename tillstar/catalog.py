@@ -42,6 +42,7 @@ from tillstar.plans.end_to_end import csv_to_revenue_report
 from tillstar.plans.intake import constraint_quarantine, dropped_messages, parse_sale_messages
 from tillstar.plans.publish import publish_csv_messages
 from tillstar.quality.cell_checks import coerce_amounts, coerce_integers, parse_dates
+from tillstar.quality.comparison import backfill_preview
 from tillstar.quality.export_audits import (
     csv_file_audit,
     dimension_key_conflicts,
@@ -145,6 +146,7 @@ JOBS = {
         topic_offset_audit,
         source_file_summary,
         star_constraint_check,
+        backfill_preview,
         orphan_fact_keys,
         similar_supplier_names,
         revenue_by_country_as_sold,

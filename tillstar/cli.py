@@ -15,6 +15,7 @@ from tillstar.plans.backfill import backfill
 from tillstar.plans.end_to_end import load_exports
 from tillstar.plans.publish import publish
 from tillstar.plans.star import Star
+from tillstar.quality.comparison import compare_stars
 from tillstar.reports.load_checks import row_counts
 from tillstar.schema import RAW_COLUMNS, ddl
 from tillstar.session import build_session
@@ -131,6 +132,11 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(load_history(Warehouse(spark, args.data)).orderBy("started_at", ascending=False), args)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count, per table, the rows in which a second star differs. Generated ids do not matter."""
+    _deliver(compare_stars(read_star(spark, args.data), read_star(spark, args.other)), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the six tables of a star."""
     for name, table in read_star(spark, args.data).items():
@@ -212,6 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("dedupe", _dedupe, topic, stream)
     command("tidy", _tidy, warehouse)
     command("history", _history, result)
+    command("compare", _compare, result).add_argument("other", help=_DATA_HELP)
     command("sql", _sql, result).add_argument("statement")
     run = command("run", _run, result)
     run.add_argument("job", choices=JOBS, metavar="job")

@@ -39,6 +39,11 @@ def merged_totals() -> list[Column]:
     ]
 
 
+def tally(condition: Column) -> Column:
+    """`count_if` for observed metrics, where Spark would add two copies of every row for it."""
+    return F.count(F.when(condition, 1))
+
+
 def is_given(id_column: str) -> Column:
     """Whether an id names something: it is neither null nor 0."""
     return F.col(id_column) != 0

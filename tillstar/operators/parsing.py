@@ -1,7 +1,8 @@
 """From JSON messages and CSV records to the text cells of a sale record.
 
 Both give one string column per record field, the form that archived rows already have, and a
-verdict: `accepted`, or else a `reason` and the `missing_keys`. No row is lost and none fails.
+verdict: whether the record is `accepted`, and its `missing_keys`, null if it is no JSON object.
+Only a dropped record keeps its text in `msg_value`. No row is lost and none fails.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ def parse_messages(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataF
                        WHEN {filled} THEN array()
                        ELSE {_missing_from("json_object_keys(msg_value)")} END"""
     extras = [f"if({_MALFORMED} IS NULL, `{key}`, NULL) AS `{key}`" for key in extra_keys]
-    return _with_verdict(cells, [*messages.columns, *RECORD_FIELDS, *extras], missing)
+    passed = [name for name in messages.columns if name != "msg_value"]
+    return cells.selectExpr(*passed, *RECORD_FIELDS, *extras, *_verdict(missing, "msg_value"))
 
 
 def object_keys(messages: DataFrame) -> DataFrame:
@@ -57,7 +59,6 @@ def parse_csv_records(records: DataFrame) -> DataFrame:
     """Give the output of `csv_records` cells and verdicts, each file by its own header.
 
     A column that the header lacks is a missing key; a cell that a short record lacks is null.
-    The record's text is kept as `msg_value`, for the dead-letter table.
     """
     cells = [
         f"get(cells, int(array_position(field_names, '{name}')) - 1) AS {name}"
@@ -68,8 +69,8 @@ def parse_csv_records(records: DataFrame) -> DataFrame:
         .withColumn("cells", split_cells(F.col("record")))
         .selectExpr(*FILE_ORDER, "field_names", "record", *cells)
     )
-    kept = [*FILE_ORDER, "id AS msg_key", "record AS msg_value", *RECORD_FIELDS]
-    return _with_verdict(split, kept, _missing_from("field_names"))
+    verdict = _verdict(_missing_from("field_names"), "record")
+    return split.selectExpr(*FILE_ORDER, "id AS msg_key", *RECORD_FIELDS, *verdict)
 
 
 def _with_json_cells(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -93,12 +94,11 @@ def _missing_from(keys: str) -> str:
     return f"sort_array(array_except(concat({keys_of(None)}, {', '.join(groups)}), {keys}))"
 
 
-def _with_verdict(cells: DataFrame, kept: Sequence[str], missing: str) -> DataFrame:
-    """The `kept` columns and the verdict, given the `missing` keys or null for no object."""
-    return cells.selectExpr(*kept, f"{missing} AS _missing").selectExpr(
-        "* EXCEPT (_missing)",
-        "array_size(_missing) <=> 0 AS accepted",
-        """CASE WHEN _missing IS NULL THEN 'not_an_object'
-                WHEN array_size(_missing) > 0 THEN 'missing_keys' END AS reason""",
-        "coalesce(_missing, array()) AS missing_keys",
-    )
+def _verdict(missing: str, text: str) -> list[str]:
+    """The verdict's columns. None refers to another, so Catalyst can fuse them with the typing."""
+    accepted = f"array_size({missing}) <=> 0"
+    return [
+        f"{accepted} AS accepted",
+        f"{missing} AS missing_keys",
+        f"if({accepted}, NULL, {text}) AS msg_value",
+    ]

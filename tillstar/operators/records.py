@@ -1,4 +1,4 @@
-"""From text cells to typed sale records, checked against the constraints of the star.
+"""From text cells to typed sale records, and which tables of the star take them.
 
 An accepted record is offered to each table on its own. A table's *gate* skips a record that has
 no key for it, and past the gate a record that breaks one of the table's *rules* is quarantined.
@@ -27,7 +27,6 @@ from tillstar.schema import (
     TABLE_FIELDS,
     Columns,
     Dimension,
-    ddl,
 )
 
 GATES = {
@@ -85,53 +84,50 @@ def type_cells(cells: DataFrame, types: Columns, *more_columns: str) -> DataFram
     return cells.selectExpr(*passed, accepted, *typed, *more_columns)
 
 
-def check_records(cells: DataFrame, tables: Collection[str] = STAR_TABLE_NAMES) -> DataFrame:
-    """Type the fields that the star `tables` use, and list each record's `violations` of them.
-
-    A violation holds the `rule`, its `target_table` and the offending cell's `raw_value`.
-    """
+def type_records(cells: DataFrame, tables: Collection[str] = STAR_TABLE_NAMES) -> DataFrame:
+    """Type the fields that the star `tables` use. Cells that a rule tests stay as `raw_<field>`."""
     types = {name: RECORD_FIELDS[name] for table in tables for name in TABLE_FIELDS[table]}
-    rules = [rule for rule in RULES if rule.table in tables]
-    no_violations = f"CAST(array() AS array<struct<{ddl(VIOLATION_COLUMNS)}>>)"
-    if not rules:
-        return type_cells(cells, types, f"{no_violations} AS violations")
-    raw_cells = ", ".join(dict.fromkeys(rule.field for rule in rules))
+    tested = dict.fromkeys(rule.field for rule in RULES if rule.table in tables)
+    return type_cells(cells, types, *[f"{name} AS raw_{name}" for name in tested])
+
+
+def violations(records: DataFrame, *extra_columns: str) -> DataFrame:
+    """One row per typed record and broken `rule`, with its `target_table` and the `raw_value`."""
     listed = ", ".join(
-        f"""CASE WHEN {rule.broken} THEN named_struct(
-            'rule', '{rule.name}', 'target_table', '{rule.table}', 'raw_value', _raw.{rule.field})
-        END"""
-        for rule in rules
+        f"({rule.broken} AS broken, '{rule.name}' AS rule, '{rule.table}' AS target_table, "
+        f"raw_{rule.field} AS raw_value)"
+        for rule in RULES
+        if f"raw_{rule.field}" in records.columns
     )
-    violations = f"if({is_quarantined(*tables)}, array_compact(array({listed})), {no_violations})"
-    typed = type_cells(cells, types, f"struct({raw_cells}) AS _raw")
-    return typed.selectExpr("* EXCEPT (_raw)", f"{violations} AS violations")
+    tested = filter_here(records, "accepted").selectExpr(*extra_columns, f"inline(array({listed}))")
+    return tested.where("broken").drop("broken")
 
 
 def message_records(
     messages: DataFrame, tables: Collection[str] = STAR_TABLE_NAMES, extra_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Parse messages, and type and check them for the star `tables`; one row per message."""
-    return check_records(parse_messages(messages, extra_keys), tables)
+    """Parse messages, and type them for the star `tables`; one row per message."""
+    return type_records(parse_messages(messages, extra_keys), tables)
 
 
 def is_quarantined(*tables: str) -> str:
-    """The condition that a checked record breaks a constraint of any of `tables`."""
+    """The condition that a typed record breaks a constraint of any of `tables`."""
     broken = [rule.broken for rule in RULES if rule.table in tables]
     return f"(accepted AND ({' OR '.join(broken) or 'false'}))"
 
 
 def is_written(table: str) -> str:
-    """The condition that a checked record passes the gate and the constraints of `table`."""
+    """The condition that a typed record passes the gate and the constraints of `table`."""
     return f"(accepted AND {GATES[table]} AND NOT {is_quarantined(table)})"
 
 
 def written_to(records: DataFrame, table: str) -> DataFrame:
-    """The checked records that `table` takes."""
+    """The typed records that `table` takes."""
     return filter_here(records, is_written(table))
 
 
 def valid_sales(records: DataFrame, *extra_columns: str) -> DataFrame:
-    """The checked records that become facts, under the fact table's column names."""
+    """The typed records that become facts, under the fact table's column names."""
     sale = [f"{name} AS {column}" for column, name in SALE_FIELDS.items()]
     return written_to(records, FACT_TABLE).selectExpr(*extra_columns, *sale)
 

@@ -37,7 +37,7 @@ def tracked_columns(dimension: Dimension) -> dict[str, str]:
 
 
 def offered_rows(records: DataFrame, dimension: Dimension) -> DataFrame:
-    """One dimension row per checked record that the dimension takes.
+    """One dimension row per typed record that the dimension takes.
 
     For a dimension keyed by name, `records` needs a `record_no` above all ids in use, which each
     record proposes as the id of its name.

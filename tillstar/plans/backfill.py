@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money
 from tillstar.operators.lookup import lookup
-from tillstar.operators.records import CONSTRAINED_TABLES, check_records, is_written, valid_sales
+from tillstar.operators.records import (
+    CONSTRAINED_TABLES,
+    is_quarantined,
+    is_written,
+    type_records,
+    valid_sales,
+)
 from tillstar.plans.staging import broken_rules
 from tillstar.plans.star import Star
 from tillstar.reports.load_checks import described_facts
-from tillstar.schema import FACT_TABLE, FILE_ORDER, MONEY, NAME_FIELDS, TABLE_FIELDS
+from tillstar.schema import FACT_TABLE, FILE_ORDER, MONEY, NAME_FIELDS, PRODUCT, RECORD_FIELDS
 from tillstar.scratch import materialize, scratch_scope
 from tillstar.sources.tables import FILE_SALES, QUARANTINE, read_table
 from tillstar.sources.warehouse import Table, Warehouse, open_target
@@ -30,6 +36,8 @@ FILE_VERDICTS = Table(
 )
 REFUSED_ROWS = Table("refused_rows", QUARANTINE.columns)
 
+_PRODUCT_TEXTS = [name for name in PRODUCT.fields.values() if RECORD_FIELDS[name] == "string"]
+
 
 def backfill(rows: DataFrame, warehouse: Warehouse) -> Star:
     """Replace the warehouse's star by one built from archived rows, once its keys are verified."""
@@ -58,9 +66,7 @@ def strict_file_load(spark: SparkSession, data_dir: str, target: str | None = No
     warehouse = open_target(spark, target)
     rows = read_table(spark, data_dir, "export_rows")
     with scratch_scope():
-        checked = check_records(rows, CONSTRAINED_TABLES)
-        needed = [*FILE_ORDER, "accepted", "violations", *TABLE_FIELDS[FACT_TABLE]]
-        records = materialize(checked.selectExpr(*needed))
+        records = materialize(type_records(rows, CONSTRAINED_TABLES).drop(*_PRODUCT_TEXTS))
         warehouse.replace(FILE_VERDICTS, _verdicts(records))
         refused = warehouse.read(FILE_VERDICTS).where("NOT loaded").select("source_file")
         sales = valid_sales(records, *FILE_ORDER, *NAME_FIELDS)
@@ -71,7 +77,7 @@ def strict_file_load(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def _verdicts(records: DataFrame) -> DataFrame:
-    is_bad, is_sale = F.size("violations") > 0, F.expr(is_written(FACT_TABLE))
+    is_bad, is_sale = F.expr(is_quarantined(*CONSTRAINED_TABLES)), F.expr(is_written(FACT_TABLE))
     loaded = F.count_if(is_bad) == 0
     return records.groupBy("source_file").agg(
         F.count("*").alias("records"),

@@ -172,7 +172,7 @@ def recover_dropped_sales(
     served = receipts(star.warehouse, messages)
     if _RECOVERED not in served:
         has_sale = f"NOT arrays_overlap(missing_keys, {text_array(SALE_FIELDS.values())})"
-        cells = filter_here(parse_messages(messages), f"reason = 'missing_keys' AND {has_sale}")
+        cells = filter_here(parse_messages(messages), f"NOT accepted AND {has_sale}")
         first_id = star.first_new_id([FACT_TABLE])
         counts = star.load(cells.withColumn("accepted", F.lit(True)), [FACT_TABLE])
         served[_RECOVERED] = {"first_id": first_id, "last_id": star.next_id - 1}

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import tally
 from tillstar.operators.parsing import parse_messages
 from tillstar.operators.records import (
     CONSTRAINED_TABLES,
@@ -38,11 +39,11 @@ def parse_sale_messages(spark: SparkSession, data_dir: str, target: str | None =
     Amounts stay unrounded. The numbers of accepted and dropped messages are logged.
     """
     cells = parse_messages(read_table(spark, data_dir, "sale_messages"))
-    counts = Observation()
+    counts, accepted = Observation(), F.col("accepted")
     records = type_cells(cells, _UNROUNDED_FIELDS).observe(
-        counts, F.count_if("accepted").alias("accepted"), F.count("reason").alias("dropped")
+        counts, tally(accepted).alias("accepted"), tally(~accepted).alias("dropped")
     )
-    written = save(records.where("accepted"), SALE_RECORDS, target)
+    written = save(records.where(accepted), SALE_RECORDS, target)
     log.info("Accepted %(accepted)d messages and dropped %(dropped)d", counts.get)
     return written
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import tally
 from tillstar.operators.envelope import encode_messages
 from tillstar.operators.frames import filter_here
 from tillstar.schema import FILE_ORDER
@@ -42,8 +43,8 @@ def publish(spark: SparkSession, exports: Exports, topic: Topic) -> Published:
     size = F.octet_length("msg_value") + F.zeroifnull(F.octet_length("msg_key"))
     fits = size <= topic.max_message_bytes if topic.max_message_bytes else F.lit(True)
     counts = Observation()
-    tally = F.count_if(fits).alias("sent"), F.count_if(~fits).alias("skipped")
-    topic.send(messages.observe(counts, *tally).where(fits))
+    tallies = tally(fits).alias("sent"), tally(~fits).alias("skipped")
+    topic.send(messages.observe(counts, *tallies).where(fits))
     sent, skipped = counts.get["sent"], counts.get["skipped"]
 
     messages = encode_messages(records, now)

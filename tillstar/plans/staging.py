@@ -1,4 +1,4 @@
-"""The first step of every load: check once, number the records and set the rejects aside."""
+"""The first step of every load: type once, number the records and set the rejects aside."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import tally
 from tillstar.operators.numbering import number_rows
-from tillstar.operators.records import check_records, is_quarantined, is_written
+from tillstar.operators.records import is_quarantined, is_written, type_records, violations
 from tillstar.operators.upsert import provenance
 from tillstar.schema import FACT_TABLE, PRODUCT
 from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE
@@ -32,7 +33,7 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class StagedRecords:
-    """Checked records in a scratch table, each with a unique `record_no`.
+    """Typed records in a scratch table, each with a unique `record_no`.
 
     Up to eight tables are fed from here. Each reads only its own columns, and the JSON is parsed
     once. `record_no` becomes the id of the record's fact and of any name it brings to the star.
@@ -52,16 +53,14 @@ class StagedRecords:
 
 
 def stage_records(cells: DataFrame, tables: Collection[str], first_id: int = 1) -> StagedRecords:
-    """Type and check text cells for the star `tables`, and write the records to scratch."""
-    records = check_records(cells, tables)
-    if "msg_value" in cells.columns:
-        records = records.withColumn("msg_value", F.expr("if(accepted, NULL, msg_value)"))
+    """Type text cells for the star `tables`, and write the records to scratch."""
+    records = type_records(cells, tables)
     counted = {"records": "true", "dropped": "NOT accepted"}
     if FACT_TABLE in tables:
         counted.update(facts=is_written(FACT_TABLE), quarantined_facts=is_quarantined(FACT_TABLE))
     if PRODUCT.table in tables:
         counted.update(quarantined_products=is_quarantined(PRODUCT.table))
-    measures = {name: F.expr(f"count_if({condition})") for name, condition in counted.items()}
+    measures = {name: tally(F.expr(condition)) for name, condition in counted.items()}
     staged = number_rows(records, "record_no", first_id, **measures)
     counts = LoadCounts(**staged.measures)
     log.info("Staged %s", counts)
@@ -70,12 +69,15 @@ def stage_records(cells: DataFrame, tables: Collection[str], first_id: int = 1)
 
 def dead_letters(records: DataFrame) -> DataFrame:
     """One row per dropped record: where it came from, why it was dropped, and its text."""
-    details = ["reason", "missing_keys", "msg_key", "msg_value"]
-    return records.where("NOT accepted").selectExpr(*provenance(records), *details)
+    return records.where("NOT accepted").selectExpr(
+        *provenance(records),
+        "if(missing_keys IS NULL, 'not_an_object', 'missing_keys') AS reason",
+        "coalesce(missing_keys, array()) AS missing_keys",
+        "msg_key",
+        "msg_value",
+    )
 
 
 def broken_rules(records: DataFrame) -> DataFrame:
-    """One row per checked record and rule that it breaks, with where the record came from."""
-    # A plain inline would make Catalyst infer a filter that types every record a second time.
-    listed = records.selectExpr(*provenance(records), "inline_outer(violations)")
-    return listed.where("rule IS NOT NULL")
+    """One row per typed record and rule that it breaks, with where the record came from."""
+    return violations(records, *provenance(records))

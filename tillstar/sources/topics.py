@@ -97,6 +97,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # A busy partition of the topic is read by many tasks.
+            "maxRecordsPerPartition": "100000",
             **self.options,
         }
 
