@@ -10,6 +10,7 @@ from tillstar.cli import main
 from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.live_totals import COUNTRY_REVENUE
+from tillstar.streaming.operations import load_history
 
 
 @pytest.fixture
@@ -80,6 +81,11 @@ def test_backfill_then_follow_and_load_on_top(spark, run, tmp_path, target):
     assert first[0] < second[0] and first[1] == second[1]
 
 
+def test_watching_a_folder_one_file_per_batch(spark, run, tmp_path, target):
+    run("watch", drop_folder(tmp_path / "drop", [1, 2], 3), target, "--per-batch", 1)
+    assert rows_of(load_history(Warehouse(spark, target)), "batch_id", "facts") == [(0, 3), (1, 3)]
+
+
 def test_a_star_equals_itself(spark, run, awkward_dir, target):
     run("compare", awkward_dir, awkward_dir, "--output", target)
     differences = spark.read.parquet(target).where("unchanged > 0")

@@ -120,6 +120,8 @@ def test_topic_addresses():
     assert topic == KafkaTopic("a:1,b:2", "sales")
     assert topic.read_options["startingOffsets"] == "earliest"
     assert topic.write_options["kafka.acks"] == "all"
+    secured = open_topic("kafka://a:1/sales?kafka.security.protocol=SSL", per_batch=50)
+    assert (secured.read_options["kafka.security.protocol"], secured.batch_messages) == ("SSL", 50)
     assert open_topic("/data/sales") == FolderTopic("/data/sales")
     with pytest.raises(ValueError):
         open_topic("kafka://a:1")

@@ -60,7 +60,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic into the star."""
-    topic = open_topic(args.topic)
+    topic = open_topic(args.topic, args.per_batch)
     if args.backlog:
         job = MonitoredStarLoad(spark, topic, args.start_from)
     else:
@@ -70,7 +70,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic into a star in a relational database; rejects go to the warehouse."""
-    _stream(DatabaseLoad(_database(args)), open_topic(args.topic).read_stream(spark), args)
+    _stream(DatabaseLoad(_database(args)), _messages(spark, args), args)
 
 
 def _import_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +98,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the sales of each CSV export once, as it arrives in a drop folder."""
-    _stream(CsvFolderLoad(), open_exports(args.exports, args.pattern).read_stream(spark), args)
+    exports = open_exports(args.exports, args.pattern, args.per_batch)
+    _stream(CsvFolderLoad(), exports.read_stream(spark), args)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,12 +110,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         job = _LIVE_TABLES_ON_A_STAR[args.table](args.star)
     else:
         raise ValueError(f"{args.table} needs --star")
-    _stream(job, open_topic(args.topic).read_stream(spark), args)
+    _stream(job, _messages(spark, args), args)
 
 
 def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forward a topic to a topic folder without the copies that sender retries made."""
-    messages = open_topic(args.topic).read_stream(spark)
+    messages = _messages(spark, args)
     forward_without_copies(messages, args.target, args.progress, args.every).awaitTermination()
 
 
@@ -158,6 +159,10 @@ def _database(args: argparse.Namespace) -> Database:
     return Database(args.url, args.user, password, args.batch_size, args.connections)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return open_topic(args.topic, args.per_batch).read_stream(spark)
+
+
 def _stream(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
     job.start(stream, args.target, args.progress, args.every).awaitTermination()
 
@@ -183,6 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("target", help="the folder to write")
     stream.add_argument("--progress", help="where progress is kept; by default inside the target")
     stream.add_argument("--every", help="keep running, with a batch every '10 seconds', say")
+    stream.add_argument("--per-batch", type=int, help="the most files, or Kafka messages, a batch")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--url", required=True, help="the JDBC address")
     database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")

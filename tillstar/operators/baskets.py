@@ -93,12 +93,7 @@ class Baskets:
 
         `in_small` and `in_large` count the baskets of each kind that hold both products.
         """
-        pairs = (
-            self.small.selectExpr("products", "posexplode(products) AS (index, other_id)")
-            .selectExpr("explode(slice(products, 1, index)) AS product_id", "other_id")
-            .groupBy(*PAIR)
-            .agg(F.count("*").alias("in_small"))
-        )
+        pairs = self._small_pair_rows().groupBy(*PAIR).agg(F.count("*").alias("in_small"))
         if self.large is None:
             return pairs.withColumn("in_large", F.lit(0))
         pairs = materialize(pairs)
@@ -133,10 +128,19 @@ class Baskets:
 
     def holding(self, pairs: DataFrame) -> DataFrame:
         """One row per given pair and `basket` that holds it, the rarer product as `product_id`."""
-        lines = self.lines()
-        wanted = materialize(_rarer_first(pairs, lines))
-        tried = lookup(lines, {"product_id": wanted}, "inner")
-        return tried.join(lines.toDF("basket", "other_id"), ["basket", "other_id"], "left_semi")
+        wanted = materialize(_rarer_first(pairs, self.lines()))
+        in_small = lookup(both_ways(self._small_pair_rows()), {tuple(PAIR): wanted}, "left_semi")
+        if self.large is None:
+            return in_small
+        tried = lookup(self.large, {"product_id": wanted}, "inner")
+        others = self.large.withColumnRenamed("product_id", "other_id")
+        return in_small.unionByName(tried.join(others, ["basket", "other_id"], "left_semi"))
+
+    def _small_pair_rows(self) -> DataFrame:
+        """One row per small `basket` and pair in it, lower id first."""
+        placed = self.small.selectExpr("*", "posexplode(products) AS (index, other_id)")
+        lower_ids = "explode(slice(products, 1, index)) AS product_id"
+        return placed.selectExpr("basket", lower_ids, "other_id")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

@@ -58,17 +58,19 @@ def fold(rows: DataFrame, dimension: Dimension, *counters: str) -> DataFrame:
 
     The lowest id proposed for a name wins. Later proposals are higher, so an id never changes.
     """
-    parts = {"_last": f"max(struct(last_seen, {', '.join(dimension.refreshed)}))"}
+    parts = {"max": ["last_seen", *dimension.refreshed]}
     if dimension.frozen:
-        parts["_first"] = f"min(struct(first_seen, {', '.join(dimension.frozen)}))"
-    scalars = {name: f"sum({name})" for name in counters}
+        parts["min"] = ["first_seen", *dimension.frozen]
+    scalars = dict.fromkeys(counters, "sum")
     if dimension.keyed_by_name:
-        scalars[dimension.id] = f"min({dimension.id})"
-    aggregates = [F.expr(f"{value} AS {name}") for name, value in {**parts, **scalars}.items()]
+        scalars[dimension.id] = "min"
+    packed = [f"struct({', '.join(columns)}) AS _{pick}" for pick, columns in parts.items()]
+    reducers = {**scalars, **{f"_{pick}": pick for pick in parts}}
     return (
-        rows.groupBy(dimension.key)
-        .agg(*aggregates)
-        .selectExpr(dimension.key, *scalars, *[f"{part}.*" for part in parts])
+        rows.selectExpr(dimension.key, *scalars, *packed)
+        .groupBy(dimension.key)
+        .agg(*[F.expr(f"{reducer}({name}) AS {name}") for name, reducer in reducers.items()])
+        .selectExpr(dimension.key, *scalars, *[f"_{pick}.*" for pick in parts])
     )
 
 

@@ -19,6 +19,8 @@ from tillstar.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
+_NAMED_IN_LOG = 1000
+
 
 class Published(NamedTuple):
     messages: DataFrame
@@ -31,8 +33,8 @@ def publish(spark: SparkSession, exports: Exports, topic: Topic) -> Published:
     """Send every record of the exports to the topic as a keyed JSON message, in file order.
 
     Records are spread over the cluster in sorted ranges before they are split and encoded, so
-    one large file does not hold up the rest. A record that is too large for the topic is logged
-    and skipped.
+    one large file does not hold up the rest. A record that is too large for the topic is skipped.
+    The log counts all of those and names the first thousand.
     """
     files = exports.names(spark).count()
     log.info("Found %d CSV exports in %s", files, exports.path)
@@ -49,7 +51,7 @@ def publish(spark: SparkSession, exports: Exports, topic: Topic) -> Published:
 
     messages = encode_messages(records, now)
     if skipped:
-        for record in filter_here(messages, ~fits).select(*FILE_ORDER, size).toLocalIterator():
+        for record in filter_here(messages, ~fits).select(*FILE_ORDER, size).take(_NAMED_IN_LOG):
             log.error("Skipped %s record %d: %d bytes are too many for the topic", *record)
     log.info("Sent %d messages and skipped %d", sent, skipped)
     return Published(filter_here(messages, fits) if skipped else messages, files, sent, skipped)

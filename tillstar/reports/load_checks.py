@@ -91,6 +91,7 @@ def top_countries(facts: DataFrame, customers: DataFrame, size: int = 10) -> Dat
     """The customer countries with the highest revenue. Facts without a customer drop out.
 
     Facts are summed per customer first, so the join sees one row of even the busiest account.
+    The window numbers only the rows that the limit leaves.
     """
     best_first = [F.desc("revenue"), F.asc_nulls_last("country")]
     return (

@@ -93,9 +93,12 @@ class CsvArchive:
 Exports = CsvFolder | CsvArchive
 
 
-def open_exports(path: str, pattern: str = EXPORT_PATTERN) -> Exports:
+def open_exports(
+    path: str, pattern: str = EXPORT_PATTERN, batch_files: int | None = None
+) -> Exports:
     """An archive if the path ends in `.parquet`, else a drop folder."""
-    return (CsvArchive if path.rstrip("/").endswith(".parquet") else CsvFolder)(path, pattern)
+    kind = CsvArchive if path.rstrip("/").endswith(".parquet") else CsvFolder
+    return kind(path, pattern, batch_files)
 
 
 def name_regex(pattern: str) -> str:

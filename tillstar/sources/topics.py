@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from tillstar.scratch import QUICK_PARQUET, scratch_folder
 from tillstar.sources import files
 from tillstar.sources.tables import stream_parquet, table_path
 
-_KAFKA_SCHEME = "kafka://"
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -133,14 +132,19 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(address: str) -> Topic:
-    """`kafka://host:port[,host:port]/name` is a Kafka topic; anything else is a folder."""
-    if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, not {address}")
-    return KafkaTopic(servers, name)
+def open_topic(address: str, per_batch: int | None = None) -> Topic:
+    """`kafka://host:port[,host:port]/name[?option=value]` is Kafka; anything else is a folder.
+
+    `per_batch` is the most that one batch of a stream takes: messages, or files of a folder.
+    """
+    url = urlsplit(address)
+    if url.scheme != "kafka":
+        return FolderTopic(address, batch_files=per_batch)
+    name = url.path.removeprefix("/")
+    if not url.netloc or not name:
+        raise ValueError("a Kafka address has the form kafka://host:port/topic")
+    options = dict(parse_qsl(url.query))
+    return KafkaTopic(url.netloc, name, options, per_batch or KafkaTopic.batch_messages)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
