@@ -18,6 +18,7 @@ from tillstar.maintenance.facts import (
     repair_fact_lookups,
 )
 from tillstar.maintenance.wide_export import export_wide_sales, wide_records
+from tillstar.plans.deliveries import append_fact_sales
 from tillstar.plans.end_to_end import load_exports
 from tillstar.schema import DIMENSIONS, PRODUCT, RECORD_FIELDS, STORE
 from tillstar.sources.exports import CsvFolder
@@ -104,6 +105,16 @@ def test_compaction_writes_a_folder_per_month_and_replaces_it(spark, two_months_
         assert len(list(Path(folder).glob(f"sale_month={month}/*.parquet"))) == files >= 1
 
 
+def test_the_star_reads_compacted_facts_and_appends_to_them(spark, two_months_dir, target):
+    compact_facts_by_month(spark, two_months_dir, target)
+    assert written_facts(spark, target) == written_facts(spark, two_months_dir)
+    paths = read_table(spark, target, "fact_sales").inputFiles()
+    assert paths and all("/sale_month=" in path for path in paths)
+    append_fact_sales(spark, two_months_dir, target)
+    assert len(written_facts(spark, target)) == 5
+    assert not Warehouse(spark, target).superseded_folders()
+
+
 def test_a_compaction_that_loses_rows_is_not_committed(spark, two_months_dir, target, monkeypatch):
     replace = Warehouse.replace
 

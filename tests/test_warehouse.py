@@ -61,6 +61,15 @@ def test_small_appends_are_gathered_and_adopted_data_is_left_alone(spark, wareho
     assert rows_of(spark.read.parquet(stored)) == [("a", 100)]
 
 
+def test_many_large_folders_are_compacted_only_if_readers_merge_them(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.warehouse.SMALL_FOLDER_BYTES", 0)
+    monkeypatch.setattr("tillstar.sources.warehouse.MAX_FOLDERS_TO_MERGE", 3)
+    for table in (EVENTS, TOTALS) * 3:
+        warehouse.append(table, one_row(spark, "a", 1))
+    assert (len(warehouse.paths(EVENTS)), len(warehouse.paths(TOTALS))) == (3, 1)
+    assert rows_of(warehouse.read(TOTALS)) == [("a", 3)]
+
+
 def test_superseded_folders_are_listed_but_kept(spark, warehouse, target):
     warehouse.replace(EVENTS, one_row(spark, "a", 1))
     warehouse.commit()

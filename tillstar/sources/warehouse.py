@@ -30,6 +30,9 @@ SMALL_FOLDER_BYTES = 2**30
 MAX_SMALL_FOLDERS = 16
 """Frequent small appends are gathered into one folder whenever there are this many of them."""
 
+MAX_FOLDERS_TO_MERGE = 64
+"""A table whose readers must merge its folders is compacted whenever it has this many."""
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -87,7 +90,9 @@ class Warehouse:
 
     def adopt(self, table: Table, paths: Iterable[str]) -> None:
         """Start the table from existing Parquet data, which is neither copied nor changed."""
-        self._set_folders(table, [{"path": files.absolute(self.spark, path)} for path in paths])
+        inside = files.absolute(self.spark, self.root) + "/"
+        adopted = [files.absolute(self.spark, path).removeprefix(inside) for path in paths]
+        self._set_folders(table, [{"path": path} for path in adopted])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
@@ -100,13 +105,15 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, which must already be merged among themselves if the table has a `merge`.
 
-        Large and adopted folders are never rewritten, so the cost does not grow with the table.
+        In a table without one, large and adopted folders are never rewritten.
         """
         folders = [*self._folders(table), self._write(table, rows)]
         small = [f for f in folders if "bytes" in f and f["bytes"] < SMALL_FOLDER_BYTES]
         if len(small) >= MAX_SMALL_FOLDERS:
             folders = [*(f for f in folders if f not in small), self._gather(table, small)]
         self._set_folders(table, folders)
+        if table.merge and len(folders) >= MAX_FOLDERS_TO_MERGE:
+            self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder, so that readers have nothing left to merge."""
@@ -158,7 +165,7 @@ class Warehouse:
         self._tables[table.name] = {"schema": ddl(table.columns), "folders": folders}
 
     def _locate(self, folder: dict) -> str:
-        """Written folders are relative to the root; adopted ones carry a file system scheme."""
+        """Folders inside the root are relative to it; others carry a file system scheme."""
         path = folder["path"]
         return path if ":" in path else posixpath.join(self.root, path)
 
