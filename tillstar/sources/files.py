@@ -53,6 +53,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    file_system, located = _locate(spark, new_path)
+    if file_system.exists(located) or not file_system.rename(_locate(spark, path)[1], located):
+        raise FileExistsError(f"{path} cannot be renamed to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)
