@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import xxhash
 
 DOCUMENT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 # Names that the operators use for their own work, and some that need quoting.
@@ -57,3 +58,29 @@ def odd_rows(first_id):
     """Texts with few or no words, and long ones that repeat themselves."""
     texts = [None, "", " \n\t ", "x", "  ", "a " * 3000, "ab" * 2000, "😀 \x00 é" * 40]
     return list(enumerate(texts, first_id))
+
+
+def lowest_linked(nodes, is_linked):
+    """Map each node to the lowest that it reaches, by trying every pair."""
+    lowest = {}
+    for root in sorted(nodes):
+        reached = [] if root in lowest else [root]
+        lowest.setdefault(root, root)
+        for node in reached:
+            new = [other for other in nodes if other not in lowest and is_linked(node, other)]
+            lowest.update(dict.fromkeys(new, root))
+            reached += new
+    return lowest
+
+
+def simhash(features):
+    hashes = [xxhash.xxh64_intdigest(feature, 42) for feature in features]
+    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
+
+
+def mutated(text, draw, changes):
+    words = text.split()
+    for _ in range(changes):
+        words[draw.randrange(len(words))] = f"x{draw.randrange(1000)}"
+    return " ".join(words)

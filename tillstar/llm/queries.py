@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.corpus import read_corpus_table
 from tillstar.llm.decontamination import decontaminate
+from tillstar.llm.line_dedup import remove_repeated_lines
+from tillstar.llm.lm_scoring import fit_language_model, score_documents
+from tillstar.llm.near_dedup import near_duplicate_groups
+from tillstar.llm.neighbours import build_index, calibrate, search
 from tillstar.llm.packing import pack_pieces
 from tillstar.llm.substring_dedup import remove_repeated_passages
 from tillstar.llm.suffix_dedup import remove_repeated_bytes
 from tillstar.llm.tokenizing import token_pieces, tokenizer_path
+from tillstar.llm.toxicity import SeverityModel, fit_severity_model, score_severity
+from tillstar.llm.warc import read_archives, resolve_revisits, write_archives
+from tillstar.scratch import scratch_folder
 
 SEQUENCE_LENGTH = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -37,7 +44,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, what is left without the 50-word passages of earlier documents."""
-    single_spaced = F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+", " ")
     return remove_repeated_passages(_texts(spark, data_dir), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
     )
@@ -54,12 +61,68 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a model of four fifths of the corpus."""
+    documents = _texts(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = fit_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     pieces = training_pieces(_texts(spark, data_dir))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
+def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive the pages in `target` or in scratch, and list the records that are read back."""
+    folder = target or f"{scratch_folder(spark, 'warc')}/archives"
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_bytes=0)
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    return resolve_revisits(read_archives(spark, folder).select(columns))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, and its expected severity."""
+    graded = score_severity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
+    return graded.select("doc_id", "toxic", "expected_severity", "grade")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one, with the measured recall."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index, queries = build_index(vectors), vectors.where("vec_id % 100 = 0")
+    probes, recall = calibrate(index, queries, k=10)
+    return search(index, queries, probes, k=10).withColumn("measured_recall", F.lit(recall))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier line of the corpus."""
+    return remove_repeated_lines(_texts(spark, data_dir))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """A severity model of the labelled documents, whose `toxic` label is their grade."""
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    return fit_severity_model(_texts(spark, data_dir), labels)
+
+
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces of token ids that fit into a sequence, each with a checksum."""
     path = tokenizer_path(TOKENIZER_FILE)

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.scratch import materialize_measured
+from tillstar.scratch import materialize_measured, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write `rows` to the shared scratch folder; return that table and aggregates over it.
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as soon as it is done.
 
-    Nothing reads the shuffle files behind a written table again, so Spark is told to free them at
-    once. A job then needs disk for its largest step rather than for all steps together.
+    A job then needs disk for its largest step rather than for all steps together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize_measured(rows, **measures)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def staged_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write `rows` to the shared scratch folder; return that table and aggregates over it."""
+    with shuffles_freed(rows.sparkSession):
+        return materialize_measured(rows, **measures)
 
 
 def staged_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -34,3 +41,11 @@ def staged_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def staged(rows: DataFrame) -> DataFrame:
     return staged_and_counted(rows)[0]
+
+
+def staged_alone(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of a job to scratch, and remove the tables that it staged on the way."""
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    with scratch_scope(), shuffles_freed(spark):
+        job().write.parquet(path)
+    return spark.read.parquet(path)
