@@ -41,7 +41,7 @@ def model(cluster):
 
 def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     draw = np.random.default_rng(0)
-    dense, weights = draw.normal(size=(6000, 4)), np.array([1.5, -1, 0, 0.5])
+    dense, weights = draw.normal(size=(6000, 4)), np.array([1.5, 1, 0, 0.5])
     levels = np.searchsorted([-1, 0.5, 2], dense @ weights + draw.logistic(size=len(dense)))
     features = SparseRows(*np.nonzero(dense), dense.ravel(), dense.shape)
     fitted, thresholds = fit_ordinal(features, levels, np.ones(len(levels)), penalty=0.3)
@@ -56,11 +56,13 @@ def test_held_out_documents_get_their_grades(cluster, model):
     assert all(found[n]["toxic"] == (grade > 0) for n, (grade, _) in truth.items())
     for row in found.values():
         assert sum(row["grade_probabilities"]) == pytest.approx(1)
-        assert row["expected_severity"] == pytest.approx(np.dot(row["grade_probabilities"], [*STEMS]))
+        mean = np.dot(row["grade_probabilities"], [*STEMS])
+        assert row["expected_severity"] == pytest.approx(mean)
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    rows = [*odd_rows(0), (None, prose(0, 100_000, 2000)), (3, "x"), (50, f"{prose(1, 80)} " + "WRECK1 wreck2 " * 2)]
+    rows = [*odd_rows(0), (None, prose(0, 100_000, 2000)), (3, "x")]
+    rows.append((50, f"{prose(1, 80)} " + "WRECK1 wreck2 " * 2))
     found = records(score_severity(with_clashing_columns(documents(spark, rows)), model))
     assert len(found) == len(rows) and [row["doc_id"] for row in found if row["toxic"]] == [50]
     assert_clashing_columns_kept(found)

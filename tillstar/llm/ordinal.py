@@ -1,7 +1,8 @@
 """Cumulative-link ordinal regression (McCullagh, 1980) on sparse features, with an L1 penalty.
 
 One weight vector gives each example a score. The chance that its grade lies above the k-th is the
-logistic function of that score less the k-th of several ascending thresholds.
+logistic function of that score less the k-th of several ascending thresholds. No weight is
+negative, so adding harmless features to an example cannot offset those that raise its grade.
 """
 
 from __future__ import annotations
@@ -56,13 +57,14 @@ def fit_ordinal(
     scores = np.zeros(len(levels))
     for _ in range(_GROWTH_PASSES if len(thresholds) else 0):
         _, slopes, _ = _loss(scores, thresholds, levels, importance)
-        want = np.where(weights == 0, np.abs(features.transposed_times(slopes)), 0)
+        want = np.where(weights == 0, -features.transposed_times(slopes), 0)
         new = np.flatnonzero(want > 1.05 * penalty)
         if not len(new):
             break
         active = np.union1d(np.flatnonzero(weights), new[np.argsort(-want[new])[:_NEW_FEATURES]])
         chosen = features.only(active)
-        weights[active], thresholds = _refit(chosen, weights[active], thresholds, levels, importance, penalty)
+        start = weights[active], thresholds
+        weights[active], thresholds = _refit(chosen, *start, levels, importance, penalty)
         scores = chosen.times(weights[active])
     return weights, thresholds
 
@@ -88,7 +90,7 @@ def _loss(
     loss -= totals @ np.log1p(-np.exp(-widths))
     above, below = importance * _logistic(over), importance * _logistic(under)
     widening = totals * np.exp(-widths) / -np.expm1(-widths)
-    as_upper, as_lower = np.bincount(levels, above) + widening, np.bincount(levels, below) + widening
+    as_upper, as_lower = (np.bincount(levels, side) + widening for side in (above, below))
     return loss, above - below, as_lower[1:] - as_upper[:-1]
 
 
@@ -118,7 +120,7 @@ def _minimise(
     penalties: np.ndarray,
     steps: np.ndarray,
 ) -> np.ndarray:
-    """Accelerated proximal gradient descent, which lengthens or halves its `steps` as it goes."""
+    """Accelerated projected gradient descent, which lengthens or halves its `steps` as it goes."""
     before, streak = point, 0
     for _ in range(_STEPS):
         ahead = point + streak / (streak + 3) * (point - before)
@@ -128,8 +130,8 @@ def _minimise(
             continue
         steps = steps * 1.2
         while True:
-            moved = ahead - steps * gradient
-            moved = np.sign(moved) * np.maximum(np.abs(moved) - steps * penalties, 0)
+            moved = ahead - steps * (gradient + penalties)
+            moved[(penalties > 0) & (moved < 0)] = 0
             change = moved - ahead
             if objective(moved)[0] <= loss + change @ (gradient + change / (2 * steps)) + 1e-9:
                 break

@@ -51,7 +51,7 @@ def fit_severity_model(
     labels: DataFrame,
     sample_rows: int = 20_000,
     sample_bytes: int = 16 * 2**20,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn from the documents that `labels` (`doc_id`, `grade`) give a whole-numbered grade.
 
@@ -62,7 +62,7 @@ def fit_severity_model(
     """
     corpus = Corpus.of(documents)
     grades = labels.groupBy("doc_id").agg(F.max(F.col("grade").cast("int")).alias("grade")).dropna()
-    described = corpus.rows.select(*KEY, "doc_id", F.zeroifnull(F.octet_length("text")).alias("size"))
+    described = corpus.rows.selectExpr(*KEY, "doc_id", "zeroifnull(octet_length(text)) AS size")
     labelled = staged(
         described.join(grades, "doc_id")
         .groupBy("variant", "size")
@@ -86,14 +86,15 @@ def score_severity(documents: DataFrame, model: SeverityModel, toxic_from: int =
     """Add `expected_severity`, the likeliest `grade` and the `grade_probabilities` of whole texts.
 
     A document is `toxic` if its grade is more likely than not at least `toxic_from`. A null or
-    empty text has no features. Repeated rows and other columns are treated as the package describes.
+    empty text has no features. Repeated rows and other columns are as the package describes.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def grade(chunk: pa.RecordBatch) -> ColumnValues:
         model, weights = shared.value, np.zeros(_FEATURES, np.float32)
         weights[model.features] = model.weights
-        chances = level_probabilities(text_features(texts_of(chunk)).times(weights), model.thresholds)
+        scores = text_features(texts_of(chunk)).times(weights)
+        chances = level_probabilities(scores, model.thresholds)
         bounds = np.arange(len(chunk) + 1) * len(model.grades)
         return {
             "toxic": chances[:, model.grades >= toxic_from].sum(axis=1) > 0.5,
@@ -109,10 +110,11 @@ def score_severity(documents: DataFrame, model: SeverityModel, toxic_from: int =
 def text_features(texts: Sequence[bytes]) -> SparseRows:
     """A row per text, with entries for each of its distinct words and their beginnings.
 
-    A word counts by the root of its occurrences. Long texts are damped, so that chance does not add
-    up in them, but mildly, so that length alone cannot hide an insult.
+    A word counts by the root of its occurrences, divided by the root of the text's length from
+    about a hundred words on, so that chance does not add up in a long text.
     """
-    words = Words.of([text.decode(errors="replace").lower().encode() for text in texts], NOT_ALPHANUMERIC)
+    lowered = [text.decode(errors="replace").lower().encode() for text in texts]
+    words = Words.of(lowered, NOT_ALPHANUMERIC)
     columns = np.column_stack([_hashed(words.distinct, length) for length in (0, *_PREFIXES)])
     uses = np.sort(owners(words.bounds) << 32 | words.codes)
     bounds = run_bounds(uses)
@@ -133,7 +135,8 @@ def _hashed(words: pa.Array, prefix: int) -> np.ndarray:
 
 def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:
     """At most so many `rows` and bytes of each grade, in the order of their texts' hashes."""
-    drawn = top_per_group(labelled.where(F.col("size") <= size), ["grade"], ["variant", "size"], rows)
+    fitting = labelled.where(F.col("size") <= size)
+    drawn = top_per_group(fitting, ["grade"], ["variant", "size"], rows)
     so_far = F.sum("size").over(Window.partitionBy("grade").orderBy("place"))
     return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= size).select(*KEY, "grade")
 
@@ -144,7 +147,8 @@ def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
             features = text_features(texts_of(chunk))
             entries = np.rec.fromarrays([features.columns, features.values], _ENTRY)
             bounds = np.searchsorted(features.rows, np.arange(len(chunk) + 1))
-            yield {**{n: chunk[n] for n in (*KEY, "grade")}, "entries": binary_column(entries, bounds)}
+            described = {name: chunk[name] for name in (*KEY, "grade")}
+            yield {**described, "entries": binary_column(entries, bounds)}
 
     schema = f"{KEY_SCHEMA}, grade int, entries binary"
     examples = map_batches(sample.distinct(), featurise, schema).toArrow().sort_by("rank")
