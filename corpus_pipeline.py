@@ -33,7 +33,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that resemble earlier ones, and drop the documents that this leaves blank."""
     is_left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return _cleaned(docs, lambda rows: filter_here(remove_repeated_lines(rows), is_left), "n_removed")
+    return _cleaned(
+        docs, lambda texts: filter_here(remove_repeated_lines(texts), is_left), "n_removed"
+    )
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`; each reads the Parquet that the last one wrote."""
+    """Apply all stages to the folder's `documents`, each to the Parquet that the last one wrote."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged_alone(spark, partial(stage, spark, docs, sf_dir))
@@ -73,11 +75,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _cleaned(
     docs: DataFrame, clean: Callable[[DataFrame], DataFrame], cuts: str | None = None
 ) -> DataFrame:
-    """Apply `clean` so that its result columns replace only `text`. Recount the texts with `cuts`."""
+    """Apply `clean` so that it replaces only `text`, and recount the texts that have `cuts`."""
     held = [n if n in ("doc_id", "text") else f"given_{i}" for i, n in enumerate(docs.columns)]
     cleaned = clean(docs.toDF(*held))
     if cuts and "n_chars" in docs.columns:
         name = held[docs.columns.index("n_chars")]
         recounted = F.length("text").cast(cleaned.schema[name].dataType)
-        cleaned = cleaned.withColumn(name, F.when(F.col(cuts) > 0, recounted).otherwise(F.col(name)))
+        is_cut = F.col(cuts) > 0
+        cleaned = cleaned.withColumn(name, F.when(is_cut, recounted).otherwise(F.col(name)))
     return cleaned.select(held).toDF(*docs.columns)

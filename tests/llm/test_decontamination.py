@@ -64,7 +64,9 @@ def test_hits_equal_those_of_a_plain_search(cluster, coverage, shard_bytes):
     items = [(n, " ".join(text.split()[3 : 3 + draw.randrange(4, 20)])) for n, text in rows[:25]]
     items += [(900, None), (901, "?!"), (902, "X"), (903, "A, " * 12), (904, items[3][1]), items[5]]
     found = by_id(
-        decontaminate(documents(cluster, rows), benchmark(cluster, items), 10, coverage, shard_bytes)
+        decontaminate(
+            documents(cluster, rows), benchmark(cluster, items), 10, coverage, shard_bytes
+        )
     )
     for doc_id, text in rows:
         count, hit, named = brute_force(text, items, 10, coverage)
@@ -78,7 +80,8 @@ def test_only_the_matched_passage_leaves_the_text(spark):
     rows = [(1, "Keep This. What is, TWO plus two? And this."), (2, "Clean,  text."), (3, None)]
     items = benchmark(spark, [(7, "so what is two plus two")])
     found = by_id(decontaminate(documents(spark, rows), items, window=4))
-    assert [found[n]["text"] for n in (1, 2, 3)] == ["Keep This. ? And this.", "Clean,  text.", None]
+    texts = [found[n]["text"] for n in (1, 2, 3)]
+    assert texts == ["Keep This. ? And this.", "Clean,  text.", None]
     assert [found[n]["longest_match"] for n in (1, 2, 3)] == [5, 0, 0]
 
 
@@ -91,4 +94,5 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_empty_tables(spark):
     assert not records(decontaminate(documents(spark, []), benchmark(spark, [(1, "a")])))
-    assert by_id(decontaminate(documents(spark, [(1, "a")]), benchmark(spark, [])))[1]["text"] == "a"
+    [row] = records(decontaminate(documents(spark, [(1, "a")]), benchmark(spark, [])))
+    assert row["text"] == "a"

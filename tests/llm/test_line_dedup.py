@@ -28,7 +28,7 @@ def similar(one, other):
 def brute_force(rows):
     lines = {(n, i): line for n, text in rows for i, line in enumerate(text.split("\n"))}
     words = {at: regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()) for at, line in lines.items()}
-    prints = {at: simhash({word.encode() for word in found}) for at, found in words.items() if found}
+    prints = {at: simhash(set(map(str.encode, found))) for at, found in words.items() if found}
 
     def is_linked(one, other):
         is_close = (prints[one] ^ prints[other]).bit_count() <= 3
@@ -48,7 +48,8 @@ def test_the_kept_lines_equal_those_from_all_pairs(cluster):
     draw, lines = random.Random(1), [prose(seed, 5 + 12 * seed, 500) for seed in range(8)]
     for _ in range(250):
         # Rotating keeps a fingerprint, so that only the edit distance tells such lines apart.
-        lines.append(rotated(mutated(draw.choice(lines), draw, draw.randrange(2)), draw.choice([0, 3, 6])))
+        variant = mutated(draw.choice(lines), draw, draw.randrange(2))
+        lines.append(rotated(variant, draw.choice([0, 3, 6])))
     lines += [line.upper().replace(" ", ",  ") for line in lines[:20]] + ["", "---", "\r"] * 5
     draw.shuffle(lines)
     rows = [(100 - n, "\n".join(lines[n::60])) for n in range(60)]
@@ -73,7 +74,8 @@ def test_odd_rows_very_long_lines_and_clashing_columns(spark):
     rows = [(1, "Été!\n\nété"), (1, "Été!\n\nété"), (None, "ÉTÉ\nnew"), (2, None), (3, "")]
     rows += [(4, long_line), (5, f"{edited}\nend")]
     found = records(remove_repeated_lines(with_clashing_columns(documents(spark, rows))))
-    assert sorted(((r["doc_id"], r["text"], r["n_lines"], r["n_removed"]) for r in found), key=repr) == [
+    outcomes = [(row["doc_id"], row["text"], row["n_lines"], row["n_removed"]) for row in found]
+    assert sorted(outcomes, key=repr) == [
         (1, "Été!\n", 3, 1),
         (1, "Été!\n", 3, 1),
         (2, None, 0, 0),

@@ -63,11 +63,12 @@ def test_scores_equal_those_worked_out_token_by_token(cluster, model, training):
     assert len(found) == len(rows) and model.tokens == counts.total()
     for row in found:
         own = tokens(dict(rows)[row["doc_id"]])
-        assert (row["n_tokens"], row["n_known"]) == (len(own), sum(token in counts for token in own))
+        assert (row["n_tokens"], row["n_known"]) == (len(own), sum(t in counts for t in own))
         weight = sum(math.log10(counts[token] + 0.5) for token in own)
         assert row["base_score"] == pytest.approx(weight - len(own) * math.log10(total), rel=1e-9)
         units, bounds, _ = model.lexicon.value.read(Words.of([b" ".join(own)]))
-        chances = np.exp(model.network.log_probabilities(model.network.contexts(units, bounds), units))
+        contexts = model.network.contexts(units, bounds)
+        chances = np.exp(model.network.log_probabilities(contexts, units))
         rate = np.log10(chances / model.unit_masses[units]).sum()
         assert row["score"] == pytest.approx(weight + rate, rel=1e-5)
 

@@ -48,7 +48,8 @@ def test_every_close_pair_is_found_once_also_in_crowded_buckets(cluster, monkeyp
     monkeypatch.setattr(tiles, "TILE_ROWS", 16)
     draw = random.Random(1)
     centres = [0] * 150 + [draw.getrandbits(64) for _ in range(150)] * 5
-    values = {c ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(4))) for c in centres}
+    flips = [draw.sample(range(64), draw.randrange(4)) for _ in centres]
+    values = {centre ^ sum(1 << bit for bit in bits) for centre, bits in zip(centres, flips)}
     signed = sorted(np.array(list(values), np.uint64).view(np.int64).tolist())
     expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
     assert rows_of(search(cluster.createDataFrame(pa.table({"fingerprint": signed})))) == expected
@@ -57,7 +58,8 @@ def test_every_close_pair_is_found_once_also_in_crowded_buckets(cluster, monkeyp
 def test_a_long_chain_and_a_star_each_reach_their_lowest_node(spark):
     chain = random.Random(2).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 150)), (300, 300)]
-    found = rows_of(lowest_connected(spark.createDataFrame(pa.table(list(zip(*edges)), ["a", "b"]))))
+    links = spark.createDataFrame(pa.table(list(zip(*edges)), ["a", "b"]))
+    found = rows_of(lowest_connected(links))
     assert found == [(n, 0) for n in range(1, 40)] + [(n, 100) for n in [*range(101, 150), 200]]
 
 
@@ -66,7 +68,8 @@ def test_groups_equal_those_from_all_pairs(spark):
     for _ in range(100):
         texts.append(mutated(draw.choice(texts), draw, draw.randrange(4)))
     draw.shuffle(texts)
-    rows = [*enumerate([*texts, texts[0].upper().replace(" ", "\t "), "É b", "é b"]), *odd_rows(500)]
+    texts += [texts[0].upper().replace(" ", "\t "), "É b", "é b"]
+    rows = [*enumerate(texts), *odd_rows(500)]
     prints = {doc_id: fingerprint(text) for doc_id, text in rows}
     lowest = lowest_linked(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     found = by_id(near_duplicate_groups(documents(spark, rows)))

@@ -65,7 +65,8 @@ def test_probing_everything_in_small_blocks_is_exact_with_ties_to_the_smaller_id
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
-    rows = [(1, [1, 0]), (1, [1, 0]), (2, [4, 4]), (3, [1, 1]), (None, [1, 0]), *enumerate(unusable, 10)]
+    rows = [(1, [1, 0]), (1, [1, 0]), (2, [4, 4]), (3, [1, 1]), (None, [1, 0])]
+    rows += enumerate(unusable, 10)
     rows = with_clashing_columns(vectors(spark, rows)).selectExpr("*", "'x' AS partition")
     index = build_index(rows)
     found = rows_of(search(index, rows, calibrate(index, rows).probes))

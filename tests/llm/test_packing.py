@@ -36,7 +36,9 @@ def test_every_item_goes_where_the_sum_of_squares_becomes_least(sizes):
         assert loads[chosen] <= 12 and squares(loads.values(), 12) == best
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_sequences_give_back_the_ids_of_every_document(cluster, name, by_word):
     rows = patchwork(1, 80, 15) + odd_rows(1000) + list(enumerate(TRICKY, 2000))
     pieces = token_pieces(documents(cluster, rows), tokenizer_path(name), 1, 64, by_word)

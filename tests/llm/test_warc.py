@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,7 +27,8 @@ PAGES = [
 
 def pages(spark, rows):
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())])
-    return with_clashing_columns(table(spark, rows, schema)).selectExpr("*", "1 digest", "2 payload")
+    clashing = with_clashing_columns(table(spark, rows, schema))
+    return clashing.selectExpr("*", "1 AS digest", "2 AS payload")
 
 
 @pytest.mark.parametrize("min_bytes", [0, 100])
@@ -42,7 +44,7 @@ def test_every_page_comes_back_and_each_payload_is_stored_once(cluster, target,
             responses.setdefault(payload, page_id)
     found = records(resolve_revisits(read_archives(cluster, target)))
     columns = ("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
-    assert sorted((tuple(map(row.get, columns)) for row in found), key=repr) == sorted(expected, key=repr)
+    assert Counter(tuple(map(row.get, columns)) for row in found) == Counter(expected)
     named = {row["record_id"]: row for row in found}
     assert len(named) == len(PAGES)
     for row in found:

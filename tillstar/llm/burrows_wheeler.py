@@ -79,7 +79,8 @@ class _BackwardExtender:
         self._runs = np.cumsum(symbols != np.roll(symbols, 1), dtype=np.int32)
         self._longer = np.empty(len(symbols), np.int32)
         self._longer[np.argsort(symbols, kind="stable")] = np.arange(len(symbols), dtype=np.int32)
-        self._zeros_before = np.zeros((int(present.sum() - 1).bit_length(), len(symbols) + 1), np.int32)
+        levels = int(present.sum() - 1).bit_length()
+        self._zeros_before = np.zeros((levels, len(symbols) + 1), np.int32)
         for bit, zeros_before in enumerate(self._zeros_before):
             is_zero = symbols & (1 << bit) == 0
             np.cumsum(is_zero, dtype=np.int32, out=zeros_before[1:])

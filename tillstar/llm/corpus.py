@@ -37,7 +37,8 @@ class Corpus:
             for position, name in enumerate(documents.columns)
         }
         stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62
-        key = {"rank": F.coalesce(F.col("doc_id").cast("bigint"), stand_in), "variant": F.hash("text")}
+        rank = F.coalesce(F.col("doc_id").cast("bigint"), stand_in)
+        key = {"rank": rank, "variant": F.hash("text")}
         return cls(documents.toDF(*names).withColumns(key), names)
 
     @property
@@ -60,7 +61,9 @@ class Corpus:
         added = [value.alias(name) for name, value in results.items() if name not in taken]
         return self.rows.select(*given, *added)
 
-    def annotated(self, annotate: Callable[[pa.RecordBatch], ColumnValues], schema: str) -> DataFrame:
+    def annotated(
+        self, annotate: Callable[[pa.RecordBatch], ColumnValues], schema: str
+    ) -> DataFrame:
         """Like `with_results`, for the columns that `annotate` computes from chunks of the rows."""
         results = StructType.fromDDL(schema)
         passed = [name for name in self.names if name not in results.names]

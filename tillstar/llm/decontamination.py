@@ -78,7 +78,7 @@ def decontaminate(
 
 @dataclass(frozen=True)
 class _Matcher:
-    """An automaton of items, with the items that have each window: by its length, then its state."""
+    """An automaton of items, and the items that have each window, by its length and state."""
 
     vocabulary: pa.Array
     automaton: SuffixAutomaton

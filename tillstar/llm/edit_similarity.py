@@ -14,7 +14,7 @@ _LANDMARK = 12
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether 1 less the edit distance per character of the longer text reaches `min_similarity`.
 
-    The distance takes quadratic time, so it is computed only where two bounds leave the answer open.
+    The distance takes quadratic time, so it is computed only where two bounds leave it open.
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")

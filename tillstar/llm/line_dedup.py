@@ -22,6 +22,7 @@ from tillstar.operators.frames import filter_here, spread
 from tillstar.operators.lookup import lookup
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_BITS = [*(2**place for place in range(63)), -(2**63)]
 # One 64-bit sum counts the votes for two bits of a fingerprint, 32 places apart.
 _TWO_LANES = 2**32 + 1
 
@@ -48,7 +49,8 @@ def remove_repeated_lines(
             shared.where("count > 1").select("fingerprint", "fingerprint")
         )
     )
-    suspects = lines.join(close.selectExpr("explode(array(one, other)) AS fingerprint"), "fingerprint", "semi")
+    linked = close.selectExpr("explode(array(one, other)) AS fingerprint").distinct()
+    suspects = lines.join(linked, "fingerprint", "semi")
     copies = _later_copies(staged(_with_text(suspects, corpus.texts)), close, min_similarity)
     firsts = spread(lines.join(copies, "place", "anti").select("place.*"), *KEY)
     firsts = firsts.groupBy(KEY).agg(F.collect_list("number").alias("firsts"))
@@ -86,7 +88,7 @@ def close_by_blocks(fingerprints: DataFrame, size: int, max_distance: int) -> Da
     wanted_bits = math.log2(size + 1)
     blocks = next(n for n in count(max_distance + 1) if 64 * (1 - max_distance / n) >= wanted_bits)
     masks = [
-        int.from_bytes(sum(1 << n for n in range(64) if n % blocks not in ignored).to_bytes(8, "big"), "big", signed=True)
+        sum(bit for place, bit in enumerate(_BITS) if place % blocks not in ignored)
         for ignored in combinations(range(blocks), max_distance)
     ]
 
@@ -123,7 +125,8 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     )
     split = texts.join(wanted, KEY).select("wanted", F.split("text", "\n").alias("lines"))
     plain = F.array_join(_words(F.get("lines", "place.number")), " ").alias("plain")
-    return split.select("lines", F.inline("wanted")).select("fingerprint", "place", plain).distinct()
+    fetched = split.select("lines", F.inline("wanted"))
+    return fetched.select("fingerprint", "place", plain).distinct()
 
 
 def _later_copies(suspects: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
@@ -141,15 +144,19 @@ def _later_copies(suspects: DataFrame, close: DataFrame, min_similarity: float)
     line = F.struct("head", "plain", "joins", F.expr("place = head AS is_head"))
 
     alike = is_similar(F.col("one.plain"), F.col("other.plain"), min_similarity)
-    heads = members.where("place = head").select("fingerprint", line.withField("of", F.col("fingerprint")))
+    fingerprint = F.col("fingerprint")
+    heads = members.where("place = head").select(fingerprint, line.withField("of", fingerprint))
     compared = _line_pairs(close, heads, F.expr("one.of != other.of OR one.head < other.head"))
     compared = filter_here(compared.withColumn("alike", alike), "alike OR one.joins OR other.joins")
     ends = [F.col("one.head").alias("one"), F.col("other.head").alias("other")]
-    compared, measured = staged_with(compared.select(*ends, "alike"), open=F.count_if(~F.col("alike")))
+    failures = F.count_if(~F.col("alike"))
+    compared, measured = staged_with(compared.select(*ends, "alike"), open=failures)
     links = compared.where("alike").drop("alike")
     if measured["open"]:
-        unlike, untried = compared.where("NOT alike").drop("alike"), F.expr("NOT (one.is_head AND other.is_head)")
-        links = links.unionAll(_line_pairs(unlike, members.select("head", line), untried & alike).select(*ends))
+        unlike = compared.where("NOT alike").drop("alike")
+        untried = F.expr("NOT (one.is_head AND other.is_head)")
+        bridges = _line_pairs(unlike, members.select("head", line), untried & alike)
+        links = links.unionAll(bridges.select(*ends))
     followers = members.where("place != head").select("place")
     return followers.unionAll(lowest_connected(links).select("node"))
 

@@ -51,7 +51,7 @@ _CHUNK = 2 * CHUNK_BYTES
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end and the common words, most frequent first. The first `listed` are units themselves."""
+    """The end and the common words, most frequent first. The first `listed` are units."""
 
     words: pa.Array
     counts: np.ndarray
@@ -71,7 +71,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `counts` (`word`, `count`) is a table in the application's scratch folder."""
+    """A trained model. `counts` (`word`, `count`) is a table in the scratch folder."""
 
     counts: DataFrame
     tokens: int
@@ -113,7 +113,7 @@ def fit_language_model(
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row, also for a repeated one or one with nulls. Other columns are not read.
 
-    Returns `doc_id`, `n_tokens`, the `n_known` ones that training saw, the model's log10 probability
+    Returns `doc_id`, `n_tokens`, the `n_known` that training saw, the model's log10 probability
     of the text as `score`, its `perplexity`, and a smoothed unigram's as `base_score` to compare.
     """
     step = partial(_score, lexicon=model.lexicon, network=model.network, masses=model.unit_masses)
@@ -156,16 +156,19 @@ def _lexicon(counts: DataFrame, least_count: float, units: int) -> Lexicon:
     common = counts.where(is_common | (F.col("word") == _END_WORD)).toArrow()
     is_end = pc.equal(common["word"], _END_WORD)
     end = {"word": [_END_WORD], "count": [sum(common.filter(is_end)["count"].to_pylist())]}
-    ranked = common.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("word", "ascending")])
+    order = [("count", "descending"), ("word", "ascending")]
+    ranked = common.filter(pc.invert(is_end)).sort_by(order)
     ranked = pa.concat_tables([pa.table(end, schema=ranked.schema), ranked])
     listed = min(len(ranked), units * 3 // 4)
-    return Lexicon(ranked["word"].combine_chunks(), ranked["count"].to_numpy(), listed, units - listed)
+    words = ranked["word"].combine_chunks()
+    return Lexicon(words, ranked["count"].to_numpy(), listed, buckets=units - listed)
 
 
 def _unit_masses(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """The smoothed counts of each unit's words added up, with one unseen word per bucket."""
     own = lexicon.counts[: lexicon.listed] + SMOOTHING
-    listed = counts.sparkSession.createDataFrame(pa.table({"word": lexicon.words[: lexicon.listed]}))
+    words = pa.table({"word": lexicon.words[: lexicon.listed]})
+    listed = counts.sparkSession.createDataFrame(words)
     bucket = F.crc32(F.substring("word", 1, _BUCKET_PREFIX)) % lexicon.buckets
     others = counts.join(F.broadcast(listed), "word", "anti").groupBy(bucket)
     masses = np.full(lexicon.buckets, SMOOTHING)
@@ -184,7 +187,8 @@ def _trained(network: LogBilinear, texts: DataFrame, lexicon: Broadcast) -> LogB
             trainer.learn(network.contexts(units, bounds), units)
         if trainer.tokens:
             index = np.arange(len(trainer.weights))
-            yield {"index": index, "value": trainer.weights, "tokens": np.full_like(index, trainer.tokens)}
+            tokens = np.full_like(index, trainer.tokens)
+            yield {"index": index, "value": trainer.weights, "tokens": tokens}
 
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     learned = map_batches(texts, train, "index int, value float, tokens bigint").groupBy("index")
@@ -206,12 +210,13 @@ def _score(
         words = Words.of(texts_of(chunk), lower=True)
         units, bounds, ranks = lexicon.value.read(words)
         rates = network.log_probabilities(network.contexts(units, bounds), units) / math.log(10)
+        token_weights = weights[np.insert(ranks, words.bounds[1:], END)]
         rare = np.flatnonzero(ranks < 0)
         yield {
             "doc_id": chunk["doc_id"],
             "n_tokens": np.diff(bounds),
             "rate": np.add.reduceat(rates - np.log10(masses)[units], bounds[:-1]),
-            "weight": np.add.reduceat(weights[np.insert(ranks, words.bounds[1:], END)], bounds[:-1]),
+            "weight": np.add.reduceat(token_weights, bounds[:-1]),
             "rare": list_column(
                 words.distinct.take(words.codes[rare]), np.searchsorted(rare, words.bounds)
             ),

@@ -139,7 +139,8 @@ class Trainer:
 
 def _shapes(settings: ModelSettings) -> list[tuple[int, int]]:
     units, size = settings.classes**2, settings.dimensions
-    return [(units, size), (settings.context * size, size), (settings.classes, size + 1), (units, size + 1)]
+    outputs = (settings.classes, size + 1), (units, size + 1)
+    return [(units, size), (settings.context * size, size), *outputs]
 
 
 def _predict(weights: _Weights, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -74,7 +74,8 @@ def simhashes(texts: Sequence[bytes], shingle_words: int) -> np.ndarray:
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     first = ranges(words.bounds[:-1], counts)
     ends = words.ends[first + np.repeat(widths, counts) - 1]
-    shingles = map(words.joined.__getitem__, map(slice, words.starts[first].tolist(), ends.tolist()))
+    places = map(slice, words.starts[first].tolist(), ends.tolist())
+    shingles = map(words.joined.__getitem__, places)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64, len(first))
 
     fingerprints, filled = np.zeros(len(texts), np.uint64), np.flatnonzero(counts)

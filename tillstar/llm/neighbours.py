@@ -64,7 +64,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384) -> VectorIndex:
     def assign(batches: Batches) -> Iterator[ColumnValues]:
         for batch in _slices(batches):
             partition = router.scores(_matrix(batch, dimensions)).argmax(axis=1)
-            yield {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "partition": partition}
+            yield {**{name: batch[name] for name in batch.column_names}, "partition": partition}
 
     indexed = staged(map_batches(usable, assign, f"{usable.schema.toDDL()}, partition int"))
     sizes = np.zeros(router.partitions, np.int64)
@@ -74,7 +74,11 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384) -> VectorIndex:
 
 
 def calibrate(
-    index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = 0.97, sample_rows: int = 512
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 10,
+    recall: float = 0.97,
+    sample_rows: int = 512,
 ) -> Calibration:
     """The fewest probes that reach `recall` on at most `sample_rows` queries, and what they reach.
 
@@ -117,14 +121,16 @@ def search(
         (partition, count // block_rows + 1, int(index.sizes[partition]) // block_rows + 1)
         for partition, count in visitors.items()
     ]
-    grids = pa.table(list(np.array(grids, np.int32).reshape(-1, 3).T), ["partition", "height", "width"])
+    columns = list(np.array(grids, np.int32).reshape(-1, 3).T)
+    grids = pa.table(columns, ["partition", "height", "width"])
     grids = F.broadcast(queries.sparkSession.createDataFrame(grids))
 
     def tiled(rows: DataFrame, is_query: bool, row: str, column: str) -> DataFrame:
         placed = [f"{row} AS row", f"{column} AS column", f"{is_query} AS is_query"]
         return rows.join(grids, "partition").selectExpr("partition", "vec_id", "embedding", *placed)
 
-    tiles = tiled(visits, True, "pmod(hash(vec_id), height)", "explode(sequence(0, width - 1))").unionAll(
+    asking = tiled(visits, True, "pmod(hash(vec_id), height)", "explode(sequence(0, width - 1))")
+    tiles = asking.unionAll(
         tiled(index.vectors, False, "explode(sequence(0, height - 1))", "pmod(hash(vec_id), width)")
     )
 
@@ -140,7 +146,8 @@ def search(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite & nonzero)
     identified = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
     return identified.agg(F.min("embedding").alias("embedding"))
 
@@ -162,7 +169,8 @@ def _matrix(rows: pa.RecordBatch | pa.Table, dimensions: int) -> np.ndarray:
 
 
 def _slices(batches: Batches, size: int = 1024) -> Batches:
-    return (batch[start : start + size] for batch in batches for start in range(0, len(batch), size))
+    for batch in batches:
+        yield from (batch[start : start + size] for start in range(0, len(batch), size))
 
 
 def _route(
@@ -194,12 +202,14 @@ def _nearest(
         last = min(k, len(ids) - 1)
         limit = np.partition(rough + doubt, last, axis=1)[:, [last]]
         asked, found = np.nonzero((rough - doubt <= limit) & (query_ids[:, None] != ids))
-        pairs = np.array_split(np.arange(len(asked)), len(asked) * dimensions // _EXACT_VALUES_AT_ONCE + 1)
+        portions = len(asked) * dimensions // _EXACT_VALUES_AT_ONCE + 1
+        pairs = np.array_split(np.arange(len(asked)), portions)
         scores = np.concatenate(
             [np.linalg.norm(points[asked[some]] - vectors[found[some]], axis=1) for some in pairs]
         )
         bounds = run_bounds(asked)
-        best = np.lexsort([ids[found], scores, asked])[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
+        leading = ranges(bounds[:-1], np.minimum(np.diff(bounds), k))
+        best = np.lexsort([ids[found], scores, asked])[leading]
         yield {
             "query_id": query_ids[asked[best]],
             "vec_id": ids[found[best]],

@@ -48,12 +48,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 50_00
         partial(_place_group, capacity=capacity),
         "row bigint, sequence_id bigint, offset bigint",
     )
-    kept = [F.col(held).alias(name) for held, name in given.items() if name.lower() not in _PLACEMENT]
+    kept = [F.col(held).alias(n) for held, n in given.items() if n.lower() not in _PLACEMENT]
     return numbered.join(placed, "row").select(*kept, *_PLACEMENT)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` and `length`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: its `ids` and `length`, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
@@ -99,7 +99,7 @@ def sum_of_squares(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Pack in arrival order, then repack the bins that stayed open, longest first, while it helps."""
+    """Pack in arrival order, then repack the open bins, longest item first, while it helps."""
     bins = sum_of_squares(sizes, capacity)
     while True:
         loose = np.flatnonzero(np.bincount(bins, sizes)[bins] < capacity)

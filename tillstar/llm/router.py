@@ -38,7 +38,8 @@ class Router:
         points = np.clip(centred / scale, -1e3, 1e3).astype(np.float32)
         graph = neighbour_graph(points, min(_GRAPH_NEIGHBOURS, len(points) - 1))
         parts = balanced_parts(graph, points, halvings, random)
-        weights = _softmax_regression(points, np.column_stack([parts, parts[graph]]), 2**halvings, random)
+        labels = np.column_stack([parts, parts[graph]])
+        weights = _softmax_regression(points, labels, 2**halvings, random)
         return cls(centre, weights[:-1] / scale, weights[-1])
 
     @property

@@ -108,7 +108,7 @@ class _Builder:
         return new
 
     def _exact_successor(self, state: int, token: int) -> int:
-        """The state whose longest substring is that of `state` plus `token`, split off if need be."""
+        """The state whose longest substring is that of `state` plus `token`; split one off."""
         target = self.edges[state][token]
         if self.longest[target] == self.longest[state] + 1:
             return target

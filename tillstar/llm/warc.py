@@ -50,7 +50,8 @@ def write_archives(
     Every record gets a fresh id and the time of this run. An archive holds about `archive_bytes` at
     most, which a task must be able to hold a few times over.
     """
-    captures = pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(binary(html), X'') AS payload")
+    payload = "coalesce(binary(html), X'') AS payload"
+    captures = pages.selectExpr("bigint(page_id) AS page_id", "url", payload)
     captures = captures.withColumn("digest", F.unhex(F.sha1("payload")))
     identity = F.to_json(F.struct("page_id", "url", "digest"))
     captures = captures.withColumn("capture", F.unhex(F.md5(identity)))
@@ -125,7 +126,8 @@ def _info_record(date: str) -> bytes:
         "WARC-Date": date,
         "Content-Type": "application/warc-fields",
     }
-    return warc_format.encode_record(fields, b"software: tillstar\r\nformat: WARC File Format 1.1\r\n")
+    about = b"software: tillstar\r\nformat: WARC File Format 1.1\r\n"
+    return warc_format.encode_record(fields, about)
 
 
 def _capture_record(row: dict[str, Any], copy: int, run: uuid.UUID, date: str) -> bytes:
@@ -197,5 +199,6 @@ def _as_row(record: warc_format.Record) -> tuple:
         payload = record.payload
         content = warc_format.payload_digest(payload), len(payload), payload
     else:
-        content = record.fields.get("warc-payload-digest", "").rpartition(":")[2].upper(), None, None
+        _, _, stated = record.fields.get("warc-payload-digest", "").rpartition(":")
+        content = stated.upper(), None, None
     return int(page_id) if page_id else None, *header, *content

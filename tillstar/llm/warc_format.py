@@ -15,7 +15,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 """The profile of a revisit record whose payload is that of an earlier response."""
 
 LAST_BYTE = "\x00"
-"""How every record ends: a gzip member closes with the high byte of its size, and ours are small."""
+"""How every record ends: a gzip member closes with the high byte of its size, which is small."""
 
 _MEMBER_BYTES = 2**24 - 1
 _COMPRESSION_LEVEL = 4
@@ -86,4 +86,4 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
             line = lines.pop() + b" " + line.lstrip()
         lines.append(line)
     named = (line.partition(b":") for line in lines)
-    return {name.decode().lower(): value.strip().decode(errors="replace") for name, _, value in named}
+    return {name.decode().lower(): text.strip().decode(errors="replace") for name, _, text in named}

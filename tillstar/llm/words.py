@@ -44,7 +44,8 @@ class Words:
         starts, ends = true_spans(np.frombuffer(joined.translate(is_letter), bool))
         text_starts = offsets([len(text) + 1 for text in texts])
         bounds = np.searchsorted(starts, text_starts)
-        return cls(joined.lower() if lower else joined, separators, text_starts, starts, ends, bounds)
+        joined = joined.lower() if lower else joined
+        return cls(joined, separators, text_starts, starts, ends, bounds)
 
     def __len__(self) -> int:
         return len(self.starts)
