@@ -37,6 +37,13 @@ EXAMPLES = {
         "99999999999": 99999999999,
         "9223372036854775807": LONG_MAX,
         "9223372036854775808": 0,
+        "9007199254740993.0": 9007199254740993,
+        " -9007199254740993d\t": -9007199254740993,
+        "9.007199254740993e15": 9007199254740993,
+        "0.99999999999999999": 0,
+        "-.999999999999999999999999": 0,
+        "9223372036854775808.5": LONG_MAX,
+        "1e-999999999": 0,
         "1e19": LONG_MAX,
         "-Infinity": -LONG_MAX - 1,
         **dict.fromkeys(NO_NUMBERS, 0),

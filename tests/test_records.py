@@ -119,5 +119,20 @@ def test_filters_repeat_neither_parsing_nor_typing(spark, sample_dir):
     messages = read_table(spark, sample_dir, "sale_messages")
     for result in (sent_sales(messages), broken_rules(message_records(messages))):
         plan = plan_of(result)
-        assert plan.count("from_json") == 1 and "Exchange" not in plan
+        # One step parses, and only a message with an overflowing number takes its second branch.
+        (parsing,) = [line for line in plan.splitlines() if "from_json" in line]
+        assert [part.count("from_json") for part in parsing.split("if (arrays_overlap")] == [1, 1]
+        assert "Exchange" not in plan
         assert not any("RLIKE" in line for line in plan.splitlines() if "Condition" in line)
+
+
+def test_bare_numbers_read_as_their_nearest_double_and_quoted_ones_as_they_stand(spark):
+    tokens = ["12.50", "1e3", "12345678901.25", "-7", "1e400", "-1E+400"]
+    tokens += ['"1e400"', r'"\"Infinity\""']
+    values = [f'{GOOD[:-1]}, "store_city": {t}, "sale_total_price": {t}}}' for t in tokens]
+    records = message_records(table_frame(spark, "sale_messages", map(message, range(8), values)))
+    cities = [city for _, city in rows_of(records, "msg_offset", "store_city")]
+    assert cities[:4] == ["12.5", "1000.0", "1.234567890125E10", "-7"]
+    assert cities[4:] == ["Infinity", "-Infinity", "1e400", '"Infinity"']
+    out_of_range = violations(records, "msg_offset").where("rule = 'total_range'")
+    assert rows_of(out_of_range, "msg_offset") == [(2,), (4,), (5,), (6,)]

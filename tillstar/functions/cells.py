@@ -8,7 +8,8 @@ from __future__ import annotations
 
 _PADDING = r"[\x00-\x20]*+"
 _DIGITS = r"[+-]?[0-9]++"
-_FINITE = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[dDfF]?"
+_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_FINITE = rf"{_MANTISSA}(?:[eE][+-]?[0-9]++)?[dDfF]?"
 _MONTH_DAY_YEAR = r"(?:0?[1-9]|1[0-2])/(?:0?[1-9]|[12][0-9]|3[01])/(?!0000)[0-9]{4}"
 _BITS = {"int": 32, "bigint": 64}
 
@@ -22,6 +23,11 @@ def is_blank(cell: str) -> str:
     return f"coalesce({_spells(cell, '')}, true)"
 
 
+def trimmed(cell: str) -> str:
+    """The cell without the padding around it."""
+    return rf"regexp_extract({cell}, r'(?s)[^\x00-\x20](.*[^\x00-\x20])?', 0)"
+
+
 def as_text(cell: str) -> str:
     """The cell as it stands, with null read as the empty string."""
     return f"coalesce({cell}, '')"
@@ -34,12 +40,18 @@ def as_integer(cell: str, sql_type: str = "int") -> str:
     held within the type's range. Everything else, NaN included, gives 0.
     """
     highest = 2 ** (_BITS[sql_type] - 1) - 1
+    # A double holds only 15 digits for sure, so it gets just what has no other way to be cut.
+    whole_part = f"regexp_replace({cell}, '(?s)([0-9]*+)[.dDfF].*', '0$1')"
+    decimal = f"try_cast(translate({cell}, 'dDfF', '') AS decimal(38, 19))"
     number = f"try_cast({cell} AS double)"
+    cut = f"""CASE
+        WHEN {cell} NOT RLIKE '[eEI]' THEN try_cast({whole_part} AS {sql_type})
+        WHEN abs({number}) BETWEEN 0.5 AND 1e19 THEN try_cast({decimal} AS {sql_type})
+        ELSE try_cast({number} AS {sql_type}) END"""
     return f"""CASE
         WHEN {_spells(cell, _DIGITS)} THEN coalesce(try_cast({cell} AS {sql_type}), 0)
         WHEN {_spells(cell, f"[+-]?(?:{_FINITE}|Infinity)")}
-            THEN coalesce(
-                try_cast({number} AS {sql_type}), if({number} > 0, {highest}, -{highest} - 1))
+            THEN coalesce({cut}, if({number} > 0, {highest}, -{highest} - 1))
         ELSE 0 END"""
 
 

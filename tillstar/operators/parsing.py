@@ -7,7 +7,7 @@ Only a dropped record keeps its text in `msg_value`. No row is lost and none fai
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MALFORMED,
 }
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.0-9eE]*+|[^-"0-9]++'
 
 REQUIRED_KEYS = [
     name
@@ -73,12 +74,25 @@ def parse_csv_records(records: DataFrame) -> DataFrame:
     return split.selectExpr(*FILE_ORDER, "id AS msg_key", *RECORD_FIELDS, *verdict)
 
 
-def _with_json_cells(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+def _with_json_cells(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Parse `msg_value` once. As a generator, the parse is never copied into a later filter."""
     schema = ddl(dict.fromkeys([*keys, _MALFORMED], "string"))
     options = ", ".join(f"'{name}', '{setting}'" for name, setting in _STRICT_JSON.items())
-    parsed = f"from_json(msg_value, '{schema}', map({options}))"
-    return messages.selectExpr("*", f"inline(array({parsed}))")
+
+    def parsed(text: str) -> str:
+        return f"from_json({text}, '{schema}', map({options}))"
+
+    # Spark spells a bare number beyond the range of a double as infinity in quotes. A message
+    # with such a cell is read again, with those numbers replaced by strings.
+    cells = ", ".join(f"cells.`{key}`" for key in keys)
+    overflows = f"""arrays_overlap(array('"Infinity"', '"-Infinity"'), array({cells}))"""
+    is_infinite = "token RLIKE '^[-0-9]++[.eE]' AND abs(try_cast(token AS double)) = double('inf')"
+    tokens = f"regexp_extract_all(msg_value, r'{_JSON_TOKEN}', 0)"
+    quoted = """concat('"', double(token), '"')"""
+    mended = f"transform({tokens}, token -> if({is_infinite}, {quoted}, token))"
+    again = parsed(f"array_join({mended}, '')")
+    once = f"transform(array({parsed('msg_value')}), cells -> if({overflows}, {again}, cells))"
+    return messages.selectExpr("*", f"inline({once})")
 
 
 def _missing_from(keys: str) -> str:
