@@ -163,3 +163,10 @@ def test_near_pairs_of_short_and_long_texts(spark):
     ]
     rows = [(group, text) for group, texts in groups.items() for text in texts]
     assert rows_of(near_pairs(frame(spark, rows, size="int", text="string"), "size")) == expected
+
+
+def test_near_pairs_of_monotonous_texts_and_of_many_with_one_remainder(cluster):
+    texts = ["a" * 40, "a" * 39, "a" * 36, *(f"shop {chr(0x4E00 + n)}" for n in range(120))]
+    rows = frame(cluster, [(1, text) for text in texts], size="int", text="string")
+    pairs = near_pairs(rows, "size")
+    assert rows_of(pairs.groupBy("distance").count()) == [(1, 1 + 120 * 119 // 2)]

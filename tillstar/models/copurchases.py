@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,32 +52,45 @@ def companions(baskets: Baskets, size: int) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """All sets of two or more products that at least `min_baskets` baskets hold.
 
-    Sets grow by one product a level, from the rarest to the most common. A set in a basket is
-    extended only along pairs that are frequent themselves, so no basket's subsets are enumerated.
+    Sets grow by one product a level, from the rarest to the most common. A set is a candidate only
+    if all its subsets are frequent, and only candidates are looked for in the baskets, once each.
     """
-    pairs = materialize(baskets.frequent_pairs(min_baskets))
-    links = materialize(baskets.holding(pairs))
-    held = links.selectExpr(
-        "basket", "array(product_id, other_id) AS items", "other_id AS product_id"
-    )
-    levels = [held.groupBy("items").count()]
-    while True:
-        grown = held.join(links, ["basket", "product_id"]).selectExpr(
-            "basket", "concat(items, array(other_id)) AS items", "other_id AS product_id"
-        )
+    links = baskets.holding(materialize(baskets.frequent_pairs(min_baskets)))
+    held = materialize(links.selectExpr("basket", "array(product_id, other_id) AS items"))
+    lines = held.selectExpr("basket", "items[1] AS added").distinct()
+    levels: list[DataFrame] = []
+    for size in count(2):
         frequent, measured = materialize_measured(
-            grown.groupBy("items").count().where(F.col("count") >= min_baskets), sets=F.count("*")
+            held.groupBy("items").count().where(F.col("count") >= min_baskets), sets=F.count("*")
         )
         levels.append(frequent)
         # A set of the next size would have one subset of this size for each of its products.
-        if measured["sets"] < len(levels) + 2:
+        if measured["sets"] <= size:
             break
-        held = materialize(lookup(grown, {"items": frequent}, "left_semi"))
+        tried = lookup(held, {"items": _extensions(frequent.select("items"), size)}, "inner")
+        found = tried.join(lines, ["basket", "added"], "left_semi")
+        held = materialize(found.selectExpr("basket", "array_append(items, added) AS items"))
     return union_all(levels).selectExpr(
         "sort_array(items) AS product_ids", "size(items) AS set_size", "count AS baskets"
     )
 
 
+def _extensions(frequent: DataFrame, size: int) -> DataFrame:
+    """The products that can be `added` to frequent `items` such that all subsets are frequent."""
+    prefix = f"slice(items, 1, {size - 1}) AS prefix"
+    siblings = frequent.selectExpr(prefix, f"items[{size - 1}] AS added")
+    candidates = lookup(frequent.selectExpr("items", prefix), {"prefix": siblings}, "inner")
+    # Leaving out either of the last two products gives the sets that were joined.
+    subsets = materialize(candidates).selectExpr(
+        "items",
+        "added",
+        "explode(transform(prefix, x -> array_append(array_remove(items, x), added))) AS subset",
+    )
+    known = lookup(subsets, {"subset": frequent.toDF("subset")}, "left_semi")
+    complete = known.groupBy("items", "added").count().where(F.col("count") == size - 1)
+    return materialize(complete.drop("count"))
+
+
 def page_rank(baskets: Baskets, steps: int) -> DataFrame:
     """Weighted PageRank over products, where a link weighs the baskets that two products share."""
     pairs = materialize(both_ways(baskets.small_pairs()))

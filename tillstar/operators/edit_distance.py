@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import spread
+from tillstar.operators.lookup import lookup
+from tillstar.scratch import materialize
 
 MAX_EDITS = 2
 _MAX_CHUNKS = 40
@@ -24,10 +26,13 @@ def near_pairs(texts: DataFrame, group: str) -> DataFrame:
 
     Returns `group`, `text`, `other_text` and their `distance` in code points, each pair once.
     """
-    remainders = _remainders(texts, group)
-    others = remainders.withColumnRenamed("text", "other_text")
+    key = (group, "remainder")
+    # A text's remainders lie in one task, so dropping its repeated ones takes no shuffle.
+    remainders = _remainders(texts, group).distinct()
+    shared = remainders.groupBy(*key).count().where("count > 1").select(*key)
+    candidates = materialize(lookup(remainders, {key: materialize(shared)}, "left_semi"))
     return (
-        remainders.join(others.hint("shuffle_hash"), [group, "remainder"])
+        lookup(candidates, {key: candidates.withColumnRenamed("text", "other_text")}, "inner")
         .where("text < other_text")
         .select(group, "text", "other_text")
         .distinct()
