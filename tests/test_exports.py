@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import random
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 
@@ -15,7 +15,14 @@ from tillstar.plans.publish import publish
 from tillstar.quality.export_audits import audit_files
 from tillstar.schema import MESSAGE_ORDER
 from tillstar.sources.exports import CsvArchive, CsvFolder, csv_records
-from tillstar.sources.topics import FolderTopic, KafkaTopic, from_kafka, offsets_behind, open_topic
+from tillstar.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    from_kafka,
+    offsets_behind,
+    open_topic,
+    to_kafka,
+)
 
 
 def random_csv(seed, records):
@@ -58,6 +65,17 @@ def test_large_files_are_split_across_tasks_even_inside_quotes(spark, tmp_path):
     assert_reads_like_python(session, exports, files)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_a_stray_quote_is_text_in_a_file_of_any_size(spark, tmp_path, whole_file_bytes):
+    session, chance = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    cells = ['5" bowl', '6" x 7"', 'x"', '"a,b"', '"two\n\nlines"', '"\n""\n"', '",\n,"', '""', "x"]
+    records = [",".join(chance.choices(cells, k=3)) for _ in range(300)]
+    files = {"MOCK_DATA.csv": "\n".join(["id,a,b", *records])}
+    exports = drop_folder(tmp_path / "drop", files, whole_file_bytes=whole_file_bytes)
+    assert_reads_like_python(session, exports, files)
+
+
 def test_a_large_archived_file(spark, tmp_path):
     long_rows = [[str(number), "x," * 1000] for number in range(2500)]
     files = {"MOCK_DATA big.csv": csv_text(long_rows), "MOCK_DATA.csv": random_csv(1, 9)}
@@ -88,9 +106,12 @@ def test_messages_hold_their_cells_and_provenance_in_file_order(cluster, tmp_pat
     topic = FolderTopic(target)
     published = publish(cluster, drop_folder(tmp_path / "drop", files), topic)
     messages = sent(cluster, topic)
-    (time,) = {value.pop("_timestamp") for _, value in messages}
+    times = [value.pop("_timestamp") for _, value in messages]
+    assert times == sorted(set(times))
+    stamps = [at.replace(tzinfo=timezone.utc) for (at,) in rows_of(topic.read(cluster), "msg_ts")]
+    assert times == [stamp.timestamp() for stamp in stamps]
     assert messages == [
-        (f"{time:.6f}", {"b": "2", "_source_file": "MOCK_DATA (10).csv"}),
+        (f"{times[0]:.6f}", {"b": "2", "_source_file": "MOCK_DATA (10).csv"}),
         ("1", {"id": "1", "a": '}\n"', "_source_file": "MOCK_DATA (9).csv"}),
         (None, {"id": "", "a": "x", "_source_file": "MOCK_DATA (9).csv"}),
         ("3", {"id": "3", "a": None, "_source_file": "MOCK_DATA (9).csv"}),
@@ -115,6 +136,31 @@ def test_a_record_too_large_for_the_topic_is_logged_and_skipped(spark, tmp_path,
     assert "MOCK_DATA.csv record 2" in caplog.text
 
 
+def test_every_skipped_record_is_kept(spark, tmp_path, target):
+    exports = drop_folder(tmp_path / "drop", {"MOCK_DATA.csv": "a\n" + f"{'x' * 200}\n" * 1500})
+    topic = FolderTopic(target, max_message_bytes=150)
+    assert publish(spark, exports, topic).skipped == 1500 and topic.read(spark).isEmpty()
+    kept = rows_of(spark.read.parquet(topic.unsent_path), "row_no", "msg_key")
+    assert [number for number, _ in kept] == list(range(1, 1501))
+    assert [key for _, key in kept] == sorted({key for _, key in kept})
+
+
+def test_kafka_gets_each_partition_in_file_order_and_gives_the_times_back(cluster):
+    messages = cluster.range(60, numPartitions=4).selectExpr(
+        "id * 7 % 60 AS sent_micros",
+        "string(id % 5) AS msg_key",
+        "string(sent_micros) AS msg_value",
+    )
+    records = to_kafka(messages, partitions=3)
+    sends = records.selectExpr("spark_partition_id()", "partition", "int(value)", "key").collect()
+    assert sends == sorted(sends) and all(task == partition for task, partition, *_ in sends)
+    assert len({(key, partition) for _, partition, _, key in sends}) == 5
+    received = from_kafka(records.selectExpr("*", "now() AS timestamp", "0L AS offset"))
+    assert rows_of(received, "msg_ts", "msg_value") == [
+        (datetime(1970, 1, 1, microsecond=n), str(n)) for n in range(60)
+    ]
+
+
 def test_topic_addresses():
     topic = open_topic("kafka://a:1,b:2/sales")
     assert topic == KafkaTopic("a:1,b:2", "sales")
@@ -122,6 +168,8 @@ def test_topic_addresses():
     assert topic.write_options["kafka.acks"] == "all"
     secured = open_topic("kafka://a:1/sales?kafka.security.protocol=SSL", per_batch=50)
     assert (secured.read_options["kafka.security.protocol"], secured.batch_messages) == ("SSL", 50)
+    roomy = open_topic("kafka://a:1/sales?kafka.max.request.size=9000000&partitions=4")
+    assert roomy.max_message_bytes > 8_990_000 and roomy.partitions == 4
     assert open_topic("/data/sales") == FolderTopic("/data/sales")
     with pytest.raises(ValueError):
         open_topic("kafka://a:1")
@@ -130,7 +178,8 @@ def test_topic_addresses():
 def test_kafka_records_become_messages_with_utc_times(cluster):
     records = cluster.sql(
         """SELECT TIMESTAMP '2025-03-09 05:45:00Z' AS timestamp, 2 AS partition, 7L AS offset,
-                  CAST(NULL AS binary) AS key, X'41FF' AS value"""
+                  CAST(NULL AS binary) AS key, X'41FF' AS value,
+                  CAST(NULL AS array<struct<key string, value binary>>) AS headers"""
     )
     assert rows_of(from_kafka(records)) == [(datetime(2025, 3, 9, 5, 45), 2, 7, None, "A\ufffd")]
 

@@ -16,7 +16,9 @@ from tests.support import (
     table_frame,
     write_data_folder,
 )
+from tillstar.maintenance.daily_summary import refresh_daily_summary
 from tillstar.operators.frames import union_all
+from tillstar.operators.parsing import parse_messages
 from tillstar.operators.records import message_records
 from tillstar.operators.upsert import fold, offered_rows
 from tillstar.plans.backfill import REFUSED_ROWS, backfill_star_from_rows, strict_file_load
@@ -26,12 +28,13 @@ from tillstar.plans.deliveries import (
     recover_dropped_sales,
     upsert_dim_store,
 )
-from tillstar.plans.intake import ConstraintError, constraint_quarantine, parse_sale_messages
-from tillstar.plans.star import DuplicateKeyError, Star
+from tillstar.plans.intake import constraint_quarantine, parse_sale_messages
+from tillstar.plans.staging import ConstraintError, stage_records
+from tillstar.plans.star import DuplicateKeyError, Star, open_star
 from tillstar.quality.star_audits import star_constraint_check
 from tillstar.schema import PRODUCT, STORE
 from tillstar.scratch import materialize
-from tillstar.sources.tables import DEAD_LETTERS, FILE_SALES, QUARANTINE, read_table
+from tillstar.sources.tables import DEAD_LETTERS, FILE_SALES, QUARANTINE, REFUSALS, read_table
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -81,7 +84,8 @@ def test_a_delivery_is_merged_once_and_leaves_its_input_alone(spark, data_dir, t
     assert rows_of(star.warehouse.read(QUARANTINE), "msg_offset", "raw_value") == [(3, "-1")]
 
     written = files_in(target)
-    assert rows_of(incremental_star_load(spark, data_dir, target)) == report
+    unchanged = [(name, after, 0, 0, 0, after) for name, *_, after in report]
+    assert rows_of(incremental_star_load(spark, data_dir, target)) == unchanged
     assert files_in(target) == written and files_in(data_dir) == stored
 
 
@@ -99,15 +103,57 @@ def test_a_later_delivery_keeps_ids_and_cannot_turn_a_row_back(spark, data_dir,
 
 
 def test_appended_and_recovered_facts_get_new_ids_once(spark, data_dir, target):
-    for _ in range(2):
-        appended = append_fact_sales(spark, data_dir, target)
-        assert rows_of(appended, "source_sale_id", "store_id") == [(10, 40), (11, None), (11, None)]
-        recovered = recover_dropped_sales(spark, data_dir, target)
-        assert rows_of(recovered, "source_sale_id", "store_id") == [(13, 40)]
+    appended = append_fact_sales(spark, data_dir, target)
+    assert rows_of(appended, "source_sale_id", "store_id") == [(10, 40), (11, None), (11, None)]
+    recovered = recover_dropped_sales(spark, data_dir, target)
+    assert rows_of(recovered, "source_sale_id", "store_id") == [(13, 40)]
+    for job in (append_fact_sales, recover_dropped_sales):
+        assert job(spark, data_dir, target).isEmpty()
     ids = rows_of(read_table(spark, target, "fact_sales"), "sale_id")
     assert len(set(ids)) == len(ids) == 5 and min(ids) == (900,)
 
 
+def test_overlapping_deliveries_apply_each_message_once(spark, tmp_path, target):
+    def delivery(*offsets):
+        values = {1: "no JSON", 2: record(sale_quantity="-1")}
+        sent = [message(n, values.get(n, record(id=n + 1, store_name=n))) for n in offsets]
+        return write_data_folder(tmp_path / str(len(offsets)), sale_messages=sent)
+
+    first, second = delivery(0, 1, 2, 64), delivery(0, 1, 2, 3, 63, 64)
+    append_fact_sales(spark, first, target)
+    refresh_daily_summary(spark, first, target)
+    report = rows_of(incremental_star_load(spark, second, target))
+    assert ("fact_sales", 2, 2, 0, 0, 4) in report and ("dim_store", 0, 5, 0, 0, 5) in report
+    assert rows_of(refresh_daily_summary(spark, second, target), "sales") == [(4,)]
+    warehouse = Warehouse(spark, target)
+    assert [warehouse.read(table).count() for table in (DEAD_LETTERS, QUARANTINE)] == [1, 1]
+
+
+@pytest.mark.parametrize("job", [incremental_star_load, backfill_star_from_rows])
+def test_a_strict_load_fails_before_anything_shows(spark, tmp_path, target, job):
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        fact_sales=[fact(900)],
+        sale_messages=[message(0, record()), message(1, record(sale_quantity="-1"))],
+        export_rows=[archived("a", 1), archived("a", 2, sale_quantity="-1")],
+    )
+    open_star(spark, data_dir, target).warehouse.commit()
+    with pytest.raises(ConstraintError, match="'fact_sales': 1"):
+        job(spark, data_dir, target, strict=True)
+    star = Star(Warehouse(spark, target))
+    assert rows_of(star.table("fact_sales"), "sale_id") == [(900,)]
+    assert star.table("dim_store").isEmpty()
+    assert rows_of(star.warehouse.read(REFUSALS), "rule") == [("quantity_negative",)]
+
+
+def test_a_load_counts_its_unreadable_dates(spark):
+    dates = {"product_release_date": "soon", "product_expiry_date": " ", "sale_date": "2/30/2025"}
+    sent = [message(0, record(**dates)), message(1, record(**dates, sale_product_id=None))]
+    cells = parse_messages(table_frame(spark, "sale_messages", sent))
+    counts = stage_records(cells, ["fact_sales", "dim_product"]).counts
+    assert counts.unreadable_dates == dict(zip(dates, [1, 0, 0])) and counts.facts == 2
+
+
 def test_a_star_with_a_repeated_key_is_reported_and_never_committed(spark, tmp_path, target):
     facts = [fact(1), fact(1, quantity=-1), fact(2, sale_date=None)]
     data_dir = write_data_folder(tmp_path / "data", fact_sales=facts)
@@ -161,3 +207,12 @@ def test_a_file_with_one_bad_row_is_refused_whole(spark, tmp_path, target):
     assert sales == [("good", date(2025, 1, 2), Decimal("3.50"))]
     refused = rows_of(warehouse.read(REFUSED_ROWS), "source_file", "row_no", "rule")
     assert refused == [("bad", 2, "weight_range")]
+
+
+def test_passing_files_add_up_and_a_mended_file_is_loaded_later(spark, tmp_path, target):
+    first = [archived("a", 1, id="1"), archived("b", 1, sale_date="")]
+    second = [archived("b", 1, id="2"), archived("c", 1, id="3")]
+    for number, rows in enumerate([first, second, second]):
+        strict_file_load(spark, write_data_folder(tmp_path / str(number), export_rows=rows), target)
+    assert rows_of(read_table(spark, target, "fact_sales"), "source_sale_id") == [(1,), (2,), (3,)]
+    assert Warehouse(spark, target).read(REFUSED_ROWS).isEmpty()

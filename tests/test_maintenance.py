@@ -17,8 +17,10 @@ from tillstar.maintenance.facts import (
     load_missing_facts,
     repair_fact_lookups,
 )
+from tillstar.maintenance.placeholders import PLACEHOLDER_IDS, add_placeholder_dimension_rows
+from tillstar.maintenance.snowflake import normalize_to_snowflake
 from tillstar.maintenance.wide_export import export_wide_sales, wide_records
-from tillstar.plans.deliveries import append_fact_sales
+from tillstar.plans.deliveries import append_fact_sales, upsert_dim_product
 from tillstar.plans.end_to_end import load_exports
 from tillstar.schema import DIMENSIONS, PRODUCT, RECORD_FIELDS, STORE
 from tillstar.sources.exports import CsvFolder
@@ -141,6 +143,30 @@ def test_an_export_loads_back_into_the_same_star(spark, tmp_path, target):
         tmp_path / "data", **tables, fact_sales=[fact(1), fact(2), fact(3, product_id=2)]
     )
     export_wide_sales(spark, data_dir, str(tmp_path / "csv"))
-    load_exports(spark, CsvFolder(str(tmp_path / "csv"), pattern="*.csv"), target)
+    load_exports(spark, CsvFolder(str(tmp_path / "csv")), target)
     before, after = (wide_records(read_star(spark, folder)) for folder in (data_dir, target))
     assert rows_of(after, *RECORD_FIELDS) == rows_of(before, *RECORD_FIELDS)
+
+
+def test_placeholders_keep_names_unique_are_added_once_and_can_be_filled(spark, tmp_path, target):
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        dim_store=[dimension_row(STORE, 1, name="(unknown) 0")],
+        fact_sales=[fact(1, store_id=None), fact(2)],
+        sale_messages=[message(0, record(product_color="red"))],
+    )
+    add_placeholder_dimension_rows(spark, data_dir, target)
+    again = add_placeholder_dimension_rows(spark, target, target)
+    assert rows_of(again, "placeholders", "facts_changed", "joined_facts") == [(0, 0, 2)] * 5
+    assert Warehouse(spark, target).read(PLACEHOLDER_IDS).count() == 5
+    stores = rows_of(read_table(spark, target, "dim_store"), "store_id", "name")
+    assert stores == [(0, "(unknown) 0?"), (1, "(unknown) 0")]
+    products = upsert_dim_product(spark, data_dir, target)
+    assert rows_of(products, "name", "color") == [("PRODUCT_NAME", "red")]
+
+
+def test_a_snowflake_whose_ids_collide_is_not_committed(spark, awkward_dir, target, monkeypatch):
+    monkeypatch.setattr("tillstar.maintenance.snowflake._entry_id", lambda name: f"1L AS {name}_id")
+    with pytest.raises(VerificationError):
+        normalize_to_snowflake(spark, awkward_dir, target)
+    assert Warehouse(spark, target).version == 0

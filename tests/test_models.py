@@ -12,11 +12,11 @@ from tillstar.catalog import JOBS
 from tillstar.models.customers import (
     customer_segments,
     predict_returns,
-    product_recommendations,
     segment_customers,
 )
 from tillstar.models.identities import customer_identity_clusters
 from tillstar.models.products import forecast_demand, propose_categories
+from tillstar.models.recommendations import product_recommendations
 from tillstar.sources.tables import read_table, read_tables
 
 

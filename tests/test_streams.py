@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is cut, ordered or interrupted."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,9 +17,10 @@ from tests.support import (
     write_data_folder,
     write_table,
 )
+from tillstar.plans.end_to_end import load_exports
 from tillstar.sources.database import embedded_database
 from tillstar.sources.exports import CsvFolder
-from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE
+from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE, read_table
 from tillstar.sources.topics import FolderTopic
 from tillstar.sources.warehouse import Table, Warehouse
 from tillstar.streaming.database_load import DatabaseLoad
@@ -30,9 +32,9 @@ from tillstar.streaming.feeds import (
 )
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.live_totals import CountryRevenue, HourlyStoreRevenue, RejectRates
-from tillstar.streaming.operations import restart_drill, stream_load_monitor
+from tillstar.streaming.operations import restart_drill, stream_load_monitor, stream_star_restart
 from tillstar.streaming.sequences import CustomerSessions, PriceChanges
-from tillstar.streaming.star_load import StarLoad
+from tillstar.streaming.star_load import StarLoad, stream_star_load
 
 # Each job, made from the stored star and a database, under the name of the SQL that states it.
 STREAM_JOBS = {
@@ -132,6 +134,17 @@ def test_a_late_price_corrects_a_reported_change(spark, tmp_path):
     assert (before, after) == ([(30, 1, 2)], [(20, 1, 2)])
 
 
+@pytest.mark.parametrize("job", [PriceChanges, CustomerSessions])
+def test_a_late_message_reopens_only_its_own_key(spark, tmp_path, target, job):
+    def sale(key, minute):
+        return message(minute + key, record(sale_product_id=key, sale_customer_id=key), minute)
+
+    deliver(tmp_path / "topic", 0, [sale(key, minute) for key in (1, 2, 3) for minute in (10, 500)])
+    topic = deliver(tmp_path / "topic", 1, [sale(1, 0), sale(2, 900), sale(3, 900)])
+    commits = job().drain(topic.read_stream(spark), target).log({"reopened": "int"})
+    assert rows_of(commits.dropna(), "reopened") == [(0,), (1,)]
+
+
 def test_copies_are_recognised_after_a_restart(spark, tmp_path, target):
     first = [message(0, "a"), message(1, "a"), message(2, "a", key="k"), message(3, None)]
     for number, messages in enumerate([first, [message(9000, "a"), message(9001, "b", key="k")]]):
@@ -139,6 +152,7 @@ def test_copies_are_recognised_after_a_restart(spark, tmp_path, target):
         forward_without_copies(stream, target).awaitTermination()
     kept = rows_of(FolderTopic(target).read(spark), "msg_key", "msg_value")
     assert kept == [("k", "a"), ("k", "b"), (None, "a")]
+    assert any(Path(target).glob("_progress/state/**/*.changelog")), "the state is not in RocksDB"
 
 
 def test_each_arriving_export_is_loaded_once(spark, tmp_path, target):
@@ -159,14 +173,46 @@ def test_each_arriving_export_is_loaded_once(spark, tmp_path, target):
     assert rows_of(warehouse.read(DEAD_LETTERS), "missing_keys") == [(["store_city"],)]
 
 
-def test_the_monitor_sees_the_backlog_shrink(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path, sale_messages=[message(n, record()) for n in range(9)])
-    history = stream_load_monitor(spark, data_dir)
-    batches = rows_of(history, "batch_id", "messages", "facts", "backlog", "retries")
+def test_the_monitor_watches_a_running_load_and_changes_nothing(spark, tmp_path, target):
+    for batch in range(3):
+        messages = [message(3 * batch + n, record()) for n in range(3)]
+        topic = deliver(tmp_path / "sale_messages.parquet", batch, messages)
+    query = StarLoad().start(topic.read_stream(spark), target, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        version = Warehouse(spark, target).version
+        history = stream_load_monitor(spark, str(tmp_path), target)
+        batches = rows_of(history, "batch_id", "messages", "facts", "backlog", "retries")
+        assert query.isActive and Warehouse(spark, target).version == version
+    finally:
+        query.stop()
     assert batches == [(0, 3, 3, 6, 0), (1, 3, 3, 3, 0), (2, 3, 3, 0, 0)]
     assert history.where("messages_per_second > 0 AND write_seconds > 0").count() == 3
 
 
+def test_the_load_resumes_after_a_drill_and_no_other_job_drops_its_star(spark, tmp_path, target):
+    def waiting(count):
+        sent = [message(n, record(id=n + 1)) for n in range(count)]
+        return write_data_folder(tmp_path / "data", sale_messages=sent)
+
+    stream_star_restart(spark, waiting(3), target)
+    facts = stream_star_load(spark, waiting(4), target)
+    assert rows_of(facts, "source_sale_id") == [(1,), (2,), (3,), (4,)]
+    stream = FolderTopic.in_folder(waiting(1)).read_stream(spark)
+    with pytest.raises(FileExistsError, match="holds a star"):
+        StarLoad().drain(stream, target, progress=str(tmp_path / "fresh"))
+    with pytest.raises(FileNotFoundError, match="stays as it is"):
+        load_exports(spark, CsvFolder(str(tmp_path / "data")), target)
+    assert read_table(spark, target, "fact_sales").count() == 4
+
+
+def test_a_strict_stream_ends_at_a_broken_constraint(spark, tmp_path, target):
+    topic = deliver(tmp_path / "topic", 0, [message(0, record()), message(1, record(sale_date=""))])
+    with pytest.raises(StreamingQueryException, match="break a constraint"):
+        StarLoad(strict=True).drain(topic.read_stream(spark), target)
+    assert read_table(spark, target, "fact_sales").isEmpty()
+
+
 OFFSETS = Table("offsets", {"msg_offset": "bigint"})
 
 
@@ -198,6 +244,16 @@ def test_a_write_is_retried_three_times_and_leaves_no_trace(spark, tmp_path, tar
     assert rows_of(warehouse.log({"retries": "int"}).dropna(), "retries") == [(3,)]
 
 
+def test_no_batch_lists_the_commits(spark, tmp_path, target, monkeypatch):
+    for number in range(3):
+        topic = deliver(tmp_path / "topic", number, [message(number, "")])
+    query = FlakyCopy().start(topic.read_stream(spark), target)
+    with monkeypatch.context() as patch:
+        patch.delattr("tillstar.sources.files.last_match")
+        query.awaitTermination()
+    assert Warehouse(spark, target).read(OFFSETS).count() == 3
+
+
 def test_a_continuous_job_picks_up_later_messages(spark, tmp_path, target):
     topic = deliver(tmp_path / "topic", 0, [message(0, "")])
     query = FlakyCopy().start(topic.read_stream(spark), target, interval="200 milliseconds")

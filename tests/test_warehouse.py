@@ -61,6 +61,15 @@ def test_small_appends_are_gathered_and_adopted_data_is_left_alone(spark, wareho
     assert rows_of(spark.read.parquet(stored)) == [("a", 100)]
 
 
+def test_a_gathered_folder_waits_for_others_of_its_kind(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.warehouse.MAX_SMALL_FOLDERS", 2)
+    counts = []
+    for n in range(4):
+        warehouse.append(EVENTS, one_row(spark, "a", n))
+        counts.append(len(warehouse.paths(EVENTS)))
+    assert counts == [1, 1, 2, 1] and warehouse.read(EVENTS).count() == 4
+
+
 def test_many_large_folders_are_compacted_only_if_readers_merge_them(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tillstar.sources.warehouse.SMALL_FOLDER_BYTES", 0)
     monkeypatch.setattr("tillstar.sources.warehouse.MAX_FOLDERS_TO_MERGE", 3)
@@ -80,7 +89,9 @@ def test_superseded_folders_are_listed_but_kept(spark, warehouse, target):
     assert Warehouse(spark, target).superseded_folders() == [first] and Path(first).exists()
 
 
-def test_reading_by_keys(spark, warehouse):
+@pytest.mark.parametrize("keys_in_filter", [1, 2])
+def test_reading_by_keys(spark, warehouse, monkeypatch, keys_in_filter):
+    monkeypatch.setattr("tillstar.sources.warehouse.MAX_KEYS_IN_FILTER", keys_in_filter)
     for key in "aba":
         warehouse.append(TOTALS, one_row(spark, key, 1))
     wanted = frame(spark, [("a",), ("c",)], key="string")

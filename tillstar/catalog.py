@@ -14,20 +14,20 @@ from tillstar.maintenance.facts import (
     load_missing_facts,
     repair_fact_lookups,
 )
+from tillstar.maintenance.placeholders import add_placeholder_dimension_rows
+from tillstar.maintenance.snowflake import normalize_to_snowflake
 from tillstar.maintenance.wide_export import export_wide_sales
 from tillstar.models.copurchases import (
     frequent_product_sets,
     product_copurchase_rank,
     products_bought_together,
 )
-from tillstar.models.customers import (
-    customer_return_model,
-    customer_segments,
-    product_recommendations,
-)
+from tillstar.models.customers import customer_return_model, customer_segments
 from tillstar.models.identities import customer_identity_clusters
 from tillstar.models.products import category_demand_forecast, fill_product_categories
+from tillstar.models.recommendations import product_recommendations
 from tillstar.plans.backfill import backfill_star_from_rows, strict_file_load
+from tillstar.plans.date_warnings import load_date_warnings
 from tillstar.plans.deliveries import (
     append_fact_sales,
     incremental_star_load,
@@ -40,7 +40,8 @@ from tillstar.plans.deliveries import (
 )
 from tillstar.plans.end_to_end import csv_to_revenue_report
 from tillstar.plans.intake import constraint_quarantine, dropped_messages, parse_sale_messages
-from tillstar.plans.publish import publish_csv_messages
+from tillstar.plans.load_series import load_successive_deliveries, strict_star_load
+from tillstar.plans.publish import publish_csv_messages, publish_in_file_order
 from tillstar.quality.cell_checks import coerce_amounts, coerce_integers, parse_dates
 from tillstar.quality.comparison import backfill_preview
 from tillstar.quality.export_audits import (
@@ -122,6 +123,10 @@ JOBS = {
         append_fact_sales,
         recover_dropped_sales,
         strict_file_load,
+        publish_in_file_order,
+        strict_star_load,
+        load_successive_deliveries,
+        load_date_warnings,
         stream_star_load,
         stream_star_restart,
         load_star_into_database,
@@ -160,6 +165,8 @@ JOBS = {
         export_wide_sales,
         merge_store_name_variants,
         customer_history,
+        add_placeholder_dimension_rows,
+        normalize_to_snowflake,
         star_table_counts,
         revenue_by_country,
         customer_value_scores,

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.catalog import JOBS
 from tillstar.plans.backfill import backfill
+from tillstar.plans.deliveries import apply_delivery, apply_exports
 from tillstar.plans.end_to_end import load_exports
 from tillstar.plans.publish import publish
-from tillstar.plans.star import Star
+from tillstar.plans.star import Star, open_star
 from tillstar.quality.comparison import compare_stars
 from tillstar.reports.load_checks import row_counts
 from tillstar.schema import RAW_COLUMNS, ddl
@@ -22,7 +23,7 @@ from tillstar.session import build_session
 from tillstar.sources.database import Database
 from tillstar.sources.database_star import read_database_star
 from tillstar.sources.exports import EXPORT_PATTERN, open_exports
-from tillstar.sources.tables import read_star
+from tillstar.sources.tables import STAR_TABLES, read_star
 from tillstar.sources.topics import open_topic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.database_load import DatabaseLoad
@@ -55,17 +56,33 @@ _DATA_HELP = "a folder of <table>.parquet, or a warehouse that holds a star"
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish CSV exports to a topic as keyed JSON messages."""
-    publish(spark, open_exports(args.exports, args.pattern), open_topic(args.topic))
+    publish(spark, open_exports(args.exports, args.pattern), open_topic(args.topic), args.unsent)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic into the star."""
     topic = open_topic(args.topic, args.per_batch)
-    if args.backlog:
-        job = MonitoredStarLoad(spark, topic, args.start_from)
-    else:
-        job = StarLoad(args.start_from)
-    _stream(job, topic.read_stream(spark), args)
+    followed = topic.for_load_at(spark, args.target)
+    if args.every and followed != topic:
+        raise ValueError("a restart drill began this load on a copy of the topic; omit --every")
+    options = {name: getattr(args, name) for name in ("start_from", "replace", "strict")}
+    job = MonitoredStarLoad(spark, topic, **options) if args.backlog else StarLoad(**options)
+    _stream(job, followed.read_stream(spark), args)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the messages of a topic that the star has not had yet, in one batch."""
+    star = _star_to_build_on(spark, args)
+    messages = open_topic(args.topic).read(spark)
+    apply_delivery(star, messages, supersede=args.newest, strict=args.strict)
+    row_counts(star.tables()).show()
+
+
+def _merge_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the records of CSV exports that the star has not had yet, in one batch."""
+    star = _star_to_build_on(spark, args)
+    apply_exports(star, open_exports(args.exports, args.pattern), args.strict)
+    row_counts(star.tables()).show()
 
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +110,7 @@ def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star in one batch from archived CSV rows."""
     rows = spark.read.schema(ddl(RAW_COLUMNS["export_rows"])).parquet(args.rows)
-    row_counts(backfill(rows, Warehouse(spark, args.target)).tables()).show()
+    row_counts(backfill(rows, Warehouse(spark, args.target), args.strict).tables()).show()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,9 +171,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(job(spark, args.data, **options), args)
 
 
+def _star_to_build_on(spark: SparkSession, args: argparse.Namespace) -> Star:
+    star = open_star(spark, args.start_from or args.target, args.target)
+    star.warehouse.ensure(*STAR_TABLES.values())
+    return star
+
+
 def _database(args: argparse.Namespace) -> Database:
     password = os.environ.get(PASSWORD_VARIABLE)
-    return Database(args.url, args.user, password, args.batch_size, args.connections)
+    limits = args.batch_size, args.connections
+    return Database(args.url, args.user, password, *limits, args.jdbc_class)
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -194,6 +218,11 @@ def build_parser() -> argparse.ArgumentParser:
     database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
     database.add_argument("--batch-size", type=int, default=Database.batch_size)
     database.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    database.add_argument("--jdbc-class", help="such as org.postgresql.Driver, with --packages")
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="fail if any constraint is broken")
+    base = argparse.ArgumentParser(add_help=False)
+    base.add_argument("--start-from", help="build on this star instead of an empty one")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("data", help=_DATA_HELP)
     result.add_argument("--output", help="write the result to this new Parquet folder")
@@ -209,14 +238,18 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("publish", _publish, exports, topic)
-    load = command("load", _load, topic, stream)
-    load.add_argument("--start-from", help="build on this star instead of an empty one")
+    send = command("publish", _publish, exports, topic)
+    send.add_argument("--unsent", help="the table for records that are too large; Kafka needs one")
+    merge = command("merge", _merge, topic, warehouse, base, strict)
+    merge.add_argument("--newest", action="store_true", help="let it win over all that is stored")
+    command("merge-exports", _merge_exports, exports, warehouse, base, strict)
+    load = command("load", _load, topic, stream, base, strict)
+    load.add_argument("--replace", action="store_true", help="let a first run drop a stored star")
     load.add_argument("--backlog", action="store_true", help="note the backlog of every batch")
     command("load-database", _load_database, topic, stream, database)
     command("import-database", _import_database, warehouse, database)
     command("load-exports", _load_exports, exports, warehouse)
-    command("backfill", _backfill, rows, warehouse)
+    command("backfill", _backfill, rows, warehouse, strict)
     command("watch", _watch, exports, stream)
     follow = command("follow", _follow, topic, stream)
     follow.add_argument("--table", required=True, choices=[*_LIVE_TABLES, *_LIVE_TABLES_ON_A_STAR])
@@ -226,10 +259,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("history", _history, result)
     command("compare", _compare, result).add_argument("other", help=_DATA_HELP)
     command("sql", _sql, result).add_argument("statement")
-    run = command("run", _run, result)
+    run = command("run", _run, result, strict)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--target", help="where the job writes its tables; by default to scratch")
-    run.add_argument("--strict", action="store_true", help="fail if any constraint is broken")
     return parser
 
 

@@ -39,8 +39,10 @@ def count_cells(record: Column) -> Column:
     return _occurrences(record, ",") - _occurrences(quoted, ",") + 1
 
 
-def count_quotes(text: Column) -> Column:
-    return _occurrences(text, '"')
+def ends_inside_quotes(line: Column, begins_inside: bool) -> Column:
+    """Whether the line break after a line belongs to a quoted cell."""
+    text = F.concat(F.lit('"' if begins_inside else ""), line, F.lit("\n"))
+    return F.when(line.contains('"'), text.rlike(rf"\A{_RECORD}\z")).otherwise(begins_inside)
 
 
 def _occurrences(text: Column, character: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import TOTALS, merged_totals, sale_totals
 from tillstar.operators.records import sent_sales
-from tillstar.plans.deliveries import receipts
+from tillstar.plans.ledger import Delivery
 from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import Table, open_target
 
@@ -27,19 +27,18 @@ def refresh_daily_summary(
     """Merge the valid sales of the messages into the summary, each under its own date.
 
     The first run starts the summary from the stored facts, and `new_sales` counts what messages
-    have added since. A delivery that was merged before changes nothing.
+    have added since. Messages that were merged before change nothing.
     """
     warehouse = open_target(spark, target)
     if DAILY_SUMMARY not in warehouse:
         days = read_table(spark, data_dir, "fact_sales").groupBy("sale_date").agg(*sale_totals())
         warehouse.replace(DAILY_SUMMARY, days.withColumn("new_sales", F.lit(0)))
         warehouse.commit()
-    messages = read_table(spark, data_dir, "sale_messages")
-    served = receipts(warehouse, messages)
-    if DAILY_SUMMARY.name not in served:
+    delivery = Delivery(warehouse, read_table(spark, data_dir, "sale_messages"))
+    for group, messages in delivery.unloaded([DAILY_SUMMARY.name]):
         days = sent_sales(messages).groupBy("sale_date").agg(*sale_totals())
         warehouse.append(DAILY_SUMMARY, days.withColumn("new_sales", F.col("sales")))
-        served[DAILY_SUMMARY.name] = {}
+        delivery.note_loaded(group)
         warehouse.commit()
     return warehouse.read(DAILY_SUMMARY).selectExpr(
         "*",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tillstar.functions.cells import as_cell, as_text
 from tillstar.operators.lookup import lookup
 from tillstar.schema import DIMENSIONS, FACT_TABLE, RECORD_FIELDS, SALE_FIELDS, ddl
 from tillstar.scratch import scratch_folder
+from tillstar.sources import files
+from tillstar.sources.exports import EXPORT_PATTERN
 from tillstar.sources.tables import read_star
 
 # Spark's defaults would trim cells and escape quotes with a backslash.
@@ -57,9 +60,14 @@ def wide_records(star: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_wide_csv(star: Mapping[str, DataFrame], folder: str) -> None:
-    """Export the star into a folder that does not exist yet, with a header in every file."""
+    """Export the star into a new folder, in files with a header and the names that loads expect."""
+    spark = star[FACT_TABLE].sparkSession
     writer = wide_records(star).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
     writer.csv(folder, **_CSV_DIALECT)
+    parts = [name for name in files.names_in(spark, folder) if name.endswith(".csv")]
+    for number, part in enumerate(parts, 1):
+        name = EXPORT_PATTERN.replace("*", f"_{number:08d}")
+        files.rename(spark, posixpath.join(folder, part), posixpath.join(folder, name))
 
 
 def read_wide_csv(spark: SparkSession, folder: str) -> DataFrame:

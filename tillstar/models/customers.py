@@ -1,4 +1,4 @@
-"""Models of customers: segments, the chance of a return, and what to recommend."""
+"""Models of customers: their segments, and the chance of a return."""
 
 from __future__ import annotations
 
@@ -9,12 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import is_given, last_sale_date
-from tillstar.operators.baskets import Baskets
-from tillstar.operators.frames import top_per_group
-from tillstar.operators.lookup import lookup
-from tillstar.operators.ordered import look_back, rows_before
 from tillstar.reports.customers import customer_activity
-from tillstar.scratch import materialize, materialize_measured
+from tillstar.scratch import materialize_measured
 from tillstar.sources.tables import read_table
 
 HORIZON_DAYS = 90
@@ -22,9 +18,6 @@ HORIZON_DAYS = 90
 _SEED = 7
 _ACTIVITY = ("recency_days", "purchase_days", "revenue")
 _LOOKBACK_DAYS = (90, 360)
-# Baskets added to a product's support, so that one shared basket of a rare product counts little.
-_SHRINKAGE = 10
-_RANKS_PER_ROW = 4096
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
@@ -111,65 +104,3 @@ def _with_features(histories: DataFrame, moment: str) -> DataFrame:
         .select("customer_id", f"{moment}.*")
         .withColumn("features", F.concat(recency, "activity"))
     )
-
-
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend ten new products per customer, holding out the last 90 days for evaluation."""
-    facts = read_table(spark, data_dir, "fact_sales")
-    cutoff = F.date_sub(last_sale_date(facts), HORIZON_DAYS)
-    return recommend(facts.where(F.col("sale_date") <= cutoff))
-
-
-def recommend(facts: DataFrame, size: int = 10, neighbours: int = 10) -> DataFrame:
-    """Item-based nearest-neighbour recommendations of products that a customer has not bought.
-
-    Each purchase votes for the product's closest companions, by how likely they are to share its
-    basket. All other products follow in order of popularity, with scores below 0, so a list is
-    short only when the customer has bought nearly everything.
-    """
-    facts = facts.where(is_given("customer_id") & is_given("product_id"))
-    bought = materialize(facts.groupBy("customer_id", "product_id").count())
-    baskets = Baskets.of(facts)
-    affinities = materialize(
-        baskets.top_companions(neighbours)
-        .join(baskets.supports(), "product_id")
-        .selectExpr("product_id", "other_id", f"baskets / (support + {_SHRINKAGE}) AS affinity")
-    )
-    voted = (
-        lookup(bought, {"product_id": affinities}, "inner")
-        .groupBy("customer_id", F.col("other_id").alias("product_id"))
-        # Whole millionths add up to the same score in any order.
-        .agg((F.sum(F.ceil(F.col("count") * F.col("affinity") * 1e6)) / 1e6).alias("score"))
-    )
-    personal = materialize(_best_unbought(voted, bought, size))
-    candidates = (
-        personal.drop("place")
-        .unionByName(_popular_fillers(bought, personal, size))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
-    )
-    return _best_unbought(candidates, bought, size)
-
-
-def _best_unbought(candidates: DataFrame, bought: DataFrame, size: int) -> DataFrame:
-    unbought = candidates.join(bought, ["customer_id", "product_id"], "left_anti")
-    best = top_per_group(unbought, ["customer_id"], [F.desc("score"), "product_id"], size)
-    return best.select("customer_id", "place", "product_id", "score")
-
-
-def _popular_fillers(bought: DataFrame, personal: DataFrame, size: int) -> DataFrame:
-    """For customers whose list is short, enough popular products that `size` of them are new."""
-    buyers = bought.groupBy("product_id").agg((-F.count("*")).alias("fewer_buyers"))
-    popular = look_back(buyers, [], ["fewer_buyers", "product_id"], rank=rows_before())
-    wanted = (
-        bought.groupBy("customer_id")
-        .agg((F.count("*") + size - 1).alias("last"))
-        .join(personal.where(F.col("place") == size), "customer_id", "left_anti")
-        .selectExpr("*", f"explode(sequence(0, last, {_RANKS_PER_ROW})) AS first")
-        .repartition("customer_id", "first")
-    )
-    stretch = f"sequence(first, least(first + {_RANKS_PER_ROW} - 1, last))"
-    ranks = materialize(wanted).selectExpr("customer_id", f"explode({stretch}) AS rank")
-    return lookup(ranks, {"rank": popular}, "inner").selectExpr(
-        "customer_id", "product_id", "1 / (rank + 2) - 1 AS score"
-    )

@@ -17,17 +17,18 @@ _FIELDS = """
 """
 
 
-def encode_messages(records: DataFrame, sent_at: float) -> DataFrame:
-    """Turn the output of `csv_records` into messages, stamped with `sent_at` in epoch seconds.
+def encode_messages(records: DataFrame, *extra_columns: str) -> DataFrame:
+    """Turn the output of `csv_records` into messages, each stamped with its `sent_micros`.
 
     `field_values` has a cell for each of the `field_names`: null where a record is short, and
     without its surplus cells. `msg_value` is the JSON object of these, nulls included, plus the
-    file name and the time. `msg_key` is the `id` cell, null if empty. Files without that column
-    have `clock_key` set and are keyed by the time.
+    file name and the epoch time. `msg_key` is the `id` cell, null if empty. Files without that
+    column have `clock_key` set and are keyed by the time.
     """
-    stamp = f"{sent_at:.6f}"
+    stamp = "sent_micros * 0.000001"
     provenance = f"named_struct('{SOURCE_FILE_KEY}', source_file, '{SENT_AT_KEY}', {stamp})"
     open_fields = f"trim(TRAILING '}}' FROM to_json({_FIELDS}))"
+    id_cell = "nullif(get(field_values, id_index), '')"
     padding = "array_repeat(CAST(NULL AS string), size(field_names) - size(cells))"
     return (
         records.where("row_no > 0")
@@ -40,7 +41,9 @@ def encode_messages(records: DataFrame, sent_at: float) -> DataFrame:
         .selectExpr(
             "source_file",
             "row_no",
-            f"if(id_index < 0, '{stamp}', nullif(get(field_values, id_index), '')) AS msg_key",
+            "sent_micros",
+            *extra_columns,
+            f"if(id_index < 0, string({stamp}), {id_cell}) AS msg_key",
             "id_index < 0 AS clock_key",
             "field_names",
             "field_values",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.cells import as_type
+from tillstar.functions.cells import as_type, is_blank
 from tillstar.operators.frames import filter_here
 from tillstar.operators.parsing import parse_messages
 from tillstar.schema import (
@@ -60,6 +60,7 @@ RULES = (
     Rule("rating_range", PRODUCT.table, "product_rating", "IS NULL"),
 )
 CONSTRAINED_TABLES = tuple(dict.fromkeys(rule.table for rule in RULES))
+DATE_FIELDS = tuple(name for name, sql_type in RECORD_FIELDS.items() if sql_type == "date")
 VIOLATION_COLUMNS = dict.fromkeys(("rule", "target_table", "raw_value"), "string")
 
 
@@ -85,10 +86,17 @@ def type_cells(cells: DataFrame, types: Columns, *more_columns: str) -> DataFram
 
 
 def type_records(cells: DataFrame, tables: Collection[str] = STAR_TABLE_NAMES) -> DataFrame:
-    """Type the fields that the star `tables` use. Cells that a rule tests stay as `raw_<field>`."""
+    """Type the fields that the star `tables` use. Dates and tested cells stay as `raw_<field>`."""
     types = {name: RECORD_FIELDS[name] for table in tables for name in TABLE_FIELDS[table]}
-    tested = dict.fromkeys(rule.field for rule in RULES if rule.table in tables)
-    return type_cells(cells, types, *[f"{name} AS raw_{name}" for name in tested])
+    raw = {rule.field: rule.field for rule in RULES if rule.table in tables}
+    for name in types.keys() & GROUP_IDS.keys() & {*DATE_FIELDS}:
+        raw[name] = f"if({GROUP_IDS[name]} IS NULL, NULL, {name})"
+    return type_cells(cells, types, *[f"{raw[name]} AS raw_{name}" for name in sorted(raw)])
+
+
+def is_unreadable(date_field: str) -> str:
+    """The condition that a typed record has something in a date's cell, but no date."""
+    return f"(accepted AND {date_field} IS NULL AND NOT {is_blank(f'raw_{date_field}')})"
 
 
 def violations(records: DataFrame, *extra_columns: str) -> DataFrame:

@@ -22,6 +22,7 @@ PROVENANCE = {**MESSAGE_ORDER, **FILE_ORDER}
 rows without any position come before archived rows, and those before all messages."""
 
 POSITION_TYPE = f"struct<{ddl(PROVENANCE)}>"
+AFTER_EVERY_RECORD = "struct(TIMESTAMP_NTZ '9999-12-31', NULL, NULL, NULL, NULL)"
 
 
 def provenance(records: DataFrame) -> list[str]:

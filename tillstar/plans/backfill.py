@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money
 from tillstar.operators.lookup import lookup
+from tillstar.operators.numbering import number_rows
 from tillstar.operators.records import (
     CONSTRAINED_TABLES,
     is_quarantined,
@@ -14,12 +17,22 @@ from tillstar.operators.records import (
     type_records,
     valid_sales,
 )
+from tillstar.plans.ledger import Delivery
 from tillstar.plans.staging import broken_rules
 from tillstar.plans.star import Star
 from tillstar.reports.load_checks import described_facts
-from tillstar.schema import FACT_TABLE, FILE_ORDER, MONEY, NAME_FIELDS, PRODUCT, RECORD_FIELDS
-from tillstar.scratch import materialize, scratch_scope
-from tillstar.sources.tables import FILE_SALES, QUARANTINE, read_table
+from tillstar.schema import (
+    FACT_TABLE,
+    FILE_ORDER,
+    MONEY,
+    NAME_FIELDS,
+    PRODUCT,
+    RECORD_FIELDS,
+    STAR_TABLE_NAMES,
+)
+from tillstar.scratch import materialize
+from tillstar.session import concurrently
+from tillstar.sources.tables import FACTS, FILE_SALES, QUARANTINE, STAR_TABLES, read_table
 from tillstar.sources.warehouse import Table, Warehouse, open_target
 
 FILE_VERDICTS = Table(
@@ -39,21 +52,25 @@ REFUSED_ROWS = Table("refused_rows", QUARANTINE.columns)
 _PRODUCT_TEXTS = [name for name in PRODUCT.fields.values() if RECORD_FIELDS[name] == "string"]
 
 
-def backfill(rows: DataFrame, warehouse: Warehouse) -> Star:
-    """Replace the warehouse's star by one built from archived rows, once its keys are verified."""
+def backfill(rows: DataFrame, warehouse: Warehouse, strict: bool = False) -> Star:
+    """Replace the warehouse's star by one built from archived rows, once its keys are verified.
+
+    With `strict`, a broken constraint fails the run and leaves the earlier star in place.
+    """
     star = Star(warehouse)
     star.create()
-    counts = star.load(rows, rewrite_dimensions=True)
+    counts = star.load(rows, rewrite_dimensions=True, strict=strict)
+    Delivery(warehouse, rows).note_loaded(STAR_TABLE_NAMES)
     star.verify_keys()
     warehouse.commit(**vars(counts))
     return star
 
 
 def backfill_star_from_rows(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Rebuild the whole star from the archived rows and return its facts, described."""
-    star = backfill(read_table(spark, data_dir, "export_rows"), open_target(spark, target))
+    star = backfill(read_table(spark, data_dir, "export_rows"), open_target(spark, target), strict)
     return described_facts(star.tables())
 
 
@@ -61,19 +78,36 @@ def strict_file_load(spark: SparkSession, data_dir: str, target: str | None = No
     """Load the sales of each archived file all or nothing, and return a verdict per file.
 
     A file with any row that breaks a constraint is refused whole, and those rows are kept with
-    their reasons. Sales, refused rows and verdicts become visible in one commit.
+    their reasons until the file is judged again. The sales of the other files are appended to the
+    target's facts unless it has them already. All of this becomes visible in one commit. No
+    dimension changes, so `file_sales` keeps each sale with its file and its names.
     """
-    warehouse = open_target(spark, target)
-    rows = read_table(spark, data_dir, "export_rows")
-    with scratch_scope():
-        records = materialize(type_records(rows, CONSTRAINED_TABLES).drop(*_PRODUCT_TEXTS))
-        warehouse.replace(FILE_VERDICTS, _verdicts(records))
-        refused = warehouse.read(FILE_VERDICTS).where("NOT loaded").select("source_file")
-        sales = valid_sales(records, *FILE_ORDER, *NAME_FIELDS)
-        passed = lookup(sales, {"source_file": refused}, "left_anti")
-        warehouse.replace_all({FILE_SALES: passed, REFUSED_ROWS: broken_rules(records)})
+    star = Star(warehouse := open_target(spark, target))
+    warehouse.ensure(*STAR_TABLES.values(), FILE_SALES, FILE_VERDICTS, REFUSED_ROWS)
+    rows = type_records(read_table(spark, data_dir, "export_rows"), CONSTRAINED_TABLES)
+    first_id = star.first_new_id([FACT_TABLE])
+    records, star.next_id, _ = number_rows(rows.drop(*_PRODUCT_TEXTS), "sale_id", first_id)
+    verdicts = materialize(_verdicts(records))
+
+    def renewed(table: Table, rows: DataFrame) -> DataFrame:
+        judged_again = {"source_file": verdicts.select("source_file")}
+        others = lookup(warehouse.read(table), judged_again, "left_anti")
+        return others.unionByName(rows)
+
+    judged = {FILE_VERDICTS: verdicts, REFUSED_ROWS: broken_rules(records)}
+    warehouse.replace_all({table: renewed(table, rows) for table, rows in judged.items()})
+    refused = verdicts.where("NOT loaded").select("source_file")
+    delivery = Delivery(warehouse, lookup(records, {"source_file": refused}, "left_anti"))
+    for group, passed in delivery.unloaded([FACT_TABLE]):
+        sales = valid_sales(passed, "sale_id", *FILE_ORDER, *NAME_FIELDS)
+        writes = [
+            partial(warehouse.append, FACTS, star.with_name_ids(sales)),
+            partial(warehouse.append, FILE_SALES, sales),
+            partial(delivery.note_loaded, group),
+        ]
+        concurrently(spark, writes)
     warehouse.commit()
-    return warehouse.read(FILE_VERDICTS)
+    return verdicts
 
 
 def _verdicts(records: DataFrame) -> DataFrame:

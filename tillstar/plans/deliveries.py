@@ -2,27 +2,31 @@
 
 Each job writes the next state to the warehouse at `target`, or to scratch without one. The stored
 tables are never changed: dimensions are written anew, and the fact table is the stored files plus
-the appended ones. A warehouse remembers its deliveries, so running a job again adds nothing.
+the appended ones. Deliveries may overlap in any way: each table gets each message only once.
+Reports compare with the state of the target just before the run.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import money_sum
 from tillstar.functions.text import text_array
 from tillstar.operators.frames import filter_here, union_all
-from tillstar.operators.parsing import parse_messages
+from tillstar.operators.parsing import parse_csv_records, parse_messages
 from tillstar.operators.upsert import describe_changes
+from tillstar.plans.ledger import Delivery
 from tillstar.plans.star import Star, open_star
+from tillstar.reports.load_checks import CONTROL_VALUES
 from tillstar.schema import (
     CUSTOMER,
     DIMENSIONS,
     FACT_TABLE,
-    MESSAGE_ORDER,
     PRODUCT,
     SALE_FIELDS,
     SELLER,
@@ -31,83 +35,104 @@ from tillstar.schema import (
     SUPPLIER,
     Dimension,
 )
-from tillstar.sources.tables import read_star, read_table
-from tillstar.sources.warehouse import Warehouse
+from tillstar.scratch import materialize, scratch_scope
+from tillstar.sources.exports import Exports, csv_records
+from tillstar.sources.tables import DEAD_LETTERS, read_table
 
 log = logging.getLogger(__name__)
 
-Receipts = dict[str, dict[str, int]]
-
 _RECOVERED = "recovered_sales"
 
 
-def receipts(warehouse: Warehouse, messages: DataFrame) -> Receipts:
-    """A receipt for each table that already holds this delivery. New ones are committed with it.
+class Receipt(NamedTuple):
+    """The records that each table quarantined in one run, and the ids that the run issued."""
 
-    A delivery is known by the messages it holds, however they are ordered or packed into files.
-    """
-    digest = f"hex(bit_xor(xxhash64({', '.join(MESSAGE_ORDER)})))"
-    name = messages.selectExpr(f"concat_ws('-', string(count(*)), {digest})").first()[0]
-    return warehouse.properties.setdefault("deliveries", {}).setdefault(name, {})
+    quarantined: dict[str, int]
+    ids: range
 
 
-def apply_delivery(star: Star, messages: DataFrame, tables: Collection[str]) -> Receipts:
-    """Load the messages into those of `tables` that have not had them yet, and commit.
+def apply_delivery(
+    star: Star,
+    rows: DataFrame,
+    tables: Collection[str] = STAR_TABLE_NAMES,
+    *,
+    parse: Callable[[DataFrame], DataFrame] = parse_messages,
+    supersede: bool = False,
+    strict: bool = False,
+) -> Receipt:
+    """Offer each of `tables` the messages that it has not had yet, as in `Star.load`, and commit.
 
-    When the whole star is loaded, its keys are verified before anything becomes visible. Each
-    receipt tells how many records were `quarantined`, and the `first_id` and `last_id` issued.
+    When the whole star is loaded, its keys are verified before anything becomes visible.
     """
-    served = receipts(star.warehouse, messages)
-    waiting = [table for table in tables if table not in served]
-    if not waiting:
-        log.info("This delivery was loaded before; nothing to do")
-        return served
-    first_id, cells = star.first_new_id(waiting), parse_messages(messages)
-    counts = star.load(cells, waiting, rewrite_dimensions=True, keep_dropped=not served)
-    if set(tables) == set(STAR_TABLE_NAMES):
-        star.verify_keys()
-    quarantined = {FACT_TABLE: counts.quarantined_facts, PRODUCT.table: counts.quarantined_products}
-    ids = {"first_id": first_id, "last_id": star.next_id - 1}
-    served.update({table: {"quarantined": quarantined.get(table, 0), **ids} for table in waiting})
+    first_id, quarantined, served = star.first_new_id(tables), {}, []
+    with scratch_scope():
+        delivery = Delivery(star.warehouse, rows)
+        shares = delivery.unloaded([*tables, DEAD_LETTERS.name])
+        # Facts come last, since they look up the names that the dimensions get.
+        for group, share in sorted(shares, key=lambda pair: FACT_TABLE in pair[0]):
+            counts = star.load(
+                parse(share),
+                [table for table in tables if table in group],
+                rewrite_dimensions=True,
+                keep_dropped=DEAD_LETTERS.name in group,
+                supersede=supersede,
+                strict=strict,
+            )
+            quarantined |= counts.quarantined
+            served += group
+        if not served:
+            log.info("This delivery holds nothing new")
+            return Receipt({}, range(0))
+        if set(tables) == set(STAR_TABLE_NAMES):
+            star.verify_keys()
+        delivery.note_loaded(served)
     star.warehouse.commit(**vars(counts))
-    return served
+    return Receipt(quarantined, range(first_id, star.next_id))
 
 
-def incremental_star_load(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Merge the messages into the stored star and report what changed in each of its tables."""
-    stored, messages = read_star(spark, data_dir), read_table(spark, data_dir, "sale_messages")
-    star = open_star(spark, data_dir, target)
-    served = apply_delivery(star, messages, STAR_TABLE_NAMES)
-    return _change_report(stored, star.tables(), served)
+def apply_exports(star: Star, exports: Exports, strict: bool = False) -> Receipt:
+    """Load the records of CSV exports that the star lacks, as newer than all that it holds."""
+    with scratch_scope():
+        records = materialize(csv_records(exports.read(star.spark)).where("row_no > 0"))
+        return apply_delivery(star, records, parse=parse_csv_records, supersede=True, strict=strict)
 
 
-def _change_report(
-    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], served: Receipts
+def incremental_star_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Compare two states of the star, table by table. Facts are only counted, not compared."""
-    counts = {
-        d.table: describe_changes(before[d.table], after[d.table], d).selectExpr(
-            "count_if(action != 'inserted') AS rows_before",
-            "count_if(action = 'updated') AS updated",
-            "count(*) AS rows_after",
-        )
-        for d in DIMENSIONS
-    }
-    counts[FACT_TABLE] = after[FACT_TABLE].selectExpr(
-        f"{before[FACT_TABLE].count()}L AS rows_before", "0L AS updated", "count(*) AS rows_after"
-    )
+    """Merge the messages into the stored star and report what changed in each of its tables.
+
+    With `strict`, a broken constraint fails the run and leaves the star as it was.
+    """
+    star = open_star(spark, data_dir, target)
+    before = star.tables()
+    receipt = apply_delivery(star, read_table(spark, data_dir, "sale_messages"), strict=strict)
     return union_all(
-        counted.selectExpr(
-            f"'{name}' AS table_name",
+        table_changes(name, before[name], after).selectExpr(
+            "table_name",
             "rows_before",
             "rows_after - rows_before AS inserted",
             "updated",
-            f"{served[name]['quarantined']}L AS quarantined",
+            f"{receipt.quarantined.get(name, 0)}L AS quarantined",
             "rows_after",
         )
-        for name, counted in counts.items()
+        for name, after in star.tables().items()
+    )
+
+
+def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that compares two states of a table of the star. Facts are only counted."""
+    if name == FACT_TABLE:
+        earlier, updated = f"{before.count()}L", "0L"
+    else:
+        after = describe_changes(before, after, next(d for d in DIMENSIONS if d.table == name))
+        earlier, updated = "count_if(action != 'inserted')", "count_if(action = 'updated')"
+    return after.select(
+        F.lit(name).alias("table_name"),
+        F.expr(earlier).alias("rows_before"),
+        F.expr(updated).alias("updated"),
+        F.count("*").alias("rows_after"),
+        money_sum(F.expr(CONTROL_VALUES[name])).alias("control_total"),
     )
 
 
@@ -115,8 +140,8 @@ def upsert_dimension(
     spark: SparkSession, data_dir: str, dimension: Dimension, target: str | None = None
 ) -> DataFrame:
     """Merge the messages into one stored dimension and return its rows with their `action`."""
-    stored = read_table(spark, data_dir, dimension.table)
     star = open_star(spark, data_dir, target)
+    stored = star.table(dimension.table)
     apply_delivery(star, read_table(spark, data_dir, "sale_messages"), [dimension.table])
     changes = describe_changes(stored, star.table(dimension.table), dimension)
     if dimension.keyed_by_name:
@@ -156,7 +181,7 @@ def append_fact_sales(spark: SparkSession, data_dir: str, target: str | None = N
     """
     star = open_star(spark, data_dir, target)
     messages = read_table(spark, data_dir, "sale_messages")
-    return _facts_of(star, apply_delivery(star, messages, [FACT_TABLE])[FACT_TABLE])
+    return _facts_of(star, apply_delivery(star, messages, [FACT_TABLE]).ids)
 
 
 def recover_dropped_sales(
@@ -168,18 +193,16 @@ def recover_dropped_sales(
     dimension changes, and no sale that a load accepts is touched. Returns the new facts.
     """
     star = open_star(spark, data_dir, target)
-    messages = read_table(spark, data_dir, "sale_messages")
-    served = receipts(star.warehouse, messages)
-    if _RECOVERED not in served:
+    delivery = Delivery(star.warehouse, read_table(spark, data_dir, "sale_messages"))
+    first_id = star.first_new_id([FACT_TABLE])
+    for group, messages in delivery.unloaded([_RECOVERED]):
         has_sale = f"NOT arrays_overlap(missing_keys, {text_array(SALE_FIELDS.values())})"
         cells = filter_here(parse_messages(messages), f"NOT accepted AND {has_sale}")
-        first_id = star.first_new_id([FACT_TABLE])
         counts = star.load(cells.withColumn("accepted", F.lit(True)), [FACT_TABLE])
-        served[_RECOVERED] = {"first_id": first_id, "last_id": star.next_id - 1}
+        delivery.note_loaded(group)
         star.warehouse.commit(**vars(counts))
-    return _facts_of(star, served[_RECOVERED])
+    return _facts_of(star, range(first_id, star.next_id))
 
 
-def _facts_of(star: Star, receipt: Mapping[str, int]) -> DataFrame:
-    is_issued = F.col("sale_id").between(receipt["first_id"], receipt["last_id"])
-    return star.table(FACT_TABLE).where(is_issued)
+def _facts_of(star: Star, ids: range) -> DataFrame:
+    return star.table(FACT_TABLE).where(F.col("sale_id").between(ids.start, ids.stop - 1))

@@ -13,6 +13,7 @@ from tillstar.reports.load_checks import row_counts, top_countries
 from tillstar.scratch import scratch_folder, scratch_scope
 from tillstar.sources.exports import CsvArchive, Exports
 from tillstar.sources.topics import FolderTopic
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.star_load import StarLoad
 
 log = logging.getLogger(__name__)
@@ -27,13 +28,17 @@ def load_exports(spark: SparkSession, exports: Exports, target: str) -> CheckRep
     """Publish the exports, stream them into a new star at `target`, and check the result.
 
     The messages pass through a topic folder of this run's own, which keeps them in file order.
-    The load starts only once publishing has succeeded.
+    The load starts only once publishing has succeeded. A star that is there already is replaced,
+    unless there is not a single export.
     """
+    if not Star(Warehouse(spark, target)).is_empty and not exports.count(spark):
+        raise FileNotFoundError(f"no {exports.pattern} in {exports.path}; the star stays as it is")
     with scratch_scope():
         topic = FolderTopic(scratch_folder(spark, "topic"))
         publish(spark, exports, topic)
         progress = scratch_folder(spark, "progress")
-        star = Star(StarLoad().drain(topic.read_stream(spark), target, progress)).tables()
+        loaded = StarLoad(replace=True).drain(topic.read_stream(spark), target, progress)
+    star = Star(loaded).tables()
     counts = dict(row_counts(star).collect())
     log.info("Rows per table: %s", counts)
     return CheckReports(counts, top_countries(star["fact_sales"], star["dim_customer"]))

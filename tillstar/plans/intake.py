@@ -15,7 +15,7 @@ from tillstar.operators.records import (
     message_records,
     type_cells,
 )
-from tillstar.plans.staging import broken_rules, dead_letters
+from tillstar.plans.staging import ConstraintError, broken_rules, dead_letters
 from tillstar.schema import MESSAGE_ID, RECORD_FIELDS
 from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE, read_table
 from tillstar.sources.warehouse import Table, save
@@ -29,10 +29,6 @@ _UNROUNDED_FIELDS = {
 SALE_RECORDS = Table("sale_records", {**MESSAGE_ID, **_UNROUNDED_FIELDS})
 
 
-class ConstraintError(ValueError):
-    """Records break constraints of the star, and the run was asked to be strict."""
-
-
 def parse_sale_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each accepted message as a typed 49-field record, before any gate or constraint.
 
@@ -65,5 +61,5 @@ def constraint_quarantine(
     messages = read_table(spark, data_dir, "sale_messages")
     written = save(broken_rules(message_records(messages, CONSTRAINED_TABLES)), QUARANTINE, target)
     if strict and (broken := dict(written.groupBy("rule").count().collect())):
-        raise ConstraintError(f"records per broken rule: {broken}")
+        raise ConstraintError(broken)
     return written.select(*MESSAGE_ID, *VIOLATION_COLUMNS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,15 +11,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import tally
 from tillstar.operators.envelope import encode_messages
 from tillstar.operators.frames import filter_here
-from tillstar.schema import FILE_ORDER
+from tillstar.operators.lookup import lookup
+from tillstar.operators.ordered import look_back, rows_before, sum_before
+from tillstar.schema import FILE_ORDER, MESSAGE_ORDER, SENT_AT_KEY, SOURCE_FILE_KEY
 from tillstar.scratch import materialize, scratch_folder
 from tillstar.sources.exports import CsvArchive, Exports, csv_records
 from tillstar.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
-_NAMED_IN_LOG = 1000
-
 
 class Published(NamedTuple):
     messages: DataFrame
@@ -29,32 +28,49 @@ class Published(NamedTuple):
     skipped: int
 
 
-def publish(spark: SparkSession, exports: Exports, topic: Topic) -> Published:
+def publish(
+    spark: SparkSession, exports: Exports, topic: Topic, unsent: str | None = None
+) -> Published:
     """Send every record of the exports to the topic as a keyed JSON message, in file order.
 
-    Records are spread over the cluster in sorted ranges before they are split and encoded, so
-    one large file does not hold up the rest. A record that is too large for the topic is skipped.
-    The log counts all of those and names the first thousand.
+    Each record's sending time lies a microsecond after that of the one before it in file order.
+    Message order follows these times, so tasks can send side by side and nothing is sorted.
+
+    Records too large for the topic are skipped, and all of them are appended to the Parquet table
+    at `unsent`. A folder topic has such a table of its own; Kafka needs one to be named.
     """
-    files = exports.names(spark).count()
+    if not (unsent := unsent or topic.unsent_path):
+        raise ValueError("name a folder for the records that cannot be sent")
+    files = exports.count(spark)
     log.info("Found %d CSV exports in %s", files, exports.path)
-    records, now = materialize(csv_records(exports.read(spark))), time.time()
-    in_order = records.repartitionByRange(*FILE_ORDER).sortWithinPartitions(*FILE_ORDER)
-    messages = encode_messages(in_order, now)
+    records = materialize(csv_records(exports.read(spark)))
+    lengths = records.groupBy("source_file").agg(F.max("row_no").alias("length"))
+    earlier = sum_before(F.col("length"))
+    starts = materialize(look_back(lengths, [], ["source_file"], earlier=earlier))
+    position = F.col("earlier") + F.col("row_no") - 1
+    messages = encode_messages(
+        lookup(records, {"source_file": starts}).withColumns(
+            {"position": position, "sent_micros": position + topic.next_micros(spark)}
+        ),
+        "position",
+    )
 
     size = F.octet_length("msg_value") + F.zeroifnull(F.octet_length("msg_key"))
     fits = size <= topic.max_message_bytes if topic.max_message_bytes else F.lit(True)
-    counts = Observation()
+    counts, first_skipped = Observation(), F.min(F.when(~fits, F.struct(*FILE_ORDER)))
     tallies = tally(fits).alias("sent"), tally(~fits).alias("skipped")
-    topic.send(messages.observe(counts, *tallies).where(fits))
+    firsts = [first_skipped[name].alias(name) for name in FILE_ORDER]
+    topic.send(messages.observe(counts, *tallies, *firsts).where(fits))
     sent, skipped = counts.get["sent"], counts.get["skipped"]
-
-    messages = encode_messages(records, now)
     if skipped:
-        for record in filter_here(messages, ~fits).select(*FILE_ORDER, size).take(_NAMED_IN_LOG):
-            log.error("Skipped %s record %d: %d bytes are too many for the topic", *record)
+        too_large = filter_here(messages, ~fits)
+        too_large = too_large.select(*FILE_ORDER, size.alias("bytes"), "msg_key", "msg_value")
+        too_large.write.mode("append").parquet(unsent)
+        first = "{source_file} record {row_no}".format(**counts.get)
+        log.error("%d records, from %s on, are too large; see %s", skipped, first, unsent)
+        messages = filter_here(messages, fits)
     log.info("Sent %d messages and skipped %d", sent, skipped)
-    return Published(filter_here(messages, fits) if skipped else messages, files, sent, skipped)
+    return Published(messages.drop("position", "sent_micros"), files, sent, skipped)
 
 
 def publish_csv_messages(
@@ -67,3 +83,17 @@ def publish_csv_messages(
     topic = FolderTopic(target or scratch_folder(spark, "topic"))
     messages = publish(spark, CsvArchive.in_folder(data_dir), topic).messages
     return messages.withColumn("msg_key", F.when(~F.col("clock_key"), F.col("msg_key")))
+
+
+def publish_in_file_order(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the archived CSV exports, read the topic back and number it in message order."""
+    topic = FolderTopic(target or scratch_folder(spark, "topic"))
+    publish(spark, CsvArchive.in_folder(data_dir), topic)
+    keys = f"{SOURCE_FILE_KEY} string, id string, sale_total_price string, {SENT_AT_KEY} double"
+    names = "source_file, id, sale_total_price, sent_at"
+    values = f"inline(array(from_json(msg_value, '{keys}'))) AS ({names})"
+    received = materialize(topic.read(spark).selectExpr(values, "msg_key", *MESSAGE_ORDER))
+    numbered = look_back(received, [], list(MESSAGE_ORDER), earlier=rows_before())
+    return numbered.selectExpr("earlier + 1 AS send_no", *received.columns)

@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import tally
 from tillstar.operators.numbering import number_rows
-from tillstar.operators.records import is_quarantined, is_written, type_records, violations
+from tillstar.operators.records import (
+    DATE_FIELDS,
+    is_quarantined,
+    is_unreadable,
+    is_written,
+    type_records,
+    violations,
+)
 from tillstar.operators.upsert import provenance
 from tillstar.schema import FACT_TABLE, PRODUCT
-from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE, REFUSALS
+from tillstar.sources.warehouse import Warehouse, save
 
 log = logging.getLogger(__name__)
 
 
+class ConstraintError(ValueError):
+    """Records break constraints of the star, and the run was asked to be strict."""
+
+    def __init__(self, violations: Mapping[str, int]):
+        super().__init__(f"records that break a constraint: {violations}")
+        self.violations = violations
+
+
 @dataclass(frozen=True)
 class LoadCounts:
     """What became of the records of one load, counting only the tables that it wrote."""
@@ -29,6 +44,13 @@ class LoadCounts:
     facts: int = 0
     quarantined_facts: int = 0
     quarantined_products: int = 0
+    unreadable_dates: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def quarantined(self) -> dict[str, int]:
+        """The tables that quarantined any records, and how many."""
+        counts = {FACT_TABLE: self.quarantined_facts, PRODUCT.table: self.quarantined_products}
+        return {table: count for table, count in counts.items() if count}
 
 
 @dataclass(frozen=True)
@@ -48,9 +70,15 @@ class StagedRecords:
             warehouse.append(DEAD_LETTERS, dead_letters(self.records))
 
     def save_quarantined(self, warehouse: Warehouse) -> None:
-        if self.counts.quarantined_facts or self.counts.quarantined_products:
+        if self.counts.quarantined:
             warehouse.append(QUARANTINE, broken_rules(self.records))
 
+    def refuse_if_quarantined(self, warehouse: Warehouse) -> None:
+        """Fail on any broken rule, after committing these rules and none of the pending changes."""
+        if self.counts.quarantined:
+            save(broken_rules(self.records), REFUSALS, warehouse.root)
+            raise ConstraintError(self.counts.quarantined)
+
 
 def stage_records(cells: DataFrame, tables: Collection[str], first_id: int = 1) -> StagedRecords:
     """Type text cells for the star `tables`, and write the records to scratch."""
@@ -60,10 +88,15 @@ def stage_records(cells: DataFrame, tables: Collection[str], first_id: int = 1)
         counted.update(facts=is_written(FACT_TABLE), quarantined_facts=is_quarantined(FACT_TABLE))
     if PRODUCT.table in tables:
         counted.update(quarantined_products=is_quarantined(PRODUCT.table))
+    dates = [name for name in DATE_FIELDS if name in records.columns]
+    counted.update({name: is_unreadable(name) for name in dates})
     measures = {name: tally(F.expr(condition)) for name, condition in counted.items()}
     staged = number_rows(records, "record_no", first_id, **measures)
-    counts = LoadCounts(**staged.measures)
+    unreadable = {name: staged.measures.pop(name) for name in dates}
+    counts = LoadCounts(**staged.measures, unreadable_dates=unreadable)
     log.info("Staged %s", counts)
+    if any(unreadable.values()):
+        log.warning("Unreadable dates that became null: %s", unreadable)
     return StagedRecords(staged.rows, staged.next_number, counts)
 
 

@@ -24,7 +24,14 @@ from tillstar.schema import (
 )
 from tillstar.scratch import scratch_scope
 from tillstar.session import concurrently
-from tillstar.sources.tables import DEAD_LETTERS, FACTS, QUARANTINE, STAR_TABLES, star_paths
+from tillstar.sources.tables import (
+    DEAD_LETTERS,
+    FACTS,
+    LOADED_RECORDS,
+    QUARANTINE,
+    STAR_TABLES,
+    star_paths,
+)
 from tillstar.sources.warehouse import Table, Warehouse, open_target
 
 _WITH_SURROGATES = (FACT_TABLE, *(dimension.table for dimension in NAMED_DIMENSIONS))
@@ -50,6 +57,12 @@ class Star:
     def next_id(self, value: int) -> None:
         self.warehouse.properties["next_id"] = value
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether nothing has been written to or adopted by any of the six tables."""
+        tables = STAR_TABLES.values()
+        return not any(table in self.warehouse and self.warehouse.paths(table) for table in tables)
+
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read(STAR_TABLES[name]).selectExpr(*STAR_COLUMNS[name])
 
@@ -62,23 +75,27 @@ class Star:
 
     def create(self) -> None:
         """Drop any earlier star, with its record of what was loaded, and start an empty one."""
-        self.warehouse.create(*STAR_TABLES.values(), DEAD_LETTERS, QUARANTINE)
+        self.warehouse.create(*STAR_TABLES.values(), DEAD_LETTERS, QUARANTINE, LOADED_RECORDS)
         self.warehouse.properties.clear()
 
     def start_from(self, data_dir: str) -> None:
         """Adopt those of the tables stored in `data_dir` that the warehouse lacks."""
         warehouse = self.warehouse
-        warehouse.create(*[table for table in (DEAD_LETTERS, QUARANTINE) if table not in warehouse])
+        warehouse.ensure(DEAD_LETTERS, QUARANTINE)
         for name, paths in star_paths(self.spark, data_dir).items():
             if STAR_TABLES[name] not in warehouse:
                 warehouse.adopt(STAR_TABLES[name], paths)
-                self._with_foreign_ids.append(name)
+                self.note_foreign_ids([name])
 
     def restore(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace any earlier star by a copy of these six tables, which later loads build on."""
         self.create()
         self.warehouse.replace_all({Table(n, STAR_COLUMNS[n]): rows for n, rows in tables.items()})
-        self._with_foreign_ids.extend(tables)
+        self.note_foreign_ids(tables)
+
+    def note_foreign_ids(self, tables: Collection[str]) -> None:
+        """Have the next load stay above the ids of these tables, which the star did not issue."""
+        self._with_foreign_ids.extend(sorted({*tables} - {*self._with_foreign_ids}))
 
     def first_new_id(self, tables: Collection[str]) -> int:
         """Raise `next_id` above the surrogate ids that `tables` came with, and return it."""
@@ -96,17 +113,28 @@ class Star:
         *,
         rewrite_dimensions: bool = False,
         keep_dropped: bool = True,
+        supersede: bool = False,
+        strict: bool = False,
     ) -> LoadCounts:
         """Offer records, given as text cells, to each of `tables`, and keep the rejects.
 
         By default only the changed dimension rows are written and readers fold them in. Of the
         star, a load then reads just the store and supplier names and ids. `rewrite_dimensions`
         writes each dimension whole instead, which suits rare, large loads.
+
+        With `supersede`, which also rewrites them, the records count as newer than all stored rows
+        whatever their times. With `strict`, a record that a table would quarantine raises
+        `ConstraintError` before any table is written.
         """
         with scratch_scope():
             staged = stage_records(cells, tables, self.first_new_id(tables))
+            if strict:
+                staged.refuse_if_quarantined(self.warehouse)
+            upsert = self._append_changes
+            if rewrite_dimensions or supersede:
+                upsert = partial(self._rewrite, supersede=supersede)
             upserts = {
-                dimension: partial(self._upsert, dimension, staged.records, rewrite_dimensions)
+                dimension: partial(upsert, dimension, staged.records)
                 for dimension in DIMENSIONS
                 if dimension.table in tables
             }
@@ -140,13 +168,16 @@ class Star:
         """The tables that came from elsewhere and whose highest id has not been looked up yet."""
         return self.warehouse.properties.setdefault("foreign_ids", [])
 
-    def _upsert(self, dimension: Dimension, records: DataFrame, rewrite: bool) -> None:
-        table, offered = STAR_TABLES[dimension.table], offered_rows(records, dimension)
-        if rewrite:
-            stored = self.warehouse.read(table)
-            self.warehouse.replace(table, fold(stored.unionByName(offered), dimension))
-        else:
-            self.warehouse.append(table, fold(offered, dimension))
+    def _append_changes(self, dimension: Dimension, records: DataFrame) -> None:
+        changes = fold(offered_rows(records, dimension), dimension)
+        self.warehouse.append(STAR_TABLES[dimension.table], changes)
+
+    def _rewrite(self, dimension: Dimension, records: DataFrame, supersede: bool) -> None:
+        table = STAR_TABLES[dimension.table]
+        # A row without a position is older than any record.
+        stored = self.table(dimension.table) if supersede else self.warehouse.read(table)
+        rows = offered_rows(records, dimension).unionByName(stored, allowMissingColumns=True)
+        self.warehouse.replace(table, fold(rows, dimension))
 
     def _append_facts(self, records: DataFrame) -> None:
         sales = valid_sales(records, "record_no AS sale_id", *NAME_FIELDS)

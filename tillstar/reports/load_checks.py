@@ -22,7 +22,7 @@ from tillstar.schema import (
 )
 from tillstar.sources.tables import read_star, read_tables
 
-_CONTROL_VALUES = {
+CONTROL_VALUES = {
     CUSTOMER.table: "age",
     SELLER.table: "length(country)",
     PRODUCT.table: "price",
@@ -53,7 +53,7 @@ def control_totals(star: Mapping[str, DataFrame]) -> DataFrame:
         id_counts(star[name], PRIMARY_KEYS[name], control_total=F.expr(value)).selectExpr(
             f"'{name}' AS table_name", "*"
         )
-        for name, value in _CONTROL_VALUES.items()
+        for name, value in CONTROL_VALUES.items()
     )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,6 +20,13 @@ STARTUP_SETTINGS = {
     # Recording the call site of every column makes building a 49-field plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# No message is too late, so streaming state is never evicted and must live off the heap.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,11 +34,7 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Messages compress tenfold and are costly to parse, so even a small batch is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # No message is too late, so streaming state is never evicted and must live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **OFF_HEAP_STATE,
 }
 
 
@@ -46,6 +50,22 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of the block. A stream started there keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -12,10 +12,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_syntax import count_quotes, split_cells, split_records
+from tillstar.functions.csv_syntax import ends_inside_quotes, split_cells, split_records
 from tillstar.operators.frames import union_all
 from tillstar.operators.lookup import lookup
 from tillstar.schema import RAW_COLUMNS, ddl
@@ -38,10 +38,12 @@ class CsvFolder:
     batch_files: int | None = None
     whole_file_bytes: int = 64 * 2**20
 
+    def count(self, spark: SparkSession) -> int:
+        return len(self._listed(spark))
+
     def names(self, spark: SparkSession) -> DataFrame:
         """One row per file. Scans skip empty files, so this comes from Spark's file listing."""
-        paths = spark.read.text(self.path, pathGlobFilter=self.pattern).inputFiles()
-        names = [(unquote(posixpath.basename(path)),) for path in paths]
+        names = [(unquote(posixpath.basename(path)),) for path in self._listed(spark)]
         return spark.createDataFrame(names, "source_file string")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -50,6 +52,9 @@ class CsvFolder:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._pieces(lambda: spark.readStream.options(**batch_limit(self.batch_files)))
 
+    def _listed(self, spark: SparkSession) -> list[str]:
+        return spark.read.text(self.path, pathGlobFilter=self.pattern).inputFiles()
+
     def _pieces(self, new_reader: Callable) -> DataFrame:
         def scan(size: str, block: str, **options: object) -> DataFrame:
             text = new_reader().text(self.path, pathGlobFilter=self.pattern, **options)
@@ -75,6 +80,9 @@ class CsvArchive:
     def in_folder(cls, data_dir: str, pattern: str = EXPORT_PATTERN) -> CsvArchive:
         return cls(table_path(data_dir, "export_files"), pattern)
 
+    def count(self, spark: SparkSession) -> int:
+        return self.names(spark).count()
+
     def names(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).select("source_file")
 
@@ -135,45 +143,40 @@ def _records_of_files(files: DataFrame) -> DataFrame:
 def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of large files into records, with every block of a file in its own task.
 
-    In well-formed CSV a line starts a record if an even number of quotes precedes it. A block
-    cannot know whether it begins inside quotes, so it counts its record starts for both cases.
-    One summary row per block then settles which case holds and how many records came before.
+    A line starts a record unless it begins inside quotes. A block cannot know whether it does so
+    itself, so it follows its lines and counts their record starts for both cases. One summary row
+    per block then settles which case holds and how many records came before.
     """
     in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
-    filled = F.col("text") != ""
+    text, filled = F.col("text"), F.col("text") != ""
+    lines = lines.withColumns(
+        {
+            "line_no": F.monotonically_increasing_id(),
+            "ends": F.array(*[ends_inside_quotes(text, c).cast("int") for c in (False, True)]),
+            "text": F.regexp_replace(text, r"\r\z", ""),
+        }
+    )
+    starts_so_far = [F.count_if(filled & (F.col("before")[case] == 0)) for case in (0, 1)]
     counted = materialize(
-        lines.withColumns(
-            {
-                "line_no": F.monotonically_increasing_id(),
-                "quotes": count_quotes(F.col("text")),
-                "text": F.regexp_replace("text", r"\r\z", ""),
-            }
-        )
-        .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-        .withColumn(
-            "starts",
-            F.array(*[F.count_if(filled & (F.col("parity") == p)).over(in_block) for p in (0, 1)]),
+        _chained(lines, in_block).withColumn(
+            "starts", F.array(*[count.over(in_block) for count in starts_so_far])
         )
     )
-    earlier_blocks = (
-        Window.partitionBy("source_file")
-        .orderBy("block")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    summaries = counted.groupBy("source_file", "block").agg(
+        F.max_by("after", "line_no").alias("ends"), F.max("starts").alias("starts")
     )
     starts = F.col("starts")[F.col("begins_quoted")]
     blocks = (
-        counted.groupBy("source_file", "block")
-        .agg(F.sum("quotes").alias("quotes"), F.max("starts").alias("starts"))
-        .withColumn(
-            "begins_quoted", (F.zeroifnull(F.sum("quotes").over(earlier_blocks)) % 2).cast("int")
-        )
-        .withColumn("records_before", F.zeroifnull(F.sum(starts).over(earlier_blocks)))
-        .drop("quotes", "starts")
+        _chained(summaries, in_file)
+        .withColumn("begins_quoted", F.col("before")[0])
+        .withColumn("records_before", F.sum(starts).over(in_file) - starts)
+        .select("source_file", "block", "begins_quoted", "records_before")
     )
     ordered_lines = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))
     records = materialize(
         counted.join(blocks, ["source_file", "block"])
-        .where(filled | (F.col("parity") != F.col("begins_quoted")))
+        .where(filled | (F.col("before")[F.col("begins_quoted")] == 1))
         .groupBy("source_file", (F.col("records_before") + starts - 1).alias("row_no"))
         .agg(F.array_join(ordered_lines["text"], "\n").alias("record"))
     )
@@ -181,3 +184,21 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         "source_file", split_cells(F.col("record")).alias("field_names")
     )
     return lookup(records, {"source_file": headers}, "inner")
+
+
+def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the quote states `before` and `after` each step, for both states at the window's start.
+
+    `ends` holds the state, 0 or 1, in which a step ends if it begins in either. So a step keeps,
+    flips or fixes the state, and the state after it is the last fixed one plus the flips since.
+    """
+    from_outside, from_inside = F.col("ends")[0], F.col("ends")[1]
+    steps = steps.withColumn("flips", F.count_if(from_outside > from_inside).over(window))
+    fixed = F.when(from_outside == from_inside, from_outside + F.col("flips"))
+
+    def after(start: int) -> Column:
+        base = F.coalesce(F.last(fixed, ignorenulls=True).over(window), F.lit(start))
+        return ((base + F.col("flips")) % 2).cast("int")
+
+    steps = steps.withColumn("after", F.array(after(0), after(1))).drop("flips", "ends")
+    return steps.withColumn("before", F.coalesce(F.lag("after").over(window), F.lit([0, 1])))

@@ -45,6 +45,16 @@ DEAD_LETTERS = Table(
     },
 )
 QUARANTINE = Table("quarantine", {**PROVENANCE, **VIOLATION_COLUMNS})
+REFUSALS = Table("refusals", QUARANTINE.columns)
+"""The broken rules for which a strict load was last refused."""
+
+LOADED_RECORDS = Table(
+    "loaded_records",
+    {"consumer": "string", "source": "string", "word": "bigint", "bits": "bigint"},
+    sort_by=("word",),
+)
+"""The messages and CSV records that batch loads have offered each table, as bitmaps."""
+
 FILE_SALES = Table(
     "file_sales",
     {

@@ -8,20 +8,29 @@ from __future__ import annotations
 
 import json
 import math
+import posixpath
+import time
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import ClassVar
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.numbering import index_in_task
-from tillstar.schema import MESSAGE_COLUMNS, ddl
-from tillstar.scratch import QUICK_PARQUET, scratch_folder
+from tillstar.schema import MESSAGE_COLUMNS, MESSAGE_ID, ddl
+from tillstar.scratch import QUICK_PARQUET
 from tillstar.sources import files
 from tillstar.sources.tables import stream_parquet, table_path
 
+# Kafka's own times are milliseconds that Spark cannot set, so ours travel in this header.
+_SENT_HEADER = "tillstar-sent-micros"
+_COPY_FOLDER = "topic_copy"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_KAFKA_REQUEST_BYTES = 2**20
+_KAFKA_OVERHEAD_BYTES = 256
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -41,36 +50,44 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, MESSAGE_COLUMNS, self.batch_files)
 
-    def in_batches(self, spark: SparkSession, batches: int) -> FolderTopic:
-        """The waiting messages as a topic that streams in at least this many batches, two or more.
+    @property
+    def unsent_path(self) -> str:
+        """The table of the records that were too large. Readers of the topic skip its folder."""
+        return posixpath.join(self.path, "_unsent", "records")
+
+    def in_batches(self, spark: SparkSession, batches: int, target: str) -> FolderTopic:
+        """The messages as a topic that a new load at `target` reads in at least so many batches.
 
-        A batch takes whole files, so messages in too few files are first copied into more.
+        A batch takes whole files, so messages in too few files are first copied into more. The
+        copy lies in the target, and `for_load_at` leads every later run of that load to it.
         """
-        path, messages = self.path, self.read(spark)
+        topic, messages = self, self.read(spark)
         if len(messages.inputFiles()) < batches:
-            path = f"{scratch_folder(spark, 'topic')}/messages"
-            per_file = math.ceil(messages.count() / batches)
-            messages.write.options(**QUICK_PARQUET, maxRecordsPerFile=per_file).parquet(path)
-        count = len(FolderTopic(path).read(spark).inputFiles())
+            topic = self._copied_to(spark, target, math.ceil(messages.count() / batches))
+        count = len(topic.read(spark).inputFiles())
         per_batch = min(math.ceil(count / batches), (count - 1) // (batches - 1))
-        return FolderTopic(path, batch_files=max(per_batch, 1))
+        return replace(topic, batch_files=max(per_batch, 1))
+
+    def for_load_at(self, spark: SparkSession, target: str | None) -> FolderTopic:
+        """This topic, or the copy of it that the load at `target` follows, brought up to date."""
+        has_copy = target and files.exists(spark, posixpath.join(target, _COPY_FOLDER))
+        return self._copied_to(spark, target) if has_copy else self
+
+    def next_micros(self, spark: SparkSession) -> int:
+        """The earliest sending time from now on that follows all messages of the topic."""
+        latest = self._highest(spark, f"timestampdiff(MICROSECOND, {_EPOCH}, msg_ts)")
+        return max(time.time_ns() // 1000, latest + 1)
 
     def send(self, messages: DataFrame) -> None:
-        """Append `msg_key` and `msg_value`; message order will be the order of `messages`.
+        """Append `msg_key` and `msg_value` at `sent_micros`, with `position` as the next offsets.
 
-        Each task writes one partition of the topic and continues that partition's offsets.
+        All go to partition 0. In a folder that is only a label, and every task writes its own file.
         """
-        spark = messages.sparkSession
-        files.make_folder(spark, self.path)
-        # One row per partition of the topic, so no more than an earlier send had tasks.
-        last = dict(self.read(spark).groupBy("msg_partition").max("msg_offset").collect())
-        following = [last.get(partition, -1) + 1 for partition in range(max(last, default=0) + 1)]
-        offsets = F.from_json(F.lit(json.dumps(following)), "array<bigint>")
-        first_offset = F.zeroifnull(F.get(offsets, F.spark_partition_id()))
-        messages.select(
-            F.expr(_utc("current_timestamp()")).alias("msg_ts"),
-            F.spark_partition_id().alias("msg_partition"),
-            (first_offset + index_in_task(F.monotonically_increasing_id())).alias("msg_offset"),
+        first_offset = self._highest(messages.sparkSession, "msg_offset") + 1
+        messages.selectExpr(
+            f"{_utc('sent_micros')} AS msg_ts",
+            "0 AS msg_partition",
+            f"position + {first_offset} AS msg_offset",
             "msg_key",
             "msg_value",
         ).write.options(**QUICK_PARQUET).mode("append").parquet(self.path)
@@ -79,16 +96,39 @@ class FolderTopic:
         """How many messages still wait once `query` has consumed this many."""
         return self.read(spark).count() - consumed
 
+    def _highest(self, spark: SparkSession, value: str) -> int:
+        if not files.exists(spark, self.path) or not files.size_in_bytes(spark, self.path):
+            return -1
+        return self.read(spark).selectExpr(f"coalesce(max({value}), -1)").first()[0]
+
+    def _copied_to(self, spark: SparkSession, target: str, per_file: int = 0) -> FolderTopic:
+        copy = replace(self, path=posixpath.join(target, _COPY_FOLDER))
+        files.make_folder(spark, copy.path)
+        lacking = self.read(spark).join(copy.read(spark), list(MESSAGE_ID), "left_anti")
+        if not lacking.isEmpty():
+            writer = lacking.write.options(**QUICK_PARQUET, maxRecordsPerFile=per_file)
+            writer.mode("append").parquet(copy.path)
+        return copy
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; the session needs the spark-sql-kafka connector. `options` go to it as is."""
+    """A Kafka topic; the session needs the spark-sql-kafka connector. `options` go to it as is.
+
+    Messages are sent to its first `partitions` partitions.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_messages: int = 100_000_000
-    max_message_bytes: int | None = 1_000_000
+    partitions: int = 1
+    unsent_path: ClassVar[None] = None
+
+    @property
+    def max_message_bytes(self) -> int:
+        request = int(self.options.get("kafka.max.request.size", _KAFKA_REQUEST_BYTES))
+        return request - _KAFKA_OVERHEAD_BYTES
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -96,6 +136,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             # A busy partition of the topic is read by many tasks.
             "maxRecordsPerPartition": "100000",
             **self.options,
@@ -118,9 +159,15 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(maxOffsetsPerTrigger=self.batch_messages)
         return from_kafka(reader.options(**self.read_options).load())
 
+    def for_load_at(self, spark: SparkSession, target: str | None) -> KafkaTopic:
+        return self
+
+    def next_micros(self, spark: SparkSession) -> int:
+        return time.time_ns() // 1000
+
     def send(self, messages: DataFrame) -> None:
-        """Send `msg_key` and `msg_value` at least once. Tasks send side by side, in no order."""
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        """Send `msg_key` and `msg_value` at least once, in the order of `sent_micros`."""
+        records = to_kafka(messages, self.partitions)
         records.write.format("kafka").options(**self.write_options).save()
 
     def backlog(self, spark: SparkSession, query: StreamingQuery, consumed: int) -> int | None:
@@ -135,6 +182,7 @@ Topic = FolderTopic | KafkaTopic
 def open_topic(address: str, per_batch: int | None = None) -> Topic:
     """`kafka://host:port[,host:port]/name[?option=value]` is Kafka; anything else is a folder.
 
+    The option `partitions` tells how many to send to; all others go to the connector.
     `per_batch` is the most that one batch of a stream takes: messages, or files of a folder.
     """
     url = urlsplit(address)
@@ -144,13 +192,29 @@ def open_topic(address: str, per_batch: int | None = None) -> Topic:
     if not url.netloc or not name:
         raise ValueError("a Kafka address has the form kafka://host:port/topic")
     options = dict(parse_qsl(url.query))
-    return KafkaTopic(url.netloc, name, options, per_batch or KafkaTopic.batch_messages)
+    partitions = int(options.pop("partitions", KafkaTopic.partitions))
+    return KafkaTopic(url.netloc, name, options, per_batch or KafkaTopic.batch_messages, partitions)
+
+
+def to_kafka(messages: DataFrame, partitions: int) -> DataFrame:
+    """Rows for Spark's Kafka sink. One task sends all of a partition, so its offsets keep order."""
+    spread_by = "coalesce(msg_key, string(sent_micros))"
+    header = f"named_struct('key', '{_SENT_HEADER}', 'value', binary(string(sent_micros)))"
+    return (
+        messages.withColumn("partition", F.expr(f"pmod(hash({spread_by}), {partitions})"))
+        .repartitionById(partitions, "partition")
+        .sortWithinPartitions("sent_micros")
+        .withColumn("headers", F.expr(f"array({header})"))
+        .selectExpr("msg_key AS key", "msg_value AS value", "partition", "headers")
+    )
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Rename and decode the columns of Spark's Kafka source."""
+    """Rename and decode the columns of Spark's Kafka source. A sending time of ours comes first."""
+    stamp = f"get(filter(headers, header -> header.key = '{_SENT_HEADER}'), 0).value"
+    micros = f"coalesce(try_cast(string({stamp}) AS bigint), unix_micros(timestamp))"
     return records.selectExpr(
-        f"{_utc('timestamp')} AS msg_ts",
+        f"{_utc(micros)} AS msg_ts",
         "partition AS msg_partition",
         "offset AS msg_offset",
         "make_valid_utf8(CAST(key AS string)) AS msg_key",
@@ -168,6 +232,6 @@ def offsets_behind(progress: dict) -> int:
     )
 
 
-def _utc(instant: str) -> str:
-    """An instant as a UTC timestamp without zone, whatever the session's time zone is."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+def _utc(micros: str) -> str:
+    """Epoch microseconds as a UTC timestamp without zone, whatever the session's time zone is."""
+    return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"

@@ -10,14 +10,17 @@ second one fails at its commit.
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.frames import conform, empty_frame, union_all
 from tillstar.operators.lookup import lookup
@@ -28,11 +31,14 @@ from tillstar.sources import files
 
 SMALL_FOLDER_BYTES = 2**30
 MAX_SMALL_FOLDERS = 16
-"""Frequent small appends are gathered into one folder whenever there are this many of them."""
+"""So many small folders are gathered into one, if all of them have been gathered equally often."""
 
 MAX_FOLDERS_TO_MERGE = 64
 """A table whose readers must merge its folders is compacted whenever it has this many."""
 
+MAX_KEYS_IN_FILTER = 1000
+"""So few wanted keys are handed to the Parquet scan, which skips the parts that have none."""
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -45,24 +51,30 @@ class Table:
             per key. It must give the same result when applied in stages and in any order.
             Without it, appended rows are simply kept.
         partition_by: Columns that get a subfolder per value.
+        sort_by: Columns by which gathered folders are sorted, so that scans can skip on them.
     """
 
     name: str
     columns: Columns
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 class Warehouse:
     """The newest commit under `root`, plus this object's own changes until it commits them.
 
     `properties` is a JSON-serialisable dictionary that is committed together with the tables.
+    A caller that has `seen` a version saves the listing of all commits by naming it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, seen: int = 0):
         self.spark = spark
         self.root = root
-        newest = files.last_match(spark, self._commit_path("*"))
+        while seen and files.exists(spark, self._commit_path(seen + 1)):
+            seen += 1
+        every_commit = posixpath.join(root, "commits", "*.json")
+        newest = self._commit_path(seen) if seen else files.last_match(spark, every_commit)
         commit = json.loads(files.read_text(spark, newest)) if newest else {}
         self.version: int = commit.get("version", 0)
         self.properties: dict[str, Any] = commit.get("properties", {})
@@ -72,11 +84,15 @@ class Warehouse:
         return table.name in self._tables
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those whose keys are in `matching`, picked before merging."""
+        """The table's rows, or only those whose key is in `matching`, picked before merging."""
         folders = self._folders(table)
         rows = self._scan(table, folders)
         if matching is not None and folders:
-            rows = lookup(rows, {tuple(matching.columns): matching}, "left_semi")
+            (key,), wanted = matching.columns, matching.take(MAX_KEYS_IN_FILTER + 1)
+            if len(wanted) <= MAX_KEYS_IN_FILTER:
+                rows = rows.where(F.col(key).isin([value for (value,) in wanted]))
+            else:
+                rows = lookup(rows, {key: matching}, "left_semi")
         return table.merge(rows) if table.merge and len(folders) > 1 else rows
 
     def paths(self, table: Table) -> list[str]:
@@ -88,6 +104,10 @@ class Warehouse:
         for table in tables:
             self._set_folders(table, [])
 
+    def ensure(self, *tables: Table) -> None:
+        """Create those of the tables that the warehouse lacks."""
+        self.create(*[table for table in tables if table not in self])
+
     def adopt(self, table: Table, paths: Iterable[str]) -> None:
         """Start the table from existing Parquet data, which is neither copied nor changed."""
         inside = files.absolute(self.spark, self.root) + "/"
@@ -108,9 +128,13 @@ class Warehouse:
         In a table without one, large and adopted folders are never rewritten.
         """
         folders = [*self._folders(table), self._write(table, rows)]
-        small = [f for f in folders if "bytes" in f and f["bytes"] < SMALL_FOLDER_BYTES]
-        if len(small) >= MAX_SMALL_FOLDERS:
-            folders = [*(f for f in folders if f not in small), self._gather(table, small)]
+        for level in count():
+            small = [f for f in folders if f.get("bytes", math.inf) < SMALL_FOLDER_BYTES]
+            peers = [folder for folder in small if folder.get("level", 0) == level]
+            if len(peers) < MAX_SMALL_FOLDERS:
+                break
+            gathered = {**self._gather(table, peers), "level": level + 1}
+            folders = [*(folder for folder in folders if folder not in peers), gathered]
         self._set_folders(table, folders)
         if table.merge and len(folders) >= MAX_FOLDERS_TO_MERGE:
             self.compact(table)
@@ -118,7 +142,8 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder, so that readers have nothing left to merge."""
         if len(folders := self._folders(table)) > 1:
-            self._set_folders(table, [self._gather(table, folders)])
+            level = max(folder.get("level", 0) for folder in folders) + 1
+            self._set_folders(table, [{**self._gather(table, folders), "level": level}])
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once. `notes` describe this commit and can be read as `log`."""
@@ -128,8 +153,7 @@ class Warehouse:
             "properties": self.properties,
             "tables": self._tables,
         }
-        path = self._commit_path(f"{commit['version']:012d}")
-        files.publish_text(self.spark, path, json.dumps(commit))
+        files.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(commit))
         self.version += 1
 
     def log(self, notes: Columns) -> DataFrame:
@@ -153,8 +177,8 @@ class Warehouse:
             and int(version) <= self.version
         ]
 
-    def _commit_path(self, name: str) -> str:
-        return posixpath.join(self.root, "commits", f"{name}.json")
+    def _commit_path(self, version: int) -> str:
+        return posixpath.join(self.root, "commits", f"{version:012d}.json")
 
     def _folders(self, table: Table) -> list[dict]:
         if table not in self:
@@ -178,7 +202,10 @@ class Warehouse:
 
     def _gather(self, table: Table, folders: list[dict]) -> dict:
         rows = self._scan(table, folders)
-        return self._write(table, table.merge(rows) if table.merge else rows.hint("rebalance"))
+        rows = table.merge(rows) if table.merge else rows
+        if table.sort_by:
+            return self._write(table, rows.orderBy(*table.sort_by))
+        return self._write(table, rows if table.merge else rows.hint("rebalance"))
 
     def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
         if not folders:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +25,7 @@ from tillstar.schema import (
     ddl,
 )
 from tillstar.scratch import materialize, scratch_folder
-from tillstar.session import concurrently
+from tillstar.session import OFF_HEAP_STATE, concurrently, with_settings
 from tillstar.sources.exports import CsvArchive, csv_records
 from tillstar.sources.tables import DEAD_LETTERS, FILE_SALES, QUARANTINE, read_tables
 from tillstar.sources.topics import FolderTopic
@@ -143,23 +141,24 @@ def stream_enrich_sales(spark: SparkSession, data_dir: str, target: str | None =
     return EnrichedSales(data_dir).run_on_messages(spark, data_dir, target)
 
 
+_COPY_LANES = 1024
+
+
 def without_copies(messages: DataFrame) -> DataFrame:
     """Keep one of the messages with equal key and value, adding `value_sha256`; skip null values.
 
     Spark's state holds just the key and the digest, for good, since a copy may come any time.
-    A stream's deduplication has no map-side step, so each task first drops the copies within its
-    own Arrow batches. That keeps a flood of one message from landing on one task.
+    A stream's deduplication has no map-side step, so copies are first dropped within lanes. That
+    keeps a flood of one message from landing on one task.
     """
     identity = ["msg_key", "value_sha256"]
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
-
-    digested = messages.where("msg_value IS NOT NULL").withColumn(
-        "value_sha256", F.sha2("msg_value", 256)
+    digested = messages.where("msg_value IS NOT NULL").withColumns(
+        {
+            "value_sha256": F.sha2("msg_value", 256),
+            "lane": F.pmod(F.xxhash64(*MESSAGE_ID), F.lit(_COPY_LANES)),
+        }
     )
-    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(identity)
+    return digested.dropDuplicates([*identity, "lane"]).drop("lane").dropDuplicates(identity)
 
 
 def forward_without_copies(
@@ -167,7 +166,8 @@ def forward_without_copies(
 ) -> StreamingQuery:
     """Start writing the deduplicated stream to `target`, which is itself a topic folder."""
     writer = without_copies(messages).writeStream.format("parquet").option("path", target)
-    return launch(writer, progress or posixpath.join(target, "_progress"), interval)
+    with with_settings(messages.sparkSession, OFF_HEAP_STATE):
+        return launch(writer, progress or posixpath.join(target, "_progress"), interval)
 
 
 def stream_dedupe_messages(

@@ -132,6 +132,7 @@ CUSTOMER_ACCOUNTS = Table(
         "revenue": MONEY,
     },
     merge=_merge_accounts,
+    sort_by=("customer_id",),
 )
 """Each customer id's totals. `home` is null until the customer is known; `seen` if only stored."""
 

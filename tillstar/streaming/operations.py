@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillstar.plans.star import Star
 from tillstar.reports.load_checks import control_totals
 from tillstar.scratch import scratch_folder
 from tillstar.sources.topics import FolderTopic, Topic
-from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.job import current_stream_id
+from tillstar.sources.warehouse import Warehouse, open_target
+from tillstar.streaming.job import current_stream_id, has_progress
 from tillstar.streaming.star_load import StarLoad
 
 log = logging.getLogger(__name__)
@@ -30,19 +32,20 @@ _BATCH_NOTES = {
     "facts": "bigint",
     "quarantined_facts": "bigint",
     "quarantined_products": "bigint",
+    "unreadable_dates": "map<string, bigint>",
 }
 
 
 class MonitoredStarLoad(StarLoad):
     """The star load, also noting after each batch how many messages still wait on its topic."""
 
-    def __init__(self, spark: SparkSession, topic: Topic, start_from: str | None = None):
-        super().__init__(start_from)
+    def __init__(self, spark: SparkSession, topic: Topic, **options: Any):
+        super().__init__(**options)
         self.topic = topic
         # Batches run in a copy of the session, which does not know the running query.
         self.streams = spark.streams
 
-    def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, int | None]:
+    def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, Any]:
         figures = super().apply(warehouse, batch)
         stream_id = current_stream_id(warehouse.spark)
         consumed = warehouse.properties.setdefault("consumed", {})
@@ -69,6 +72,7 @@ def load_history(warehouse: Warehouse) -> DataFrame:
             "dropped",
             "quarantined_facts",
             "quarantined_products",
+            "aggregate(map_values(unreadable_dates), 0L, (a, b) -> a + b) AS unreadable_dates",
             "facts",
             "backlog",
             "write_seconds",
@@ -79,11 +83,19 @@ def load_history(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the messages in several batches and report each one's backlog, speed and retries."""
-    topic = FolderTopic.in_folder(data_dir).in_batches(spark, _LEAST_BATCHES)
-    progress = scratch_folder(spark, "progress")
-    warehouse = MonitoredStarLoad(spark, topic).drain(topic.read_stream(spark), target, progress)
-    return load_history(warehouse).orderBy("started_at")
+    """Report each batch of the star load at `target`: its backlog, speed, delay and retries.
+
+    This only reads the commits of the load, which may be running. Where it noted no backlog, that
+    is counted against the messages now in the data folder. Only if the target holds nothing yet is
+    the ordinary load of these messages run there first.
+    """
+    topic, warehouse = FolderTopic.in_folder(data_dir), open_target(spark, target)
+    if not warehouse.version:
+        warehouse = StarLoad().drain(topic.read_stream(spark), warehouse.root)
+    consumed = F.sum("messages").over(Window.partitionBy("stream_id").orderBy("batch_id"))
+    waiting = F.greatest(topic.read(spark).count() - consumed, F.lit(0))
+    history = load_history(warehouse).withColumn("backlog", F.coalesce("backlog", waiting))
+    return history.orderBy("started_at")
 
 
 class PlannedStop(RuntimeError):
@@ -116,8 +128,14 @@ def restart_drill(spark: SparkSession, topic: Topic, target: str, progress: str)
 
 
 def stream_star_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run the restart drill on the messages and return the control totals of the written star."""
-    topic = FolderTopic.in_folder(data_dir).in_batches(spark, _LEAST_BATCHES)
+    """Run the restart drill on the messages and return the control totals of the written star.
+
+    Progress stays in the target, where any later run of the star load resumes from it.
+    """
     target = target or scratch_folder(spark, "target")
-    star = restart_drill(spark, topic, target, scratch_folder(spark, "progress"))
-    return control_totals(star.tables())
+    topic, progress = FolderTopic.in_folder(data_dir), StarLoad.progress_in(target)
+    if has_progress(spark, progress):
+        topic = topic.for_load_at(spark, target)
+    elif Star(Warehouse(spark, target)).is_empty:
+        topic = topic.in_batches(spark, _LEAST_BATCHES, target)
+    return control_totals(restart_drill(spark, topic, target, progress).tables())

@@ -2,7 +2,7 @@
 
 Their tables are ledgers: a batch appends the rows it withdraws with weight -1 and the rows it adds
 with weight +1, and the table is what does not cancel out. A batch revisits only the keys it names,
-from its own earliest time on, so history that it cannot affect is skipped at the Parquet scan.
+each from its own earliest time on. The tables are sorted by key, so scans can skip the others.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import is_given, money_sum
+from tillstar.functions.measures import is_given, money_sum, tally
 from tillstar.operators.frames import conform, filter_here
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordered import look_back, previous
@@ -28,7 +28,7 @@ def ledger(name: str, columns: Columns) -> Table:
     def cancel_out(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*columns).agg(F.sum("weight").alias("weight")).where("weight != 0")
 
-    return Table(name, {**columns, "weight": "int"}, merge=cancel_out)
+    return Table(name, {**columns, "weight": "int"}, merge=cancel_out, sort_by=tuple(columns)[:2])
 
 
 def correct(warehouse: Warehouse, table: Table, withdrawn: DataFrame, added: DataFrame) -> None:
@@ -45,41 +45,64 @@ def _with_earliest(rows: DataFrame, time: str) -> tuple[DataFrame, Column]:
 
 
 _PRICE = PRODUCT.columns["price"]
-PRICES_SEEN = Table("prices_seen", {"product_id": "bigint", **MESSAGE_ORDER, "new_price": _PRICE})
+_PRICE_COLUMNS = {"product_id": "bigint", **MESSAGE_ORDER, "new_price": _PRICE}
+
+
+def _latest_prices(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*MESSAGE_ORDER, "new_price")).alias("latest")
+    return rows.groupBy("product_id").agg(latest).select("product_id", "latest.*")
+
+
+PRICES_SEEN = Table("prices_seen", _PRICE_COLUMNS, sort_by=("product_id", "msg_ts"))
+LATEST_PRICES = Table("latest_prices", _PRICE_COLUMNS, _latest_prices, sort_by=("product_id",))
 PRICE_STEPS = ledger("price_steps", {**PRICES_SEEN.columns, "old_price": _PRICE})
 """Every change of a product's price, and its first price with a null `old_price`."""
 
 
 class PriceChanges(StreamJob):
-    """Keeps the changes of each product's price in message order, correcting earlier ones."""
+    """Keeps the changes of each product's price in message order, correcting earlier ones.
 
-    tables = (PRICES_SEEN, PRICE_STEPS)
+    A product whose messages arrive in order needs only its latest price. Its history is read only
+    when one of them is late.
+    """
+
+    tables = (PRICES_SEEN, LATEST_PRICES, PRICE_STEPS)
 
-    def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
+    def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, int]:
         offers = sent_rows(batch, PRODUCT)
         sent = offers.selectExpr("product_id", *MESSAGE_ORDER, "price AS new_price")
         sent, earliest = _with_earliest(sent, "msg_ts")
-        products, is_open = sent.select("product_id").distinct(), F.col("msg_ts") >= earliest
-        steps = warehouse.read(PRICE_STEPS, matching=products)
-        # The last step before the batch stands in for all of a product's earlier records.
-        opening_prices = (
-            steps.where(~is_open)
-            .groupBy("product_id")
-            .agg(F.max(F.struct(*MESSAGE_ORDER, "new_price")).alias("step"))
-            .select("product_id", "step.*")
-        )
-        overtaken = warehouse.read(PRICES_SEEN, matching=products).where(is_open)
+        firsts = sent.groupBy("product_id").agg(F.min("msg_ts").alias("since"))
+        latest = warehouse.read(LATEST_PRICES, matching=firsts.select("product_id"))
+        is_open = F.col("msg_ts") >= F.col("since")
+        known = latest.join(firsts, "product_id")
+        known, counts = materialize_measured(known, reopened=tally(is_open))
+        late = known.where(is_open).select("product_id", "since")
+
+        def history(table: Table) -> DataFrame:
+            rows = warehouse.read(table, matching=late.select("product_id"))
+            return lookup(rows, {"product_id": late}, "inner")
+
+        steps = history(PRICE_STEPS)
+        # The last price before the batch stands in for all of a product's earlier records.
+        in_order = known.where(~is_open).drop("since")
+        opening = _latest_prices(steps.where(~is_open)).unionByName(in_order)
+        recent = history(PRICES_SEEN).where(F.col("msg_ts") >= earliest)
+        overtaken = recent.where(is_open).drop("since")
+        revisited = overtaken.unionByName(sent).withColumn("is_open", F.lit(True))
         revised = look_back(
-            opening_prices.unionByName(overtaken).unionByName(sent),
+            revisited.unionByName(opening, allowMissingColumns=True),
             ["product_id"],
             list(MESSAGE_ORDER),
             old_price=previous(F.col("new_price")),
-        ).where(is_open & F.expr("old_price IS DISTINCT FROM new_price"))
+        ).where("is_open AND old_price IS DISTINCT FROM new_price")
         writes = [
             partial(warehouse.append, PRICES_SEEN, sent),
+            partial(warehouse.append, LATEST_PRICES, _latest_prices(sent)),
             partial(correct, warehouse, PRICE_STEPS, steps.where(is_open), revised),
         ]
         concurrently(warehouse.spark, writes)
+        return counts
 
     def result(self, warehouse: Warehouse) -> DataFrame:
         changes = warehouse.read(PRICE_STEPS).where("old_price IS NOT NULL")
@@ -112,7 +135,9 @@ SESSIONS = ledger(
     },
 )
 SESSION_PRODUCTS = Table(
-    "session_products", {"customer_id": "bigint", "slot": "bigint", "product_id": "bigint"}
+    "session_products",
+    {"customer_id": "bigint", "slot": "bigint", "product_id": "bigint"},
+    sort_by=("customer_id", "slot"),
 )
 """For each product of a session, a slot in which it was bought. Sessions only grow and merge, so
 the row stays true of whichever session comes to hold that slot."""
@@ -128,7 +153,7 @@ class CustomerSessions(StreamJob):
 
     tables = (SESSIONS, SESSION_PRODUCTS)
 
-    def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
+    def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, int]:
         sales = filter_here(sent_sales(batch, "msg_ts"), is_given("customer_id"))
         bought = sales.selectExpr(
             "customer_id",
@@ -140,9 +165,17 @@ class CustomerSessions(StreamJob):
             "total_price AS revenue",
         )
         bought, earliest = _with_earliest(bought, "session_start")
-        customers = bought.select("customer_id").distinct()
-        reopened = warehouse.read(SESSIONS, matching=customers).where(
-            F.col("session_end") >= earliest - F.expr(_GAP)
+        reaches = bought.groupBy("customer_id").agg(
+            F.expr(f"min(session_start) - {_GAP} AS since"),
+            F.expr(f"max(session_end) + {_GAP} AS until"),
+        )
+        customers = reaches.select("customer_id")
+        reopened, figures = materialize_measured(
+            warehouse.read(SESSIONS, matching=customers)
+            .where(F.col("session_end") >= earliest - F.expr(_GAP))
+            .join(reaches, "customer_id")
+            .where("session_end >= since AND session_start <= until"),
+            reopened=F.count("*"),
         )
         spans = _join_up(bought, "slot").unionByName(reopened.select(*_SPAN))
         sessions, measured = materialize_measured(
@@ -153,7 +186,8 @@ class CustomerSessions(StreamJob):
             *_SESSION,
             f"explode(sequence({_slot('session_start')}, {_slot('session_end')})) AS slot",
         )
-        noted = warehouse.read(SESSION_PRODUCTS).where(F.col("slot") >= measured["first_slot"])
+        noted = warehouse.read(SESSION_PRODUCTS, matching=customers)
+        noted = noted.where(F.col("slot") >= measured["first_slot"])
         sightings = (
             bought.where("product_id != 0")
             .selectExpr(*SESSION_PRODUCTS.columns, "true AS is_new")
@@ -172,6 +206,7 @@ class CustomerSessions(StreamJob):
             partial(correct, warehouse, SESSIONS, reopened, counted),
         ]
         concurrently(warehouse.spark, writes)
+        return figures
 
     def result(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(SESSIONS).drop("weight")

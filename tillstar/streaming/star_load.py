@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.parsing import parse_messages
 from tillstar.plans.star import Star
 from tillstar.reports.load_checks import described_facts
+from tillstar.sources.topics import FolderTopic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.job import StreamJob
 
@@ -16,24 +20,40 @@ class StarLoad(StreamJob):
 
     There is no watermark and no Spark state. Each dimension row remembers the position of the
     record it came from, so a message may arrive any time and still takes its place in the order.
+
+    A first run refuses a target that holds a star already, unless it is told to start from that
+    or to `replace` it. With `strict`, a broken constraint ends the stream before its batch shows.
     """
 
-    def __init__(self, start_from: str | None = None):
+    def __init__(self, start_from: str | None = None, replace: bool = False, strict: bool = False):
         self.start_from = start_from
+        self.replace = replace
+        self.strict = strict
+
+    @classmethod
+    def progress_in(cls, target: str) -> str:
+        """Every variant of the star load resumes where any other stopped."""
+        return posixpath.join(target, "progress", StarLoad.__name__)
 
     def prepare(self, warehouse: Warehouse) -> None:
+        star = Star(warehouse)
         if self.start_from:
-            Star(warehouse).start_from(self.start_from)
+            star.start_from(self.start_from)
+        elif self.replace or star.is_empty:
+            star.create()
         else:
-            Star(warehouse).create()
+            raise FileExistsError(f"{warehouse.root} holds a star; start from it or replace it")
 
-    def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, int | None]:
-        return dict(vars(Star(warehouse).load(parse_messages(batch))))
+    def apply(self, warehouse: Warehouse, batch: DataFrame) -> dict[str, Any]:
+        return dict(vars(Star(warehouse).load(parse_messages(batch), strict=self.strict)))
 
     def result(self, warehouse: Warehouse) -> DataFrame:
         return described_facts(Star(warehouse).tables())
 
 
-def stream_star_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Stream the messages into an empty star and return its facts, described."""
-    return StarLoad().run_on_messages(spark, data_dir, target)
+    job, topic = StarLoad(strict=strict), FolderTopic.in_folder(data_dir).for_load_at(spark, target)
+    return job.result(job.drain(topic.read_stream(spark), target))
