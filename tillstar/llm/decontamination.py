@@ -7,7 +7,6 @@ one pass without a shuffle, and the longest match at each word tells whether a w
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -35,7 +34,7 @@ def decontaminate(
     benchmark: DataFrame,
     window: int = 10,
     coverage: float = 1.0,
-    shard_bytes: int = 2**20,
+    shard_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """Cut every match with an item (`item_id`, `text`) that reaches a length or coverage limit.
 
@@ -78,11 +77,18 @@ def decontaminate(
 
 @dataclass(frozen=True)
 class _Matcher:
-    """An automaton of items, and the items that have each window, by its length and state."""
+    """An automaton of items, and their windows.
+
+    Attributes:
+        windows: Each window as `width << 32 | state`, ascending, once for each item that has it.
+        holders: The id of that item.
+    """
 
     vocabulary: pa.Array
     automaton: SuffixAutomaton
-    windows: dict[int, dict[int, set[str | None]]]
+    widths: list[int]
+    windows: np.ndarray
+    holders: np.ndarray
 
     @classmethod
     def of(cls, ids: Sequence[str | None], texts: Sequence[bytes], window: int, coverage: float):
@@ -93,11 +99,10 @@ class _Matcher:
         items = owners(words.bounds)
         widths = np.clip(np.ceil(words.counts * coverage - 1e-9), 1, window).astype(int)[items]
         ends = lengths >= widths
-        states = automaton.suffix_states(states[ends], widths[ends])
-        windows: dict[int, dict[int, set[str | None]]] = defaultdict(dict)
-        for item, width, state in zip(items[ends], widths[ends].tolist(), states.tolist()):
-            windows[width].setdefault(state, set()).add(ids[item])
-        return cls(words.distinct, automaton, dict(windows))
+        windows = widths[ends] << 32 | automaton.suffix_states(states[ends], widths[ends])
+        windows, items = np.unique([windows, items[ends]], axis=1)
+        holders = np.array(ids, object)[items]
+        return cls(words.distinct, automaton, np.unique(widths).tolist(), windows, holders)
 
     def match(self, words: Words) -> tuple[list[Spans], list[set[str | None]], np.ndarray]:
         """The windows that occur, and per text their items and the longest match that holds one."""
@@ -105,14 +110,14 @@ class _Matcher:
         states, lengths = self.automaton.stream(tokens[words.codes], words.bounds)
         found, items = [Spans(*np.zeros((3, 0), int))], [set() for _ in words.counts]
         longest = np.zeros(len(items), np.int64)
-        for width, holders in self.windows.items():
+        for width in self.widths:
             ends = np.flatnonzero(lengths >= width)
-            suffixes = self.automaton.suffix_states(states[ends], width)
-            is_window = np.fromiter(map(holders.__contains__, suffixes.tolist()), bool)
-            ends, suffixes = ends[is_window], suffixes[is_window]
+            wanted = width << 32 | self.automaton.suffix_states(states[ends], width)
+            slots = np.searchsorted(self.windows, [wanted, wanted + 1])
+            ends, slots = ends[slots[0] < slots[1]], slots[:, slots[0] < slots[1]]
             texts = np.searchsorted(words.bounds, ends, side="right") - 1
-            for text, suffix in set(zip(texts.tolist(), suffixes.tolist())):
-                items[text] |= holders[suffix]
+            for text, first, last in set(zip(texts.tolist(), *slots.tolist())):
+                items[text].update(self.holders[first:last])
             np.maximum.at(longest, texts, lengths[ends])
             after = ends - words.bounds[texts] + 1
             found.append(Spans(texts, after - width, after))
