@@ -117,6 +117,23 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, data_dir))
 
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        benchmark_overlap,
+        repeated_passages,
+        repeated_bytes,
+        language_model_scores,
+        packed_sequences,
+        archived_pages,
+        near_duplicates,
+        toxicity_grades,
+        nearest_neighbours,
+        repeated_lines,
+    )
+}
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     """A severity model of the labelled documents, whose `toxic` label is their grade."""
     labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")

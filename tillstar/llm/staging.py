@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.scratch import materialize_measured, scratch_folder, scratch_scope
+from tillstar.session import with_settings
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each write in the block as soon as it is done.
 
     A job then needs disk for its largest step rather than for all steps together.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return with_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 def staged_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
