@@ -11,8 +11,8 @@ from tillstar.schema import FILE_ORDER
 
 Key = str | tuple[str, ...]
 
-# Hot keys are found in a probe of fixed size. A lane takes about a thousandth of all rows.
-_PROBE_ROWS = 100_000
+# A lane takes the rows of an average shuffle partition, and at most a thousandth of all rows.
+_LEAST_LANES = 1000
 _PROBE_ROWS_PER_LANE = 100
 # What tells otherwise equal facts, messages and archived rows apart.
 _ROW_IDS = ("sale_id", "msg_offset", *FILE_ORDER)
@@ -54,13 +54,17 @@ def salted_join(
 def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """For each key, map the hashes of its hot values to the number of tasks that each needs.
 
-    About a thousand values per key are collected at most, whatever the size of `rows`. They only
+    About one value per key and lane is collected at most, whatever the size of `rows`. They only
     decide how a join is spread, never what it returns.
     """
     found: dict[Key, dict[int, int]] = {key: {} for key in keys}
     if not keys:
         return found
-    probe = rows.sample(fraction=_PROBE_ROWS / max(rows.count(), _PROBE_ROWS), seed=0)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probed = _PROBE_ROWS_PER_LANE * max(partitions, _LEAST_LANES)
+    if (count := rows.count()) <= _PROBE_ROWS_PER_LANE:
+        return found
+    probe = rows.sample(fraction=min(probed / count, 1.0), seed=0)
     hot = (
         probe.selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (index, value)")
         .groupBy("index", "value")
