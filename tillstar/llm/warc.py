@@ -24,6 +24,7 @@ from tillstar.operators.lookup import lookup
 from tillstar.sources import files
 
 _SUFFIX = ".warc.gz"
+_COPIES_PER_ROW = 10_000
 _RECORD_COLUMNS = {
     "page_id": "bigint",
     "url": "string",
@@ -64,10 +65,18 @@ def write_archives(
     originals = originals.agg(latest, F.sum("copies").alias("total")).where("total > 1")
     resolved = staged(lookup(headers, {"digest": staged(originals.drop("total"))}))
 
-    is_response = F.expr("original IS NULL OR original.capture = capture")
-    payloads = captures.select("capture", "payload").distinct()
-    records = resolved.where(is_response).join(payloads, "capture")
-    records = records.unionByName(resolved.where(~is_response), allowMissingColumns=True)
+    # Equal rows are the numbered copies of one capture. Each row below stands for a run of them.
+    responses = "CASE WHEN original IS NULL THEN copies ELSE int(original.capture = capture) END"
+    resolved = resolved.withColumn("responses", F.expr(responses))
+    payloads = captures.select("capture", "payload").dropDuplicates(["capture"])
+    stored = resolved.where("responses > 0").join(payloads, "capture")
+    runs = f"explode(sequence(responses, copies - 1, {_COPIES_PER_ROW})) AS first"
+    revisits = resolved.where("copies > responses").selectExpr("*", runs)
+    records = stored.selectExpr("*", "0L AS first", "responses AS end").unionByName(
+        revisits.repartition("capture", "first").selectExpr(
+            "*", f"least(first + {_COPIES_PER_ROW}, copies) AS end", "NULL AS payload"
+        )
+    )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     build = partial(_build_archives, run=uuid.uuid4(), date=date, archive_bytes=archive_bytes)
     _write_files(map_batches(records, build, "archive string"), folder)
@@ -109,7 +118,7 @@ def _build_archives(
     archive = bytearray()
     for chunk in chunks(batches, column="payload"):
         for row in chunk.to_pylist():
-            for copy in range(row["copies"]):
+            for copy in range(row["first"], row["end"]):
                 archive = archive or bytearray(_info_record(date))
                 archive += _capture_record(row, copy, run, date)
                 if len(archive) >= archive_bytes:
@@ -135,8 +144,7 @@ def _capture_record(row: dict[str, Any], copy: int, run: uuid.UUID, date: str) -
         # Derived rather than drawn, so that a revisit can name a response that another task writes.
         return f"<{uuid.uuid5(run, f'{capture.hex()}/{copy}').urn}>"
 
-    original = row["original"]
-    is_revisit = original is not None and (copy > 0 or original["capture"] != row["capture"])
+    original, is_revisit = row["original"], row["payload"] is None
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(row["capture"], copy),
