@@ -36,6 +36,7 @@ BUCKET_RECORDS = 2_000_000
 PLACE = [("start", "<i4"), ("size", "<u2"), ("rank", "<i8"), ("variant", "<i4")]
 """The fields by which a record names a span of a document."""
 
+_PACKED = "bucket int, records binary"
 _PROBE, _INDEXED, _HIT = range(3)
 _MARK = np.dtype([("hash", "<u4"), *PLACE, ("role", "u1")])
 
@@ -66,9 +67,9 @@ def hit_spans(
         marks["hash"], marks["role"] = hashes.astype(np.uint32), indexed
         distinct, repeated = _thin(marks, hashes)
         yield dealt(marks.take(distinct), hashes[distinct], buckets)
-        yield dealt(repeated, scrambled(repeated["rank"].astype(np.uint64)), buckets)
+        yield dealt(repeated, _document_hashes(repeated), buckets)
 
-    hits = exchange(texts, send, _probe_bucket, "suspects")
+    hits = exchange(texts, send, _probe_bucket, buckets).toDF(*KEY, "suspects")
     length = F.aggregate("suspects", F.lit(0), lambda total, span: total + span.end - span.start)
     suspects, measured = staged_with(hits, length=F.sum(length))
     return suspects, measured["length"] or 0
@@ -78,33 +79,33 @@ def exchange(
     texts: DataFrame,
     send: Callable[[pa.RecordBatch], Iterator[ColumnValues]],
     choose: Callable[[Batches], Iterator[np.ndarray]],
-    name: str,
+    buckets: int,
 ) -> DataFrame:
-    """Let each chunk `send` records and each bucket `choose` some; return their spans by document."""
+    """Let each chunk `send` records and each bucket `choose` some, as in `chosen_spans`."""
 
     def send_all(batches: Batches) -> Iterator[ColumnValues]:
         for chunk in chunks(batches):
             yield from send(chunk)
 
-    def reply(batches: Batches) -> Iterator[ColumnValues]:
-        return map(_by_document, choose(batches))
+    return chosen_spans(map_batches(texts, send_all, _PACKED), choose, buckets)
 
-    sent = spread(map_batches(texts, send_all, "bucket int, records binary"), "bucket")
-    replies = map_groups(sent.groupBy("bucket"), reply, f"{KEY_SCHEMA}, spans {SPANS}")
-    return spans_by_document(replies, name)
 
+def chosen_spans(
+    rows: DataFrame, choose: Callable[[Batches], Iterator[np.ndarray]], buckets: int
+) -> DataFrame:
+    """The merged `spans` of each document, from the places that each `bucket` of rows chooses.
 
-def spans_by_document(replies: DataFrame, name: str) -> DataFrame:
-    """Unite the spans that the buckets report for a document, at most one for each position."""
+    The places travel back packed as well, in so many `buckets` of documents.
+    """
 
-    def merge(batches: Batches) -> Iterator[ColumnValues]:
-        for batch in batches:
-            spans = Spans.from_column(batch["spans"]).merged()
-            yield {**{key: batch[key] for key in KEY}, name: spans.column(len(batch))}
+    def reply(batches: Batches) -> Iterator[ColumnValues]:
+        for records in choose(batches):
+            places = records[[name for name, _ in PLACE]].astype(PLACE)
+            yield dealt(places, _document_hashes(places), buckets)
 
-    gathered = spread(replies, *KEY).groupBy(KEY)
-    gathered = gathered.agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return map_batches(gathered, merge, f"{KEY_SCHEMA}, {name} {SPANS}")
+    replies = map_groups(spread(rows, "bucket").groupBy("bucket"), reply, _PACKED)
+    by_bucket = spread(replies, "bucket").groupBy("bucket")
+    return map_groups(by_bucket, _merge_by_document, f"{KEY_SCHEMA}, spans {SPANS}")
 
 
 def bucket_count(records: float) -> int:
@@ -131,11 +132,11 @@ def dealt(records: np.ndarray, hashes: np.ndarray, buckets: int) -> ColumnValues
     }
 
 
-def loads(batches: Batches, dtype: np.dtype) -> Iterator[np.ndarray]:
-    """The records of a bucket: in one array, or in several if it is far above the usual size."""
+def loads(batches: Batches, dtype: np.dtype, size: int) -> Iterator[np.ndarray]:
+    """The records of a bucket, in arrays that end with the batch that takes them beyond `size`."""
     held: list[np.ndarray] = []
     for batch in batches:
-        if sum(map(len, held)) > 2 * BUCKET_RECORDS * dtype.itemsize:
+        if sum(map(len, held)) > size * dtype.itemsize:
             yield np.concatenate(held).view(dtype)
             held = []
         held.append(binary_values(batch["records"], np.uint8))
@@ -158,7 +159,7 @@ def _thin(marks: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _probe_bucket(batches: Batches) -> Iterator[np.ndarray]:
-    arriving = loads(batches, _MARK)
+    arriving = loads(batches, _MARK, 3 * BUCKET_RECORDS // 2)
     marks = next(arriving)
     for more in arriving:
         yield marks.compress(marks["role"] == _HIT)
@@ -168,7 +169,8 @@ def _probe_bucket(batches: Batches) -> Iterator[np.ndarray]:
         marks = np.concatenate([marks.take(distinct), more])
     is_hit = marks["role"] == _HIT
     # Sorting a hash together with its index is several times quicker than an indirect sort.
-    entries = np.sort(marks["hash"].astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
+    numbers = np.arange(len(marks), dtype=np.uint64)
+    entries = np.sort(marks["hash"].astype(np.uint64) << 32 | numbers)
     index, hashes = entries.view("<u4").reshape(-1, 2).T
     equal = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
     shared = equal[1:] | equal[:-1]
@@ -177,8 +179,18 @@ def _probe_bucket(batches: Batches) -> Iterator[np.ndarray]:
     yield marks.compress(is_hit)
 
 
-def _by_document(records: np.ndarray) -> ColumnValues:
-    records = records.take(np.argsort(records["rank"]))
-    bounds = run_bounds(records["rank"], records["variant"])
-    spans = Spans(owners(bounds), records["start"], records["start"] + records["size"]).merged()
-    return {**{n: records[n][bounds[:-1]] for n in KEY}, "spans": spans.column(len(bounds) - 1)}
+def _document_hashes(records: np.ndarray) -> np.ndarray:
+    return scrambled((records["rank"] ^ records["variant"]).view(np.uint64))
+
+
+def _merge_by_document(batches: Batches) -> Iterator[ColumnValues]:
+    held = np.zeros((4, 0), np.int32)
+    for places in loads(batches, np.dtype(PLACE), BUCKET_RECORDS // 2):
+        more = places["rank"], places["variant"], places["start"], places["start"] + places["size"]
+        ranks, variants, starts, ends = map(np.concatenate, zip(held, more))
+        order = np.lexsort([variants, ranks])
+        bounds = run_bounds(ranks[order], variants[order])
+        spans = Spans(owners(bounds), starts[order], ends[order]).merged()
+        ranks, variants = ranks[order[bounds[:-1]]], variants[order[bounds[:-1]]]
+        held = ranks[spans.owners], variants[spans.owners], spans.starts, spans.ends
+    yield {"rank": ranks, "variant": variants, "spans": spans.column(len(ranks))}

@@ -21,6 +21,7 @@ from tillstar.llm.arrays import run_bounds, window_hashes
 from tillstar.llm.batches import Batches, ColumnValues, texts_of
 from tillstar.llm.corpus import KEY, Corpus
 from tillstar.llm.probing import (
+    BUCKET_RECORDS,
     PLACE,
     Marks,
     bucket_count,
@@ -52,12 +53,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         raise ValueError("window must be between 1 and 65,535 words")
     corpus = Corpus.of(documents)
     suspects, windows = hit_spans(
-        corpus.texts, partial(_anchor_probes, window=window), corpus.text_bytes() / _USUAL_WORD_BYTES
+        corpus.texts,
+        partial(_anchor_probes, window=window),
+        expected_marks=corpus.text_bytes() / _USUAL_WORD_BYTES,
     )
     # A window's record is larger than a probe's, and more of them are sent back.
-    extend = partial(_windows_around_anchors, window=window, buckets=bucket_count(3 * windows))
-    originals = exchange(corpus.texts.join(suspects, KEY), extend, _earliest_of_bucket, "originals")
-    return corpus.joined(staged(suspects.join(originals, KEY, "left"))).annotated(
+    buckets = bucket_count(3 * windows)
+    extend = partial(_windows_around_anchors, window=window, buckets=buckets)
+    originals = exchange(corpus.texts.join(suspects, KEY), extend, _earliest_of_bucket, buckets)
+    findings = suspects.join(originals.toDF(*KEY, "originals"), KEY, "left")
+    return corpus.joined(staged(findings)).annotated(
         partial(_cleaned, window=window),
         f"text string, n_words bigint, n_removed bigint, spans {SPANS}",
     )
@@ -75,7 +80,9 @@ def _anchor_probes(texts: list[bytes], window: int) -> Marks:
     return Marks(hashes[words.bounds[owner] + start], around, indexed=start % block == 0)
 
 
-def _windows_around_anchors(chunk: pa.RecordBatch, window: int, buckets: int) -> Iterator[ColumnValues]:
+def _windows_around_anchors(
+    chunk: pa.RecordBatch, window: int, buckets: int
+) -> Iterator[ColumnValues]:
     words = Words.of(texts_of(chunk))
     owner, start = Spans.from_column(chunk["suspects"]).positions()
     windows = records_at(chunk, Spans(owner, start, start + 1), _WINDOW)
@@ -102,7 +109,7 @@ def _earliest(windows: np.ndarray) -> np.ndarray:
 
 def _earliest_of_bucket(batches: Batches) -> Iterator[np.ndarray]:
     earliest = np.zeros(0, _WINDOW)
-    for windows in loads(batches, _WINDOW):
+    for windows in loads(batches, _WINDOW, BUCKET_RECORDS // 2):
         earliest = _earliest(np.concatenate([earliest, windows]) if len(earliest) else windows)
     yield earliest
 

@@ -23,21 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import offsets, owners, ranges, run_bounds, window_hashes, window_minima
-from tillstar.llm.batches import (
-    Batches,
-    ColumnValues,
-    binary_values,
-    chunks,
-    map_batches,
-    map_groups,
-    texts_of,
-)
+from tillstar.llm.batches import Batches, ColumnValues, binary_values, chunks, map_batches, texts_of
 from tillstar.llm.burrows_wheeler import prefix_groups
 from tillstar.llm.corpus import KEY, KEY_SCHEMA, Corpus
-from tillstar.llm.probing import Marks, hit_spans, spans_by_document
+from tillstar.llm.probing import PLACE, Marks, bucket_count, chosen_spans, hit_spans, records_at
 from tillstar.llm.spans import SPANS, Spans, parts_between
 from tillstar.llm.staging import staged, staged_and_counted, staged_with
-from tillstar.operators.frames import spread, union_all
+from tillstar.operators.frames import union_all
 from tillstar.operators.lookup import lookup
 
 # The length of a seed as a share of the window. Pieces under a crowded seed are cut again with the
@@ -72,12 +64,12 @@ def remove_repeated_bytes(
     stretches = corpus.texts.join(suspects, KEY).withColumn("start", F.lit(0))
     pieces, size = _distinct_pieces(stretches, min_length, seed_lengths, shard_bytes)
     shard = F.pmod(F.xxhash64("seed"), F.lit(size // shard_bytes + 1))
-    earliest = map_groups(
-        spread(pieces.withColumn("shard", shard).drop("seed"), "shard").groupBy("shard"),
+    originals = chosen_spans(
+        pieces.withColumn("bucket", shard).drop("seed"),
         partial(_earliest_windows, window=min_length),
-        f"{KEY_SCHEMA}, spans {SPANS}",
+        bucket_count(4 * size / min_length),
     )
-    findings = suspects.join(spans_by_document(earliest, "originals"), KEY, "left")
+    findings = suspects.join(originals.toDF(*KEY, "originals"), KEY, "left")
     return corpus.joined(staged(findings)).annotated(
         partial(_cleaned, window=min_length),
         f"text string, kept binary, n_bytes bigint, n_removed bigint, spans {SPANS}",
@@ -161,7 +153,7 @@ def _slices(texts: list[bytes], spans: Spans) -> list[bytes]:
     return [texts[owner][start:end] for owner, start, end in zip(*(a.tolist() for a in spans))]
 
 
-def _earliest_windows(batches: Batches, window: int) -> Iterator[ColumnValues]:
+def _earliest_windows(batches: Batches, window: int) -> Iterator[np.ndarray]:
     """Index the pieces of a shard in corpus order, and report each window's first occurrence."""
     order = [(name, "ascending") for name in (*KEY, "start")]
     pieces = pa.concat_batches(list(batches)).sort_by(order)
@@ -175,10 +167,7 @@ def _earliest_windows(batches: Batches, window: int) -> Iterator[ColumnValues]:
 
     piece = owners(offsets(sizes - window + 1))[is_first]
     starts = places[is_first] + (pieces["start"].to_numpy() - bounds[:-1])[piece]
-    documents = run_bounds(*(pieces[name].to_numpy() for name in KEY))
-    spans = Spans(owners(documents)[piece], starts, starts + 1).merged()
-    keys = {name: pieces[name].take(documents[:-1]) for name in KEY}
-    yield {**keys, "spans": spans.column(len(documents) - 1)}
+    yield records_at(pieces, Spans(piece, starts, starts + 1).merged(), np.dtype(PLACE))
 
 
 def _cleaned(chunk: pa.RecordBatch, window: int) -> ColumnValues:
