@@ -87,7 +87,9 @@ def exchange(
         for chunk in chunks(batches):
             yield from send(chunk)
 
-    return chosen_spans(map_batches(texts, send_all, _PACKED), choose, buckets)
+    # What a chunk sends depends on its documents, so a task that is run again must cut it alike.
+    in_order = texts.sortWithinPartitions(KEY)
+    return chosen_spans(map_batches(in_order, send_all, _PACKED), choose, buckets)
 
 
 def chosen_spans(
