@@ -22,7 +22,10 @@ PROVENANCE = {**MESSAGE_ORDER, **FILE_ORDER}
 rows without any position come before archived rows, and those before all messages."""
 
 POSITION_TYPE = f"struct<{ddl(PROVENANCE)}>"
-AFTER_EVERY_RECORD = "struct(TIMESTAMP_NTZ '9999-12-31', NULL, NULL, NULL, NULL)"
+
+_END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31'"
+AFTER_EVERY_RECORD = f"struct({_END_OF_TIME}, NULL, NULL, NULL, NULL)"
+"""The first position of a row that still waits for its first record."""
 
 
 def provenance(records: DataFrame) -> list[str]:
@@ -54,6 +57,15 @@ def offered_rows(records: DataFrame, dimension: Dimension) -> DataFrame:
     return written_to(records, dimension.table).selectExpr(*columns)
 
 
+def outdated(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Folded rows without the positions of their records, so that any other record is newer."""
+    positions = {"last_seen": F.lit(None).cast(POSITION_TYPE)}
+    if dimension.frozen:
+        is_waiting = F.expr(f"first_seen.msg_ts = {_END_OF_TIME}")
+        positions["first_seen"] = F.when(is_waiting, F.col("first_seen"))
+    return rows.withColumns(positions)
+
+
 def fold(rows: DataFrame, dimension: Dimension, *counters: str) -> DataFrame:
     """Reduce offered or already folded rows to one per key, summing any `counters`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.numbering import first_free_id
 from tillstar.operators.records import valid_sales
-from tillstar.operators.upsert import fold, offered_rows, with_surrogate_ids
+from tillstar.operators.upsert import fold, offered_rows, outdated, with_surrogate_ids
 from tillstar.plans.staging import LoadCounts, stage_records
 from tillstar.reports.load_checks import repeated_keys
 from tillstar.schema import (
@@ -174,9 +174,8 @@ class Star:
 
     def _rewrite(self, dimension: Dimension, records: DataFrame, supersede: bool) -> None:
         table = STAR_TABLES[dimension.table]
-        # A row without a position is older than any record.
-        stored = self.table(dimension.table) if supersede else self.warehouse.read(table)
-        rows = offered_rows(records, dimension).unionByName(stored, allowMissingColumns=True)
+        stored, offered = self.warehouse.read(table), offered_rows(records, dimension)
+        rows = offered.unionByName(outdated(stored, dimension) if supersede else stored)
         self.warehouse.replace(table, fold(rows, dimension))
 
     def _append_facts(self, records: DataFrame) -> None:
