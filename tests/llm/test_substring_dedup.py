@@ -12,6 +12,7 @@ from tests.llm.corpora import (
     records,
     with_clashing_columns,
 )
+from tests.support import plan_of
 from tillstar.llm import probing
 from tillstar.llm.substring_dedup import remove_repeated_passages
 
@@ -63,6 +64,11 @@ def test_an_empty_table(spark):
     assert not records(remove_repeated_passages(documents(spark, [])))
 
 
+def test_records_and_replies_are_each_shuffled_once(cluster):
+    rows = cluster.range(9).selectExpr("int(id) AS bucket", "X'00' AS records")
+    assert plan_of(probing.chosen_spans(rows, iter, buckets=3)).count(") Exchange") == 2
+
+
 def test_an_overfull_bucket_is_probed_in_parts_without_missing_a_hit(monkeypatch):
     monkeypatch.setattr(probing, "BUCKET_RECORDS", 20)
     draw = np.random.default_rng(0)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import owners, run_bounds, scrambled
@@ -30,7 +30,6 @@ from tillstar.llm.batches import (
 from tillstar.llm.corpus import KEY, KEY_SCHEMA
 from tillstar.llm.spans import SPANS, Spans
 from tillstar.llm.staging import staged_with
-from tillstar.operators.frames import spread
 
 BUCKET_RECORDS = 2_000_000
 PLACE = [("start", "<i4"), ("size", "<u2"), ("rank", "<i8"), ("variant", "<i4")]
@@ -105,9 +104,8 @@ def chosen_spans(
             places = records[[name for name, _ in PLACE]].astype(PLACE)
             yield dealt(places, _document_hashes(places), buckets)
 
-    replies = map_groups(spread(rows, "bucket").groupBy("bucket"), reply, _PACKED)
-    by_bucket = spread(replies, "bucket").groupBy("bucket")
-    return map_groups(by_bucket, _merge_by_document, f"{KEY_SCHEMA}, spans {SPANS}")
+    replies = map_groups(_by_bucket(rows), reply, _PACKED)
+    return map_groups(_by_bucket(replies), _merge_by_document, f"{KEY_SCHEMA}, spans {SPANS}")
 
 
 def bucket_count(records: float) -> int:
@@ -146,6 +144,12 @@ def loads(batches: Batches, dtype: np.dtype, size: int) -> Iterator[np.ndarray]:
     yield held.pop().view(dtype)
 
 
+def _by_bucket(rows: DataFrame) -> GroupedData:
+    """Buckets are equally large and numbered from 0, so dealing them in turn loads tasks evenly."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, "bucket").groupBy("bucket")
+
+
 def _thin(marks: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of one mark per hash, indexed if any of them is, and the repeated marks as hits."""
     order = np.argsort(hashes)

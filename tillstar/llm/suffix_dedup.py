@@ -63,7 +63,7 @@ def remove_repeated_bytes(
     )
     stretches = corpus.texts.join(suspects, KEY).withColumn("start", F.lit(0))
     pieces, size = _distinct_pieces(stretches, min_length, seed_lengths, shard_bytes)
-    shard = F.pmod(F.xxhash64("seed"), F.lit(size // shard_bytes + 1))
+    shard = F.pmod(F.xxhash64("seed"), F.lit(size // shard_bytes + 1)).cast("int")
     originals = chosen_spans(
         pieces.withColumn("bucket", shard).drop("seed"),
         partial(_earliest_windows, window=min_length),
