@@ -68,6 +68,13 @@ def test_edit_similarity_is_exact(spark):
     assert [row["alike"] for row in found] == [similar(row["one"], row["other"]) for row in found]
 
 
+def test_very_long_texts_of_the_same_words_are_told_apart(spark):
+    one, other = prose(1, 60_000, 500), prose(2, 60_000, 500)
+    rows = spark.createDataFrame(pa.table({"one": [one] * 2, "other": [other, one[900:]]}))
+    alike = is_similar(F.col("one"), F.col("other"), 0.8).alias("alike")
+    assert [row["alike"] for row in records(rows.select(alike))] == [False, True]
+
+
 def test_odd_rows_very_long_lines_and_clashing_columns(spark):
     long_line = prose(0, 40_000)
     edited = f"{prose(1, 30)} {mutated(long_line, random.Random(3), 5)}"

@@ -1,4 +1,4 @@
-"""An exact test of edit similarity that stays cheap for long, nearly equal texts."""
+"""A test of edit similarity whose time does not grow with the square of a text's length."""
 
 from __future__ import annotations
 
@@ -7,50 +7,53 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHORTEST_STRETCH = 64
+STRETCH = 4096
+_SHORT_STRETCH = 64
 _LANDMARK = 12
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether 1 less the edit distance per character of the longer text reaches `min_similarity`.
+    """Whether 1 less the edits per character of the longer text reaches `min_similarity`.
 
-    The distance takes quadratic time, so it is computed only where two bounds leave it open.
+    Edits are counted in stretches of `STRETCH` characters. Up to that length this is the exact edit
+    distance; beyond it the count can only be too high, where a text was rearranged. Most similar
+    texts pass already in much shorter stretches, which are tried first.
     """
     longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    return (
-        F.when(one == other, True)
-        .when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when(_edits_at_most(one, other) <= allowed, True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
-    )
+    allowed = F.floor(longer * (1 - min_similarity) + 1e-9)
+    short = F.greatest(F.sqrt(longer).cast("int"), F.lit(_SHORT_STRETCH))
+
+    def passes(width: Column) -> Column:
+        limits = F.struct(width.alias("width"), allowed.alias("allowed"))
+        return _named(limits, lambda limit: _is_within(one, other, limit.width, limit.allowed))
+
+    has_like_length = F.abs(F.length(one) - F.length(other)) <= allowed
+    return (one == other) | (has_like_length & F.exists(F.array(short, F.lit(STRETCH)), passes))
 
 
-def _edits_at_most(one: Column, other: Column) -> Column:
-    """The edits that turn `one` into `other` stretch by stretch, which is never too few.
+def _is_within(one: Column, other: Column, width: Column, allowed: Column) -> Column:
+    """Whether the `allowed` edits turn `one` into `other` stretch by stretch.
 
     A stretch of `other` ends where the beginning of the next stretch of `one` turns up.
     """
 
-    def total(width: Column) -> Column:
-        def align(state: Column, start: Column) -> Column:
-            return _named(
-                F.struct(
-                    one.substr(start, width).alias("stretch"),
-                    one.substr(start + width, F.lit(_LANDMARK)).alias("landmark"),
-                    other.substr(state.at, 4 * width).alias("ahead"),
-                ),
-                lambda view: _named(
-                    _counterpart(view, other.substr(state.at, F.length(other)), width),
-                    lambda counterpart: _advanced(state, view.stretch, counterpart),
-                ),
-            )
-
-        begin = F.struct(F.lit(1).alias("at"), F.lit(0).alias("edits"))
-        starts = F.sequence(F.lit(1), F.greatest(F.length(one), F.lit(1)), width)
-        return F.aggregate(starts, begin, align).edits
-
-    return _named(F.greatest(F.sqrt(F.length(one)).cast("int"), F.lit(_SHORTEST_STRETCH)), total)
+    def align(state: Column, start: Column) -> Column:
+        view = F.struct(
+            one.substr(start, width).alias("stretch"),
+            one.substr(start + width, F.lit(_LANDMARK)).alias("landmark"),
+            other.substr(state.at, 4 * width).alias("ahead"),
+        )
+        rest = other.substr(state.at, F.length(other))
+
+        def advance(view: Column) -> Column:
+            counterpart = _counterpart(view, rest, width)
+            return _named(counterpart, lambda found: _advanced(state, view.stretch, found))
+
+        return F.when(state.edits > allowed, state).otherwise(_named(view, advance))
+
+    begin = F.struct(F.lit(1).alias("at"), F.lit(0).alias("edits"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(one), F.lit(1)), width)
+    return F.aggregate(starts, begin, align).edits <= allowed
 
 
 def _counterpart(view: Column, rest: Column, width: Column) -> Column:
