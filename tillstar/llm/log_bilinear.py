@@ -106,7 +106,8 @@ class Trainer:
     """Improves a copy of a model's weights by AdaGrad steps on the noise-contrastive loss."""
 
     def __init__(self, model: LogBilinear, seed: int):
-        self.weights, self.tokens = model.weights.copy(), 0
+        # An array that was sent to a task has its own dtype object, for which `np.add.at` is slow.
+        self.weights, self.tokens = model.weights.astype(np.float32), 0
         self._settings, self._random = model.settings, np.random.default_rng(seed)
         self._gradient, self._squares = np.zeros_like(self.weights), np.ones_like(self.weights)
         self._weights, self._gradients = model._parts(self.weights), model._parts(self._gradient)
@@ -146,8 +147,8 @@ def _shapes(settings: ModelSettings) -> list[tuple[int, int]]:
 def _predict(weights: _Weights, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The context vectors side by side, and the vector that they predict with a 1 for the bias."""
     inputs = weights.inputs.take(contexts, axis=0).reshape(len(contexts), -1)
-    predicted = inputs @ np.pad(weights.mixing, [(0, 0), (0, 1)])
-    predicted[:, -1] = 1
+    predicted = np.ones((len(contexts), weights.mixing.shape[1] + 1), np.float32)
+    np.matmul(inputs, weights.mixing, out=predicted[:, :-1])
     return inputs, predicted
 
 
