@@ -68,12 +68,15 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     )
     sums = [F.expr(f"sum(shiftright(hash, {n}) & {_TWO_LANES}) AS votes{n}") for n in range(32)]
     votes = features.groupBy(*KEY, "number", "digest").agg(F.count("*").alias("voters"), *sums)
-    bits = [
-        f"shiftleft(bigint(2 * (shiftright(votes{n % 32}, {n & 32}) & {2**32 - 1}) > voters), {n})"
-        for n in range(64)
-    ]
+    # This bias carries into bit 30 of a lane exactly if more than half of the voters are in it.
+    bias = f"({2**30 - 1} - voters div 2) * {_TWO_LANES}"
+    # A comparison per bit would make the generated method too long for the JVM to compile.
+    fingerprint = " | ".join(
+        f"shiftleft(shiftright(votes{n} + bias, 30) & {_TWO_LANES}, {n})" for n in range(32)
+    )
     place = F.struct(*KEY, "number").alias("place")
-    return votes.select(place, F.expr(" | ".join(bits)).alias("fingerprint"), "digest")
+    votes = votes.withColumn("bias", F.expr(bias))
+    return votes.select(place, F.expr(fingerprint).alias("fingerprint"), "digest")
 
 
 def close_by_blocks(fingerprints: DataFrame, size: int, max_distance: int) -> DataFrame:
