@@ -15,6 +15,7 @@ import numpy as np
 _GROWTH_PASSES = 8
 _NEW_FEATURES = 512
 _STEPS = 150
+_BLOCK = 2**19
 
 
 class SparseRows(NamedTuple):
@@ -29,12 +30,17 @@ class SparseRows(NamedTuple):
         return np.bincount(self.rows, self.values * weights.take(self.columns), self.shape[0])
 
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * factors.take(self.rows), self.shape[1])
+        # In blocks, since the temporaries take several times the memory of the entries.
+        sums = np.zeros(self.shape[1])
+        for start in range(0, len(self.rows), _BLOCK):
+            rows, columns, values = (part[start : start + _BLOCK] for part in self[:3])
+            sums += np.bincount(columns, values * factors.take(rows), len(sums))
+        return sums
 
     def only(self, columns: np.ndarray) -> SparseRows:
         renumbered = np.full(self.shape[1], -1, np.int32)
         renumbered[columns] = np.arange(len(columns))
-        kept = np.flatnonzero(renumbered[self.columns] >= 0)
+        kept = (renumbered >= 0)[self.columns]
         shape = self.shape[0], len(columns)
         return SparseRows(self.rows[kept], renumbered[self.columns[kept]], self.values[kept], shape)
 

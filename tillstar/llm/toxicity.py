@@ -73,13 +73,14 @@ def fit_severity_model(
         raise ValueError(f"labels may use at most {_MOST_GRADES} grades")
     parts = max(len(totals), 1)
     sample = _sample(labelled, sample_rows // parts, sample_bytes // parts)
-    features, sampled_grades = _collect_examples(corpus.texts.join(F.broadcast(sample), KEY))
+    features, used, sampled_grades = _collect_examples(corpus.texts.join(F.broadcast(sample), KEY))
+    pa.default_memory_pool().release_unused()
     if not len(sampled_grades):
         return SeverityModel(np.zeros(1, int), np.zeros(0), np.zeros(0, int), np.zeros(0))
     known, levels, sampled = np.unique(sampled_grades, return_inverse=True, return_counts=True)
     importance = (np.array([totals[grade] for grade in known]) / sampled)[levels]
     weights, thresholds = fit_ordinal(features, levels, importance / importance.min(), penalty)
-    return SeverityModel(known, thresholds, np.flatnonzero(weights), weights[weights != 0])
+    return SeverityModel(known, thresholds, used[weights != 0], weights[weights != 0])
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, toxic_from: int = 1) -> DataFrame:
@@ -141,7 +142,9 @@ def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:
     return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= size).select(*KEY, "grade")
 
 
-def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
+def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The sample's matrix, the features that its columns stand for, and its grades."""
+
     def featurise(batches: Batches) -> Iterator[ColumnValues]:
         for chunk in chunks(batches):
             features = text_features(texts_of(chunk))
@@ -151,9 +154,17 @@ def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
             yield {**described, "entries": binary_column(entries, bounds)}
 
     schema = f"{KEY_SCHEMA}, grade int, entries binary"
-    examples = map_batches(sample.distinct(), featurise, schema).toArrow().sort_by("rank")
+    examples = map_batches(sample.distinct().sortWithinPartitions(KEY), featurise, schema).toArrow()
     counts = pc.binary_length(examples["entries"]).to_numpy() // _ENTRY.itemsize
-    entries = binary_values(examples["entries"].combine_chunks(), _ENTRY)
-    rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    features = SparseRows(rows, entries["column"], entries["value"], (len(counts), _FEATURES))
-    return features, examples["grade"].to_numpy()
+    parts = [np.zeros(0, _ENTRY), *(binary_values(p, _ENTRY) for p in examples["entries"].chunks)]
+    is_used = np.zeros(_FEATURES, bool)
+    for part in parts:
+        is_used[part["column"]] = True
+    used = np.flatnonzero(is_used)
+    features = SparseRows(
+        np.repeat(np.arange(len(counts), dtype=np.int32), counts),
+        np.concatenate([used.searchsorted(part["column"]).astype(np.int32) for part in parts]),
+        np.concatenate([part["value"] for part in parts]),
+        (len(counts), len(used)),
+    )
+    return features, used, np.array(examples["grade"].to_pylist(), int)
