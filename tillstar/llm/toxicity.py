@@ -72,7 +72,7 @@ def fit_severity_model(
     if len(totals) > _MOST_GRADES:
         raise ValueError(f"labels may use at most {_MOST_GRADES} grades")
     parts = max(len(totals), 1)
-    sample = _sample(labelled, sample_rows // parts, sample_bytes // parts)
+    sample = _sample(labelled, totals, sample_rows // parts, sample_bytes // parts)
     features, used, sampled_grades = _collect_examples(corpus.texts.join(F.broadcast(sample), KEY))
     pa.default_memory_pool().release_unused()
     if not len(sampled_grades):
@@ -134,9 +134,12 @@ def _hashed(words: pa.Array, prefix: int) -> np.ndarray:
     return np.where(pc.binary_length(words).to_numpy() > prefix, hashes % _FEATURES, -1)
 
 
-def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:
+def _sample(labelled: DataFrame, totals: dict[int, int], rows: int, size: int) -> DataFrame:
     """At most so many `rows` and bytes of each grade, in the order of their texts' hashes."""
-    fitting = labelled.where(F.col("size") <= size)
+    # Hashes are uniform, so only the lowest need to meet in the one task that ranks a grade.
+    total = F.coalesce(*[F.when(F.col("grade") == g, n) for g, n in totals.items()], F.lit(0))
+    is_low = (F.col("variant") / 2**32 + 0.5) * total < 1.2 * rows + 100
+    fitting = labelled.where(is_low & (F.col("size") <= size))
     drawn = top_per_group(fitting, ["grade"], ["variant", "size"], rows)
     so_far = F.sum("size").over(Window.partitionBy("grade").orderBy("place"))
     return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= size).select(*KEY, "grade")
