@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -29,7 +30,7 @@ from tillstar.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 """How ids lie in a binary `ids` column."""
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
 # Put between words that are encoded in one call, so that their ids can be told apart again.
 _DIVIDER = "\x01"
@@ -50,18 +51,19 @@ def token_pieces(
     also a repeated one or one without an id; other columns are not read.
 
     The file is read where the job starts and sent to the executors. Set `by_word` for a tokenizer
-    that drops white space and encodes what lies between on its own: a task then encodes each word
-    only once, which is several times quicker and gives the same ids.
+    that drops white space and encodes what lies between on its own: a worker then encodes each
+    word only once, which is several times quicker and gives the same ids.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word and not _WordEncoder(definition).is_faithful():
         raise ValueError(f"{tokenizer_file} does not encode each word on its own")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps a broadcast value for all tasks of the job, and with it the known words.
+    encoder = (_WordEncoder if by_word else _TextEncoder)(definition)
+    shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def step(batches: Batches) -> Iterator[ColumnValues]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(shared.value)
         for chunk in chunks(batches, 2 * CHUNK_BYTES):
-            ids, bounds = encoder.encode(texts_of(chunk))
+            ids, bounds = shared.value.encode(texts_of(chunk))
             ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-lengths // max_length)
             row, piece = owners(offsets(counts)), ranges(np.zeros_like(counts), counts)
@@ -80,11 +82,16 @@ def token_pieces(
 
 class _TextEncoder:
     def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
@@ -97,11 +104,10 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Encodes like `_TextEncoder`, but remembers the ids of a bounded number of words."""
+    """Encodes like `_TextEncoder`, but remembers the ids of words, in bounded memory."""
 
     def __init__(self, definition: str):
         self._plain = _TextEncoder(definition)
-        self._divider, _ = self._plain.encode([_DIVIDER.encode()])
         self._words = self._ids = pa.array([], pa.binary())
 
     def is_faithful(self) -> bool:
@@ -109,11 +115,14 @@ class _WordEncoder:
         return np.array_equal(self.encode(sample)[0], self._plain.encode(sample)[0])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS:
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # The words that were met first are the frequent ones.
-            self._words, self._ids = (a[: _REMEMBERED_WORDS // 2] for a in (self._words, self._ids))
+            self._words, self._ids = (a[: len(a) // 2] for a in (self._words, self._ids))
         words = Words.of(texts)
-        slots = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument anew in each call, so that is the smaller set.
+        places = pc.index_in(self._words, words.distinct).fill_null(-1).to_numpy()
+        slots, known = np.full(len(words.distinct), -1), np.flatnonzero(places >= 0)
+        slots[places[known]] = known
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
         self._learn(words.distinct.take(new))
@@ -125,10 +134,12 @@ class _WordEncoder:
         words, after = new.to_numpy(zero_copy_only=False).tolist(), f" {_DIVIDER} ".encode()
         calls = range(0, len(words), _WORDS_PER_CALL)
         ids, _ = self._plain.encode([after.join([*words[i : i + calls.step], b""]) for i in calls])
-        dividers = np.flatnonzero(np.isin(ids, self._divider))
-        if len(self._divider) == 1 and len(dividers) == len(words):
+        divider, _ = self._plain.encode([_DIVIDER.encode()])
+        dividers = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) == 1 and len(dividers) == len(words):
             ids, bounds = np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
         else:
             ids, bounds = self._plain.encode(words)
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, binary_column(ids, bounds)])
+        pa.default_memory_pool().release_unused()
