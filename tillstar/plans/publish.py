@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import tally
 from tillstar.operators.envelope import encode_messages
-from tillstar.operators.frames import filter_here
-from tillstar.operators.lookup import lookup
+from tillstar.operators.frames import filter_here, spread
+from tillstar.operators.lookup import is_small, lookup
 from tillstar.operators.ordered import look_back, rows_before, sum_before
 from tillstar.schema import FILE_ORDER, MESSAGE_ORDER, SENT_AT_KEY, SOURCE_FILE_KEY
 from tillstar.scratch import materialize, scratch_folder
@@ -47,6 +47,9 @@ def publish(
     lengths = records.groupBy("source_file").agg(F.max("row_no").alias("length"))
     earlier = sum_before(F.col("length"))
     starts = materialize(look_back(lengths, [], ["source_file"], earlier=earlier))
+    if is_small(records):
+        # Records compress so well that a small table can still be worth several tasks.
+        records = spread(records, "source_file")
     position = F.col("earlier") + F.col("row_no") - 1
     messages = encode_messages(
         lookup(records, {"source_file": starts}).withColumns(
