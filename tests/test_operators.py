@@ -15,7 +15,7 @@ from tillstar.functions.kernels import local_leaders
 from tillstar.functions.measures import id_counts
 from tillstar.operators.components import connected_components
 from tillstar.operators.edit_distance import near_pairs
-from tillstar.operators.lookup import lookup
+from tillstar.operators.lookup import broadcast_limit, hot_keys, lookup
 from tillstar.operators.numbering import number_rows
 from tillstar.operators.ordered import (
     SortedRanges,
@@ -55,6 +55,28 @@ def test_lookup_broadcasts_only_small_tables(spark):
     assert "Broadcast" not in plan_of(lookup(skewed(spark), {"key": large}))
 
 
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("512", 512), ("64b", 64), ("3k", 3072), ("2GB", 2**31)]
+)
+def test_broadcast_limit_reads_size_units(spark, setting, size):
+    session = spark.newSession()
+    assert broadcast_limit(session) == 10 * 2**20
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    assert broadcast_limit(session) == size
+
+
+def test_a_table_is_probed_again_only_once_it_has_changed(spark, target, monkeypatch):
+    skewed(spark).where("key IS NOT NULL").write.parquet(target)
+    first = hot_keys(spark.read.parquet(target), ["key", "id"])
+    assert len(first["key"]) == 1 and not first["id"]
+    with monkeypatch.context() as patched:
+        again = spark.read.parquet(target).selectExpr("-id AS other", "key")
+        patched.setattr(type(again), "count", lambda _: pytest.fail("probed twice"))
+        assert hot_keys(again, ["key"]) == {"key": first["key"]}
+    spark.range(5000).selectExpr("id", "-1L AS key").write.mode("append").parquet(target)
+    assert len(hot_keys(spark.read.parquet(target), ["key"])["key"]) == 2
+
+
 def test_numbers_are_unique_stable_and_leave_only_small_gaps(spark):
     numbered = number_rows(skewed(spark), "number", 100)
     rows = rows_of(numbered.rows, "number", "id")
@@ -94,13 +116,15 @@ def test_a_large_group_spans_several_ranges(cluster, grouped_rows):
     assert ranged.where("key = 'hot'").drop("key", "place", "n").distinct().count() >= 3
 
 
-def test_ties_share_a_rank_across_ranges(cluster, grouped_rows):
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_ties_share_a_rank_across_ranges(request, session, grouped_rows):
     expected = [
         (place, 1 + sum(other == group and higher > value for other, _, higher in grouped_rows))
         for group, place, value in grouped_rows
     ]
-    rows = frame(cluster, grouped_rows, key="string", place="int", n="int")
-    ranked = rank_descending(rows, ["key"], "n", "place", "rank")
+    rows = frame(request.getfixturevalue(session), grouped_rows, key="string", place="int", n="int")
+    ranked = rank_descending(rows, ["key"], "n", "rank")
+    assert ranked.columns == [*rows.columns, "rank"]
     assert rows_of(ranked, "place", "rank") == expected
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ _LEAST_LANES = 1000
 _PROBE_ROWS_PER_LANE = 100
 # What tells otherwise equal facts, messages and archived rows apart.
 _ROW_IDS = ("sale_id", "msg_offset", *FILE_ORDER)
+_SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
+
+_REMEMBERED_PROBES = 256
+_probes: dict[tuple, dict[int, int]] = {}
 
 
 def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
@@ -55,13 +60,35 @@ def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """For each key, map the hashes of its hot values to the number of tasks that each needs.
 
     About one value per key and lane is collected at most, whatever the size of `rows`. They only
-    decide how a join is spread, never what it returns.
+    decide how a join is spread, never what it returns. A key is probed once per version of its
+    table, whichever other columns a job reads with it.
     """
+    lanes = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_LANES)
+    versions = {key: (key, lanes, _version(rows.select(_columns(key)))) for key in keys}
+    found = {key: _probes.get(version) for key, version in versions.items()}
+    if unknown := [key for key in keys if found[key] is None]:
+        found |= _probe(rows, unknown, lanes * _PROBE_ROWS_PER_LANE)
+        if len(_probes) >= _REMEMBERED_PROBES:
+            _probes.clear()
+        _probes.update({versions[key]: found[key] for key in unknown})
+    return found
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's size limit for the broadcast side of a join, in bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_PREFIXES.index(prefix)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the `broadcast_limit`."""
+    return _estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def _probe(rows: DataFrame, keys: Sequence[Key], probed: int) -> dict[Key, dict[int, int]]:
+    """The `hot_keys` that about so many `probed` rows show."""
     found: dict[Key, dict[int, int]] = {key: {} for key in keys}
-    if not keys:
-        return found
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probed = _PROBE_ROWS_PER_LANE * max(partitions, _LEAST_LANES)
     if (count := rows.count()) <= _PROBE_ROWS_PER_LANE:
         return found
     probe = rows.sample(fraction=min(probed / count, 1.0), seed=0)
@@ -76,15 +103,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     return found
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's size limit for the broadcast side of a join, in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _version(rows: DataFrame) -> tuple[int, int]:
+    """Stays the same while the same steps read the same folders, and these keep their size."""
+    return _optimised_plan(rows).semanticHash(), _estimated_bytes(rows)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the `broadcast_limit`."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(table.sparkSession)
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(_optimised_plan(rows).stats().sizeInBytes()))
+
+
+def _optimised_plan(rows: DataFrame):
+    # PySpark's public interface has the optimised plan and its estimates only as printed text.
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def _columns(key: Key) -> list[str]:

@@ -33,7 +33,7 @@ def store_standings(facts: DataFrame, stores: DataFrame) -> DataFrame:
         F.zeroifnull("customers").alias("customers"),
         (F.col("revenue").cast("double") / F.col("sales")).alias("average_sale"),
     )
-    return rank_descending(report, ["country"], "revenue", "store_id", "country_rank")
+    return rank_descending(report, ["country"], "revenue", "country_rank")
 
 
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def quarterly_seller_ranks(facts: DataFrame, sellers: DataFrame) -> DataFrame:
         .join(sellers, "seller_id")
         .select("sale_quarter", "seller_id", "last_name", "country", "sales", "revenue")
     )
-    ranked = rank_descending(quarters, ["sale_quarter"], "revenue", "seller_id", "revenue_rank")
+    ranked = rank_descending(quarters, ["sale_quarter"], "revenue", "revenue_rank")
     career = Window.partitionBy("seller_id").orderBy("sale_quarter")
     follows_on = F.lag("sale_quarter").over(career) == F.add_months("sale_quarter", -3)
     return ranked.withColumn(
