@@ -14,8 +14,9 @@ from tests.llm.corpora import (
     table,
     with_clashing_columns,
 )
+from tests.support import plan_of, rows_of
 from tillstar.llm.ordinal import SparseRows, fit_ordinal
-from tillstar.llm.toxicity import fit_severity_model, score_severity
+from tillstar.llm.toxicity import fit_severity_model, sample_per_grade, score_severity
 
 # Made-up insults for the grades 1, 2 and 5.
 STEMS = {0: "plain", 1: "grumb", 2: "snarl", 5: "wreck"}
@@ -74,3 +75,16 @@ def test_labels_with_fewer_than_two_grades_give_a_constant_model(spark, grades,
     model = fit_severity_model(rows, labels(spark, grades))
     assert by_id(score_severity(rows, model))[1]["expected_severity"] == expected
     assert not records(score_severity(documents(spark, []), model))
+
+
+@pytest.mark.parametrize(("rows", "size"), [(500, 10**9), (10**6, 40_000)])
+def test_the_sample_fills_its_bounds_and_keeps_a_rare_grade_whole(cluster, rows, size):
+    labelled = cluster.range(30_000).selectExpr(
+        "id AS rank", "hash(id) AS variant", "id % 80 AS size", "int(id % 1000 = 0) AS grade"
+    )
+    sample = sample_per_grade(labelled, {0: 29_970, 1: 30}, rows, size)
+    drawn = rows_of(sample, "rank", "grade")
+    sizes = [rank % 80 for rank, grade in drawn if grade == 0]
+    assert 0.9 < max(len(sizes) / rows, sum(sizes) / size) <= 1
+    assert len(drawn) - len(sizes) == 30
+    assert "Exchange" not in plan_of(sample)

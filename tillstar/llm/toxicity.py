@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import owners, run_bounds
@@ -27,12 +27,12 @@ from tillstar.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from tillstar.llm.ordinal import SparseRows, fit_ordinal, level_probabilities
 from tillstar.llm.staging import staged
 from tillstar.llm.words import NOT_ALPHANUMERIC, Words
-from tillstar.operators.frames import top_per_group
 
 _FEATURES = 2**22
 # Beginnings of so many bytes let the inflected forms of a word share a weight.
 _PREFIXES = (4, 6)
 _MOST_GRADES = 32
+_SLICES = 1024
 _ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
 
 
@@ -72,7 +72,7 @@ def fit_severity_model(
     if len(totals) > _MOST_GRADES:
         raise ValueError(f"labels may use at most {_MOST_GRADES} grades")
     parts = max(len(totals), 1)
-    sample = _sample(labelled, totals, sample_rows // parts, sample_bytes // parts)
+    sample = sample_per_grade(labelled, totals, sample_rows // parts, sample_bytes // parts)
     features, used, sampled_grades = _collect_examples(corpus.texts.join(F.broadcast(sample), KEY))
     pa.default_memory_pool().release_unused()
     if not len(sampled_grades):
@@ -127,6 +127,26 @@ def text_features(texts: Sequence[bytes]) -> SparseRows:
     return SparseRows(rows[use], columns[present], values[use], (len(texts), _FEATURES))
 
 
+def sample_per_grade(
+    labelled: DataFrame, totals: Mapping[int, int], rows: int, size: int
+) -> DataFrame:
+    """At most so many `rows` and bytes of each grade: the texts with the lowest hashes.
+
+    Hashes are uniform, so a grade's total tells how far up its sample can reach. That stretch is
+    cut into a fixed number of slices, whose sums show how many of them fit. No grade is sorted or
+    gathered in one task.
+    """
+    zoom = _by_grade({grade: max(n / (1.2 * rows + 100), 1.0) for grade, n in totals.items()})
+    position = F.floor((F.col("variant") / 2**32 + 0.5) * zoom * _SLICES)
+    sliced = labelled.withColumn("slice", position).where(f"slice < {_SLICES} AND size <= {size}")
+    sums = sliced.groupBy("grade", "slice").agg(F.count("*"), F.sum("size"))
+    so_far = {grade: np.zeros((_SLICES, 2), int) for grade in totals}
+    for grade, number, *amounts in sums.collect():
+        so_far[grade][number:] += amounts
+    fitting = {grade: int((n <= (rows, size)).all(axis=1).sum()) for grade, n in so_far.items()}
+    return sliced.where(F.col("slice") < _by_grade(fitting)).select(*KEY, "grade")
+
+
 def _hashed(words: pa.Array, prefix: int) -> np.ndarray:
     """The feature of each word, or of its first `prefix` bytes; -1 if it has no more than these."""
     parts = (pc.binary_slice(words, 0, prefix) if prefix else words).to_numpy(zero_copy_only=False)
@@ -134,15 +154,9 @@ def _hashed(words: pa.Array, prefix: int) -> np.ndarray:
     return np.where(pc.binary_length(words).to_numpy() > prefix, hashes % _FEATURES, -1)
 
 
-def _sample(labelled: DataFrame, totals: dict[int, int], rows: int, size: int) -> DataFrame:
-    """At most so many `rows` and bytes of each grade, in the order of their texts' hashes."""
-    # Hashes are uniform, so only the lowest need to meet in the one task that ranks a grade.
-    total = F.coalesce(*[F.when(F.col("grade") == g, n) for g, n in totals.items()], F.lit(0))
-    is_low = (F.col("variant") / 2**32 + 0.5) * total < 1.2 * rows + 100
-    fitting = labelled.where(is_low & (F.col("size") <= size))
-    drawn = top_per_group(fitting, ["grade"], ["variant", "size"], rows)
-    so_far = F.sum("size").over(Window.partitionBy("grade").orderBy("place"))
-    return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= size).select(*KEY, "grade")
+def _by_grade(values: Mapping[int, float]) -> Column:
+    cases = [F.when(F.col("grade") == grade, value) for grade, value in values.items()]
+    return F.coalesce(*cases, F.lit(0))
 
 
 def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]:
