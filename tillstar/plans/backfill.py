@@ -59,8 +59,8 @@ def backfill(rows: DataFrame, warehouse: Warehouse, strict: bool = False) -> Sta
     """
     star = Star(warehouse)
     star.create()
-    counts = star.load(rows, rewrite_dimensions=True, strict=strict)
-    Delivery(warehouse, rows).note_loaded(STAR_TABLE_NAMES)
+    note_loaded = partial(Delivery(warehouse, rows).note_loaded, STAR_TABLE_NAMES)
+    counts = star.load(rows, rewrite_dimensions=True, strict=strict, further_writes=[note_loaded])
     star.verify_keys()
     warehouse.commit(**vars(counts))
     return star

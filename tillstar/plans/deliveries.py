@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,13 @@ def apply_delivery(
 
     When the whole star is loaded, its keys are verified before anything becomes visible.
     """
-    first_id, quarantined, served = star.first_new_id(tables), {}, []
+    first_id, quarantined = star.first_new_id(tables), {}
     with scratch_scope():
         delivery = Delivery(star.warehouse, rows)
-        shares = delivery.unloaded([*tables, DEAD_LETTERS.name])
+        shares = list(delivery.unloaded([*tables, DEAD_LETTERS.name]))
+        if not shares:
+            log.info("This delivery holds nothing new")
+            return Receipt({}, range(0))
         # Facts come last, since they look up the names that the dimensions get.
         for group, share in sorted(shares, key=lambda pair: FACT_TABLE in pair[0]):
             counts = star.load(
@@ -77,15 +81,11 @@ def apply_delivery(
                 keep_dropped=DEAD_LETTERS.name in group,
                 supersede=supersede,
                 strict=strict,
+                further_writes=[partial(delivery.note_loaded, group)],
             )
             quarantined |= counts.quarantined
-            served += group
-        if not served:
-            log.info("This delivery holds nothing new")
-            return Receipt({}, range(0))
         if set(tables) == set(STAR_TABLE_NAMES):
             star.verify_keys()
-        delivery.note_loaded(served)
     star.warehouse.commit(**vars(counts))
     return Receipt(quarantined, range(first_id, star.next_id))
 

@@ -15,6 +15,7 @@ from tillstar.operators.lookup import is_small, lookup
 from tillstar.operators.ordered import look_back, rows_before, sum_before
 from tillstar.schema import FILE_ORDER, MESSAGE_ORDER, SENT_AT_KEY, SOURCE_FILE_KEY
 from tillstar.scratch import materialize, scratch_folder
+from tillstar.session import concurrently
 from tillstar.sources.exports import CsvArchive, Exports, csv_records
 from tillstar.sources.topics import FolderTopic, Topic
 
@@ -41,9 +42,9 @@ def publish(
     """
     if not (unsent := unsent or topic.unsent_path):
         raise ValueError("name a folder for the records that cannot be sent")
-    files = exports.count(spark)
+    steps = [lambda: exports.count(spark), lambda: materialize(csv_records(exports.read(spark)))]
+    files, records = concurrently(spark, steps)
     log.info("Found %d CSV exports in %s", files, exports.path)
-    records = materialize(csv_records(exports.read(spark)))
     lengths = records.groupBy("source_file").agg(F.max("row_no").alias("length"))
     earlier = sum_before(F.col("length"))
     starts = materialize(look_back(lengths, [], ["source_file"], earlier=earlier))

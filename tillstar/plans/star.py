@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +115,7 @@ class Star:
         keep_dropped: bool = True,
         supersede: bool = False,
         strict: bool = False,
+        further_writes: Collection[Callable[[], None]] = (),
     ) -> LoadCounts:
         """Offer records, given as text cells, to each of `tables`, and keep the rejects.
 
@@ -124,7 +125,8 @@ class Star:
 
         With `supersede`, which also rewrites them, the records count as newer than all stored rows
         whatever their times. With `strict`, a record that a table would quarantine raises
-        `ConstraintError` before any table is written.
+        `ConstraintError` before any table is written. `further_writes` run beside those of the
+        tables, so never in a refused load.
         """
         with scratch_scope():
             staged = stage_records(cells, tables, self.first_new_id(tables))
@@ -148,7 +150,7 @@ class Star:
             writes.append(partial(staged.save_quarantined, self.warehouse))
             if keep_dropped:
                 writes.append(partial(staged.save_dropped, self.warehouse))
-            concurrently(self.spark, writes)
+            concurrently(self.spark, [*writes, *further_writes])
         self.next_id = staged.next_id
         return staged.counts
 
