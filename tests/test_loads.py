@@ -24,6 +24,7 @@ from tillstar.operators.upsert import fold, offered_rows
 from tillstar.plans.backfill import REFUSED_ROWS, backfill_star_from_rows, strict_file_load
 from tillstar.plans.deliveries import (
     append_fact_sales,
+    apply_delivery,
     incremental_star_load,
     recover_dropped_sales,
     upsert_dim_store,
@@ -146,6 +147,15 @@ def test_a_strict_load_fails_before_anything_shows(spark, tmp_path, target, job)
     assert rows_of(star.warehouse.read(REFUSALS), "rule") == [("quantity_negative",)]
 
 
+def test_a_refused_delivery_marks_no_message_as_loaded(spark, empty_dir, target):
+    sent = [message(0, record()), message(1, record(sale_quantity="-1"))]
+    star, messages = open_star(spark, empty_dir, target), table_frame(spark, "sale_messages", sent)
+    with pytest.raises(ConstraintError):
+        apply_delivery(star, messages, ["fact_sales"], strict=True)
+    apply_delivery(star, messages, ["fact_sales"])
+    assert read_table(spark, target, "fact_sales").count() == 1
+
+
 def test_a_load_counts_its_unreadable_dates(spark):
     dates = {"product_release_date": "soon", "product_expiry_date": " ", "sale_date": "2/30/2025"}
     sent = [message(0, record(**dates)), message(1, record(**dates, sale_product_id=None))]

@@ -22,7 +22,7 @@ from tillstar.operators.records import (
 from tillstar.operators.upsert import provenance
 from tillstar.schema import FACT_TABLE, PRODUCT
 from tillstar.sources.tables import DEAD_LETTERS, QUARANTINE, REFUSALS
-from tillstar.sources.warehouse import Warehouse, save
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ class StagedRecords:
     def refuse_if_quarantined(self, warehouse: Warehouse) -> None:
         """Fail on any broken rule, after committing these rules and none of the pending changes."""
         if self.counts.quarantined:
-            save(broken_rules(self.records), REFUSALS, warehouse.root)
+            warehouse.commit_alone(REFUSALS, broken_rules(self.records))
             raise ConstraintError(self.counts.quarantined)
 
 

@@ -156,6 +156,15 @@ class Warehouse:
         files.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(commit))
         self.version += 1
 
+    def commit_alone(self, table: Table, rows: DataFrame) -> None:
+        """Publish `rows` as the content of one table, and leave all other changes pending."""
+        other = Warehouse(self.spark, self.root, self.version)
+        other.replace(table, rows)
+        other.commit()
+        self._set_folders(table, other._folders(table))
+        # Only this commit is accounted for, so that one by another writer still fails the next.
+        self.version += 1
+
     def log(self, notes: Columns) -> DataFrame:
         """One row per commit, with its `version` and the given notes."""
         commits = self.spark.read.schema(f"version bigint, notes struct<{ddl(notes)}>")
