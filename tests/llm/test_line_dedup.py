@@ -13,7 +13,6 @@ from tests.llm.corpora import (
     mutated,
     prose,
     records,
-    simhash,
     with_clashing_columns,
 )
 from tillstar.llm.edit_similarity import is_similar
@@ -28,13 +27,13 @@ def similar(one, other):
 def brute_force(rows):
     lines = {(n, i): line for n, text in rows for i, line in enumerate(text.split("\n"))}
     words = {at: regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()) for at, line in lines.items()}
-    prints = {at: simhash(set(map(str.encode, found))) for at, found in words.items() if found}
+    plain = {at: " ".join(found) for at, found in words.items() if found}
 
     def is_linked(one, other):
-        is_close = (prints[one] ^ prints[other]).bit_count() <= 3
-        return is_close and similar(" ".join(words[one]), " ".join(words[other]))
+        shorter, longer = sorted([len(plain[one]), len(plain[other])])
+        return 5 * (longer - shorter) <= longer and similar(plain[one], plain[other])
 
-    lowest = lowest_linked(prints, is_linked)
+    lowest = lowest_linked(plain, is_linked)
     kept = {at: line for at, line in lines.items() if lowest.get(at, at) == at}
     return {n: "\n".join(line for at, line in kept.items() if at[0] == n) for n, _ in rows}
 
@@ -47,7 +46,7 @@ def rotated(text, by):
 def test_the_kept_lines_equal_those_from_all_pairs(cluster):
     draw, lines = random.Random(1), [prose(seed, 5 + 12 * seed, 500) for seed in range(8)]
     for _ in range(250):
-        # Rotating keeps a fingerprint, so that only the edit distance tells such lines apart.
+        # Rotating keeps most n-grams, so that only the edit distance tells such lines apart.
         variant = mutated(draw.choice(lines), draw, draw.randrange(2))
         lines.append(rotated(variant, draw.choice([0, 3, 6])))
     lines += [line.upper().replace(" ", ",  ") for line in lines[:20]] + ["", "---", "\r"] * 5
@@ -58,6 +57,24 @@ def test_the_kept_lines_equal_those_from_all_pairs(cluster):
     assert sum(row["n_lines"] for row in found.values()) == len(lines)
 
 
+def test_copies_with_changed_words_or_typos_are_found_at_every_length(spark):
+    draw, pairs = random.Random(4), []
+    for seed in range(200):
+        words = draw.choice([2, 3, 5, 7, 12, 20, 60])
+        line = copy = prose(seed, words)
+        if seed % 2:
+            copy = mutated(line, draw, 1 + words // 8)
+        else:
+            for at in draw.sample(range(len(line) - 1), 1 + len(line) // 25):
+                copy = f"{copy[:at]}q{copy[at + draw.randrange(2) :]}"
+        pairs.append((line, copy))
+    rows = list(enumerate(map("\n".join, pairs)))
+    found = by_id(remove_repeated_lines(documents(spark, rows)))
+    removed = {n for n, row in found.items() if row["n_removed"]}
+    expected = {n for n, pair in enumerate(pairs) if similar(*pair)}
+    assert removed <= expected and len(removed) >= 0.99 * len(expected) > 100
+
+
 def test_edit_similarity_is_exact(spark):
     draw, pairs = random.Random(2), [("", ""), ("", "a"), ("abcde", "abcdx"), ("abcd", "abcx")]
     for _ in range(300):

@@ -21,8 +21,8 @@ from tests.support import rows_of
 from tillstar.llm import tiles
 from tillstar.llm.golay import nearby_codewords
 from tillstar.llm.graph import lowest_connected
-from tillstar.llm.line_dedup import close_by_blocks
 from tillstar.llm.near_dedup import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from tillstar.llm.pigeonhole import close_by_blocks
 
 
 def fingerprint(text):

@@ -9,7 +9,7 @@ from tillstar.llm.staging import staged
 
 QUESTION = prose("question", 12)
 BANNER = "Subscribe to our letter"
-# The same three words again and again outvote the rest of a text, but not the words of its line.
+# The same three words again and again outvote the rest of a text, however long it is.
 CHANT = "one two three " * 300
 TEXTS = {
     **{n: prose(n, 40, 300) + " grumble snarl" * (n < 10) for n in range(40)},
@@ -23,6 +23,8 @@ TEXTS = {
     57: QUESTION,
     58: None,
     59: "",
+    60: CHANT * 2 + "eta theta iota",
+    61: f"{QUESTION} {QUESTION}",
 }
 
 
@@ -52,7 +54,7 @@ def test_each_stage_catches_its_own_and_leaves_the_rest(spark, tmp_path):
         assert docs.dtypes == given.dtypes
         lost.append(left - kept.keys())
         left = set(kept)
-    assert lost == [{*range(10), 50}, {53}, {55, 59}, {57}]
+    assert lost == [{*range(10), 50}, {53, 55, 57}, {59, 60}, {61}]
     expected = {**TEXTS, 52: prose(52, 30), 56: "Before.  After."}
     for doc_id, row in kept.items():
         assert (row["text"], row["n_chars"]) == (expected[doc_id], len(expected[doc_id] or ""))

@@ -20,15 +20,24 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     texts pass already in much shorter stretches, which are tried first.
     """
     longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9)
+    allowed = _allowed_edits(longer, min_similarity)
     short = F.greatest(F.sqrt(longer).cast("int"), F.lit(_SHORT_STRETCH))
 
     def passes(width: Column) -> Column:
         limits = F.struct(width.alias("width"), allowed.alias("allowed"))
         return _named(limits, lambda limit: _is_within(one, other, limit.width, limit.allowed))
 
-    has_like_length = F.abs(F.length(one) - F.length(other)) <= allowed
-    return (one == other) | (has_like_length & F.exists(F.array(short, F.lit(STRETCH)), passes))
+    fits = has_like_length(F.length(one), F.length(other), min_similarity)
+    return (one == other) | (fits & F.exists(F.array(short, F.lit(STRETCH)), passes))
+
+
+def has_like_length(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether texts of these two lengths can be that similar at all."""
+    return F.abs(one - other) <= _allowed_edits(F.greatest(one, other), min_similarity)
+
+
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    return F.floor(length * (1 - min_similarity) + 1e-9)
 
 
 def _is_within(one: Column, other: Column, width: Column, allowed: Column) -> Column:

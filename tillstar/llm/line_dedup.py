@@ -1,173 +1,140 @@
 """Keep one occurrence of each group of nearly equal lines, with built-in functions only.
 
-Equal lines are combined first. The distinct ones are linked if their SimHash fingerprints are
-close, which a join on pigeonhole blocks finds, and if their edit distance confirms it. Until that
-check only fingerprints and line numbers are shuffled, and then only the lines under suspicion.
+Equal lines are combined first. The distinct ones meet in buckets, by many fingerprints of their
+n-grams, and are linked if their edit distance confirms it. Buckets hold only numbers; texts are
+fetched just for the pairs under suspicion.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import combinations, count
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.corpus import KEY, Corpus
-from tillstar.llm.edit_similarity import is_similar
+from tillstar.llm.edit_similarity import has_like_length, is_similar
 from tillstar.llm.graph import lowest_connected
-from tillstar.llm.staging import staged, staged_and_counted, staged_with
+from tillstar.llm.line_sketches import BANDS, band_keys, may_resemble, sketched
+from tillstar.llm.staging import staged, staged_alone
 from tillstar.llm.tiles import tiled_join
-from tillstar.operators.frames import filter_here, spread
+from tillstar.operators.frames import filter_here, spread, union_all
 from tillstar.operators.lookup import lookup
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-_BITS = [*(2**place for place in range(63)), -(2**63)]
-# One 64-bit sum counts the votes for two bits of a fingerprint, 32 places apart.
-_TWO_LANES = 2**32 + 1
+# Bands are shuffled so many at a time, which bounds the disk that they need.
+_BANDS_PER_PASS = 8
 
 
-def remove_repeated_lines(
-    documents: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """Of each connected group of similar lines keep the first, by `doc_id` and line number.
 
-    A line is normalised to its words of letters and digits in lower case, and fingerprinted by the
-    set of these. Two lines link if their fingerprints differ in at most `max_distance` bits, and 1
-    less their edit distance per character of the longer one is at least `min_similarity`. So case,
-    spacing and punctuation never hide a copy, while a changed word is the likelier to be overlooked
-    the shorter its line is. Lines without words always stay.
+    A line is normalised to its words of letters and digits in lower case. Two lines link if they
+    share a band of their sketches, and 1 less their edit distance per character of the longer one
+    is at least `min_similarity`. So case, spacing and punctuation never hide a copy, and changed
+    words hardly ever do; `line_sketches` gives the odds. Lines without words always stay.
 
     Returns the documents with the cleaned `text`, `n_lines` and `n_removed`. A null text has no
     lines. Null ids, repeated rows and other columns are treated as the package describes.
     """
     corpus = Corpus.of(documents)
-    lines, line_count = staged_and_counted(_distinct_lines(corpus.texts))
-    shared = staged(lines.groupBy("fingerprint").count())
-    close = staged(
-        close_by_blocks(shared.select("fingerprint"), line_count, max_distance).unionAll(
-            shared.where("count > 1").select("fingerprint", "fingerprint")
-        )
-    )
-    linked = close.selectExpr("explode(array(one, other)) AS fingerprint").distinct()
-    suspects = lines.join(linked, "fingerprint", "semi")
-    copies = _later_copies(staged(_with_text(suspects, corpus.texts)), close, min_similarity)
-    firsts = spread(lines.join(copies, "place", "anti").select("place.*"), *KEY)
-    firsts = firsts.groupBy(KEY).agg(F.collect_list("number").alias("firsts"))
-    return _rebuilt(corpus.joined(staged(firsts)))
+    firsts = staged_alone(documents.sparkSession, lambda: _firsts(corpus.texts, min_similarity))
+    return _rebuilt(corpus.joined(firsts))
 
 
-def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """Each line that has words: its `place`, its `fingerprint` and a `digest` of those words."""
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    features = (
-        lines.select(*KEY, "number", _words(F.col("line")).alias("words"))
-        .withColumn("digest", F.xxhash64("words"))
-        .select(*KEY, "number", "digest", F.explode(F.array_distinct("words")).alias("word"))
-        .withColumn("hash", F.xxhash64("word"))
-    )
-    sums = [F.expr(f"sum(shiftright(hash, {n}) & {_TWO_LANES}) AS votes{n}") for n in range(32)]
-    votes = features.groupBy(*KEY, "number", "digest").agg(F.count("*").alias("voters"), *sums)
-    # This bias carries into bit 30 of a lane exactly if more than half of the voters are in it.
-    bias = f"({2**30 - 1} - voters div 2) * {_TWO_LANES}"
-    # A comparison per bit would make the generated method too long for the JVM to compile.
-    fingerprint = " | ".join(
-        f"shiftleft(shiftright(votes{n} + bias, 30) & {_TWO_LANES}, {n})" for n in range(32)
-    )
-    place = F.struct(*KEY, "number").alias("place")
-    votes = votes.withColumn("bias", F.expr(bias))
-    return votes.select(place, F.expr(fingerprint).alias("fingerprint"), "digest")
+def _firsts(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """For each document, the numbers of its lines that are the `firsts` of their groups."""
+    lines = staged(_distinct_lines(texts))
+    places = lines.select("id", "place").join(_groups(lines, min_similarity), "id", "left")
+    firsts = places.groupBy(F.coalesce("group", "id")).agg(F.min("place").alias("place"))
+    firsts = spread(firsts.select("place.*"), *KEY)
+    return firsts.groupBy(KEY).agg(F.collect_list("number").alias("firsts"))
 
 
-def close_by_blocks(fingerprints: DataFrame, size: int, max_distance: int) -> DataFrame:
-    """Each pair (`one`, `other`) of about `size` distinct `fingerprint`s that are that close, once.
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each normalised line as `plain`, with its first `place` and an `id` that staging fixes.
 
-    Close fingerprints agree on all their blocks but `max_distance`, so each choice of that many
-    blocks to ignore gives a join key. More blocks make more and longer keys. There are just enough
-    for unrelated fingerprints to meet rarely; the pairs found are the same for any number.
+    Frequent lines get lower ids and so lead their buckets: most variants resemble their original.
     """
-    if not 0 <= max_distance <= 8:
-        raise ValueError("max_distance must be between 0 and 8 bits")
-    wanted_bits = math.log2(size + 1)
-    blocks = next(n for n in count(max_distance + 1) if 64 * (1 - max_distance / n) >= wanted_bits)
-    masks = [
-        sum(bit for place, bit in enumerate(_BITS) if place % blocks not in ignored)
-        for ignored in combinations(range(blocks), max_distance)
-    ]
-
-    def key(fingerprint: str, mask: Column) -> Column:
-        return F.xxhash64(mask, F.col(fingerprint).bitwiseAND(mask))
-
-    literals = [F.lit(mask).cast("bigint") for mask in masks]
-    keyed = fingerprints.withColumn("mask", F.explode(F.array(*literals)))
-    keyed = keyed.select(key("fingerprint", F.col("mask")), "fingerprint")
-    differing = F.col("one").bitwiseXOR(F.col("other"))
-    first_mask = F.coalesce(*[F.when(differing.bitwiseAND(mask) == 0, mask) for mask in literals])
-    is_link = (
-        (F.bit_count(differing) <= max_distance)
-        & (F.col("one") < F.col("other"))
-        & (F.col("key") == key("one", first_mask))
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    plain = F.array_join(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0), " ")
+    precedence = F.shiftleft(F.floor(F.log2("copies")), 57)
+    return (
+        lines.where(F.col("line").rlike(_WORD))
+        .groupBy(plain.alias("plain"))
+        .agg(F.min(F.struct(*KEY, "number")).alias("place"), F.count("*").alias("copies"))
+        .select("plain", "place", (F.monotonically_increasing_id() - precedence).alias("id"))
     )
-    return tiled_join(keyed, keyed, is_link).drop("key")
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _groups(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Map the `id` of a line to the lowest that it is connected to, its `group`, if that differs.
 
+    Lines are first compared with the leader of each of their buckets, and then with the others only
+    if that has not connected them. So no link is lost, yet a large group of variants is not
+    compared in pairs.
+    """
+    sketches = staged(sketched(lines, min_similarity))
+    members = union_all(
+        staged(_members(band_keys(sketches, BANDS[start : start + _BANDS_PER_PASS])))
+        for start in BANDS[::_BANDS_PER_PASS]
+    )
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The `fingerprint` and the first `place` of each normalised line."""
-    lines = line_fingerprints(texts).groupBy("digest", "fingerprint")
-    return lines.agg(F.min("place").alias("place")).drop("digest")
+    def links(pairs: Callable[[], DataFrame]) -> DataFrame:
+        alone = partial(staged_alone, lines.sparkSession)
+        suspects = alone(lambda: _suspects(alone(pairs), sketches))
+        return alone(lambda: _confirmed(suspects, lines, min_similarity))
 
+    led = members.where(has_like_length(F.col("length"), F.col("leader_length"), min_similarity))
+    led = led.selectExpr("id AS one", "leader AS other", "width")
+    groups = lowest_connected(links(led.distinct)).toDF("id", "group")
+    bridges = links(lambda: _open_pairs(members, groups, min_similarity))
+    return lowest_connected(groups.unionAll(bridges)).toDF("id", "group")
 
-def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each line from its document, normalised, as `plain`."""
-    wanted = lines.groupBy(*[F.col(f"place.{name}").alias(name) for name in KEY]).agg(
-        F.collect_list(F.struct("fingerprint", "place")).alias("wanted")
-    )
-    split = texts.join(wanted, KEY).select("wanted", F.split("text", "\n").alias("lines"))
-    plain = F.array_join(_words(F.get("lines", "place.number")), " ").alias("plain")
-    fetched = split.select("lines", F.inline("wanted"))
-    return fetched.select("fingerprint", "place", plain).distinct()
+
+def _members(keyed: DataFrame) -> DataFrame:
+    """The lines of each bucket except its `leader`, with the bucket's `size`."""
+    bucket = Window.partitionBy("key")
+    return keyed.select(
+        "*",
+        F.min("id").over(bucket).alias("leader"),
+        F.min_by("length", "id").over(bucket).alias("leader_length"),
+        F.count("*").over(bucket).alias("size"),
+    ).where("id != leader")
 
 
-def _later_copies(suspects: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
-    """The `place` of every line that is connected to an earlier one.
+def _open_pairs(members: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """The members (`one`, `other`) that share a bucket but not yet a group.
 
-    A line that resembles the first line of its fingerprint joins it, and that one stands for both
-    as their `head`. Only heads are compared with each other, and their members just where the heads
-    differ too much. So no link is lost, yet a large group of variants is not compared in pairs.
+    At least one of such a pair `strays` from the group of the bucket's leader.
     """
-    leaders = suspects.groupBy("fingerprint").agg(F.min(F.struct("place", "plain")).alias("leader"))
-    joins = is_similar(F.col("plain"), F.col("leader.plain"), min_similarity)
-    head = F.when(F.col("joins"), F.col("leader.place")).otherwise(F.col("place"))
-    members = lookup(suspects, {"fingerprint": leaders}).withColumn("joins", joins)
-    members = staged(members.withColumn("head", head).drop("leader"))
-    line = F.struct("head", "plain", "joins", F.expr("place = head AS is_head"))
-
-    alike = is_similar(F.col("one.plain"), F.col("other.plain"), min_similarity)
-    fingerprint = F.col("fingerprint")
-    heads = members.where("place = head").select(fingerprint, line.withField("of", fingerprint))
-    compared = _line_pairs(close, heads, F.expr("one.of != other.of OR one.head < other.head"))
-    compared = filter_here(compared.withColumn("alike", alike), "alike OR one.joins OR other.joins")
-    ends = [F.col("one.head").alias("one"), F.col("other.head").alias("other")]
-    failures = F.count_if(~F.col("alike"))
-    compared, measured = staged_with(compared.select(*ends, "alike"), open=failures)
-    links = compared.where("alike").drop("alike")
-    if measured["open"]:
-        unlike = compared.where("NOT alike").drop("alike")
-        untried = F.expr("NOT (one.is_head AND other.is_head)")
-        bridges = _line_pairs(unlike, members.select("head", line), untried & alike)
-        links = links.unionAll(bridges.select(*ends))
-    followers = members.where("place != head").select("place")
-    return followers.unionAll(lowest_connected(links).select("node"))
-
-
-def _line_pairs(pairs: DataFrame, lines: DataFrame, condition: Column) -> DataFrame:
-    """Replace both keys of each pair by every line of a (key, line) table that they have."""
-    half = staged(tiled_join(pairs, lines, F.lit(True)).drop("key"))
-    return tiled_join(half, lines, condition)
+    labels = {"id": groups, "leader": groups.toDF("leader", "leader_group")}
+    group = F.coalesce("group", "id")
+    strays = group != F.coalesce("leader_group", "leader")
+    line = F.struct("id", "width", "length", group.alias("group"), strays.alias("strays"))
+    lines = staged(lookup(members.where("size > 2"), labels).select("key", line.alias("line")))
+    is_open = F.expr("one.group != other.group AND (one.id < other.id OR NOT other.strays)")
+    fits = has_like_length(F.col("one.length"), F.col("other.length"), min_similarity)
+    pairs = tiled_join(lines.where("line.strays"), lines, is_open & fits)
+    return pairs.selectExpr("one.id AS one", "other.id AS other", "one.width").distinct()
+
+
+def _suspects(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each of the pairs once, unless their sketches show that they met by chance."""
+    signatures = sketches.select("id", "width", "signature")
+    ends = {(end, "width"): signatures.toDF(end, "width", f"of_{end}") for end in ("one", "other")}
+    likely = lookup(pairs, ends, "inner").where(may_resemble(F.col("of_one"), F.col("of_other")))
+    return likely.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs whose texts are similar."""
+    wanted = staged(pairs.selectExpr("explode(array(one, other)) AS id").distinct())
+    texts = staged(lines.join(wanted, "id", "semi").select("id", "plain"))
+    ends = {end: texts.toDF(end, f"of_{end}") for end in ("one", "other")}
+    alike = is_similar(F.col("of_one"), F.col("of_other"), min_similarity)
+    return filter_here(lookup(spread(pairs, "one", "other"), ends), alike).select("one", "other")
 
 
 def _rebuilt(corpus: Corpus) -> DataFrame:
