@@ -85,6 +85,16 @@ def test_edit_similarity_is_exact(spark):
     assert [row["alike"] for row in found] == [similar(row["one"], row["other"]) for row in found]
 
 
+def test_a_long_deletion_counts_exactly_up_to_the_last_edit_allowed(spark):
+    text = prose(5, 4000).replace("w", "é")[:17_000]
+    copies = [text[:3000] + text[3000 + cut :] for cut in (1850, 3400, 3401)]
+    copies += [f"?{text[1:3000]}{text[3000 + cut :]}" for cut in (3399, 3400)]
+    rows = spark.createDataFrame(pa.table({"one": [text] * 5, "other": copies}))
+    for one, other in [rows.columns, rows.columns[::-1]]:
+        found = records(rows.select(is_similar(F.col(one), F.col(other), 0.8).alias("alike")))
+        assert [row["alike"] for row in found] == [True, True, False, True, False]
+
+
 def test_very_long_texts_of_the_same_words_are_told_apart(spark):
     one, other = prose(1, 60_000, 500), prose(2, 60_000, 500)
     rows = spark.createDataFrame(pa.table({"one": [one] * 2, "other": [other, one[900:]]}))

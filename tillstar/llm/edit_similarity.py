@@ -1,4 +1,4 @@
-"""A test of edit similarity whose time does not grow with the square of a text's length."""
+"""An exact test of edit similarity that accepts most similar texts without a full alignment."""
 
 from __future__ import annotations
 
@@ -15,9 +15,9 @@ _LANDMARK = 12
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether 1 less the edits per character of the longer text reaches `min_similarity`.
 
-    Edits are counted in stretches of `STRETCH` characters. Up to that length this is the exact edit
-    distance; beyond it the count can only be too high, where a text was rearranged. Most similar
-    texts pass already in much shorter stretches, which are tried first.
+    Edits are first counted in short stretches, and in long texts also in stretches of `STRETCH`
+    characters. These counts can only be too high, so the exact distance settles what they reject.
+    That takes time in proportion to the length times the edits allowed.
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = _allowed_edits(longer, min_similarity)
@@ -28,7 +28,10 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
         return _named(limits, lambda limit: _is_within(one, other, limit.width, limit.allowed))
 
     fits = has_like_length(F.length(one), F.length(other), min_similarity)
-    return (one == other) | (fits & F.exists(F.array(short, F.lit(STRETCH)), passes))
+    widths = F.when(longer > STRETCH, F.array(short, F.lit(STRETCH))).otherwise(F.array(short))
+    # `F.levenshtein` takes only a constant threshold.
+    distance = F.call_function("levenshtein", one, other, allowed.cast("int"))
+    return (one == other) | (fits & (F.exists(widths, passes) | (distance >= 0)))
 
 
 def has_like_length(one: Column, other: Column, min_similarity: float) -> Column:
