@@ -161,6 +161,13 @@ def test_kafka_gets_each_partition_in_file_order_and_gives_the_times_back(cluste
     ]
 
 
+@pytest.mark.parametrize("options", ["", "?partitions=0"])
+def test_sending_to_kafka_needs_the_partition_count(spark, options):
+    messages = spark.range(3).selectExpr("id AS sent_micros", "'k' AS msg_key", "'v' AS msg_value")
+    with pytest.raises(ValueError, match="partition count"):
+        open_topic(f"kafka://a:1/sales{options}").send(messages)
+
+
 def test_topic_addresses():
     topic = open_topic("kafka://a:1,b:2/sales")
     assert topic == KafkaTopic("a:1,b:2", "sales")

@@ -115,14 +115,14 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic; the session needs the spark-sql-kafka connector. `options` go to it as is.
 
-    Messages are sent to its first `partitions` partitions.
+    Sending needs the number of its `partitions`, each of which gets a task. Reading does not.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_messages: int = 100_000_000
-    partitions: int = 1
+    partitions: int | None = None
     unsent_path: ClassVar[None] = None
 
     @property
@@ -167,6 +167,8 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame) -> None:
         """Send `msg_key` and `msg_value` at least once, in the order of `sent_micros`."""
+        if self.partitions is None or self.partitions < 1:
+            raise ValueError("sending to Kafka needs the topic's partition count, as ?partitions=N")
         records = to_kafka(messages, self.partitions)
         records.write.format("kafka").options(**self.write_options).save()
 
@@ -182,7 +184,7 @@ Topic = FolderTopic | KafkaTopic
 def open_topic(address: str, per_batch: int | None = None) -> Topic:
     """`kafka://host:port[,host:port]/name[?option=value]` is Kafka; anything else is a folder.
 
-    The option `partitions` tells how many to send to; all others go to the connector.
+    Sending needs the option `partitions`, the topic's count; all others go to the connector.
     `per_batch` is the most that one batch of a stream takes: messages, or files of a folder.
     """
     url = urlsplit(address)
@@ -192,7 +194,7 @@ def open_topic(address: str, per_batch: int | None = None) -> Topic:
     if not url.netloc or not name:
         raise ValueError("a Kafka address has the form kafka://host:port/topic")
     options = dict(parse_qsl(url.query))
-    partitions = int(options.pop("partitions", KafkaTopic.partitions))
+    partitions = int(options.pop("partitions")) if "partitions" in options else None
     return KafkaTopic(url.netloc, name, options, per_batch or KafkaTopic.batch_messages, partitions)
 
 
