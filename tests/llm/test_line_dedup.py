@@ -17,6 +17,7 @@ from tests.llm.corpora import (
 )
 from tillstar.llm.edit_similarity import is_similar
 from tillstar.llm.line_dedup import remove_repeated_lines
+from tillstar.llm.line_sketches import sketched
 
 
 def similar(one, other):
@@ -75,6 +76,29 @@ def test_copies_with_changed_words_or_typos_are_found_at_every_length(spark):
     assert removed <= expected and len(removed) >= 0.99 * len(expected) > 100
 
 
+def test_lines_that_share_only_their_opening_do_not_meet(spark):
+    opening = prose("opening", 25)
+    plain = [f"{opening} {random.Random(n).randbytes(len(opening)).hex()}" for n in range(300)]
+    lines = spark.createDataFrame(pa.table({"id": range(300), "plain": plain}))
+    sketches = records(sketched(lines, 0.8))
+    keys = [key for sketch in sketches for key in enumerate(sketch["bands"])]
+    assert len(set(keys)) == len(keys) == 300 * 32
+
+
+def test_no_link_is_lost_in_a_crowd_of_lines_around_one_passage(cluster):
+    draw, passage = random.Random(6), prose("passage", 60)[:150]
+    margins = [draw.randbytes(draw.randrange(10, 20)).hex() for _ in range(600)]
+    rows = [(n, f"{margins[2 * n]} {passage} {margins[2 * n + 1]}") for n in range(300)]
+    lines = pa.table({"n": range(300), "plain": [" ".join(text.split()) for _, text in rows]})
+    pairs = """SELECT a.n, b.n FROM lines a, lines b
+        WHERE 5 * levenshtein(a.plain, b.plain) <= greatest(length(a.plain), length(b.plain))"""
+    links = set(duckdb.connect().from_arrow(lines).query("lines", pairs).fetchall())
+    lowest = lowest_linked(dict(rows), lambda *pair: pair in links)
+    found = by_id(remove_repeated_lines(documents(cluster, rows)))
+    kept = {n for n, row in found.items() if not row["n_removed"]}
+    assert kept == {n for n in range(300) if lowest.get(n, n) == n} and 128 < len(kept) < 300
+
+
 def test_edit_similarity_is_exact(spark):
     draw, pairs = random.Random(2), [("", ""), ("", "a"), ("abcde", "abcdx"), ("abcd", "abcx")]
     for _ in range(300):
