@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     records,
     with_clashing_columns,
 )
+from tillstar.llm import edit_similarity
 from tillstar.llm.edit_similarity import is_similar
 from tillstar.llm.line_dedup import remove_repeated_lines
 from tillstar.llm.line_sketches import sketched
@@ -119,6 +120,15 @@ def test_a_long_deletion_counts_exactly_up_to_the_last_edit_allowed(spark):
         assert [row["alike"] for row in found] == [True, True, False, True, False]
 
 
+def test_an_added_passage_is_accepted_without_a_full_alignment(spark, monkeypatch):
+    monkeypatch.setattr(edit_similarity, "has_few_edits", lambda *_: F.lit(False))
+    text = prose(7, 1000)[:3000]
+    pair = [text, text[:1000] + text[1450:]]
+    rows = spark.createDataFrame(pa.table({"one": pair, "other": pair[::-1]}))
+    alike = is_similar(F.col("one"), F.col("other"), 0.8).alias("alike")
+    assert [row["alike"] for row in records(rows.select(alike))] == [True, True]
+
+
 def test_very_long_texts_of_the_same_words_are_told_apart(spark):
     one, other = prose(1, 60_000, 500), prose(2, 60_000, 500)
     rows = spark.createDataFrame(pa.table({"one": [one] * 2, "other": [other, one[900:]]}))
