@@ -1,11 +1,13 @@
 """Repairs: the tables that they write, and that a second run finds nothing left to do."""
 
+import gzip
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import dimension_row, fact, message, record, rows_of, write_data_folder
+from tests.support import dimension_row, fact, message, plan_of, record, rows_of, write_data_folder
 from tillstar.maintenance.daily_summary import refresh_daily_summary
 from tillstar.maintenance.dimensions import merge_store_name_variants
 from tillstar.maintenance.facts import (
@@ -148,6 +150,25 @@ def test_an_export_loads_back_into_the_same_star(spark, tmp_path, target):
     assert rows_of(after, *RECORD_FIELDS) == rows_of(before, *RECORD_FIELDS)
 
 
+def test_an_export_is_compressed_csv_with_a_header(spark, tmp_path):
+    tables = {dimension.table: [dimension_row(dimension, 1)] for dimension in DIMENSIONS}
+    facts = [fact(number) for number in range(1, 201)]
+    data_dir = write_data_folder(tmp_path / "data", **tables, fact_sales=facts)
+    assert export_wide_sales(spark, data_dir, str(tmp_path / "csv")).count() == 200
+    (written,) = (tmp_path / "csv").glob("MOCK_DATA*")
+    text = gzip.decompress(written.read_bytes()).decode()
+    assert text.splitlines()[0].split(",") == ["sale_id", *RECORD_FIELDS]
+    assert 4 * written.stat().st_size < len(text)
+
+
+def test_an_export_joins_the_widest_dimension_after_its_last_shuffle(cluster, tmp_path):
+    tables = {dimension.table: [dimension_row(dimension, 1)] for dimension in DIMENSIONS}
+    tables[PRODUCT.table] = [dimension_row(PRODUCT, 1, description="long " * 200)]
+    data_dir = write_data_folder(tmp_path / "data", **tables, fact_sales=[fact(1)])
+    plan = plan_of(wide_records(read_star(cluster, data_dir)))
+    assert re.findall(r"Left keys \[1\]: \[(\w+)#", plan)[-1] == "product_id"
+
+
 def test_placeholders_keep_names_unique_are_added_once_and_can_be_filled(spark, tmp_path, target):
     data_dir = write_data_folder(
         tmp_path / "data",

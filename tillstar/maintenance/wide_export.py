@@ -5,14 +5,15 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.cells import as_cell, as_text
-from tillstar.operators.lookup import lookup
+from tillstar.operators.lookup import broadcast_limit, is_small, lookup
 from tillstar.schema import DIMENSIONS, FACT_TABLE, RECORD_FIELDS, SALE_FIELDS, ddl
 from tillstar.scratch import scratch_folder
 from tillstar.sources import files
-from tillstar.sources.exports import EXPORT_PATTERN
+from tillstar.sources.exports import WIDE_EXPORT_PATTERN
 from tillstar.sources.tables import read_star
 
 # Spark's defaults would trim cells and escape quotes with a backslash.
@@ -23,8 +24,13 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Every record repeats the attributes of five dimension rows, so even the quickest level saves much.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Spark cannot split a CSV file whose cells hold line breaks, so files are kept to one task's worth.
 _RECORDS_PER_FILE = 100_000
+# Wide facts are so costly to shuffle that a dimension is broadcast while its uncompressed text is
+# within so many times the session's limit.
+_BROADCAST_FACTOR = 6
 _SPOT_CHECK_FIELDS = (
     "id",
     "sale_date",
@@ -56,17 +62,17 @@ def wide_records(star: Mapping[str, DataFrame]) -> DataFrame:
     }
     own = {name: as_cell(column, RECORD_FIELDS[name]) for column, name in SALE_FIELDS.items()}
     fields = [f"{own.get(name, name)} AS {name}" for name in RECORD_FIELDS]
-    return lookup(star[FACT_TABLE], cells).selectExpr("sale_id", *fields)
+    return _widened(star[FACT_TABLE], cells).selectExpr("sale_id", *fields)
 
 
 def write_wide_csv(star: Mapping[str, DataFrame], folder: str) -> None:
-    """Export the star into a new folder, in files with a header and the names that loads expect."""
+    """Export the star into a new folder, in gzip files with a header, named as loads expect."""
     spark = star[FACT_TABLE].sparkSession
     writer = wide_records(star).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.csv(folder, **_CSV_DIALECT)
-    parts = [name for name in files.names_in(spark, folder) if name.endswith(".csv")]
+    writer.options(**_COMPRESSION).csv(folder, **_CSV_DIALECT)
+    parts = [name for name in files.names_in(spark, folder) if name.endswith(".csv.gz")]
     for number, part in enumerate(parts, 1):
-        name = EXPORT_PATTERN.replace("*", f"_{number:08d}")
+        name = WIDE_EXPORT_PATTERN.replace("*", f"{number:08d}")
         files.rename(spark, posixpath.join(folder, part), posixpath.join(folder, name))
 
 
@@ -82,3 +88,24 @@ def export_wide_sales(spark: SparkSession, data_dir: str, target: str | None = N
     folder = target or f"{scratch_folder(spark, 'export')}/csv"
     write_wide_csv(read_star(spark, data_dir), folder)
     return read_wide_csv(spark, folder).select("sale_id", *_SPOT_CHECK_FIELDS)
+
+
+def _widened(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Join first the dimensions that need a shuffle, narrowest first, and broadcast the others.
+
+    A shuffle carries the attributes of all earlier joins with every fact.
+    """
+    limit = _BROADCAST_FACTOR * broadcast_limit(facts.sparkSession)
+    sizes = {key: _text_bytes(table) for key, table in dimensions.items() if not is_small(table)}
+    large = sorted((k for k in sizes if sizes[k].total > limit), key=lambda k: sizes[k].per_row)
+    rows = lookup(facts, {key: dimensions[key] for key in large})
+    for key, table in dimensions.items():
+        if key not in large:
+            rows = rows.join(F.broadcast(table), key, "left")
+    return rows
+
+
+def _text_bytes(cells: DataFrame) -> Row:
+    size = F.octet_length(F.concat_ws(",", *cells.columns))
+    total, per_row = F.zeroifnull(F.sum(size)), F.zeroifnull(F.avg(size))
+    return cells.agg(total.alias("total"), per_row.alias("per_row")).first()

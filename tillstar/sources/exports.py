@@ -24,6 +24,8 @@ from tillstar.sources.tables import batch_limit, stream_parquet, table_path
 
 EXPORT_PATTERN = "MOCK_DATA*.csv"
 """The names under which the shops deliver their exports. Case matters."""
+WIDE_EXPORT_PATTERN = "MOCK_DATA_wide_*.csv.gz"
+"""The names of a star's own compressed exports, which count as deliveries in a folder."""
 
 _LARGE_ARCHIVED_BYTES = 4 * 2**20
 _RECORDS_PER_RUN = 1000
@@ -52,12 +54,17 @@ class CsvFolder:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._pieces(lambda: spark.readStream.options(**batch_limit(self.batch_files)))
 
+    @property
+    def _glob(self) -> str:
+        is_default = self.pattern == EXPORT_PATTERN
+        return f"{{{EXPORT_PATTERN},{WIDE_EXPORT_PATTERN}}}" if is_default else self.pattern
+
     def _listed(self, spark: SparkSession) -> list[str]:
-        return spark.read.text(self.path, pathGlobFilter=self.pattern).inputFiles()
+        return spark.read.text(self.path, pathGlobFilter=self._glob).inputFiles()
 
     def _pieces(self, new_reader: Callable) -> DataFrame:
         def scan(size: str, block: str, **options: object) -> DataFrame:
-            text = new_reader().text(self.path, pathGlobFilter=self.pattern, **options)
+            text = new_reader().text(self.path, pathGlobFilter=self._glob, **options)
             return text.where(f"_metadata.file_size {size} {self.whole_file_bytes}").selectExpr(
                 "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
                 f"CAST({block} AS bigint) AS block",
