@@ -15,10 +15,12 @@ from tests.llm.corpora import (
     records,
     with_clashing_columns,
 )
-from tillstar.llm import edit_similarity
+from tests.support import plan_of
+from tillstar.llm import edit_similarity, line_dedup
 from tillstar.llm.edit_similarity import is_similar
 from tillstar.llm.line_dedup import remove_repeated_lines
 from tillstar.llm.line_sketches import sketched
+from tillstar.llm.tiles import TILE_ROWS, with_partner
 
 
 def similar(one, other):
@@ -100,6 +102,30 @@ def test_no_link_is_lost_in_a_crowd_of_lines_around_one_passage(cluster):
     assert kept == {n for n in range(300) if lowest.get(n, n) == n} and 128 < len(kept) < 300
 
 
+def test_in_passes_only_the_lines_with_a_copy_outlast_the_search(cluster, monkeypatch):
+    draw, texts = random.Random(8), [prose(seed, 40) for seed in range(400)]
+    texts += [mutated(text, draw, 2) for text in texts[:20]]
+    led_pairs, held = line_dedup._led_pairs, []
+
+    def watched(members, sketches, min_similarity):
+        held.append((sketches.count(), "bands" in sketches.columns))
+        return led_pairs(members, sketches, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "_led_pairs", watched)
+    monkeypatch.setattr(line_dedup, "_FEW_LINES", 100)
+    found = by_id(remove_repeated_lines(documents(cluster, list(enumerate(texts)))))
+    assert {n for n, row in found.items() if row["n_removed"]} == set(range(400, 420))
+    assert held == [(40, False)]
+
+
+def test_a_crowded_key_finds_every_partner_with_one_shuffle(cluster):
+    size = 3 * TILE_ROWS
+    rows = cluster.range(2 * size).selectExpr("id % 2 AS key", "id", f"{size} AS size")
+    found = with_partner(rows, F.expr("one.id + other.id = 5000")).select("id")
+    assert sorted(row.id for row in found.collect()) == list(range(5001))
+    assert "ReusedExchange" in plan_of(found)
+
+
 def test_edit_similarity_is_exact(spark):
     draw, pairs = random.Random(2), [("", ""), ("", "a"), ("abcde", "abcdx"), ("abcd", "abcx")]
     for _ in range(300):
