@@ -17,7 +17,7 @@ from tests.llm.corpora import (
 )
 from tests.support import plan_of
 from tillstar.llm import edit_similarity, line_dedup
-from tillstar.llm.edit_similarity import is_similar
+from tillstar.llm.edit_similarity import has_few_edits, has_like_ends, is_similar
 from tillstar.llm.line_dedup import remove_repeated_lines
 from tillstar.llm.line_sketches import sketched
 from tillstar.llm.tiles import TILE_ROWS, with_partner
@@ -136,6 +136,33 @@ def test_edit_similarity_is_exact(spark):
     assert [row["alike"] for row in found] == [similar(row["one"], row["other"]) for row in found]
 
 
+def test_like_ends_hold_for_all_similar_texts(spark):
+    draw, pairs = random.Random(9), [("", "")]
+    for _ in range(3000):
+        text = copy = "".join(draw.choices("abcdé😀 ", k=draw.randrange(1, 60)))
+        for _ in range(draw.randrange(15)):
+            at = draw.choice([0, max(len(copy) - 1, 0), draw.randrange(len(copy) + 1)])
+            copy = copy[:at] + draw.choice(["", "x"]) + copy[at + draw.randrange(2) :]
+        pairs.append((text, copy))
+    rows = spark.createDataFrame(pa.table(list(zip(*pairs)), ["one", "other"]))
+    for least in (0.2, 0.8, 1.0):
+        alike = rows.where(has_few_edits(F.col("one"), F.col("other"), least))
+        found = records(alike.select(has_like_ends(rows.one, rows.other, least).alias("passes")))
+        assert len(found) > 100 and all(row["passes"] for row in found)
+
+
+def test_a_crowd_with_unlike_openings_is_not_aligned_in_pairs(cluster, monkeypatch):
+    # Every pair that got as far as the full comparison would now link.
+    monkeypatch.setattr(line_dedup, "is_similar", lambda *_: F.lit(True))
+    passage = prose("passage", 60)[:300]
+    plain = [f"{random.Random(n).randbytes(80).hex()} {passage}" for n in range(100)]
+    plain.append(f"x{plain[0]}")
+    texts = cluster.createDataFrame(pa.table({"id": range(101), "plain": plain}))
+    suspects = texts.selectExpr("1L AS key", "id", "9 AS width", "id AS group", "true AS strays")
+    bridges = line_dedup._bridges(suspects, sketched(texts, 0.8), texts, 0.8)
+    assert records(bridges) == [{"one": 0, "other": 100}]
+
+
 def test_a_long_deletion_counts_exactly_up_to_the_last_edit_allowed(spark):
     text = prose(5, 4000).replace("w", "é")[:17_000]
     copies = [text[:3000] + text[3000 + cut :] for cut in (1850, 3400, 3401)]
