@@ -118,6 +118,31 @@ def test_in_passes_only_the_lines_with_a_copy_outlast_the_search(cluster, monkey
     assert held == [(40, False)]
 
 
+def test_lines_that_meet_in_many_bands_are_compared_in_one_bucket(spark, monkeypatch):
+    draw, texts = random.Random(10), [prose(seed, 80) for seed in range(20)]
+    texts += [mutated(text, draw, 1) for text in texts]
+    led_pairs, held = line_dedup._led_pairs, []
+
+    def watched(members, sketches, min_similarity):
+        held.append(members.count())
+        return led_pairs(members, sketches, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "_led_pairs", watched)
+    found = by_id(remove_repeated_lines(documents(spark, list(enumerate(texts)))))
+    assert {n for n, row in found.items() if row["n_removed"]} == set(range(20, 40))
+    assert held == [20]
+
+
+def test_long_suspects_with_like_ends_link_only_if_they_are_similar(cluster):
+    opening, ending = prose("opening", 150), prose("ending", 150)
+    plain = [f"{opening} {random.Random(n).randbytes(500).hex()} {ending}" for n in range(3)]
+    plain.append(f"x {plain[0]}")
+    texts = cluster.createDataFrame(pa.table({"id": range(4), "plain": plain}))
+    suspects = texts.selectExpr("1L AS key", "id", "9 AS width", "id AS group", "true AS strays")
+    bridges = line_dedup._bridges(suspects, sketched(texts, 0.8), texts, 0.8)
+    assert records(bridges) == [{"one": 0, "other": 3}]
+
+
 def test_a_crowded_key_finds_every_partner_with_one_shuffle(cluster):
     size = 3 * TILE_ROWS
     rows = cluster.range(2 * size).selectExpr("id % 2 AS key", "id", f"{size} AS size")
@@ -136,6 +161,23 @@ def test_edit_similarity_is_exact(spark):
     assert [row["alike"] for row in found] == [similar(row["one"], row["other"]) for row in found]
 
 
+def test_edit_similarity_is_exact_where_common_ends_overlap(spark):
+    draw, pairs = random.Random(11), []
+    for _ in range(3000):
+        alphabet = draw.choice(["a", "aé", "abcé😀 "])
+        text = copy = "".join(draw.choices(alphabet, k=draw.randrange(150)))
+        for _ in range(draw.randrange(5)):
+            at, added = draw.randrange(len(copy) + 1), draw.choice("aé x") * draw.randrange(20)
+            copy = copy[:at] + added + copy[at + draw.randrange(20) :]
+        pairs.append((text, copy))
+    rows = spark.createDataFrame(pa.table(list(zip(*pairs)), ["one", "other"]))
+    edits = F.levenshtein("one", "other")
+    for tenths in (2, 8, 10):
+        exact = 10 * edits <= (10 - tenths) * F.greatest(F.length("one"), F.length("other"))
+        alike = is_similar(rows.one, rows.other, tenths / 10)
+        assert not records(rows.where(~alike.eqNullSafe(exact)))
+
+
 def test_like_ends_hold_for_all_similar_texts(spark):
     draw, pairs = random.Random(9), [("", "")]
     for _ in range(3000):
@@ -182,6 +224,24 @@ def test_an_added_passage_is_accepted_without_a_full_alignment(spark, monkeypatc
     assert [row["alike"] for row in records(rows.select(alike))] == [True, True]
 
 
+def test_changed_words_in_a_repetitive_text_need_no_full_alignment(spark, monkeypatch):
+    monkeypatch.setattr(edit_similarity, "has_few_edits", lambda *_: F.lit(False))
+    one, other = " ".join(["abcde"] * 1000), " ".join(["abcde", "abcdefg"] * 500)
+    rows = spark.createDataFrame(pa.table({"one": [one], "other": [other]}))
+    assert rows.select(is_similar(rows.one, rows.other, 0.8)).first()[0]
+
+
+def test_common_ends_are_left_out_of_a_full_alignment(spark, monkeypatch):
+    def if_short(one, *rest):
+        return (F.length(one) <= 1000) & has_few_edits(one, *rest)
+
+    monkeypatch.setattr(edit_similarity, "has_few_edits", if_short)
+    monkeypatch.setattr(edit_similarity, "_is_within", lambda *_: F.lit(False))
+    text = prose(12, 1000)
+    rows = spark.createDataFrame(pa.table({"one": [text], "other": [text[:3000] + text[4000:]]}))
+    assert rows.select(is_similar(rows.one, rows.other, 0.8)).first()[0]
+
+
 def test_very_long_texts_of_the_same_words_are_told_apart(spark):
     one, other = prose(1, 60_000, 500), prose(2, 60_000, 500)
     rows = spark.createDataFrame(pa.table({"one": [one] * 2, "other": [other, one[900:]]}))
