@@ -21,6 +21,7 @@ from tillstar.llm.edit_similarity import has_few_edits, has_like_ends, is_simila
 from tillstar.llm.line_dedup import remove_repeated_lines
 from tillstar.llm.line_sketches import sketched
 from tillstar.llm.tiles import TILE_ROWS, with_partner
+from tillstar.session import with_settings
 
 
 def similar(one, other):
@@ -88,6 +89,36 @@ def test_lines_that_share_only_their_opening_do_not_meet(spark):
     assert len(set(keys)) == len(keys) == 300 * 32
 
 
+def test_every_step_of_a_sketch_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    lines = documents(spark, [(1, prose(1, 40))]).toDF("id", "plain")
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sketched(lines, 0.8).explain("codegen")
+    sizes = regex.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert len(sizes) == 4 and all(0 < int(size) <= 8000 for size in sizes)
+
+
+def test_a_sketch_holds_the_minima_of_all_its_n_grams(spark):
+    plain = [prose(n, 70 + n, vocabulary)[: 129 + n] for n in range(150) for vocabulary in (1, 999)]
+    lines = spark.createDataFrame(pa.table({"id": range(len(plain)), "plain": plain}))
+    half = "(int((length(plain) - 7) div 2) + 1)"
+    gram = f"hash(int(n div 32), substr(binary(' ' || plain || ' '), at + n div 32 * {half}, 9))"
+    ranks = f"transform(sequence(1, ({half} + 3) & -4), at -> {gram} ^ shiftleft(n, 27))"
+    minima = lines.selectExpr("id", f"transform(sequence(0, 63), n -> array_min({ranks})) AS least")
+    bands = [f"hash(least[{n}], least[{32 + int(f'{n:05b}'[::-1], 2)}])" for n in range(32)]
+    expected = minima.selectExpr("id", f"array({', '.join(bands)}) AS bands")
+    assert by_id(sketched(lines, 0.8).select("id", "bands"), "id") == by_id(expected, "id")
+
+
+def test_lines_are_normalised_to_their_words_whatever_lies_between_them(spark):
+    # The garbled lines are made up for the test.
+    draw = random.Random(12)
+    lines = ["".join(draw.choices("aÉ7𠀀\u0301    \t,😀", k=n % 30)) for n in range(3000)]
+    texts = documents(spark, list(enumerate(lines)))
+    found = line_dedup._distinct_lines(texts.selectExpr("doc_id AS rank", "0 AS variant", "text"))
+    plain = {" ".join(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower())) for line in lines}
+    assert sorted(row["plain"] for row in records(found)) == sorted(plain - {""})
+
+
 def test_no_link_is_lost_in_a_crowd_of_lines_around_one_passage(cluster):
     draw, passage = random.Random(6), prose("passage", 60)[:150]
     margins = [draw.randbytes(draw.randrange(10, 20)).hex() for _ in range(600)]
@@ -205,6 +236,18 @@ def test_a_crowd_with_unlike_openings_is_not_aligned_in_pairs(cluster, monkeypat
     assert records(bridges) == [{"one": 0, "other": 100}]
 
 
+def test_the_ends_of_two_suspects_are_aligned_only_once(spark, monkeypatch):
+    # A pair whose ends were aligned again within the full comparison would now stay apart.
+    monkeypatch.setattr(edit_similarity, "has_like_ends", lambda *_: F.lit(False))
+    monkeypatch.setattr(edit_similarity, "_is_within", lambda *_: F.lit(False))
+    passages = prose("short", 60), prose("long", 400)
+    plain = [line for passage in passages for line in (passage, f"x {passage} y")]
+    texts = spark.createDataFrame(pa.table({"id": range(4), "plain": plain}))
+    suspects = texts.selectExpr("1L AS key", "id", "9 AS width", "id AS group", "true AS strays")
+    bridges = line_dedup._bridges(suspects, sketched(texts, 0.8), texts, 0.8)
+    assert sorted(map(tuple, bridges.collect())) == [(0, 1), (2, 3)]
+
+
 def test_a_long_deletion_counts_exactly_up_to_the_last_edit_allowed(spark):
     text = prose(5, 4000).replace("w", "é")[:17_000]
     copies = [text[:3000] + text[3000 + cut :] for cut in (1850, 3400, 3401)]
